@@ -11,6 +11,7 @@ FIELD_KINDS = ("empty", "integer", "decimal", "timestamp", "text")
 _LABEL = r"\A[0-9]{1,18}\z"
 _INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 _DECIMAL = r"\A[+-]?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+\z"
+_SHORT_DECIMALS = r"\A(?:(?:[+-]?+[0-9]{1,99}+(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]{1,2}+)?+)?+(?:,|\z))*+\z"
 
 
 def split_fields(line: str = "line_text") -> Column:
@@ -23,20 +24,24 @@ def parse_label(field: Column) -> Column:
     return F.when(field.rlike(_LABEL), field.try_cast("bigint"))
 
 
-def parse_sensor(field: Column) -> Column:
-    """The value of a sensor field: null if empty, and not finite unless the field is a decimal number."""
-    return F.when(field.rlike(_DECIMAL), field.try_cast("double")).when(field != "", float("nan"))
+def is_decimal(field: Column) -> Column:
+    """Whether a field is a finite decimal number, with or without an exponent."""
+    return field.rlike(_DECIMAL) & is_finite(field.try_cast("double"))
 
 
-def all_readable(values: Column) -> Column:
-    """Whether every one of an array of parsed sensor fields was empty or a decimal number."""
-    return F.coalesce(is_finite(F.array_min(values)) & is_finite(F.array_max(values)), F.lit(True))
+def first_unreadable(fields: Column) -> Column:
+    """The place of the first of an array of fields that is neither empty nor a decimal number; -1 if there is none.
 
+    One match over all the fields settles the usual line, whose numbers are too short to overflow.
+    """
+    readable = F.transform(fields, lambda field: (field == "") | is_decimal(field))
+    is_usual = F.array_join(fields, ",").rlike(_SHORT_DECIMALS)
+    return F.when(is_usual, -1).otherwise(F.array_position(readable, False).cast("int") - 1)
 
-def first_unreadable(values: Column) -> Column:
-    """The place of the first parsed sensor field that was neither empty nor a decimal number, or null."""
-    position = F.array_position(F.transform(values, is_finite), False)
-    return F.nullif(position, F.lit(0)).cast("int") - 1
+
+def parse_sensors(fields: Column) -> Column:
+    """The values of an array of readable sensor fields, null for the empty ones."""
+    return F.transform(fields, lambda field: F.when(field != "", field).try_cast("double"))
 
 
 def field_kind(field: Column) -> Column:
@@ -44,7 +49,7 @@ def field_kind(field: Column) -> Column:
     return (
         F.when(field == "", FIELD_KINDS.index("empty"))
         .when(field.rlike(_INTEGER), FIELD_KINDS.index("integer"))
-        .when(is_finite(parse_sensor(field)), FIELD_KINDS.index("decimal"))
+        .when(is_decimal(field), FIELD_KINDS.index("decimal"))
         .when(parse_time(field).isNotNull(), FIELD_KINDS.index("timestamp"))
         .otherwise(FIELD_KINDS.index("text"))
     )

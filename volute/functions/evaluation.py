@@ -1,4 +1,4 @@
-"""Control over how often a costly expression is evaluated."""
+"""Hints on how Spark should evaluate a costly expression. Neither changes a value."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +11,13 @@ def once(expression: Column) -> Column:
     line or payload several times. Filters on a generator's output stay where they are.
     """
     return F.explode(F.array(expression))
+
+
+def compiled_in_parts(expression: Column) -> Column:
+    """The same value, from generated code that the JVM will compile.
+
+    Whole-stage code generation puts a projection into a single method, and the JVM only interprets methods above
+    8,000 bytes, which a term for each sensor exceeds. A higher-order function takes the projection out of the whole
+    stage, where Spark splits it into small methods; that runs about ten times faster.
+    """
+    return F.when(F.exists(F.array(F.lit(True)), lambda flag: flag), expression)

@@ -7,13 +7,13 @@ in which every string is first given a leading mark: read as text, a field then
 character, and no payload can imitate the unmarked end marker that reveals trailing text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-_MARK = "_"
+_MARK = " "
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
@@ -47,69 +47,73 @@ def decode(payload: Column, typed: str, sensors: Sequence[str]) -> Column:
     return F.when(parsed.isNotNull() & parsed["fault"].isNull(), settled).otherwise(_decode_exactly(payload, sensors))
 
 
-def field_types(payload: Column) -> Column:
-    """An array of the top-level keys (`field`) with their `json_type`; null unless the payload is one object."""
+def entries(payload: Column) -> Column:
+    """An array of the top-level entries, the last one of each key; null unless the payload is one object.
 
-    def describe(entry: Column) -> Column:
-        return F.struct(_unmarked(entry["key"]).alias("field"), _json_type(entry["value"]).alias("json_type"))
+    Read an entry with `entry_key` and `entry_type`.
+    """
 
-    def without_repeats(entries: Column) -> Column:
-        keys = F.array_distinct(entries["key"])
-        last_entries = F.transform(keys, lambda key: F.struct(key.alias("key"), _last(entries, key).alias("value")))
-        return F.when(F.size(keys) == F.size(entries), entries).otherwise(last_entries)
+    def without_repeats(items: Column) -> Column:
+        keys = F.array_distinct(items["key"])
+        last_items = F.transform(keys, lambda key: F.element_at(F.filter(items, lambda item: item["key"] == key), -1))
+        return F.when(F.size(keys) == F.size(items), items).otherwise(last_items)
 
-    return _with_entries(payload, lambda entries: F.transform(without_repeats(entries), describe))
+    return _parse_marked(payload, "map<string, string>", lambda fields: _let(F.map_entries(fields), without_repeats))
 
 
-def _decode_exactly(payload: Column, sensors: Sequence[str]) -> Column:
-    keys = F.expr(f"array({', '.join(repr(_MARK + name) for name in sensors)})").cast("array<string>")
-    return _with_entries(
-        payload,
-        lambda entries: F.struct(
-            _unmarked(_last(entries, F.lit(f"{_MARK}timestamp"))).alias("timestamp"),
-            _unmarked(_last(entries, F.lit(f"{_MARK}machine_status"))).alias("machine_status"),
-            F.transform(keys, lambda key: _last(entries, key).try_cast("double")).alias("sensors"),
-        ),
+def entry_key(entry: Column) -> Column:
+    """An entry's key, with escapes decoded."""
+    return _unmarked(entry["key"])
+
+
+def entry_type(entry: Column) -> Column:
+    """The JSON type of an entry's value: string, number, boolean, null, object or array."""
+    text = entry["value"]
+    return (
+        F.when(text.isNull(), "null")
+        .when(text.startswith(_MARK), "string")
+        .when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .when(text.isin("true", "false"), "boolean")
+        .otherwise("number")
     )
 
 
-def _with_entries(payload: Column, build) -> Column:
-    """Apply `build` to the marked keys and values of a payload, in their order; null unless it is one object."""
-    marked = F.regexp_replace(payload, _STRING_LITERAL, f'"{_MARK}$1')
+def _decode_exactly(payload: Column, sensors: Sequence[str]) -> Column:
+    def content(fields: Column) -> Column:
+        texts = F.array(*(fields[_MARK + name] for name in sensors)).cast("array<string>")
+        return F.struct(
+            _unmarked(fields[f"{_MARK}timestamp"]).alias("timestamp"),
+            _unmarked(fields[f"{_MARK}machine_status"]).alias("machine_status"),
+            F.transform(texts, lambda text: F.when(~text.startswith(_MARK), text).try_cast("double")).alias("sensors"),
+        )
+
+    marked_fields = "".join(f"`{_MARK}{name}`: string, " for name in ("timestamp", "machine_status", *sensors))
+    return _parse_marked(payload, f"struct<{marked_fields}`end`: string>", content)
+
+
+def _parse_marked(payload: Column, object_type: str, build: Callable[[Column], Column]) -> Column:
+    """Apply `build` to a payload read with marked strings as `object_type`; null unless it is one object."""
+    # Without escapes every quote opens or closes a string, and after a closing one the mark is mere white space.
+    marked = F.when(payload.contains("\\"), F.regexp_replace(payload, _STRING_LITERAL, f'"{_MARK}$1'))
+    marked = marked.otherwise(F.replace(payload, F.lit('"'), F.lit(f'"{_MARK}')))
     envelope = F.concat(F.lit('{"items": ['), marked, F.lit(', {"end": true}]}'))
-    parsed = F.from_json(envelope, "items array<map<string, string>>, fault string", _STRICT)
 
-    def open_envelope(result: Column) -> Column:
-        fields, end = F.get(result["items"], 0), F.get(result["items"], 1)
-        is_object = result["fault"].isNull() & fields.isNotNull() & end["end"].isNotNull()
-        return F.when(is_object, _let(F.map_entries(fields), build))
+    def open_envelope(parsed: Column) -> Column:
+        fields, end = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        return F.when(parsed["fault"].isNull() & fields.isNotNull() & end["end"].isNotNull(), build(fields))
 
-    return _let(parsed, open_envelope)
+    return _let(F.from_json(envelope, f"items array<{object_type}>, fault string", _STRICT), open_envelope)
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it."""
     return F.transform(F.array(value), body)[0]
 
 
-def _last(entries: Column, key: Column) -> Column:
-    return F.try_element_at(F.filter(entries, lambda entry: entry["key"] == key), F.lit(-1))["value"]
-
-
 def _unmarked(text: Column) -> Column:
     return F.when(text.startswith(_MARK), F.substr(text, F.lit(2)))
 
 
 def _variant_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def _json_type(text: Column) -> Column:
-    return (
-        F.when(text.isNull(), "null")
-        .when(text.startswith(_MARK), "string")
-        .when(text.startswith("{"), "object")
-        .when(text.startswith("["), "array")
-        .when(text.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )

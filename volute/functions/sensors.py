@@ -4,11 +4,12 @@ Operators carry the sensors as one array, `sensors`, and number them by their pl
 small enough to be compiled, which fifty-two copies of each expression would not.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from volute.functions.evaluation import compiled_in_parts
 from volute.schema import LIVE_SENSORS, SENSORS
 
 
@@ -42,9 +43,14 @@ def text_array(names: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(repr(name) for name in names)})")
 
 
-def number_array(numbers: Iterable[float]) -> Column:
-    """A literal array of doubles."""
-    return F.from_json(F.lit(str([float(number) for number in numbers])), "array<double>")
+def over_sensors(term: Callable[[int], str], separator: str = ", ", function: str = "") -> Column:
+    """One expression of the SQL `term` for each live sensor's place: joined by an operator, or passed to a function."""
+    return compiled_in_parts(F.expr(f"{function}({separator.join(map(term, range(len(LIVE_SENSORS))))})"))
+
+
+def finite_at(place: int) -> str:
+    """SQL for the element of `sensors` at a place, null unless it is finite."""
+    return f"if(abs(sensors[{place}]) < double('inf'), sensors[{place}], NULL)"
 
 
 def varying_std(value: Column) -> Column:

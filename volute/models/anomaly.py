@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volute.functions.arrow import to_matrix
+from volute.functions.sensors import over_sensors
 from volute.functions.status import down_flag
 from volute.models.linear import Scaling
-from volute.operators.correlation import pair_moments, symmetric_matrix
+from volute.operators.moments import fleet_moments
 from volute.operators.readings import distinct_in_blocks, packed
 from volute.schema import LIVE_SENSORS, READING_KEY
 from volute.storage import cached
 
-# Readings whose mean squared z-score is higher are left out of "usual", or outages would teach the model to expect them.
+# Readings with a higher mean squared z-score don't count as usual, or outages would teach the model to expect them.
 _USUAL_LIMIT = 1.5
-# No direction is trusted to vary less than this share of the average one.
+# No direction is trusted to vary less than this share of one sensor's variance.
 _VARIANCE_FLOOR = 0.02
 
 
@@ -24,22 +25,26 @@ def anomaly_scores(readings: DataFrame) -> DataFrame:
 
     Only the sensors that a reading has are judged. `is_down` is there to assess the scores; the model never sees it.
     """
+    width = len(LIVE_SENSORS)
     with cached(distinct_in_blocks(packed(readings)).select("sensors")) as rows:
-        scaling = Scaling.fit(rows)
-        size = F.aggregate(scaling.features(), F.lit(0.0), lambda total, z: total + z * z) / len(LIVE_SENSORS)
-        fleet = F.lit(0).cast("bigint").alias("machine_id")
-        usual = rows.where(size <= _USUAL_LIMIT).select(fleet, scaling.z_scores().alias("sensors"))
-        with cached(pair_moments(usual)) as pairs:
-            centre = symmetric_matrix(pairs.select("sensor_a", "sensor_b", "mean_a")).diagonal()
-            covariance = symmetric_matrix(pairs.select("sensor_a", "sensor_b", F.try_divide("co_spread", "pair_count")))
-    variances, directions = np.linalg.eigh(covariance)
-    precision = directions / np.maximum(variances, _VARIANCE_FLOOR * (variances.mean() or 1.0)) @ directions.T
+        overall = Scaling.of(fleet_moments(rows, width))
+        squares = over_sensors(lambda place: f"power({overall.z_sql(place, 100.0)}, 2)", " + ")
+        usual = fleet_moments(rows.where(squares <= _USUAL_LIMIT * np.count_nonzero(overall.factors)), width)
+
+    scaling = Scaling.of(usual)
+    # A sensor that is constant in usual running is measured by its overall deviation.
+    factors = np.where(scaling.factors, scaling.factors, overall.factors)
+    centre = np.nan_to_num(usual.mean.diagonal())
+    correlation = np.nan_to_num(usual.co_spread / np.maximum(usual.count, 1)) * np.outer(factors, factors)
+    variances, directions = np.linalg.eigh(correlation)
+    precision = directions / np.maximum(variances, _VARIANCE_FLOOR) @ directions.T
 
     @F.arrow_udf("double")
-    def distance(scores: pa.Array) -> pa.Array:
-        return pa.array(mahalanobis(to_matrix(scores) - centre, precision))
+    def distance(sensors: pa.Array) -> pa.Array:
+        values = to_matrix(sensors)
+        return pa.array(mahalanobis((np.where(np.isfinite(values), values, np.nan) - centre) * factors, precision))
 
-    scored = packed(readings, down_flag()).select(*READING_KEY, "is_down", distance(scaling.z_scores()).alias("score"))
+    scored = packed(readings, down_flag()).select(*READING_KEY, "is_down", distance("sensors").alias("score"))
     return scored.dropDuplicates(READING_KEY)
 
 

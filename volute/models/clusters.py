@@ -26,10 +26,9 @@ def operating_modes(readings: DataFrame, folder: str, modes: int = 3, seed: int
 
     Leaves `centres` and `assignments` in the folder.
     """
-    scores = distinct_in_blocks(standardized(packed(readings.where(is_normal())), materialize(normal_levels(readings))))
-    point = F.transform("sensors", lambda z: F.coalesce(z, F.lit(0.0))).alias("point")
-    with cached(scores.select(*READING_KEY, point)) as points:
-        centres, _ = _k_means(points, modes, seed)
+    scores = standardized(packed(readings.where(is_normal())), materialize(normal_levels(readings)), missing=0.0)
+    with cached(distinct_in_blocks(scores).select(*READING_KEY, F.col("sensors").alias("point"))) as points:
+        centres = _k_means(points, modes, seed)
         nearest = points.select(*READING_KEY, _nearest_centre(centres).alias("nearest"))
         assignments = nearest.selectExpr(*READING_KEY, "nearest.centre AS mode_id", "nearest.squared_distance")
         stored = replace_folder(assignments, f"{folder}/assignments")
@@ -56,7 +55,10 @@ def failure_modes(
         .withColumn("point", F.transform("point", lambda x: F.coalesce(F.try_divide(x, "strength"), x)))
     )
     is_announced = F.col("strength") >= ordinary_z / 3
-    kinds = _unite(*_k_means(symptoms.where(is_announced), most_modes, seed), same_above)
+    announced = symptoms.where(is_announced)
+    centres = _k_means(announced, most_modes, seed)
+    sizes = dict(announced.select(_nearest_centre(centres)["centre"].alias("centre")).groupBy("centre").count().collect())
+    kinds = _unite(centres, np.array([sizes.get(centre, 0) for centre in range(len(centres))]), same_above)
     sensors = text_array(["", *map(_announcing_sensors, kinds)])
     mode = F.when(is_announced, F.col("nearest.centre") + 1).otherwise(UNANNOUNCED)
     return symptoms.withColumn("nearest", _nearest_centre(kinds)).select(
@@ -67,13 +69,12 @@ def failure_modes(
     )
 
 
-def _k_means(points: DataFrame, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The centres of at most `count` clusters of `point`, and their sizes."""
+def _k_means(points: DataFrame, count: int, seed: int) -> np.ndarray:
+    """The centres of at most `count` clusters of `point`."""
     if points.isEmpty():
-        return np.zeros((1, len(LIVE_SENSORS))), np.ones(1)
+        return np.zeros((1, len(LIVE_SENSORS)))
     model = KMeans(k=count, seed=seed, tol=0.02).fit(points.select(array_to_vector("point").alias("features")))
-    centres = np.array(model.clusterCenters())
-    return centres, np.array(model.summary.clusterSizes[: len(centres)])
+    return np.array(model.clusterCenters())
 
 
 def _nearest_centre(centres: np.ndarray) -> Column:
@@ -89,7 +90,7 @@ def _nearest_centre(centres: np.ndarray) -> Column:
 
 def _unite(centres: np.ndarray, sizes: np.ndarray, same_above: float) -> np.ndarray:
     """Merge the most alike clusters while their cosine is high; return unit directions, the largest cluster first."""
-    sums, sizes = centres[sizes > 0] * sizes[sizes > 0, None], sizes[sizes > 0]
+    sums = centres * np.maximum(sizes, 1)[:, None]
     while True:
         directions = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(float).tiny)
         cosines = np.triu(directions @ directions.T, 1)

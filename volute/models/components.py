@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from volute.functions.arrow import small_frame
-from volute.operators.correlation import normal_pair_moments, symmetric_matrix
+from volute.operators.correlation import normal_pair_moments
 from volute.schema import LIVE_SENSORS
 
 _LOADINGS = "component int, sensor string, explained_share double, loading double"
@@ -24,7 +24,9 @@ def principal_components(readings: DataFrame, count: int = 5) -> DataFrame:
     pairs = pairs.withColumns({side: level.over(Window.partitionBy("machine_id", f"sensor_{side}")) for side in "ab"})
     displaced = F.col("pair_count") * (F.col("mean_a") - F.col("a.mean")) * (F.col("mean_b") - F.col("b.mean"))
     products = F.sum((F.col("co_spread") + displaced) / F.col("a.std") / F.col("b.std"))
-    matrix = symmetric_matrix(pairs.groupBy("sensor_a", "sensor_b").agg(products))
+    matrix = np.zeros((len(LIVE_SENSORS), len(LIVE_SENSORS)))
+    for a, b, total in pairs.groupBy("sensor_a", "sensor_b").agg(products).dropna().collect():
+        matrix[a, b] = matrix[b, a] = total
 
     variances, directions = np.linalg.eigh(matrix)
     loadings = []

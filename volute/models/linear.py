@@ -1,68 +1,57 @@
 """Linear models of one reading's sensors.
 
-MLlib fits them. A fitted model is only a few numbers per sensor, so it is saved as JSON and applied as a plain column
-expression, the same in a batch and in a stream.
+Ridge regression and linear discriminant analysis both follow from means and covariances, so training is a single pass
+over the readings with nothing cached. A fitted model is a few numbers per sensor; it is saved as JSON and applied as a
+plain column expression, the same in a batch and in a stream.
 """
 
 import json
 import math
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute import storage
-from volute.functions.sensors import is_finite, number_array, varying_std
-from volute.operators.readings import finite_cells
+from volute.functions.sensors import finite_at, over_sensors
+from volute.operators.moments import Moments, fleet_moments
 from volute.schema import LIVE_SENSORS
 
-# Features are cut off here, so that one spike cannot outvote all other sensors.
-_FEATURE_LIMIT = 4.0
-_NO_WEIGHTS = [0.0] * len(LIVE_SENSORS)
-
 
 @dataclass(frozen=True)
 class Scaling:
-    """The fleet's mean of each live sensor, and the reciprocal of its deviation, or 0 if it never varied."""
+    """The fleet's mean of each live sensor, and the reciprocal of its deviation, or 0 if it has none."""
 
     means: list[float]
     factors: list[float]
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "Scaling":
-        """Learn the scaling from packed rows."""
-        sensors = finite_cells(rows).groupBy("sensor").agg(F.avg("value"), varying_std(F.col("value")))
-        means, factors = [0.0] * len(LIVE_SENSORS), [0.0] * len(LIVE_SENSORS)
-        for sensor, mean, deviation in sensors.dropna().collect():
-            means[sensor], factors[sensor] = mean, 1 / deviation
-        return cls(means, factors)
-
-    def z_scores(self) -> Column:
-        """The `sensors` as z-scores, null where a value isn't finite."""
-        means, factors = number_array(self.means), number_array(self.factors)
-        return F.transform("sensors", lambda value, at: F.when(is_finite(value), (value - means[at]) * factors[at]))
+    def of(cls, moments: Moments) -> "Scaling":
+        """The scaling that the fleet's moments give."""
+        count, mean, spread = (matrix.diagonal()[: len(LIVE_SENSORS)] for matrix in moments[:3])
+        varies = np.isfinite(spread) & (spread > 0)
+        return cls(np.where(varies, mean, 0.0).tolist(), np.sqrt(count / np.where(varies, spread, np.inf)).tolist())
 
-    def features(self) -> Column:
-        """The z-scores within bounds, and 0, the mean, where a value is missing."""
-        low, high = F.lit(-_FEATURE_LIMIT), F.lit(_FEATURE_LIMIT)
-        return F.transform(self.z_scores(), lambda z: F.greatest(low, F.least(high, F.coalesce(z, F.lit(0.0)))))
+    def z_sql(self, place: int, limit: float) -> str:
+        """SQL for a sensor's z-score, held within `limit`; 0, the mean, if its value is missing."""
+        z = f"coalesce(({finite_at(place)} - {self.means[place]}D) * {self.factors[place]}D, 0D)"
+        return f"greatest(-{limit}D, least({limit}D, {z}))"
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weighted sum of scaled sensors."""
+    """A weighted sum of z-scores, each held within `limit` so that one spike cannot outvote all other sensors."""
 
     scaling: Scaling
     weights: list[float]
     intercept: float
+    limit: float = 10.0
 
     def score(self) -> Column:
         """The model's output for the packed `sensors`; never null."""
-        terms = F.zip_with(self.scaling.features(), number_array(self.weights), lambda x, weight: x * weight)
-        return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+        total = over_sensors(lambda place: f"{self.weights[place]}D * {self.scaling.z_sql(place, self.limit)}", " + ")
+        return total + self.intercept
 
     def probability(self) -> Column:
         """A classifier's output, from 0 to 1."""
@@ -76,33 +65,40 @@ class LinearModel:
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         """Read a saved model."""
         saved = json.loads(storage.read_text(spark, path))
-        return cls(Scaling(**saved["scaling"]), saved["weights"], saved["intercept"])
-
-
-def fit_classifier(rows: DataFrame, balanced: bool = False, penalty: float = 0.01) -> LinearModel:
-    """Fit a logistic regression of a 0-or-1 `label`. If `balanced`, both classes weigh the same in total."""
-    with storage.cached(rows.select("label", "sensors")) as examples:
-        scaling = Scaling.fit(examples)
-        total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if positives in (0, total) or not any(scaling.factors):
-            return LinearModel(scaling, _NO_WEIGHTS, math.log((positives + 0.5) / (total - positives + 0.5)))
-        weight = F.when(F.col("label") == 1, (total - positives) / positives if balanced else 1.0).otherwise(1.0)
-        learner = LogisticRegression(regParam=penalty, weightCol="weight", tol=1e-4)
-        fitted = learner.fit(_vectors(examples, scaling).withColumn("weight", weight))
-    return LinearModel(scaling, fitted.coefficients.toArray().tolist(), fitted.intercept)
-
-
-def fit_regressor(rows: DataFrame, penalty: float = 0.03) -> tuple[LinearModel, float | None]:
-    """Fit a ridge regression of `label`, and return it with the mean label."""
-    with storage.cached(rows.select("label", "sensors")) as examples:
-        scaling = Scaling.fit(examples)
-        mean, deviation = examples.agg(F.avg("label"), varying_std(F.col("label"))).first()
-        if deviation is None or not any(scaling.factors):
-            return LinearModel(scaling, _NO_WEIGHTS, mean or 0.0), mean
-        # MLlib measures the penalty in units of the label.
-        fitted = LinearRegression(regParam=penalty * deviation, solver="normal").fit(_vectors(examples, scaling))
-    return LinearModel(scaling, fitted.coefficients.toArray().tolist(), fitted.intercept), mean
-
-
-def _vectors(examples: DataFrame, scaling: Scaling) -> DataFrame:
-    return examples.select("label", array_to_vector(scaling.features()).alias("features"))
+        return cls(Scaling(**saved.pop("scaling")), **saved)
+
+
+def fit_regressor(rows: DataFrame, penalty: float = 0.03) -> LinearModel:
+    """Fit a ridge regression of `label` on the packed `sensors`. Its intercept is the mean label."""
+    scaling, covariance, with_label, mean_label = _covariances(rows)
+    weights = np.linalg.solve(covariance + penalty * np.eye(len(covariance)), with_label)
+    return LinearModel(scaling, weights.tolist(), mean_label)
+
+
+def fit_classifier(rows: DataFrame, balanced: bool = False, penalty: float = 0.5) -> LinearModel:
+    """Fit a regularised linear discriminant for a 0-or-1 `label`; its score is the log-odds of 1.
+
+    If `balanced`, both classes are taken as equally likely beforehand.
+    """
+    scaling, covariance, with_label, share = _covariances(rows)
+    if not 0 < share < 1:
+        return LinearModel(scaling, [0.0] * len(covariance), 10.0 if share else -10.0)
+    separation = with_label / (share * (1 - share))
+    within_classes = covariance - np.outer(with_label, separation)
+    weights = np.linalg.solve(within_classes + penalty * np.eye(len(covariance)), separation)
+    midpoint = separation * (0.5 - share)
+    prior = 0.0 if balanced else math.log(share / (1 - share))
+    limit = max(LinearModel.limit, 2 * float(np.abs(separation).max()))
+    return LinearModel(scaling, weights.tolist(), prior - float(weights @ midpoint), limit)
+
+
+def _covariances(rows: DataFrame) -> tuple[Scaling, np.ndarray, np.ndarray, float]:
+    """The scaling, the covariances of z-scores (0 where missing) with each other and the label, and its mean."""
+    labelled = rows.select(F.array_append("sensors", F.col("label").cast("double")).alias("sensors"))
+    moments = fleet_moments(labelled, len(LIVE_SENSORS) + 1)
+    scaling = Scaling.of(moments)
+    factors = np.array([*scaling.factors, 1.0])
+    displaced = moments.mean - moments.mean.diagonal()[:, None]
+    products = np.nan_to_num(moments.co_spread + moments.count * displaced * displaced.T) * np.outer(factors, factors)
+    covariance = products / max(moments.count[-1, -1], 1)
+    return scaling, covariance[:-1, :-1], covariance[:-1, -1], float(moments.mean[-1, -1])

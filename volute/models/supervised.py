@@ -58,7 +58,7 @@ def predict_remaining_life(readings: DataFrame, folder: str, horizon: int = PLAN
     is_test = on_test_dates(readings)
     training = readings.where(~is_test)
     examples = _with_rows_left(packed(training.where(is_normal())), training, horizon).where("actual_rows IS NOT NULL")
-    model, constant_guess = fit_regressor(examples.withColumnRenamed("actual_rows", "label"))
+    model = fit_regressor(examples.withColumnRenamed("actual_rows", "label"))
 
     estimate = F.greatest(F.lit(1.0), F.least(F.lit(float(horizon)), model.score())).alias("predicted_rows")
     scored = packed(readings.where(is_test & is_normal())).select(*READING_KEY, estimate)
@@ -71,7 +71,7 @@ def predict_remaining_life(readings: DataFrame, folder: str, horizon: int = PLAN
     errors = predictions.agg(
         F.count("actual_rows").alias("test_readings"),
         error(F.col("predicted_rows")).alias("rmse"),
-        error(F.lit(constant_guess)).alias("constant_guess_rmse"),
+        error(F.lit(model.intercept)).alias("constant_guess_rmse"),
     )
     _report(predictions, folder, errors.first().asDict())
     return predictions

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volute.functions.sensors import is_finite, sensor_name, varying_std
+from volute.functions.evaluation import once
+from volute.functions.sensors import finite_at, is_finite, over_sensors, sensor_name, varying_std
 from volute.functions.status import is_normal
 from volute.operators import distributions
 from volute.operators.readings import distinct_in_blocks, finite_cells, finite_values, packed, per_sensor_arrays
@@ -29,10 +30,11 @@ def z_score(value: Column, sensor: Column) -> Column:
     return F.when(is_finite(value), (value - F.col("means")[sensor]) / F.col("stds")[sensor])
 
 
-def standardized(rows: DataFrame, levels: DataFrame) -> DataFrame:
-    """Replace the `sensors` of packed rows by their z-scores. Rows of machines without a level fall away."""
-    scored = rows.join(levels, "machine_id").withColumn("sensors", F.transform("sensors", z_score))
-    return scored.drop("means", "stds")
+def standardized(rows: DataFrame, levels: DataFrame, missing: float | None = None) -> DataFrame:
+    """Replace the `sensors` of packed rows by z-scores, or `missing`. Machines without a level fall away."""
+    default = "NULL" if missing is None else f"{missing}D"
+    scores = over_sensors(lambda at: f"coalesce(({finite_at(at)} - means[{at}]) / stds[{at}], {default})", function="array")
+    return rows.join(levels, "machine_id").withColumn("sensors", once(scores)).drop("means", "stds")
 
 
 def clipped_baseline(readings: DataFrame, sigma: float = 3.0, max_passes: int = 5) -> DataFrame:

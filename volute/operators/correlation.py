@@ -1,67 +1,22 @@
-"""How pairs of sensors move together.
+"""How pairs of sensors move together in normal running."""
 
-Unpivoting into pairs would turn each reading into 1,326 rows. Instead every task reduces its readings to matrices of
-moments with a few matrix products, and Spark merges those. A pair uses exactly the readings in which both are finite.
-"""
-
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from volute.functions.arrow import to_matrix
 from volute.functions.sensors import sensor_name
 from volute.functions.status import is_normal
+from volute.operators.moments import pair_moments
 from volute.operators.readings import distinct_in_blocks, packed
 from volute.schema import LIVE_SENSORS
 
-_MOMENTS = ("pair_count", "mean_a", "mean_b", "spread_a", "spread_b", "co_spread")
-_PARTS = f"machine_id bigint, sensor_a bigint, sensor_b bigint, {', '.join(f'{name} double' for name in _MOMENTS)}"
-
-# A spread this small beside the sum of squares it came from has lost too many digits to be trusted.
-_CANCELLATION = 1e-4
-
-
-def pair_moments(rows: DataFrame) -> DataFrame:
-    """Per machine and pair `sensor_a <= sensor_b` of packed rows: count, means, and sums of centred products."""
-    parts = rows.select("machine_id", "sensors").mapInArrow(_batch_moments, _PARTS)
-    key = ["machine_id", "sensor_a", "sensor_b"]
-    # Means are compared with that of the largest part, so a sensor that never changes keeps a spread of exactly 0.
-    largest_first = Window.partitionBy(*key).orderBy(F.desc("pair_count")).rowsBetween(Window.unboundedPreceding, 0)
-    parts = parts.withColumns({f"origin_{side}": F.first(f"mean_{side}").over(largest_first) for side in "ab"})
-    weight, count = F.col("pair_count"), F.greatest(F.sum("pair_count"), F.lit(1))
-    a, b = (F.col(f"mean_{side}") - F.col(f"origin_{side}") for side in "ab")
-
-    def pooled(within: str, x: Column, y: Column) -> Column:
-        return (F.sum(F.col(within) + weight * x * y) - F.sum(weight * x) * F.sum(weight * y) / count).alias(within)
-
-    return parts.groupBy(*key).agg(
-        F.sum(weight).cast("bigint").alias("pair_count"),
-        (F.first("origin_a") + F.sum(weight * a) / count).alias("mean_a"),
-        (F.first("origin_b") + F.sum(weight * b) / count).alias("mean_b"),
-        pooled("spread_a", a, a),
-        pooled("spread_b", b, b),
-        pooled("co_spread", a, b),
-    )
-
 
 def normal_pair_moments(readings: DataFrame) -> DataFrame:
     """The `pair_moments` of the distinct NORMAL readings."""
     return pair_moments(distinct_in_blocks(packed(readings.where(is_normal()))))
 
 
-def symmetric_matrix(entries: DataFrame) -> np.ndarray:
-    """Fetch rows of two sensor places and a value, one for each pair at most, as a matrix with 0 for the rest."""
-    matrix = np.zeros((len(LIVE_SENSORS), len(LIVE_SENSORS)))
-    for a, b, value in entries.collect():
-        matrix[a, b] = matrix[b, a] = value or 0.0
-    return matrix
-
-
 def correlations(readings: DataFrame) -> DataFrame:
-    """Pearson's coefficient of each pair of sensors on each machine in NORMAL running; null if one is constant."""
+    """Pearson's coefficient of each pair of sensors on each machine; null if one of them is constant."""
     pairs = normal_pair_moments(readings).where((F.col("sensor_a") < F.col("sensor_b")) & (F.col("pair_count") >= 2))
     return pairs.select(
         "machine_id", sensor_name("sensor_a"), sensor_name("sensor_b"), "pair_count", _pearson().alias("correlation")
@@ -74,11 +29,11 @@ def redundant_groups(readings: DataFrame, threshold: float = 0.9, least_readings
     A machine's graph has one node per sensor, so its links fit one row and a single fold finds the components.
     """
     is_link = (F.col("pair_count") >= least_readings) & (F.abs(_pearson()) >= threshold)
-    links = F.collect_list(F.when(is_link, F.struct("sensor_a", "sensor_b")))
+    links = F.collect_list(F.when(is_link & (F.col("sensor_a") < F.col("sensor_b")), F.struct("sensor_a", "sensor_b")))
 
     def unite(leaders: Column, link: Column) -> Column:
         ends = leaders[link["sensor_a"]], leaders[link["sensor_b"]]
-        return F.transform(leaders, lambda leader: F.when(leader == F.greatest(*ends), F.least(*ends)).otherwise(leader))
+        return F.transform(leaders, lambda own: F.when(own == F.greatest(*ends), F.least(*ends)).otherwise(own))
 
     alone = F.sequence(F.lit(0), F.lit(len(LIVE_SENSORS) - 1))
     machines = normal_pair_moments(readings).groupBy("machine_id").agg(links.alias("links"))
@@ -93,33 +48,3 @@ def _pearson() -> Column:
     both_vary = (F.col("spread_a") > 0) & (F.col("spread_b") > 0)
     coefficient = F.col("co_spread") / F.sqrt("spread_a") / F.sqrt("spread_b")
     return F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient)))
-
-
-def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        machines, values = batch["machine_id"].to_numpy(), to_matrix(batch["sensors"])
-        for machine in np.unique(machines):
-            count, mean, spread, co_spread = _moments(values[machines == machine])
-            # A sensor always pairs with itself, so that a machine without any value still appears.
-            a, b = np.nonzero(np.triu(count > 0) | np.eye(len(count), dtype=bool))
-            moments = [count[a, b], mean[a, b], mean[b, a], spread[a, b], spread[b, a], co_spread[a, b]]
-            names = ["machine_id", "sensor_a", "sensor_b", *_MOMENTS]
-            yield pa.record_batch([np.full(len(a), machine), a, b, *moments], names=names)
-
-
-def _moments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Matrices whose entry `[a, b]` describes sensor `a` over the rows in which `b` is finite too."""
-    finite = np.isfinite(values)
-    origin = np.nan_to_num(values[np.argmax(finite, axis=0), np.arange(values.shape[1])], posinf=0.0, neginf=0.0)
-    present, offsets = finite.astype(float), np.where(finite, values - origin, 0.0)
-    count, sums, squares = present.T @ present, offsets.T @ present, (offsets**2).T @ present
-    shift = sums / np.maximum(count, 1)
-    mean, spread, co_spread = origin[:, None] + shift, squares - sums * shift, offsets.T @ offsets - sums * shift.T
-
-    for a, b in zip(*np.nonzero(spread < _CANCELLATION * squares)):
-        pair = values[:, [a, b]][finite[:, a] & finite[:, b]]
-        centre = pair[0] + (pair - pair[0]).mean(axis=0)
-        products = (pair - centre).T @ (pair - centre)
-        mean[a, b], spread[a, b] = centre[0], products[0, 0]
-        co_spread[a, b] = co_spread[b, a] = products[0, 1]
-    return count, mean, spread, co_spread

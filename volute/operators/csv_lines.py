@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from volute.functions import payloads
 from volute.functions.clock import parse_time
-from volute.functions.csv_fields import all_readable, first_unreadable, parse_label, parse_sensor, split_fields
+from volute.functions.csv_fields import first_unreadable, parse_label, parse_sensors, split_fields
 from volute.functions.evaluation import once
 from volute.functions.sensors import sensor_columns, text_array
 from volute.schema import EXPORT_COLUMNS, SENSOR_PREFIX, SENSORS
@@ -18,6 +18,7 @@ from volute.storage import materialize
 REJECTED_LINES = "file_id bigint, line_no bigint, machine_id bigint, reason string, bad_sensor string, line_text string"
 STANDARD_HEADER = ",".join(EXPORT_COLUMNS)
 
+_FIRST_SENSOR = EXPORT_COLUMNS.index(SENSORS[0])
 _BROADCAST_HEADER_BYTES = 8 * 1024 * 1024
 
 
@@ -28,12 +29,12 @@ def check_as_readings(lines: DataFrame) -> DataFrame:
         "label": parse_label(F.get("fields", 0)).isNull(),
         "timestamp": (time != "") & parse_time(time).isNull(),
     }
-    return _check(lines.withColumn("layout", _standard_layout()), faults)
+    return _check_by_position(lines, faults)
 
 
 def check_as_messages(lines: DataFrame) -> DataFrame:
     """Check data lines, by position, for a valid field count and sensors. A message carries any time as text."""
-    return _check(lines.withColumn("layout", _standard_layout()), {})
+    return _check_by_position(lines, {})
 
 
 def check_by_header(lines: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def check_by_header(lines: DataFrame) -> DataFrame:
     size = irregular.agg(F.sum(F.coalesce(F.octet_length("header"), F.lit(0)) + 16)).first()[0] or 0
     layouts = irregular.select("file_id", _layout_of(split_fields("header")).alias("layout"))
     located = lines.join(layouts.hint("broadcast" if size <= _BROADCAST_HEADER_BYTES else "merge"), "file_id", "left")
-    return _check(located.withColumn("layout", F.coalesce("layout", _standard_layout())), {})
+    sensor_fields = F.transform("layout.sensors_at", lambda place: F.get("fields", place))
+    return _check(located.withColumn("layout", F.coalesce("layout", _standard_layout())), sensor_fields, {})
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -65,6 +67,7 @@ def typed_readings(checked: DataFrame, strict: bool = False) -> DataFrame:
         {
             "row_id": parse_label(F.get("fields", 0)),
             "ts": parse_time(F.get("fields", 1)),
+            "sensors": parse_sensors(F.col("sensor_fields")),
             "machine_status": F.nullif(F.get("fields", len(EXPORT_COLUMNS) - 1), F.lit("")),
         }
     ).selectExpr("file_id", "machine_id", "row_id", "ts", *sensor_columns(), "machine_status")
@@ -76,14 +79,15 @@ def line_messages(checked: DataFrame) -> DataFrame:
         F.get("fields", F.col("layout.time_at")),
         F.get("fields", F.col("layout.status_at")),
         F.col("layout.sensor_names"),
-        F.col("sensors"),
+        parse_sensors(F.col("sensor_fields")),
     )
     return checked.where(F.col("reason").isNull()).select("machine_id", payload.alias("payload"))
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The bad lines, untouched, with their reason and, where a sensor is to blame, the first such sensor."""
-    bad_sensor = F.when(F.col("reason") == "sensor", F.get("layout.sensor_names", first_unreadable(F.col("sensors"))))
+    bad_place = F.when(F.col("reason") == "sensor", first_unreadable(F.col("sensor_fields")))
+    bad_sensor = F.get("layout.sensor_names", bad_place)
     return checked.where(F.col("reason").isNotNull()).select(
         "file_id", "line_no", "machine_id", "reason", bad_sensor.alias("bad_sensor"), "line_text"
     )
@@ -94,29 +98,32 @@ def line_counts() -> list[Column]:
     return [F.count_if(F.col("reason").isNull()).alias("good_lines"), F.count("reason").alias("rejected_lines")]
 
 
-def _check(lines: DataFrame, faults: dict[str, Column]) -> DataFrame:
+def _check_by_position(lines: DataFrame, faults: dict[str, Column]) -> DataFrame:
+    sensor_fields = F.slice("fields", _FIRST_SENSOR + 1, len(SENSORS))
+    return _check(lines.withColumn("layout", _standard_layout()), sensor_fields, faults)
+
+
+def _check(lines: DataFrame, sensor_fields: Column, faults: dict[str, Column]) -> DataFrame:
     reason = F.when(F.col("layout.time_at").isNull() | F.col("layout.status_at").isNull(), "header")
     reason = reason.when(F.size("fields") != F.col("layout.width"), "field_count")
     for name, applies in faults.items():
         reason = reason.when(applies, name)
-    reason = reason.when(~all_readable(F.col("sensors")), "sensor")
-    sensors = F.transform("layout.sensors_at", lambda place: parse_sensor(F.get("fields", place)))
+    reason = reason.when(first_unreadable(F.col("sensor_fields")) >= 0, "sensor")
     return (
         lines.where(F.col("line_no") != 0)
         .withColumn("fields", once(split_fields()))
-        .withColumn("sensors", sensors)
+        .withColumn("sensor_fields", sensor_fields)
         .withColumn("reason", once(reason))
     )
 
 
 def _standard_layout() -> Column:
-    first_sensor = EXPORT_COLUMNS.index(SENSORS[0])
     return F.struct(
         F.lit(len(EXPORT_COLUMNS)).alias("width"),
         F.lit(EXPORT_COLUMNS.index("timestamp")).alias("time_at"),
         F.lit(EXPORT_COLUMNS.index("machine_status")).alias("status_at"),
         text_array(SENSORS).alias("sensor_names"),
-        F.sequence(F.lit(first_sensor), F.lit(first_sensor + len(SENSORS) - 1)).alias("sensors_at"),
+        F.sequence(F.lit(_FIRST_SENSOR), F.lit(_FIRST_SENSOR + len(SENSORS) - 1)).alias("sensors_at"),
     )
 
 

@@ -92,13 +92,13 @@ def validate(messages: DataFrame) -> DataFrame:
     """Add `reason`, the first way in which a message breaks the message schema; null if it is valid."""
 
     def is_bad_sensor(entry: Column) -> Column:
-        return entry["field"].isin(*SENSORS) & ~entry["json_type"].isin("number", "null")
+        return payloads.entry_key(entry).isin(*SENSORS) & ~payloads.entry_type(entry).isin("number", "null")
 
     reason = (
         F.when(F.col("payload").isNull() | (F.col("payload") == ""), "empty")
         .when(~F.col("is_object"), "not_object")
         .when(F.col("ts").isNull(), "timestamp")
         .when(~is_known(), "status")
-        .when(~F.col("well_typed") & F.exists(payloads.field_types(F.col("payload")), is_bad_sensor), "sensor")
+        .when(~F.col("well_typed") & F.exists(payloads.entries(F.col("payload")), is_bad_sensor), "sensor")
     )
     return decode(messages, SENSORS).select(*messages.columns, reason.alias("reason"))

@@ -26,6 +26,8 @@ from volute.storage import materialize
 _OUTLIERS = "machine_id bigint, row_id bigint, sensor bigint, sensor_value double, history_count bigint, z_score double"
 _PERIOD_KEY = ["machine_id", "period"]
 _PERIOD_MICROS = 12 * MICROS_PER_HOUR
+# Coarse sensors often land exactly on the limit; rounding must not push them over it.
+_ROUNDING = 1e-9
 
 Moments = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -37,7 +39,7 @@ def rolling_outliers(
 
     A value is tested if that history has at least `least_history` values, not all equal.
     """
-    test = partial(_test_group, limit=limit, least_history=least_history)
+    test = partial(_test_group, limit=limit + _ROUNDING, least_history=least_history)
     rows = packed(readings.where(F.col("ts").isNotNull()), epoch_micros().alias("micros"))
     own_period = _floor(F.col("micros"), _PERIOD_MICROS)
     periods = F.array_distinct(F.array(own_period, _floor(F.col("micros") + MICROS_PER_HOUR, _PERIOD_MICROS)))

@@ -7,7 +7,7 @@ with one bit per sensor, and only the values found become rows of their own.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from volute.functions.sensors import is_missing, sensor_name
+from volute.functions.sensors import is_missing, over_sensors, sensor_name
 from volute.operators.baselines import SERIES_KEY
 from volute.operators.readings import BLOCK_KEY, distinct_in_blocks, packed, sensor_cells
 from volute.operators.sequences import Nearest, merge_runs, scan
@@ -98,8 +98,7 @@ def _run_pieces(readings: DataFrame, shortest: int) -> DataFrame:
 
 def _mask(condition: str) -> Column:
     """One bit for each sensor at whose `{place}` an SQL condition holds."""
-    bits = (f"if({condition.format(place=place)}, {1 << place}L, 0L)" for place in range(len(LIVE_SENSORS)))
-    return F.expr(" | ".join(bits))
+    return over_sensors(lambda place: f"if({condition.format(place=place)}, {1 << place}L, 0L)", " | ")
 
 
 def _has_sensor(mask: str) -> Column:

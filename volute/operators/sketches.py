@@ -6,26 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volute.functions.clock import date_of
-from volute.functions.sensors import is_finite, sensor_name
+from volute.functions.sensors import finite_at, sensor_name
 from volute.functions.status import is_normal
-from volute.operators.baselines import SERIES_KEY
-from volute.operators.readings import finite_values, packed, sensor_cells
+from volute.operators.readings import distinct_in_blocks, packed
 from volute.schema import NORMAL, READING_KEY, RECOVERING, SENSORS
 
 PERCENTILES = (1, 25, 50, 75, 99)
 SAMPLE_RATES = {NORMAL: 0.01, RECOVERING: 0.1}
 
 
-def sensor_quantiles(readings: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Percentiles of each machine's sensors in NORMAL running, each off by at most `rank_error` of the values."""
-    shares = [percent / 100 for percent in PERCENTILES]
+def sensor_quantiles(readings: DataFrame, sketch_size: int = 1600) -> DataFrame:
+    """Estimate percentiles of each machine's sensors in NORMAL running.
+
+    The rank error of the KLL sketches falls with their size; at 1,600 it is below 0.2% with 99% confidence.
+    """
+    rows = distinct_in_blocks(packed(readings.where(is_normal()), sensors=SENSORS))
+    shares = F.lit([percent / 100 for percent in PERCENTILES])
     sketches = (
-        finite_values(readings.where(is_normal()), sensors=SENSORS)
-        .groupBy(*SERIES_KEY)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("value", shares, round(1 / rank_error)).alias("estimates"),
-        )
+        _sketch_each_sensor(rows, "machine_id", f"kll_sketch_agg_double({{value}}, {sketch_size})")
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .where(F.col("value_count") > 0)
+        .withColumn("estimates", F.kll_sketch_get_quantile_double("sketch", shares))
     )
     estimates = [F.col("estimates")[place].alias(f"p{percent:02d}") for place, percent in enumerate(PERCENTILES)]
     return sketches.select("machine_id", sensor_name(sensors=SENSORS), "value_count", *estimates)
@@ -36,12 +37,9 @@ def distinct_values(readings: DataFrame, precision_bits: int = 14) -> DataFrame:
 
     Values enter one HyperLogLog sketch per day; longer periods merge those. 14 bits give a standard error of 0.8%.
     """
-    cells = sensor_cells(packed(readings.where(F.col("ts").isNotNull()), date_of(), sensors=SENSORS))
-    days = (
-        cells.where(is_finite(F.col("value")))
-        .groupBy("sensor", "date")
-        .agg(F.hll_sketch_agg(F.xxhash64("value"), precision_bits).alias("sketch"))
-    )
+    rows = packed(readings.where(F.col("ts").isNotNull()), date_of(), sensors=SENSORS)
+    sketch = f"hll_sketch_agg(if({{value}} IS NULL, NULL, xxhash64({{value}})), {precision_bits})"
+    days = _sketch_each_sensor(rows, "date", sketch).where(F.hll_sketch_estimate("sketch") > 0)
     periods = "stack(3, 'day', date, 'month', trunc(date, 'month'), 'all', NULL) AS (grain, period_start)"
     return (
         days.selectExpr("sensor", "sketch", periods)
@@ -61,3 +59,13 @@ def stratified_sample(readings: DataFrame, rates: Mapping[str, float] = SAMPLE_R
         rate = F.when(F.col("machine_status") == status, share).otherwise(rate)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *READING_KEY), 11) / float(2**53)
     return readings.where(draw < rate).dropDuplicates(READING_KEY).withColumn("weight", 1 / rate)
+
+
+def _sketch_each_sensor(rows: DataFrame, key: str, aggregate: str) -> DataFrame:
+    """One `sketch` for each key and `sensor` of packed rows, by an SQL aggregate of the finite `{value}`.
+
+    Spark sorts the input of a sketch aggregate that meets many groups, so rows are unpivoted only afterwards.
+    """
+    sketches = ", ".join(aggregate.format(value=finite_at(place)) for place in range(len(SENSORS)))
+    wide = rows.groupBy(key).agg(F.expr(f"array({sketches}) AS sketches"))
+    return wide.select(key, F.posexplode("sketches").alias("sensor", "sketch"))

@@ -12,8 +12,9 @@ from volute.operators.messages import payload_digest, timed
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """Count, for each top-level key and JSON type, the messages and machines that use it, and since when."""
-    fields = messages.select("machine_id", "arrived_at", F.inline(payloads.field_types(F.col("payload"))))
-    return fields.groupBy("field", "json_type").agg(
+    entry = F.col("entry")
+    entries = messages.withColumn("entry", F.explode(payloads.entries(F.col("payload"))))
+    return entries.groupBy(payloads.entry_key(entry).alias("field"), payloads.entry_type(entry).alias("json_type")).agg(
         F.count("*").alias("messages"),
         F.count_distinct("machine_id").alias("machines"),
         F.min("arrived_at").alias("first_seen"),

@@ -49,7 +49,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 COLUMN_PROFILE_SQL = """
 WITH counts AS (
     SELECT count(*) AS row_count, count(ts) AS ts, count(machine_status) AS machine_status,
-        count(nullif(isnan(COLUMNS('^sensor_')), true))
+        coalesce(sum((NOT isnan(COLUMNS('^sensor_')))::INT), 0)::BIGINT
     FROM readings
 )
 SELECT column_name,

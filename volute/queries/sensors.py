@@ -144,7 +144,7 @@ FROM live_values WHERE ts IS NOT NULL
 WINDOW history AS (
     PARTITION BY machine_id, sensor ORDER BY epoch_us(ts) RANGE BETWEEN 3600000000 PRECEDING AND 1 PRECEDING
 )
-QUALIFY history_count >= 30 AND min(value) OVER history < max(value) OVER history AND abs(z_score) > 4
+QUALIFY history_count >= 30 AND min(value) OVER history < max(value) OVER history AND abs(z_score) > 4 + 1e-9
 """
 
 

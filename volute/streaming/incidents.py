@@ -159,7 +159,7 @@ class RecoveryMatches(StreamJob):
             # Bounding the key by the previous clock lets the read skip all older breakdowns.
             recent = self.output.read(before=batch_id).where(broken_ts >= stored_clock(self, batch_id - 1) - minutes(60))
             expired = recent.where((F.col("outcome") == "open") & is_late).join(changed, self.output.keys, "left_anti")
-            updates = expired.unionByName(changed.select(*expired.columns))
+            updates = expired.unionByName(changed, allowMissingColumns=True)
             self.output.upsert(updates.withColumn("outcome", outcome), batch_id)
 
 
