@@ -1,4 +1,4 @@
-"""Conversions through Arrow, between Spark and the few steps that use NumPy."""
+"""Helpers of the few steps that use NumPy, to which Spark passes its rows through Arrow."""
 
 from collections.abc import Sequence
 
@@ -22,6 +22,13 @@ def to_lists(matrix: np.ndarray, keep: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.broadcast_to(matrix, keep.shape)[keep])
 
 
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The matrix of squared Euclidean distances, by one matrix product about a common origin."""
+    origin = np.median(others, axis=0)
+    points, others = points - origin, others - origin
+    return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ others.T + (others**2).sum(axis=1), 0.0)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A DataFrame of a model's parameters, which the JVM can read without a Python worker."""
     fields = StructType.fromDDL(schema)

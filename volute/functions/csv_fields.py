@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from volute.functions.clock import parse_time
 from volute.functions.sensors import is_finite
+from volute.schema import SENSORS
 
 FIELD_KINDS = ("empty", "integer", "decimal", "timestamp", "text")
 
 _LABEL = r"\A[0-9]{1,18}\z"
 _INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 _DECIMAL = r"\A[+-]?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+\z"
-_SHORT_DECIMALS = r"\A(?:(?:[+-]?+[0-9]{1,99}+(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]{1,2}+)?+)?+(?:,|\z))*+\z"
+# A number as the loggers write it, which is too short to overflow.
+_PLAIN_NUMBER = r"-?+\d{1,99}+(?:\.\d++)?+(?:e[+-]\d\d)?+"
+_PLAIN_LINE = rf"\A[^,]*+,[^,]*+(?:,(?:{_PLAIN_NUMBER})?+){{{len(SENSORS)}}}+,[^,]*+\z"
 
 
 def split_fields(line: str = "line_text") -> Column:
@@ -19,29 +22,24 @@ def split_fields(line: str = "line_text") -> Column:
     return F.split(line, ",")
 
 
-def parse_label(field: Column) -> Column:
-    """The row label in a field; null unless it is 1 to 18 digits."""
-    return F.when(field.rlike(_LABEL), field.try_cast("bigint"))
+def leading_field(place: int, line: str = "line_text") -> Column:
+    """One of the first fields of a line that is known to have it, without splitting the rest."""
+    return F.substring_index(F.substring_index(line, ",", place + 1), ",", -1)
 
 
-def is_decimal(field: Column) -> Column:
-    """Whether a field is a finite decimal number, with or without an exponent."""
-    return field.rlike(_DECIMAL) & is_finite(field.try_cast("double"))
-
+def is_plain_line(line: str = "line_text") -> Column:
+    """Whether a line has the standard width and only empty or plainly written sensors, as nearly all lines do."""
+    return F.col(line).rlike(_PLAIN_LINE)
 
-def first_unreadable(fields: Column) -> Column:
-    """The place of the first of an array of fields that is neither empty nor a decimal number; -1 if there is none.
 
-    One match over all the fields settles the usual line, whose numbers are too short to overflow.
-    """
-    readable = F.transform(fields, lambda field: (field == "") | is_decimal(field))
-    is_usual = F.array_join(fields, ",").rlike(_SHORT_DECIMALS)
-    return F.when(is_usual, -1).otherwise(F.array_position(readable, False).cast("int") - 1)
+def is_label(field: Column) -> Column:
+    """Whether a field is a row label of 1 to 18 digits."""
+    return field.rlike(_LABEL)
 
 
-def parse_sensors(fields: Column) -> Column:
-    """The values of an array of readable sensor fields, null for the empty ones."""
-    return F.transform(fields, lambda field: F.when(field != "", field).try_cast("double"))
+def is_decimal(field: Column) -> Column:
+    """Whether a field is a finite decimal number, with or without an exponent."""
+    return field.rlike(_DECIMAL) & is_finite(field.try_cast("double"))
 
 
 def field_kind(field: Column) -> Column:

@@ -31,6 +31,11 @@ def is_known() -> Column:
     return is_normal() | is_down()
 
 
+def anomaly_flag() -> Column:
+    """`is_anomaly`: 0 for NORMAL, and 1 for every other status, a missing one included."""
+    return (~is_normal()).cast("int").alias("is_anomaly")
+
+
 def down_flag() -> Column:
     """`is_down` as 1 or 0, and null where the status doesn't tell."""
     return F.when(is_known(), is_down().cast("int")).alias("is_down")

@@ -1,5 +1,7 @@
 """Clusters of readings and of breakdowns: the fleet's operating modes and its kinds of failure."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -7,28 +9,29 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volute.functions.arrow import small_frame, to_matrix
+from volute.functions.arrow import small_frame, squared_distances, to_lists, to_matrix
 from volute.functions.sensors import text_array
 from volute.functions.status import is_normal
-from volute.operators.baselines import normal_levels, standardized
+from volute.operators.baselines import normal_scores
 from volute.operators.precursors import run_up_profiles
-from volute.operators.readings import distinct_in_blocks, packed
 from volute.schema import LIVE_SENSORS, READING_KEY
 from volute.sinks.folders import replace_folder
 from volute.storage import cached, materialize
 
 _CENTRES = "mode_id int, sensor string, z_score double"
+_CLUSTERS_PER_BATCH = 32
 UNANNOUNCED = 0
 
 
 def operating_modes(readings: DataFrame, folder: str, modes: int = 3, seed: int = 0) -> DataFrame:
     """Assign each NORMAL reading, as per-machine z-scores, to the nearest of the fleet's k-means centres.
 
-    Leaves `centres` and `assignments` in the folder.
+    Every reading is folded into a small weighted cluster first, and k-means iterates over those, so the readings are
+    passed over twice however long it takes to converge. Leaves `centres` and `assignments` in the folder.
     """
-    scores = standardized(packed(readings.where(is_normal())), materialize(normal_levels(readings)), missing=0.0)
-    with cached(distinct_in_blocks(scores).select(*READING_KEY, F.col("sensors").alias("point"))) as points:
-        centres = _k_means(points, modes, seed)
+    with cached(normal_scores(readings, missing=0.0).select(*READING_KEY, F.col("sensors").alias("point"))) as points:
+        summaries = points.select("point").mapInArrow(_small_clusters, "point array<double>, weight double")
+        centres = _k_means(materialize(summaries), modes, seed)
         nearest = points.select(*READING_KEY, _nearest_centre(centres).alias("nearest"))
         assignments = nearest.selectExpr(*READING_KEY, "nearest.centre AS mode_id", "nearest.squared_distance")
         stored = replace_folder(assignments, f"{folder}/assignments")
@@ -56,8 +59,9 @@ def failure_modes(
     )
     is_announced = F.col("strength") >= ordinary_z / 3
     announced = symptoms.where(is_announced)
-    centres = _k_means(announced, most_modes, seed)
-    sizes = dict(announced.select(_nearest_centre(centres)["centre"].alias("centre")).groupBy("centre").count().collect())
+    centres = _k_means(announced.withColumn("weight", F.lit(1.0)), most_modes, seed)
+    members = announced.select(_nearest_centre(centres)["centre"].alias("centre"))
+    sizes = dict(members.groupBy("centre").count().collect())
     kinds = _unite(centres, np.array([sizes.get(centre, 0) for centre in range(len(centres))]), same_above)
     sensors = text_array(["", *map(_announcing_sensors, kinds)])
     mode = F.when(is_announced, F.col("nearest.centre") + 1).otherwise(UNANNOUNCED)
@@ -69,12 +73,24 @@ def failure_modes(
     )
 
 
+def _small_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of points by the means and sizes of clusters around evenly spaced ones."""
+    for batch in batches:
+        points = to_matrix(batch["point"])
+        means = points[np.linspace(0, len(points) - 1, _CLUSTERS_PER_BATCH).astype(int)]
+        for _ in range(2):
+            nearest = squared_distances(points, means).argmin(axis=1)
+            members = (np.unique(nearest)[:, None] == nearest).astype(float)
+            means = members @ points / members.sum(axis=1, keepdims=True)
+        yield pa.record_batch({"point": to_lists(means, np.ones(means.shape, bool)), "weight": members.sum(axis=1)})
+
+
 def _k_means(points: DataFrame, count: int, seed: int) -> np.ndarray:
-    """The centres of at most `count` clusters of `point`."""
+    """The centres of at most `count` clusters of each `point` with its `weight`."""
     if points.isEmpty():
         return np.zeros((1, len(LIVE_SENSORS)))
-    model = KMeans(k=count, seed=seed, tol=0.02).fit(points.select(array_to_vector("point").alias("features")))
-    return np.array(model.clusterCenters())
+    features = points.select(array_to_vector("point").alias("features"), "weight")
+    return np.array(KMeans(k=count, seed=seed, tol=0.02, weightCol="weight").fit(features).clusterCenters())
 
 
 def _nearest_centre(centres: np.ndarray) -> Column:

@@ -23,7 +23,7 @@ def principal_components(readings: DataFrame, count: int = 5) -> DataFrame:
     level = F.max(F.when(is_own, F.struct(F.col("mean_a").alias("mean"), deviation.alias("std"))))
     pairs = pairs.withColumns({side: level.over(Window.partitionBy("machine_id", f"sensor_{side}")) for side in "ab"})
     displaced = F.col("pair_count") * (F.col("mean_a") - F.col("a.mean")) * (F.col("mean_b") - F.col("b.mean"))
-    products = F.sum((F.col("co_spread") + displaced) / F.col("a.std") / F.col("b.std"))
+    products = F.sum((F.col("co_spread") + displaced) / F.col("a.std") / F.col("b.std")).alias("products")
     matrix = np.zeros((len(LIVE_SENSORS), len(LIVE_SENSORS)))
     for a, b, total in pairs.groupBy("sensor_a", "sensor_b").agg(products).dropna().collect():
         matrix[a, b] = matrix[b, a] = total

@@ -3,11 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volute.functions.evaluation import once
 from volute.functions.sensors import finite_at, is_finite, over_sensors, sensor_name, varying_std
 from volute.functions.status import is_normal
 from volute.operators import distributions
-from volute.operators.readings import distinct_in_blocks, finite_cells, finite_values, packed, per_sensor_arrays
+from volute.operators.readings import (
+    BLOCK_KEY,
+    distinct_in_blocks,
+    finite_cells,
+    finite_values,
+    packed,
+    per_sensor_arrays,
+)
+from volute.operators.sequences import in_label_blocks
 from volute.storage import materialize
 
 LEVELS = "machine_id bigint, means array<double>, stds array<double>"
@@ -30,11 +37,18 @@ def z_score(value: Column, sensor: Column) -> Column:
     return F.when(is_finite(value), (value - F.col("means")[sensor]) / F.col("stds")[sensor])
 
 
-def standardized(rows: DataFrame, levels: DataFrame, missing: float | None = None) -> DataFrame:
-    """Replace the `sensors` of packed rows by z-scores, or `missing`. Machines without a level fall away."""
+def normal_scores(readings: DataFrame, missing: float | None = None) -> DataFrame:
+    """The distinct NORMAL readings in label blocks, with z-scores for `sensors`, or `missing` where there is none.
+
+    Levels and scores come from one shuffle of the readings. Each block is sent a copy of its machine's levels, so the
+    readings stay where they are and nothing is broadcast, however large the fleet.
+    """
+    normal = readings.where(is_normal())
+    levels = in_label_blocks(normal).select(*BLOCK_KEY).distinct().join(normal_levels(readings), "machine_id")
     default = "NULL" if missing is None else f"{missing}D"
-    scores = over_sensors(lambda at: f"coalesce(({finite_at(at)} - means[{at}]) / stds[{at}], {default})", function="array")
-    return rows.join(levels, "machine_id").withColumn("sensors", once(scores)).drop("means", "stds")
+    scores = over_sensors(lambda at: f"nvl(({finite_at(at)} - means[{at}]) / stds[{at}], {default})", function="array")
+    rows = distinct_in_blocks(packed(normal)).join(levels.hint("shuffle_hash"), BLOCK_KEY)
+    return rows.select(*BLOCK_KEY, "row_id", scores.alias("sensors"))
 
 
 def clipped_baseline(readings: DataFrame, sigma: float = 3.0, max_passes: int = 5) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volute.functions.clock import date_of
-from volute.functions.status import is_normal
+from volute.functions.status import anomaly_flag
 from volute.schema import DEAD_SENSOR, SENSOR_PREFIX
 
 
@@ -25,5 +25,5 @@ def clean(readings: DataFrame, dead_sensors: Collection[str] = (DEAD_SENSOR,)) -
 
 
 def with_calendar_and_anomaly(readings: DataFrame) -> DataFrame:
-    """Add `date`, `hour` and `is_anomaly`. Every status but NORMAL is an anomaly, a missing one included."""
-    return readings.withColumns({"date": date_of(), "hour": F.hour("ts"), "is_anomaly": (~is_normal()).cast("int")})
+    """Add `date`, `hour` and `is_anomaly`."""
+    return readings.withColumns({"date": date_of(), "hour": F.hour("ts"), "is_anomaly": anomaly_flag()})

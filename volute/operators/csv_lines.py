@@ -1,7 +1,7 @@
 """From the lines of CSV exports to typed readings or messages, and a quarantine for the lines that don't fit.
 
-Each `check_*` function gives every data line a `reason`, which is null if the line is good. The other functions take
-such checked lines and pick one side.
+Each `check_*` function gives every data line a `reason`, which is null if the line is good, and its file's `layout`,
+which is null for the standard one. The other functions take such checked lines and pick one side.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,32 +9,28 @@ from pyspark.sql import functions as F
 
 from volute.functions import payloads
 from volute.functions.clock import parse_time
-from volute.functions.csv_fields import first_unreadable, parse_label, parse_sensors, split_fields
-from volute.functions.evaluation import once
-from volute.functions.sensors import sensor_columns, text_array
-from volute.schema import EXPORT_COLUMNS, SENSOR_PREFIX, SENSORS
+from volute.functions.csv_fields import is_decimal, is_label, is_plain_line, leading_field, split_fields
+from volute.functions.sensors import text_array
+from volute.schema import EXPORT_COLUMNS, EXPORT_FIELDS, SENSOR_PREFIX, SENSORS
 from volute.storage import materialize
 
 REJECTED_LINES = "file_id bigint, line_no bigint, machine_id bigint, reason string, bad_sensor string, line_text string"
 STANDARD_HEADER = ",".join(EXPORT_COLUMNS)
 
-_FIRST_SENSOR = EXPORT_COLUMNS.index(SENSORS[0])
+_LAYOUT = "struct<time_at: int, status_at: int, is_sensor: array<boolean>, sensor_names: array<string>>"
 _BROADCAST_HEADER_BYTES = 8 * 1024 * 1024
 
 
 def check_as_readings(lines: DataFrame) -> DataFrame:
     """Check data lines, by position, for a valid field count, label, time and sensors."""
-    time = F.get("fields", 1)
-    faults = {
-        "label": parse_label(F.get("fields", 0)).isNull(),
-        "timestamp": (time != "") & parse_time(time).isNull(),
-    }
-    return _check_by_position(lines, faults)
+    label, time = leading_field(0), leading_field(1)
+    key_fault = F.when(~is_label(label), "label").when((time != "") & parse_time(time).isNull(), "timestamp")
+    return _check(lines.withColumn("layout", F.lit(None).cast(_LAYOUT)), key_fault)
 
 
 def check_as_messages(lines: DataFrame) -> DataFrame:
     """Check data lines, by position, for a valid field count and sensors. A message carries any time as text."""
-    return _check_by_position(lines, {})
+    return _check(lines.withColumn("layout", F.lit(None).cast(_LAYOUT)), key_fault=F.lit(None))
 
 
 def check_by_header(lines: DataFrame) -> DataFrame:
@@ -45,10 +41,9 @@ def check_by_header(lines: DataFrame) -> DataFrame:
     """
     irregular = materialize(file_headers(lines).where(~F.col("header").eqNullSafe(STANDARD_HEADER)))
     size = irregular.agg(F.sum(F.coalesce(F.octet_length("header"), F.lit(0)) + 16)).first()[0] or 0
-    layouts = irregular.select("file_id", _layout_of(split_fields("header")).alias("layout"))
+    layouts = irregular.select("file_id", split_fields("header").alias("names")).select("file_id", _named_layout())
     located = lines.join(layouts.hint("broadcast" if size <= _BROADCAST_HEADER_BYTES else "merge"), "file_id", "left")
-    sensor_fields = F.transform("layout.sensors_at", lambda place: F.get("fields", place))
-    return _check(located.withColumn("layout", F.coalesce("layout", _standard_layout())), sensor_fields, {})
+    return _check(located, key_fault=F.lit(None))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -63,34 +58,32 @@ def typed_readings(checked: DataFrame, strict: bool = False) -> DataFrame:
     failure = F.format_string("Line %d of file %d is not a reading: %s", "line_no", "file_id", "reason")
     is_good = F.col("reason").isNull()
     good = checked.where(F.when(is_good, True).otherwise(F.raise_error(failure)) if strict else is_good)
-    return good.withColumns(
+    parsed = good.withColumns(
         {
-            "row_id": parse_label(F.get("fields", 0)),
-            "ts": parse_time(F.get("fields", 1)),
-            "sensors": parse_sensors(F.col("sensor_fields")),
-            "machine_status": F.nullif(F.get("fields", len(EXPORT_COLUMNS) - 1), F.lit("")),
+            "fields": F.from_csv("line_text", EXPORT_FIELDS, {"quote": ""}),
+            "ts": parse_time(leading_field(1)),
+            # A status is free text, some characters of which a CSV parser would act on.
+            "machine_status": F.nullif(F.substring_index("line_text", ",", -1), F.lit("")),
         }
-    ).selectExpr("file_id", "machine_id", "row_id", "ts", *sensor_columns(), "machine_status")
+    )
+    sensors = [f"fields.{name}" for name in SENSORS]
+    return parsed.selectExpr("file_id", "machine_id", "fields.row_id", "ts", *sensors, "machine_status")
 
 
 def line_messages(checked: DataFrame) -> DataFrame:
     """The good lines as messages: `machine_id` and a JSON `payload`."""
-    payload = payloads.encode(
-        F.get("fields", F.col("layout.time_at")),
-        F.get("fields", F.col("layout.status_at")),
-        F.col("layout.sensor_names"),
-        parse_sensors(F.col("sensor_fields")),
-    )
-    return checked.where(F.col("reason").isNull()).select("machine_id", payload.alias("payload"))
+    layout, fields = _layout(), F.col("fields")
+    values = F.transform(_sensor_fields(fields), lambda field: F.when(field != "", field).try_cast("double"))
+    payload = payloads.encode(fields[layout["time_at"]], fields[layout["status_at"]], layout["sensor_names"], values)
+    good = checked.where(F.col("reason").isNull()).withColumn("fields", split_fields())
+    return good.select("machine_id", payload.alias("payload"))
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The bad lines, untouched, with their reason and, where a sensor is to blame, the first such sensor."""
-    bad_place = F.when(F.col("reason") == "sensor", first_unreadable(F.col("sensor_fields")))
-    bad_sensor = F.get("layout.sensor_names", bad_place)
-    return checked.where(F.col("reason").isNotNull()).select(
-        "file_id", "line_no", "machine_id", "reason", bad_sensor.alias("bad_sensor"), "line_text"
-    )
+    bad_sensor = F.when(F.col("reason") == "sensor", _first_bad_sensor()).alias("bad_sensor")
+    rejected = checked.where(F.col("reason").isNotNull())
+    return rejected.select("file_id", "line_no", "machine_id", "reason", bad_sensor, "line_text")
 
 
 def line_counts() -> list[Column]:
@@ -98,45 +91,52 @@ def line_counts() -> list[Column]:
     return [F.count_if(F.col("reason").isNull()).alias("good_lines"), F.count("reason").alias("rejected_lines")]
 
 
-def _check_by_position(lines: DataFrame, faults: dict[str, Column]) -> DataFrame:
-    sensor_fields = F.slice("fields", _FIRST_SENSOR + 1, len(SENSORS))
-    return _check(lines.withColumn("layout", _standard_layout()), sensor_fields, faults)
+def _check(lines: DataFrame, key_fault: Column) -> DataFrame:
+    """One match settles the sensors of a plain line; only the other lines are split and tested field by field."""
+    layout = _layout()
+    reason = (
+        F.when(F.col("layout").isNull() & is_plain_line(), key_fault)
+        .when(layout["time_at"].isNull() | layout["status_at"].isNull(), "header")
+        .when(F.size(split_fields()) != F.size(layout["is_sensor"]), "field_count")
+        .otherwise(F.coalesce(key_fault, F.when(_first_bad_sensor().isNotNull(), "sensor")))
+    )
+    return lines.where(F.col("line_no") != 0).withColumn("reason", reason)
 
 
-def _check(lines: DataFrame, sensor_fields: Column, faults: dict[str, Column]) -> DataFrame:
-    reason = F.when(F.col("layout.time_at").isNull() | F.col("layout.status_at").isNull(), "header")
-    reason = reason.when(F.size("fields") != F.col("layout.width"), "field_count")
-    for name, applies in faults.items():
-        reason = reason.when(applies, name)
-    reason = reason.when(first_unreadable(F.col("sensor_fields")) >= 0, "sensor")
-    return (
-        lines.where(F.col("line_no") != 0)
-        .withColumn("fields", once(split_fields()))
-        .withColumn("sensor_fields", sensor_fields)
-        .withColumn("reason", once(reason))
-    )
+def _sensor_fields(fields: Column) -> Column:
+    is_sensor = _layout()["is_sensor"]
+    return F.filter(fields, lambda _, place: F.get(is_sensor, place))
 
 
-def _standard_layout() -> Column:
-    return F.struct(
-        F.lit(len(EXPORT_COLUMNS)).alias("width"),
+def _first_bad_sensor() -> Column:
+    readable = F.transform(_sensor_fields(split_fields()), lambda field: (field == "") | is_decimal(field))
+    return F.get(_layout()["sensor_names"], F.array_position(readable, False).cast("int") - 1)
+
+
+def _layout() -> Column:
+    standard = F.struct(
         F.lit(EXPORT_COLUMNS.index("timestamp")).alias("time_at"),
         F.lit(EXPORT_COLUMNS.index("machine_status")).alias("status_at"),
+        F.expr(f"array({', '.join(str(name in SENSORS) for name in EXPORT_COLUMNS)})").alias("is_sensor"),
         text_array(SENSORS).alias("sensor_names"),
-        F.sequence(F.lit(_FIRST_SENSOR), F.lit(_FIRST_SENSOR + len(SENSORS) - 1)).alias("sensors_at"),
     )
+    return F.coalesce("layout", standard)
+
 
+def _named_layout() -> Column:
+    """The `layout` that the array `names` describes. Of columns with equal names the last counts."""
+    names = F.col("names")
 
-def _layout_of(names: Column) -> Column:
     def last_place(name: Column | str) -> Column:
         from_end = F.array_position(F.reverse(names), name)
         return F.when(from_end > 0, F.size(names) - from_end).cast("int")
 
-    sensor_names = F.array_distinct(F.filter(names, lambda name: name.startswith(SENSOR_PREFIX)))
+    def is_sensor(name: Column, place: Column) -> Column:
+        return name.startswith(SENSOR_PREFIX) & (last_place(name) == place)
+
     return F.struct(
-        F.size(names).alias("width"),
         last_place("timestamp").alias("time_at"),
         last_place("machine_status").alias("status_at"),
-        sensor_names.alias("sensor_names"),
-        F.transform(sensor_names, last_place).alias("sensors_at"),
-    )
+        F.transform(names, is_sensor).alias("is_sensor"),
+        F.filter(names, is_sensor).alias("sensor_names"),
+    ).alias("layout")

@@ -17,9 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from volute.functions.arrow import to_lists, to_matrix
 from volute.functions.sensors import sensor_name
-from volute.functions.status import is_normal
-from volute.operators.baselines import SERIES_KEY, normal_levels, standardized
-from volute.operators.readings import BLOCK_KEY, distinct_in_blocks, packed
+from volute.operators.baselines import SERIES_KEY, normal_scores
+from volute.operators.readings import BLOCK_KEY
 from volute.operators.sequences import Total, scan
 from volute.storage import materialize
 
@@ -40,8 +39,7 @@ _MARGIN = 1e-6
 
 def cusum_alarms(readings: DataFrame, slack: float = 1.0, limit: float = 10.0) -> DataFrame:
     """The NORMAL readings at which a sensor's summed excess over `slack` standard deviations passes `limit`."""
-    scores = standardized(packed(readings.where(is_normal())), materialize(normal_levels(readings)))
-    blocks = distinct_in_blocks(scores).groupBy(*BLOCK_KEY)
+    blocks = normal_scores(readings).groupBy(*BLOCK_KEY)
     pieces = materialize(blocks.applyInArrow(lambda block: _restless_pieces(block, slack, limit), _PIECES))
     chains = (
         scan(pieces, SERIES_KEY, ["from_rest"], before={"rests": Total(F.col("from_rest"))})

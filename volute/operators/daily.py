@@ -23,20 +23,20 @@ BREAKDOWN_FIGURES = (
 )
 
 
-def status_figures() -> list[Column]:
-    """Aggregates of cleaned readings: how many there are, and how many are anomalous or broken."""
-    readings, anomalies = F.count("*"), F.sum("is_anomaly")
+def status_figures(weight: Column | int = 1) -> list[Column]:
+    """Aggregates of cleaned rows that stand for `weight` readings each: how many in all, anomalous and broken."""
+    readings, anomalies = F.sum(F.lit(weight)), F.sum(F.col("is_anomaly") * weight)
     return [
         readings.alias("count"),
         anomalies.alias("anomaly_count"),
         (anomalies / readings * 100).alias("anomaly_rate"),
-        F.count_if(is_broken()).alias("broken_count"),
+        F.sum(is_broken().cast("int") * weight).alias("broken_count"),
     ]
 
 
-def status_stats(cleaned: DataFrame, *keys: str) -> DataFrame:
+def status_stats(cleaned: DataFrame, *keys: str, weight: Column | int = 1) -> DataFrame:
     """The status figures per date, status and further `keys`. Null is a value of its own for date and status."""
-    return cleaned.groupBy(*keys, "date", "machine_status").agg(*status_figures())
+    return cleaned.groupBy(*keys, "date", "machine_status").agg(*status_figures(weight))
 
 
 def breakdown_figures() -> list[Column]:

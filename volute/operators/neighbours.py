@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from volute.functions.arrow import to_lists, to_matrix
+from volute.functions.arrow import squared_distances, to_lists, to_matrix
 from volute.schema import READING_KEY
 from volute.storage import materialize
 
@@ -65,13 +65,6 @@ def nearest_neighbours(points: DataFrame, count: int = 5, reach: float = 0.3, ce
     )
 
 
-def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The matrix of squared Euclidean distances, by one matrix product about a common origin."""
-    origin = np.median(others, axis=0)
-    points, others = points - origin, others - origin
-    return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ others.T + (others**2).sum(axis=1), 0.0)
-
-
 def _visits(seekers: DataFrame, tiles: DataFrame, pivots: Broadcast) -> DataFrame:
     """One row for each seeker and each tile but its own that it must search."""
     seekers = seekers.select(*READING_KEY, "point", "radius", F.struct(*_TILE_KEY).alias("home"))

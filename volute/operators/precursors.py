@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from volute.functions.sensors import is_finite, sensor_name
 from volute.functions.status import is_normal
-from volute.operators.baselines import SERIES_KEY, normal_levels, standardized, z_score
+from volute.operators.baselines import SERIES_KEY, normal_levels, normal_scores, z_score
 from volute.operators.context import AFTERMATH, RUN_UP, breakdowns, sensor_context, with_coming_breakdowns
 from volute.operators.readings import distinct_in_blocks, finite_cells, packed, per_sensor_arrays, sensor_cells
 from volute.operators.sequences import Total, in_range_blocks, scan
-from volute.schema import READING_KEY
 from volute.storage import materialize
 
 ANCHOR_KEY = ["machine_id", "anchor_row_id"]
@@ -89,12 +88,11 @@ def precursor_ranking(readings: DataFrame) -> DataFrame:
 def backtest_limits(readings: DataFrame, sigmas: tuple[int, ...] = (2, 3, 4, 5, 6)) -> DataFrame:
     """For each limit, the NORMAL readings that a sensor beyond it would have flagged, and the breakdowns caught.
 
-    A reading is reduced to its `peak`, the greatest absolute z-score, as it is scanned; one pass serves all limits.
+    A reading is reduced to its `peak`, the greatest absolute z-score, so that one pass serves all limits.
     """
     anchors = breakdowns(readings)
-    scored = standardized(packed(readings.where(is_normal())), materialize(normal_levels(readings)))
     peak = F.greatest(F.array_max("sensors"), -F.array_min("sensors")).alias("peak")
-    peaks = with_coming_breakdowns(distinct_in_blocks(scored.select(*READING_KEY, peak)), anchors)
+    peaks = with_coming_breakdowns(normal_scores(readings).select("*", peak).drop("sensors"), anchors)
     # A reading appears once for each breakdown it announces, and counts as flagged only the first time.
     warnings = peaks.select("machine_id", "peak", F.posexplode_outer("coming").alias("repeat", "anchor_row_id"))
     first_time = F.coalesce("repeat", F.lit(0)) == 0

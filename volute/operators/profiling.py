@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from volute.functions.clock import date_of, seconds_between
 from volute.functions.sensors import is_missing, sensor_name
 from volute.functions.status import is_broken, is_recovering
-from volute.operators.readings import packed, sensor_cells
+from volute.operators.readings import label_words, packed, sensor_cells
 from volute.operators.sequences import Total, in_range_blocks, scan
 from volute.schema import BROKEN, NORMAL, READING_KEY, RECOVERING, SENSORS
 from volute.storage import materialize
@@ -15,11 +15,16 @@ from volute.storage import materialize
 STATUS_COLORS = {NORMAL: "steelblue", RECOVERING: "orange", BROKEN: "red"}
 
 
+def preview(readings: DataFrame, count: int = 5) -> DataFrame:
+    """The `count` readings with the lowest keys in the whole table."""
+    keys = _first_keys(readings, count).orderBy(*READING_KEY).limit(count)
+    return readings.join(F.broadcast(keys), READING_KEY, "left_semi").dropDuplicates(READING_KEY)
+
+
 def first_rows(readings: DataFrame, count: int = 5) -> DataFrame:
     """The `count` readings with the lowest labels of each machine. Only keys are ranked, not the wide rows."""
-    place = F.row_number().over(Window.partitionBy("machine_id").orderBy("row_id"))
-    keys = readings.select(*READING_KEY).distinct().withColumn("place", place).where(F.col("place") <= count)
-    return readings.join(materialize(keys), READING_KEY, "left_semi").dropDuplicates(READING_KEY)
+    keys = materialize(_first_keys(readings, count))
+    return readings.join(keys, READING_KEY, "left_semi").dropDuplicates(READING_KEY)
 
 
 def column_profile(readings: DataFrame) -> DataFrame:
@@ -37,7 +42,7 @@ def column_profile(readings: DataFrame) -> DataFrame:
 
 def dead_sensors(readings: DataFrame) -> DataFrame:
     """The sensors that never gave a value on a machine, and whether that is so in the whole fleet."""
-    sensors = (
+    sensors = materialize(
         sensor_cells(packed(readings, sensors=SENSORS))
         .groupBy("machine_id", "sensor")
         .agg(F.count("*").alias("row_count"), F.count_if(is_missing(F.col("value"))).alias("missing"))
@@ -120,3 +125,15 @@ def failure_summary(readings: DataFrame) -> DataFrame:
         F.count("date").alias("days_observed"),
         F.count("first_broken").alias("days_broken"),
     )
+
+
+def _first_keys(readings: DataFrame, count: int) -> DataFrame:
+    """The keys of each machine's first readings. They lie in its first label words, so only those are unpacked."""
+
+    def first(rows: DataFrame, order: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("machine_id").orderBy(order))
+        return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+    bits = first(label_words(readings), "word").withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    keys = bits.where(F.bit_get("labels", "bit") == 1).selectExpr("machine_id", "shiftleft(word, 6) + bit AS row_id")
+    return first(keys, "row_id")

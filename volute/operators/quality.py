@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from volute.functions.clock import MINUTES_PER_DAY, at_minute, date_of, minute_of_day, seconds_between
 from volute.functions.sensors import is_missing, sensor_array
 from volute.functions.status import is_known
-from volute.operators.readings import distinct_readings
+from volute.operators.readings import distinct_readings, label_words
 from volute.operators.sequences import Nearest, scan
 from volute.schema import SENSORS
 
@@ -37,11 +37,14 @@ def audit(readings: DataFrame) -> DataFrame:
 
 def daily_completeness(readings: DataFrame) -> DataFrame:
     """Each machine's readings and covered minutes on every date from its first to its last, empty ones included."""
+    timed = readings.where(F.col("ts").isNotNull()).withColumns({"logged": date_of(), "hour": F.hour("ts")})
+    # An hour's covered minutes are the bits of one number.
     days = (
-        distinct_readings(readings.where(F.col("ts").isNotNull()), "ts")
-        .groupBy("machine_id", date_of())
-        .agg(F.count("*").alias("readings"), F.size(F.collect_set(minute_of_day())).alias("minutes"))
-        .withColumnRenamed("date", "logged")
+        label_words(timed, "logged", "hour", minutes=F.expr("bit_or(shiftleft(1L, minute(ts)))"))
+        .groupBy("machine_id", "logged", "hour")
+        .agg(F.sum("readings").alias("readings"), F.bit_count(F.bit_or("minutes")).alias("minutes"))
+        .groupBy("machine_id", "logged")
+        .agg(F.sum("readings").alias("readings"), F.sum("minutes").cast("int").alias("minutes"))
     )
     next_logged = F.lead("logged").over(Window.partitionBy("machine_id").orderBy("logged"))
     calendar = days.withColumn("until", F.coalesce(F.date_sub(next_logged, 1), "logged")).withColumn(

@@ -23,9 +23,13 @@ def distinct_in_blocks(rows: DataFrame) -> DataFrame:
         rows = in_label_blocks(rows)
     content = [name for name in rows.columns if name not in BLOCK_KEY]
     # Stating that keys are filled gives every branch of a later self-join the same plan, and so one shared shuffle.
-    keyed = rows.where(F.col("machine_id").isNotNull() & F.col("row_id").isNotNull() & F.col("block").isNotNull())
-    blocks = keyed.groupBy(*BLOCK_KEY).agg(F.collect_set(F.struct(*content)).alias("readings"))
-    return blocks.select(*BLOCK_KEY, F.inline("readings"))
+    keyed = rows.where("machine_id IS NOT NULL AND row_id IS NOT NULL AND block IS NOT NULL")
+    return (
+        keyed.select(*BLOCK_KEY, F.struct(*content).alias("reading"))
+        .groupBy(*BLOCK_KEY)
+        .agg(F.collect_set("reading").alias("readings"))
+        .select(*BLOCK_KEY, F.inline("readings"))
+    )
 
 
 def distinct_readings(readings: DataFrame, *columns: str | Column) -> DataFrame:
@@ -33,6 +37,20 @@ def distinct_readings(readings: DataFrame, *columns: str | Column) -> DataFrame:
     return distinct_in_blocks(readings.select(*READING_KEY, *columns))
 
 
+def label_words(rows: DataFrame, *groups: str, **figures: Column) -> DataFrame:
+    """For each machine, group and `word` of 64 labels, the `labels` that occur, as bits, and their count, `readings`.
+
+    Copies set the same bit, so this counts distinct readings while only the words are shuffled. `figures` are further
+    aggregates, and must be such that copies don't change them.
+    """
+    aggregates = {"labels": F.expr("bit_or(shiftleft(1L, int(row_id & 63)))"), **figures}
+    return (
+        rows.groupBy("machine_id", *groups, F.shiftright("row_id", 6).alias("word"))
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .withColumn("readings", F.bit_count("labels"))
+    )
+
+
 def packed(readings: DataFrame, *columns: str | Column, sensors: Sequence[str] = LIVE_SENSORS) -> DataFrame:
     """The key, the given columns and the array `sensors` of every row."""
     return readings.select(*READING_KEY, *columns, sensor_array(sensors))

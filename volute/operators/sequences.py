@@ -88,12 +88,12 @@ def blocks_in_reach(label: str, first: int, last: int, bits: int) -> Column:
     return F.sequence(own + F.shiftright(place + first, bits), own + F.shiftright(place + last, bits))
 
 
-def in_range_blocks(rows: DataFrame, *order: str) -> DataFrame:
+def in_range_blocks(rows: DataFrame, *order: str, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Add `block`, which rises with `order` and holds about one shuffle partition of rows.
 
-    The result is stored, because the boundaries come from a sample and would differ on a second evaluation.
+    The boundaries come from a sample and would differ in a second plan, so `keep` must store or cache the result.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+    return keep(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
 def scan(

@@ -6,9 +6,10 @@ from pyspark.sql.types import StructType
 
 from volute.functions.clock import date_of
 from volute.functions.sensors import sensor_columns
+from volute.functions.status import anomaly_flag
 from volute.operators import daily
-from volute.operators.cleaning import clean, with_calendar_and_anomaly
-from volute.operators.readings import distinct_in_blocks, distinct_readings, packed
+from volute.operators.cleaning import clean
+from volute.operators.readings import distinct_in_blocks, label_words, packed
 from volute.schema import LIVE_SENSOR_FIELDS, LIVE_SENSORS, READING_KEY
 from volute.sinks.folders import DatedFolder, dates_in, on_dates
 from volute.storage import materialize
@@ -70,7 +71,7 @@ class DailyStatsTable:
 
     def load(self, readings: DataFrame) -> None:
         """Replace the table with the statistics of the regular load."""
-        self.folder.replace(_stats(distinct_readings(readings, "ts", "machine_status"), refreshed=False))
+        self.folder.replace(_stats(readings.select("*", date_of()), refreshed=False))
 
     def refresh(self, readings: DataFrame, deliveries: DataFrame, after_delivery: int | None = None) -> None:
         """Recompute the dates that a delivered reading lies on or has moved away from.
@@ -79,14 +80,14 @@ class DailyStatsTable:
         changed.
         """
         changed = deliveries if after_delivery is None else deliveries.where(F.col("delivery_id") > after_delivery)
-        columns = [*READING_KEY, "ts", "machine_status", date_of()]
+        columns = [*READING_KEY, "machine_status", date_of()]
         regular, late = readings.select(*columns), deliveries.select(*columns, "delivery_id")
         versions = regular.unionByName(late.drop("delivery_id"))
         dates = dates_in(versions.join(changed.select(*READING_KEY), READING_KEY, "left_semi"))
         if dates:
             uncorrected = regular.where(on_dates(dates)).join(late, READING_KEY, "left_anti")
             current = uncorrected.unionByName(newest_deliveries(late).where(on_dates(dates)).drop("delivery_id"))
-            self.folder.replace_dates(_stats(distinct_in_blocks(current), refreshed=True), dates)
+            self.folder.replace_dates(_stats(current, refreshed=True), dates)
 
 
 def newest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -96,4 +97,5 @@ def newest_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def _stats(readings: DataFrame, refreshed: bool) -> DataFrame:
-    return daily.status_stats(with_calendar_and_anomaly(readings)).withColumn("refreshed", F.lit(refreshed))
+    counts = label_words(readings, "date", "machine_status").select("*", anomaly_flag())
+    return daily.status_stats(counts, weight=F.col("readings")).withColumn("refreshed", F.lit(refreshed))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from volute.operators import csv_lines, daily
 from volute.operators.cleaning import clean
 from volute.plans.marts import STATS_TABLE
-from volute.sinks.folders import replace_dated_folder, replace_folder
+from volute.sinks.folders import replace_folder
 from volute.sinks.warehouse import Warehouse
 from volute.sources.topic import Topic
 
@@ -33,9 +33,10 @@ def run_daily_batch(lines: DataFrame, folder: str, warehouse: Warehouse, strict:
 def refresh_from_readings(readings: DataFrame, folder: str, warehouse: Warehouse) -> None:
     """Replace `cleaned` and `daily_stats` in the folder, and load the latter into the warehouse.
 
-    The statistics read three columns of the cleaned Parquet rather than the source again.
+    Cleaned rows are written where they were read, without a shuffle. The statistics read three columns of that
+    Parquet rather than the source again.
     """
-    cleaned = replace_dated_folder(clean(readings), f"{folder}/cleaned")
+    cleaned = replace_folder(clean(readings), f"{folder}/cleaned")
     stats = replace_folder(daily.status_stats(cleaned).orderBy("date", "machine_status"), f"{folder}/daily_stats")
     warehouse.replace_table(STATS_TABLE, stats)
 

@@ -7,7 +7,6 @@ from volute.functions.clock import parse_time
 from volute.plans import marts
 from volute.plans.daily_batch import refresh_from_readings
 from volute.sinks.warehouse import Warehouse
-from volute.streaming.alerts import BreakdownAlerts
 from volute.streaming.ingest import LandInLake, PublishReadings
 
 
@@ -20,11 +19,11 @@ def run_end_to_end(line_stream: DataFrame, folder: str, warehouse: Warehouse) ->
     spark = line_stream.sparkSession
     publisher = PublishReadings(spark, f"{folder}/publish")
     publisher.catch_up(line_stream)
-    alerts = BreakdownAlerts(spark, f"{folder}/alerts").catch_up(publisher.topic.stream())
-    lake = LandInLake(spark, f"{folder}/lake").catch_up(publisher.topic.stream())
-    refresh_from_readings(lake, f"{folder}/batch", warehouse)
+    lake = LandInLake(spark, f"{folder}/lake", with_alerts=True)
+    readings = lake.catch_up(publisher.topic.stream())
+    refresh_from_readings(readings, f"{folder}/batch", warehouse)
     marts.publish_views(warehouse)
 
     alert_date = parse_time(F.col("timestamp")).cast("date").alias("date")
-    alert_counts = alerts.groupBy(alert_date).agg(F.count("*").alias("alert_count"))
+    alert_counts = lake.alerts.read().groupBy(alert_date).agg(F.count("*").alias("alert_count"))
     return warehouse.read(marts.SUMMARY_VIEW).join(alert_counts, "date", "left").fillna({"alert_count": 0})

@@ -1,31 +1,39 @@
 """The exploration report: the whole first look at the readings, written as one Parquet folder per section."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volute.functions.status import is_broken
 from volute.operators import context, profiling
-from volute.schema import READING_KEY
 from volute.sinks.folders import replace_folder
 
-PREVIEW_ROWS = 5
+SECTIONS = {
+    "preview": profiling.preview,
+    "column_profile": profiling.column_profile,
+    "status_distribution": profiling.status_distribution,
+    "time_bounds": profiling.time_bounds,
+    "status_timeline": profiling.status_timeline,
+    "before_breakdown": context.before_breakdown,
+    "around_breakdown": context.around_breakdown,
+    "recovering_dates": profiling.recovering_dates,
+}
 
 
 def write_report(readings: DataFrame, folder: str) -> DataFrame:
-    """Replace the report's sections, and return its one-row `summary`, which is computed from what was written."""
-    first_keys = readings.select(*READING_KEY).distinct().orderBy(*READING_KEY).limit(PREVIEW_ROWS)
-    sections = {
-        "preview": readings.join(F.broadcast(first_keys), READING_KEY, "left_semi").dropDuplicates(READING_KEY),
-        "column_profile": profiling.column_profile(readings),
-        "status_distribution": profiling.status_distribution(readings),
-        "time_bounds": profiling.time_bounds(readings),
-        "status_timeline": profiling.status_timeline(readings),
-        "before_breakdown": context.before_breakdown(readings),
-        "around_breakdown": context.around_breakdown(readings),
-        "recovering_dates": profiling.recovering_dates(readings),
-    }
-    written = {name: replace_folder(rows, f"{folder}/{name}") for name, rows in sections.items()}
-    return replace_folder(_summary(written), f"{folder}/summary")
+    """Replace the report's sections, and return its one-row `summary`, which is computed from what was written.
+
+    The sections are submitted together, so that the small last stages of one don't leave the cluster idle.
+    """
+
+    def write(name: str) -> DataFrame:
+        return replace_folder(SECTIONS[name](readings), f"{folder}/{name}")
+
+    with ThreadPoolExecutor(len(SECTIONS)) as pool:
+        jobs = {name: pool.submit(inheritable_thread_target(readings.sparkSession)(write), name) for name in SECTIONS}
+    return replace_folder(_summary({name: job.result() for name, job in jobs.items()}), f"{folder}/summary")
 
 
 def _summary(sections: dict[str, DataFrame]) -> DataFrame:

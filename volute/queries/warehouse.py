@@ -8,7 +8,7 @@ from volute.plans import marts
 from volute.plans.corrections import CleanedTable, DailyStatsTable
 from volute.queries.sql_parts import BREAKDOWN_FIGURES, STATUS_FIGURES
 from volute.schema import LIVE_SENSORS
-from volute.sinks.folders import replace_dated_folder
+from volute.sinks.folders import replace_folder
 from volute.sinks.warehouse import Warehouse
 from volute.sources.tables import read_readings, read_table
 from volute.storage import scratch_path
@@ -54,8 +54,8 @@ FROM readings WHERE ts IS NOT NULL GROUP BY date, machine_status
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the cleaned readings by date, and return the stored table."""
-    return replace_dated_folder(clean(read_readings(spark, data_dir)), scratch_path(spark, "cleaned"))
+    """Write the cleaned readings, and return the stored table."""
+    return replace_folder(clean(read_readings(spark, data_dir)), scratch_path(spark, "cleaned"))
 
 
 CLEAN_READINGS_SQL = f"SELECT machine_id, row_id, {_CLEANED_COLUMNS} FROM readings"

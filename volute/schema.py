@@ -19,6 +19,8 @@ EXPORT_COLUMNS = ("", "timestamp", *SENSORS, "machine_status")
 SENSOR_FIELDS = ", ".join(f"{name} double" for name in SENSORS)
 LIVE_SENSOR_FIELDS = ", ".join(f"{name} double" for name in LIVE_SENSORS)
 
+EXPORT_FIELDS = f"row_id bigint, timestamp string, {SENSOR_FIELDS}, machine_status string"
+
 READINGS = f"machine_id bigint, row_id bigint, ts timestamp_ntz, {SENSOR_FIELDS}, machine_status string"
 LATE_READINGS = f"delivery_id bigint, received_at timestamp_ntz, {READINGS}"
 EXPORT_LINES = "file_id bigint, line_no bigint, machine_id bigint, uploaded_at timestamp_ntz, line_text string"

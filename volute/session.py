@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression slows the building of plans with a term for each sensor.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A machine with a large share of the rows is split in joins even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams accept messages however late they are, so their state must be able to outgrow the heap.

@@ -22,13 +22,6 @@ def replace_folder(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_dated_folder(rows: DataFrame, path: str) -> DataFrame:
-    """Like `replace_folder`, with one partition for each `date`."""
-    folder = DatedFolder(rows.sparkSession, path, rows.schema)
-    folder.replace(rows)
-    return folder.read()
-
-
 def dates_in(rows: DataFrame) -> set[datetime.date | None]:
     """The distinct values of `date`, of which the calendar allows only a few hundred a year."""
     return {row.date for row in rows.select("date").distinct().collect()}

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volute.storage import scratch_path
+from volute.storage import qualified, scratch_path
 
 
 @dataclass(frozen=True)
@@ -32,19 +32,26 @@ class Warehouse:
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Load a table in full, replacing its rows and schema."""
         self._create()
-        location = self.spark.catalog.getDatabase(_quoted(self.database)).locationUri
-        writer = rows.write.format("parquet").option("path", f"{location}/{table}")
+        writer = rows.write.format("parquet").option("path", self._path_of(table))
         writer.mode("overwrite").saveAsTable(self.name_of(table))
 
-    def replace_view(self, view: str, query: str) -> None:
-        """Publish a query as a view."""
+    def declare_table(self, table: str) -> None:
+        """Make a table that an earlier application loaded known, for catalogs that don't remember it."""
         self._create()
+        if not self.spark.catalog.tableExists(self.name_of(table)):
+            self.spark.catalog.createTable(self.name_of(table), self._path_of(table), "parquet")
+
+    def replace_view(self, view: str, query: str) -> None:
+        """Publish a query over the warehouse's tables as a view."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view)} AS {query}")
 
     def _create(self) -> None:
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
+        location = qualified(self.spark, self.location).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION '{location}'")
 
+    def _path_of(self, table: str) -> str:
+        return qualified(self.spark, f"{self.location}/{table}")
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

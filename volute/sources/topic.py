@@ -88,7 +88,7 @@ Topic = FolderTopic | KafkaTopic
 def open_topic(spark: SparkSession, address: str) -> Topic:
     """Open `kafka://host:port[,host:port]/name` as a Kafka topic, and any other address as a folder."""
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(spark, address)
+        return FolderTopic.create(spark, address)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected {_KAFKA_SCHEME}host:port/topic, got {address!r}.")

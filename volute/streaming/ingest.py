@@ -33,14 +33,18 @@ class PublishReadings(StreamJob):
 
 
 class LandInLake(StreamJob):
-    """Append each message that is a JSON object to the lake as a typed reading, partitioned by date."""
+    """Append each message that is a JSON object to the lake as a typed reading, partitioned by date.
+
+    `with_alerts` also writes the breakdown `alerts`, which spares a second job reading and decoding the topic.
+    """
 
     name = "land_in_lake"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, with_alerts: bool = False):
         super().__init__(spark, folder)
         self.output = self.log("readings", messages.LAKE_READINGS, partition_by=["date"])
         self.quarantine = self.log("quarantine", TOPIC_MESSAGES)
+        self.alerts = self.log("alerts", messages.ALERTS) if with_alerts else None
 
     def transform(self, stream: DataFrame) -> DataFrame:
         decoded = messages.decode(stream, SENSORS)
@@ -48,6 +52,8 @@ class LandInLake(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            if self.alerts:
+                self.alerts.append(messages.alerts(batch), batch_id)
             self.output.append(messages.lake_readings(batch), batch_id)
             self.quarantine.append(messages.undecodable(batch), batch_id)
 

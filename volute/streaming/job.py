@@ -1,5 +1,6 @@
-"""What all streaming jobs share: one folder for checkpoint and outputs, and a restart that neither loses nor repeats."""
+"""What streaming jobs share: one folder for checkpoint and outputs, and a restart that neither loses nor repeats."""
 
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 
@@ -39,7 +40,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(stream)
-            .writeStream.queryName(self.name)
+            .writeStream.queryName(f"{self.name}-{zlib.crc32(self.folder.encode()):08x}")
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.write)

@@ -1,5 +1,7 @@
 """A stream of the moments at which a machine's status changes."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,15 @@ class StatusChanges(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.accepted.read(before=batch_id).withColumn("is_new", F.lit(False))
-        with cached(batch):
-            reports = earlier.unionByName(batch.withColumn("is_new", F.lit(True)))
-            reports = in_range_blocks(reports, "machine_id", "message_id")
+        with ExitStack() as caches:
+
+            def keep(rows: DataFrame) -> DataFrame:
+                return caches.enter_context(cached(rows))
+
+            reports = earlier.unionByName(keep(batch).withColumn("is_new", F.lit(True)))
+            self._record(in_range_blocks(reports, "machine_id", "message_id", keep=keep), batch_id)
+
+    def _record(self, reports: DataFrame, batch_id: int) -> None:
         # The last accepted message is the one with the greatest time, and of several such the first to arrive.
         report = F.struct("ts", F.bitwise_not("message_id"), "message_id", "machine_status", "is_new")
         steps = scan(reports, ["machine_id"], ["message_id"], before={"last": Greatest(report)}, levels=1)
