@@ -1,31 +1,45 @@
-"""Comparison of results that ignores row order and rounding."""
+"""Expected results from DuckDB, and a comparison that ignores row order and rounding."""
 
 import math
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from volute.schema import TABLES
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    table = frame.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+Rows = DataFrame | pa.Table | Iterable[tuple]
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
-    actual, expected = _sorted(actual), _sorted(expected)
-    for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_is_same, got, wanted)), f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected)
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            connection.register("stored", pq.read_table(f"{data_dir}/{name}.parquet"))
+            connection.execute(f"CREATE TABLE {name} AS FROM stored")
+        return connection.sql(statement).to_arrow_table()
+
 
+def rows_of(rows: Rows) -> list[tuple]:
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
+    if isinstance(rows, pa.Table):
+        rows = zip(*(column.to_pylist() for column in rows.columns))
+    return [tuple(row) for row in rows]
 
-def _sorted(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
-    rows = rows_of(rows) if isinstance(rows, DataFrame) else [tuple(row) for row in rows]
-    return sorted(rows, key=_exact_values_first)
+
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
+    actual, expected = (sorted(rows_of(rows), key=_exact_values_first) for rows in (actual, expected))
+    for got, wanted in zip(actual, expected):
+        assert len(got) == len(wanted) and all(map(_is_same, got, wanted)), f"got {got}, expected {wanted}"
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
 def _exact_values_first(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+    floats = [(place, value) for place, value in enumerate(row) if isinstance(value, float)]
+    return exact, [(place, math.inf if math.isnan(value) else value) for place, value in floats]
 
 
 def _is_same(got: object, wanted: object) -> bool:

@@ -74,6 +74,7 @@ def daily_batch(spark: SparkSession, args: Namespace) -> None:
 def views(spark: SparkSession, args: Namespace) -> None:
     """Publish the staging and summary views over the warehouse table."""
     warehouse = _warehouse(spark, args)
+    warehouse.declare_table(marts.STATS_TABLE)
     marts.publish_views(warehouse)
     warehouse.read(marts.SUMMARY_VIEW).show(10)
 
@@ -148,7 +149,8 @@ def _follow_topic(job: StreamJob, args: Namespace) -> None:
 
 def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.csv:
-        return csv_lines.typed_readings(csv_lines.check_as_readings(read_exports(spark, args.readings)))
+        lines = csv_lines.check_as_readings(read_exports(spark, args.readings))
+        return csv_lines.typed_readings(lines).drop("file_id")
     return spark.read.parquet(args.readings)
 
 

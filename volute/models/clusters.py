@@ -90,7 +90,9 @@ def _k_means(points: DataFrame, count: int, seed: int) -> np.ndarray:
     if points.isEmpty():
         return np.zeros((1, len(LIVE_SENSORS)))
     features = points.select(array_to_vector("point").alias("features"), "weight")
-    return np.array(KMeans(k=count, seed=seed, tol=0.02, weightCol="weight").fit(features).clusterCenters())
+    # The block solver fails where there are fewer distinct points than clusters.
+    model = KMeans(k=count, seed=seed, tol=0.02, weightCol="weight", solver="row").fit(features)
+    return np.array(model.clusterCenters())
 
 
 def _nearest_centre(centres: np.ndarray) -> Column:

@@ -58,12 +58,14 @@ def typed_readings(checked: DataFrame, strict: bool = False) -> DataFrame:
     failure = F.format_string("Line %d of file %d is not a reading: %s", "line_no", "file_id", "reason")
     is_good = F.col("reason").isNull()
     good = checked.where(F.when(is_good, True).otherwise(F.raise_error(failure)) if strict else is_good)
+    # A status is free text, some characters of which a CSV parser would act on, so it is cut off first.
+    status = F.substring_index("line_text", ",", -1)
+    without_status = F.substring("line_text", 1, F.octet_length("line_text") - F.octet_length(status))
     parsed = good.withColumns(
         {
-            "fields": F.from_csv("line_text", EXPORT_FIELDS, {"quote": ""}),
+            "fields": F.from_csv(without_status, EXPORT_FIELDS),
             "ts": parse_time(leading_field(1)),
-            # A status is free text, some characters of which a CSV parser would act on.
-            "machine_status": F.nullif(F.substring_index("line_text", ",", -1), F.lit("")),
+            "machine_status": F.nullif(status, F.lit("")),
         }
     )
     sensors = [f"fields.{name}" for name in SENSORS]
