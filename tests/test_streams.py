@@ -120,7 +120,7 @@ def test_live_risks_are_those_of_the_model_saved_at_the_first_start(restarted, o
     model = LinearModel.load(job.spark, job.model_path)
     normal = decode(read_table(job.spark, odd_dir, "topic_messages"), LIVE_SENSORS).where(f"machine_status = '{NORMAL}'")
     assert any(model.weights)
-    assert_same_rows(job.output.read(), normal.select("message_id", "machine_id", model.probability()))
+    assert_same_rows(job.output.read(), model.risks(normal.select("message_id", "machine_id", "sensors")))
 
 
 def test_live_risk_is_higher_in_the_half_hour_before_a_breakdown(spark, sample_dir):

@@ -1,12 +1,12 @@
 """Helpers of the few steps that use NumPy, to which Spark passes its rows through Arrow."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 
 def to_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -22,6 +22,16 @@ def to_lists(matrix: np.ndarray, keep: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.broadcast_to(matrix, keep.shape)[keep])
 
 
+def scored(rows: DataFrame, score: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Replace the `sensors` of packed rows by a `score`, which a function computes for a whole matrix of them."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_columns("sensors").append_column("score", pa.array(score(to_matrix(batch["sensors"]))))
+
+    return rows.mapInArrow(apply, StructType([*rows.drop("sensors").schema, StructField("score", DoubleType())]))
+
+
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The matrix of squared Euclidean distances, by one matrix product about a common origin."""
     origin = np.median(others, axis=0)

@@ -4,7 +4,7 @@ Operators carry the sensors as one array, `sensors`, and number them by their pl
 small enough to be compiled, which fifty-two copies of each expression would not.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from volute.functions.evaluation import compiled_in_parts
 from volute.schema import LIVE_SENSORS, SENSORS
 
+# A term for `over_sensors`: a sensor's value, null unless it is finite.
+FINITE_VALUE = "if(abs(sensors[{place}]) < double('inf'), sensors[{place}], NULL)"
+
 
 def is_finite(value: Column) -> Column:
     """Whether a value is an ordinary number; null for null. Spark ranks NaN above infinity."""
@@ -43,14 +46,10 @@ def text_array(names: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(repr(name) for name in names)})")
 
 
-def over_sensors(term: Callable[[int], str], separator: str = ", ", function: str = "") -> Column:
-    """One expression of the SQL `term` for each live sensor's place: joined by an operator, or passed to a function."""
-    return compiled_in_parts(F.expr(f"{function}({separator.join(map(term, range(len(LIVE_SENSORS))))})"))
-
-
-def finite_at(place: int) -> str:
-    """SQL for the element of `sensors` at a place, null unless it is finite."""
-    return f"if(abs(sensors[{place}]) < double('inf'), sensors[{place}], NULL)"
+def over_sensors(term: str, separator: str = ", ", function: str = "", sensors: Sequence[str] = LIVE_SENSORS) -> Column:
+    """One expression of an SQL `term` for each sensor's `{place}`: joined by an operator, or passed to a function."""
+    terms = (term.format(place=place) for place in range(len(sensors)))
+    return compiled_in_parts(F.expr(f"{function}({separator.join(terms)})"))
 
 
 def varying_std(value: Column) -> Column:

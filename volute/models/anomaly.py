@@ -1,16 +1,13 @@
 """How unusual a reading is across all sensors together, learned without looking at statuses."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from volute.functions.arrow import to_matrix
-from volute.functions.sensors import over_sensors
+from volute.functions.arrow import scored
 from volute.functions.status import down_flag
 from volute.models.linear import Scaling
 from volute.operators.moments import fleet_moments
-from volute.operators.readings import distinct_in_blocks, packed
+from volute.operators.readings import is_distinct, packed, without_copies
 from volute.schema import LIVE_SENSORS, READING_KEY
 from volute.storage import cached
 
@@ -26,10 +23,10 @@ def anomaly_scores(readings: DataFrame) -> DataFrame:
     Only the sensors that a reading has are judged. `is_down` is there to assess the scores; the model never sees it.
     """
     width = len(LIVE_SENSORS)
-    with cached(distinct_in_blocks(packed(readings)).select("sensors")) as rows:
+    with cached(without_copies(packed(readings)).select("sensors")) as rows:
         overall = Scaling.of(fleet_moments(rows, width))
-        squares = over_sensors(lambda place: f"power({overall.z_sql(place, 100.0)}, 2)", " + ")
-        usual = fleet_moments(rows.where(squares <= _USUAL_LIMIT * np.count_nonzero(overall.factors)), width)
+        most = _USUAL_LIMIT * np.count_nonzero(overall.factors)
+        usual = fleet_moments(rows, width, lambda values: (overall.z_scores(values, 100.0) ** 2).sum(axis=1) <= most)
 
     scaling = Scaling.of(usual)
     # A sensor that is constant in usual running is measured by its overall deviation.
@@ -39,13 +36,11 @@ def anomaly_scores(readings: DataFrame) -> DataFrame:
     variances, directions = np.linalg.eigh(correlation)
     precision = directions / np.maximum(variances, _VARIANCE_FLOOR) @ directions.T
 
-    @F.arrow_udf("double")
-    def distance(sensors: pa.Array) -> pa.Array:
-        values = to_matrix(sensors)
-        return pa.array(mahalanobis((np.where(np.isfinite(values), values, np.nan) - centre) * factors, precision))
+    def distance(values: np.ndarray) -> np.ndarray:
+        return mahalanobis((np.where(np.isfinite(values), values, np.nan) - centre) * factors, precision)
 
-    scored = packed(readings, down_flag()).select(*READING_KEY, "is_down", distance("sensors").alias("score"))
-    return scored.dropDuplicates(READING_KEY)
+    scores = scored(packed(readings, down_flag()), distance).select(*READING_KEY, "is_down", "score")
+    return scores if is_distinct(readings) else scores.dropDuplicates(READING_KEY)
 
 
 def mahalanobis(offsets: np.ndarray, precision: np.ndarray) -> np.ndarray:

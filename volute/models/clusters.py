@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from volute.functions.arrow import small_frame, squared_distances, to_lists, to_matrix
 from volute.functions.sensors import text_array
-from volute.functions.status import is_normal
 from volute.operators.baselines import normal_scores
 from volute.operators.precursors import run_up_profiles
 from volute.schema import LIVE_SENSORS, READING_KEY
@@ -24,12 +23,12 @@ UNANNOUNCED = 0
 
 
 def operating_modes(readings: DataFrame, folder: str, modes: int = 3, seed: int = 0) -> DataFrame:
-    """Assign each NORMAL reading, as per-machine z-scores, to the nearest of the fleet's k-means centres.
+    """Assign each NORMAL reading, as per-machine z-scores or 0, to the nearest of the fleet's k-means centres.
 
     Every reading is folded into a small weighted cluster first, and k-means iterates over those, so the readings are
     passed over twice however long it takes to converge. Leaves `centres` and `assignments` in the folder.
     """
-    with cached(normal_scores(readings, missing=0.0).select(*READING_KEY, F.col("sensors").alias("point"))) as points:
+    with cached(normal_scores(readings).select(*READING_KEY, F.col("sensors").alias("point"))) as points:
         summaries = points.select("point").mapInArrow(_small_clusters, "point array<double>, weight double")
         centres = _k_means(materialize(summaries), modes, seed)
         nearest = points.select(*READING_KEY, _nearest_centre(centres).alias("nearest"))
@@ -52,7 +51,7 @@ def failure_modes(
     """
     excess = F.transform("point", lambda z: F.signum(z) * F.greatest(F.abs(z) - ordinary_z, F.lit(0.0)))
     symptoms = materialize(
-        run_up_profiles(readings, counted=is_normal())
+        run_up_profiles(readings, only_normal=True)
         .withColumn("point", excess)
         .withColumn("strength", F.sqrt(F.aggregate("point", F.lit(0.0), lambda total, x: total + x * x)))
         .withColumn("point", F.transform("point", lambda x: F.coalesce(F.try_divide(x, "strength"), x)))
@@ -76,7 +75,7 @@ def failure_modes(
 def _small_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of points by the means and sizes of clusters around evenly spaced ones."""
     for batch in batches:
-        points = to_matrix(batch["point"])
+        points = np.nan_to_num(to_matrix(batch["point"]))
         means = points[np.linspace(0, len(points) - 1, _CLUSTERS_PER_BATCH).astype(int)]
         for _ in range(2):
             nearest = squared_distances(points, means).argmin(axis=1)
@@ -98,7 +97,7 @@ def _k_means(points: DataFrame, count: int, seed: int) -> np.ndarray:
 def _nearest_centre(centres: np.ndarray) -> Column:
     @F.arrow_udf("centre int, squared_distance double")
     def nearest(points: pa.Array) -> pa.Array:
-        matrix = to_matrix(points)
+        matrix = np.nan_to_num(to_matrix(points))
         squares = np.stack([((matrix - centre) ** 2).sum(axis=1) for centre in centres])
         found = [squares.argmin(axis=0).astype(np.int32), squares.min(axis=0)]
         return pa.StructArray.from_arrays(found, names=["centre", "squared_distance"])

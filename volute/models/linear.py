@@ -1,8 +1,8 @@
 """Linear models of one reading's sensors.
 
 Ridge regression and linear discriminant analysis both follow from means and covariances, so training is a single pass
-over the readings with nothing cached. A fitted model is a few numbers per sensor; it is saved as JSON and applied as a
-plain column expression, the same in a batch and in a stream.
+over the readings with nothing cached. A fitted model is a few numbers per sensor; it is saved as JSON and applied in
+the same way to a batch and to a stream.
 """
 
 import json
@@ -10,11 +10,11 @@ import math
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute import storage
-from volute.functions.sensors import finite_at, over_sensors
+from volute.functions.arrow import scored
 from volute.operators.moments import Moments, fleet_moments
 from volute.schema import LIVE_SENSORS
 
@@ -33,10 +33,9 @@ class Scaling:
         varies = np.isfinite(spread) & (spread > 0)
         return cls(np.where(varies, mean, 0.0).tolist(), np.sqrt(count / np.where(varies, spread, np.inf)).tolist())
 
-    def z_sql(self, place: int, limit: float) -> str:
-        """SQL for a sensor's z-score, held within `limit`; 0, the mean, if its value is missing."""
-        z = f"coalesce(({finite_at(place)} - {self.means[place]}D) * {self.factors[place]}D, 0D)"
-        return f"greatest(-{limit}D, least({limit}D, {z}))"
+    def z_scores(self, values: np.ndarray, limit: float) -> np.ndarray:
+        """The z-scores of a matrix of sensor values, held within `limit`; 0, the mean, where a value is missing."""
+        return np.clip(np.where(np.isfinite(values), values - self.means, 0.0) * self.factors, -limit, limit)
 
 
 @dataclass(frozen=True)
@@ -48,14 +47,15 @@ class LinearModel:
     intercept: float
     limit: float = 10.0
 
-    def score(self) -> Column:
-        """The model's output for the packed `sensors`; never null."""
-        total = over_sensors(lambda place: f"{self.weights[place]}D * {self.scaling.z_sql(place, self.limit)}", " + ")
-        return total + self.intercept
+    def scores(self, rows: DataFrame) -> DataFrame:
+        """Replace the `sensors` of packed rows by the model's `score`, which is never null."""
+        return scored(
+            rows, lambda values: self.intercept + (self.scaling.z_scores(values, self.limit) * self.weights).sum(axis=1)
+        )
 
-    def probability(self) -> Column:
-        """A classifier's output, from 0 to 1."""
-        return 1 / (1 + F.exp(-self.score()))
+    def risks(self, rows: DataFrame) -> DataFrame:
+        """Replace the `sensors` of packed rows by a classifier's probability, `risk`."""
+        return self.scores(rows).withColumn("risk", 1 / (1 + F.exp(-F.col("score")))).drop("score")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a JSON file."""

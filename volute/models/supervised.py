@@ -17,7 +17,7 @@ from volute.functions.clock import date_of
 from volute.functions.status import down_flag, is_known, is_normal
 from volute.models.linear import LinearModel, fit_classifier, fit_regressor
 from volute.operators.context import breakdowns, with_coming_breakdowns
-from volute.operators.readings import distinct_in_blocks, packed
+from volute.operators.readings import packed, without_copies
 from volute.schema import READING_KEY
 from volute.sinks.folders import dates_in, replace_folder
 
@@ -43,7 +43,7 @@ def predict_breakdowns(readings: DataFrame, folder: str) -> DataFrame:
     """The `risk` of each NORMAL test reading, beside the `label` that says whether a breakdown did follow."""
     is_test = on_test_dates(readings)
     model = fit_risk(readings.where(~is_test))
-    scored = packed(readings.where(is_test & is_normal())).select(*READING_KEY, model.probability().alias("risk"))
+    scored = model.risks(packed(readings.where(is_test & is_normal())))
     predictions = _publish(model, _with_risk_label(scored, readings).select(*READING_KEY, "label", "risk"), folder)
 
     tested, positives = predictions.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -60,9 +60,9 @@ def predict_remaining_life(readings: DataFrame, folder: str, horizon: int = PLAN
     examples = _with_rows_left(packed(training.where(is_normal())), training, horizon).where("actual_rows IS NOT NULL")
     model = fit_regressor(examples.withColumnRenamed("actual_rows", "label"))
 
-    estimate = F.greatest(F.lit(1.0), F.least(F.lit(float(horizon)), model.score())).alias("predicted_rows")
-    scored = packed(readings.where(is_test & is_normal())).select(*READING_KEY, estimate)
-    rows = _with_rows_left(scored, readings, horizon).select(*READING_KEY, "actual_rows", "predicted_rows")
+    estimate = F.greatest(F.lit(1.0), F.least(F.lit(float(horizon)), "score")).alias("predicted_rows")
+    scored = model.scores(packed(readings.where(is_test & is_normal())))
+    rows = _with_rows_left(scored, readings, horizon).select(*READING_KEY, "actual_rows", estimate)
     predictions = _publish(model, rows, folder)
 
     def error(guess: Column) -> Column:
@@ -80,12 +80,12 @@ def predict_remaining_life(readings: DataFrame, folder: str, horizon: int = PLAN
 def predict_missing_status(readings: DataFrame, folder: str) -> DataFrame:
     """Whether the sensors say that the machine was down, for test readings and all with an unknown status."""
     is_test = on_test_dates(readings)
-    examples = distinct_in_blocks(packed(readings.where(is_known() & ~is_test), down_flag().alias("label")))
+    examples = without_copies(packed(readings.where(is_known() & ~is_test), down_flag().alias("label")))
     model = fit_classifier(examples, balanced=True)
 
-    predicted = (model.score() > 0).cast("int").alias("predicted_down")
-    scored = packed(readings.where(is_test | ~is_known()), down_flag()).select(*READING_KEY, "is_down", predicted)
-    predictions = _publish(model, scored.dropDuplicates(READING_KEY), folder)
+    predicted = (F.col("score") > 0).cast("int").alias("predicted_down")
+    scored = without_copies(model.scores(packed(readings.where(is_test | ~is_known()), down_flag())))
+    predictions = _publish(model, scored.select(*READING_KEY, "is_down", predicted), folder)
 
     outcomes = [
         F.count_if((F.col("is_down") == truth) & (F.col("predicted_down") == guess)).alias(f"{state}_{verdict}")
@@ -97,14 +97,14 @@ def predict_missing_status(readings: DataFrame, folder: str) -> DataFrame:
 
 
 def _with_risk_label(rows: DataFrame, readings: DataFrame) -> DataFrame:
-    rows = with_coming_breakdowns(distinct_in_blocks(rows), breakdowns(readings))
+    rows = with_coming_breakdowns(without_copies(rows), breakdowns(readings))
     return rows.withColumn("label", (F.size("coming") > 0).cast("int"))
 
 
 def _with_rows_left(rows: DataFrame, readings: DataFrame, horizon: int) -> DataFrame:
-    anchors = storage.materialize(breakdowns(readings))
+    anchors = breakdowns(readings)
     last_anchors = anchors.groupBy("machine_id").agg(F.max("anchor_row_id").alias("last_anchor"))
-    rows = with_coming_breakdowns(distinct_in_blocks(rows.join(last_anchors, "machine_id", "left")), anchors, horizon)
+    rows = with_coming_breakdowns(without_copies(rows.join(last_anchors, "machine_id", "left")), anchors, horizon)
     beyond_horizon = F.when(F.col("last_anchor") > F.col("row_id"), horizon)
     return rows.withColumn("actual_rows", F.coalesce(F.get("coming", 0) - F.col("row_id"), beyond_horizon))
 

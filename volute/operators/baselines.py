@@ -3,52 +3,62 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volute.functions.sensors import finite_at, is_finite, over_sensors, sensor_name, varying_std
+from volute.functions.sensors import FINITE_VALUE, is_finite, over_sensors, sensor_name, varying_std
 from volute.functions.status import is_normal
 from volute.operators import distributions
 from volute.operators.readings import (
     BLOCK_KEY,
-    distinct_in_blocks,
+    SERIES_KEY,
     finite_cells,
     finite_values,
+    is_distinct,
     packed,
     per_sensor_arrays,
+    without_copies,
 )
 from volute.operators.sequences import in_label_blocks
 from volute.storage import materialize
 
 LEVELS = "machine_id bigint, means array<double>, stds array<double>"
-SERIES_KEY = ["machine_id", "sensor"]
+
+
+def flagged_rows(readings: DataFrame) -> DataFrame:
+    """The distinct packed readings with `is_normal`. Branches of a plan that start here share one shuffle at most."""
+    return without_copies(packed(readings, is_normal().alias("is_normal")))
 
 
 def normal_levels(readings: DataFrame) -> DataFrame:
     """One row per machine with the `means` and `stds` of its live sensors over its NORMAL readings.
 
-    A mean is null without a finite value, and a deviation unless two values differ. Store the result before joining
-    it to readings, so that Spark broadcasts it if the fleet is small enough.
+    A mean is null without a finite value, and a deviation unless two values differ.
     """
-    cells = finite_cells(distinct_in_blocks(packed(readings.where(is_normal()))))
+    cells = finite_cells(flagged_rows(readings).where("is_normal"))
     series = cells.groupBy(*SERIES_KEY).agg(F.avg("value").alias("mean"), varying_std(F.col("value")).alias("std"))
     return per_sensor_arrays(series, ["machine_id"], means=F.col("mean"), stds=F.col("std"))
 
 
+def with_levels(readings: DataFrame) -> DataFrame:
+    """The `flagged_rows` of the machines that have normal levels, with those.
+
+    Rows that come straight off the scan join stored levels, which Spark broadcasts if they are small. Rows that had
+    to be shuffled stay in their blocks, each of which is sent a copy of its machine's levels.
+    """
+    rows, levels = flagged_rows(readings), normal_levels(readings)
+    if is_distinct(readings):
+        return rows.join(materialize(levels), "machine_id")
+    block_levels = in_label_blocks(readings).select(*BLOCK_KEY).distinct().join(levels, "machine_id")
+    return rows.join(block_levels.hint("shuffle_hash"), BLOCK_KEY)
+
+
 def z_score(value: Column, sensor: Column) -> Column:
     """A value's distance from its sensor's joined level, in standard deviations; null where there is none."""
     return F.when(is_finite(value), (value - F.col("means")[sensor]) / F.col("stds")[sensor])
 
 
-def normal_scores(readings: DataFrame, missing: float | None = None) -> DataFrame:
-    """The distinct NORMAL readings in label blocks, with z-scores for `sensors`, or `missing` where there is none.
-
-    Levels and scores come from one shuffle of the readings. Each block is sent a copy of its machine's levels, so the
-    readings stay where they are and nothing is broadcast, however large the fleet.
-    """
-    normal = readings.where(is_normal())
-    levels = in_label_blocks(normal).select(*BLOCK_KEY).distinct().join(normal_levels(readings), "machine_id")
-    default = "NULL" if missing is None else f"{missing}D"
-    scores = over_sensors(lambda at: f"nvl(({finite_at(at)} - means[{at}]) / stds[{at}], {default})", function="array")
-    rows = distinct_in_blocks(packed(normal)).join(levels.hint("shuffle_hash"), BLOCK_KEY)
-    return rows.select(*BLOCK_KEY, "row_id", scores.alias("sensors"))
+def normal_scores(readings: DataFrame) -> DataFrame:
+    """The distinct NORMAL readings with their `block`, and z-scores for `sensors`, null where there is none."""
+    scores = over_sensors(f"({FINITE_VALUE} - means[{{place}}]) / stds[{{place}}]", function="array")
+    return with_levels(readings).where("is_normal").select(*BLOCK_KEY, "row_id", scores.alias("sensors"))
 
 
 def clipped_baseline(readings: DataFrame, sigma: float = 3.0, max_passes: int = 5) -> DataFrame:

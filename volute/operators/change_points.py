@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from volute.functions.clock import floor_time
 from volute.functions.sensors import sensor_name
 from volute.functions.status import is_normal
-from volute.operators.baselines import SERIES_KEY
-from volute.operators.readings import finite_values
+from volute.operators.readings import SERIES_KEY, finite_values
 
 
 def level_segments(readings: DataFrame) -> DataFrame:

@@ -1,28 +1,27 @@
 """The readings around each breakdown, by label.
 
-A range condition alone would compare every reading of a machine with each of its breakdowns. The joins here match on
-a small bucket of labels first, so that a reading meets only the breakdowns next to it.
+A range condition alone would compare every reading of a machine with each of its breakdowns. Here each breakdown is
+sent to the label blocks that it reaches and joined on those, so a reading meets only the breakdowns near it, and
+readings that lie in their blocks already stay there.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volute.functions.status import is_broken, is_normal
-from volute.operators.readings import BLOCK_KEY, distinct_in_blocks
-from volute.operators.sequences import block_bits, blocks_in_reach
+from volute.operators.readings import BLOCK_KEY
+from volute.operators.sequences import block_bits, blocks_in_reach, in_label_blocks
 from volute.storage import materialize
 
 # The run-up to a breakdown and its aftermath, in labels.
 RUN_UP = 30
 AFTERMATH = 5
 
-_BUCKET_BITS = 4
-_BUCKET_KEY = ["machine_id", "bucket"]
-
 
 def breakdowns(readings: DataFrame) -> DataFrame:
-    """The `machine_id` and `anchor_row_id` of each BROKEN reading."""
-    return readings.where(is_broken()).select("machine_id", F.col("row_id").alias("anchor_row_id")).distinct()
+    """The `machine_id` and `anchor_row_id` of each BROKEN reading, stored, so that their real size picks the join."""
+    anchors = readings.where(is_broken()).select("machine_id", F.col("row_id").alias("anchor_row_id"))
+    return materialize(anchors.distinct())
 
 
 def before_breakdown(readings: DataFrame, before: int = 5) -> DataFrame:
@@ -35,46 +34,25 @@ def around_breakdown(readings: DataFrame, before: int = RUN_UP, after: int = AFT
     return _status_context(readings.where(~is_normal()), breakdowns(readings), -before, after)
 
 
-def sensor_context(rows: DataFrame, anchors: DataFrame, first: int, last: int) -> DataFrame:
-    """Pair each anchor with the distinct packed rows whose `row_offset` from it lies from `first` to `last`.
-
-    Wide rows far from any anchor are dropped before copies are removed. The anchors are stored, so that they are
-    broadcast for this whenever their real size allows.
-    """
-    reach = _reach(materialize(anchors), first, last)
-    nearby = distinct_in_blocks(_bucketed(rows).join(reach, _BUCKET_KEY, "left_semi"))
-    return _pairs(nearby, reach, first, last)
+def near_anchors(rows: DataFrame, anchors: DataFrame, first: int, last: int) -> DataFrame:
+    """Pair rows that have their `block` with each anchor from which their `row_offset` is `first` to `last`."""
+    offset = (F.col("row_id") - F.col("anchor_row_id")).cast("int")
+    pairs = rows.join(_in_reached_blocks(anchors, first, last), BLOCK_KEY).withColumn("row_offset", offset)
+    return pairs.where(F.col("row_offset").between(first, last))
 
 
 def with_coming_breakdowns(rows: DataFrame, anchors: DataFrame, horizon: int = RUN_UP) -> DataFrame:
-    """Add to rows in label blocks `coming`, the sorted labels of the anchors 1 to `horizon` labels later.
-
-    The anchors are brought to the rows' blocks, so the rows stay where they are.
-    """
-    blocks = F.explode(blocks_in_reach("anchor_row_id", -horizon, -1, block_bits(rows)))
-    in_sight = (
-        anchors.withColumn("block", blocks)
-        .groupBy(*BLOCK_KEY)
-        .agg(F.sort_array(F.collect_list("anchor_row_id")).alias("coming"))
-    )
+    """Add to rows that have their `block` the array `coming`, the sorted anchors 1 to `horizon` labels later."""
+    blocks = _in_reached_blocks(anchors, -horizon, -1).groupBy(*BLOCK_KEY)
+    in_sight = blocks.agg(F.sort_array(F.collect_list("anchor_row_id")).alias("coming"))
     coming = F.filter("coming", lambda anchor: (anchor - F.col("row_id")).between(1, horizon))
     return rows.join(in_sight, BLOCK_KEY, "left").withColumn("coming", F.coalesce(coming, F.array()))
 
 
 def _status_context(readings: DataFrame, anchors: DataFrame, first: int, last: int) -> DataFrame:
-    pairs = _pairs(_bucketed(readings), _reach(anchors, first, last), first, last)
+    pairs = near_anchors(in_label_blocks(readings), anchors, first, last)
     return pairs.select("machine_id", "anchor_row_id", "row_id", "ts", "machine_status").distinct()
 
 
-def _bucketed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", F.shiftright("row_id", _BUCKET_BITS))
-
-
-def _reach(anchors: DataFrame, first: int, last: int) -> DataFrame:
-    return anchors.withColumn("bucket", F.explode(blocks_in_reach("anchor_row_id", first, last, _BUCKET_BITS)))
-
-
-def _pairs(rows: DataFrame, reach: DataFrame, first: int, last: int) -> DataFrame:
-    offset = (F.col("row_id") - F.col("anchor_row_id")).cast("int")
-    pairs = rows.join(reach, _BUCKET_KEY).withColumn("row_offset", offset)
-    return pairs.where(F.col("row_offset").between(first, last)).drop("bucket")
+def _in_reached_blocks(anchors: DataFrame, first: int, last: int) -> DataFrame:
+    return anchors.withColumn("block", F.explode(blocks_in_reach("anchor_row_id", first, last, block_bits(anchors))))

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from volute.functions.sensors import sensor_name
 from volute.functions.status import is_normal
 from volute.operators.moments import pair_moments
-from volute.operators.readings import distinct_in_blocks, packed
+from volute.operators.readings import packed, without_copies
 from volute.schema import LIVE_SENSORS
 
 
 def normal_pair_moments(readings: DataFrame) -> DataFrame:
     """The `pair_moments` of the distinct NORMAL readings."""
-    return pair_moments(distinct_in_blocks(packed(readings.where(is_normal()))))
+    return pair_moments(without_copies(packed(readings.where(is_normal()))))
 
 
 def correlations(readings: DataFrame) -> DataFrame:

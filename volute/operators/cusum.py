@@ -1,10 +1,10 @@
 """A two-sided cumulative-sum control chart that restarts after each alarm.
 
 Each step depends on the one before, but the chart forgets: wherever both sums are 0, the past no longer matters.
-Sums that start at the limit and never restart bound the true ones from above, and need only cumulative arithmetic. So
-every label block can find, on its own, points at which the chart is certainly at rest, and drop the stretches between
-them that cannot reach the limit. What remains falls into independent chains that each start at rest, and only those
-are stepped through. The result equals that of one pass over the whole series.
+Sums that start at the limit and never restart bound the true ones from above. So every label block can find, on its
+own, the first point at which the chart is certainly at rest, and run the chart from there to its end. Only the few
+values before that point wait for the sums of the block before; they fall into short, independent chains. The result
+equals that of one pass over the whole series.
 """
 
 from collections.abc import Iterator
@@ -17,84 +17,88 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from volute.functions.arrow import to_lists, to_matrix
 from volute.functions.sensors import sensor_name
-from volute.operators.baselines import SERIES_KEY, normal_scores
-from volute.operators.readings import BLOCK_KEY
-from volute.operators.sequences import Total, scan
+from volute.operators.baselines import normal_scores
+from volute.operators.readings import BLOCK_KEY, SERIES_KEY
+from volute.operators.sequences import Nearest, in_label_blocks, scan
 from volute.storage import materialize
 
-_PIECES = "machine_id bigint, block bigint, sensor bigint, from_rest bigint, labels array<bigint>, scores array<double>"
-_ALARMS = pa.schema(
-    {
-        "machine_id": pa.int64(),
-        "sensor": pa.int64(),
-        "row_id": pa.int64(),
-        "direction": pa.string(),
-        "cusum": pa.float64(),
-    }
+# One sensor in one block: the values that wait, the alarms after them, and the last sums if the chart came to rest.
+_PIECES = (
+    "machine_id bigint, block bigint, sensor bigint, labels array<bigint>, scores array<double>, "
+    "alarm_labels array<bigint>, alarm_sums array<double>, end_sums array<double>"
 )
+# The `signed_sum` of an alarm is negative if the lower sum raised it.
+_ALARMS = pa.schema({"machine_id": pa.int64(), "sensor": pa.int64(), "row_id": pa.int64(), "signed_sum": pa.float64()})
 
-# Keeps rounding in the bounds from hiding an alarm or inventing a rest.
+# Keeps rounding in the bounds from inventing a rest.
 _MARGIN = 1e-6
 
 
 def cusum_alarms(readings: DataFrame, slack: float = 1.0, limit: float = 10.0) -> DataFrame:
     """The NORMAL readings at which a sensor's summed excess over `slack` standard deviations passes `limit`."""
     blocks = normal_scores(readings).groupBy(*BLOCK_KEY)
-    pieces = materialize(blocks.applyInArrow(lambda block: _restless_pieces(block, slack, limit), _PIECES))
+    pieces = materialize(blocks.applyInArrow(lambda block: _chart_block(block, slack, limit), _PIECES))
+    settled = pieces.select(*SERIES_KEY, F.inline(F.arrays_zip("alarm_labels", "alarm_sums")))
+
+    numbered = in_label_blocks(pieces.withColumnRenamed("block", "piece"), "piece")
+    last_rest = Nearest(F.when(F.size("end_sums") > 0, F.struct("piece", "end_sums")))
     chains = (
-        scan(pieces, SERIES_KEY, ["from_rest"], before={"rests": Total(F.col("from_rest"))})
-        .where(F.size("labels") > 0)
-        .withColumn("chain", F.col("rests") + F.col("from_rest"))
+        scan(numbered, SERIES_KEY, ["piece"], before={"start": last_rest}, levels=1)
+        .select(*SERIES_KEY, F.col("start.piece").alias("chain"), "piece", "start.end_sums", "labels", "scores")
         .repartition(*SERIES_KEY, "chain")
-        .sortWithinPartitions(*SERIES_KEY, "chain", "block")
+        .sortWithinPartitions(*SERIES_KEY, "chain", "piece")
     )
-    alarms = chains.mapInArrow(lambda batches: _step_through(batches, slack, limit), from_arrow_schema(_ALARMS))
-    return alarms.withColumn("sensor", sensor_name())
+    waited = chains.mapInArrow(lambda batches: _chart_chains(batches, slack, limit), from_arrow_schema(_ALARMS))
+    direction = F.when(F.col("signed_sum") > 0, "up").otherwise("down").alias("direction")
+    alarms = waited.union(settled)
+    return alarms.select("machine_id", sensor_name(), "row_id", direction, F.abs("signed_sum").alias("cusum"))
 
 
-def _restless_pieces(block: pa.Table, slack: float, limit: float) -> pa.Table:
-    """Two pieces per sensor: its values up to the first certain rest, and those after it that may raise an alarm."""
+def _chart_block(block: pa.Table, slack: float, limit: float) -> pa.Table:
+    """Run the chart over all sensors of a block at once, and keep what doesn't depend on the sums it began with."""
     block = block.sort_by("row_id")
-    scores = np.ascontiguousarray(to_matrix(block["sensors"]).T)
-    bound = np.maximum(_bound(scores - slack, limit), _bound(-scores - slack, limit))
-    at_rest = bound < -_MARGIN
-    stretch = np.cumsum(at_rest, axis=1) - at_rest
-    sensor, place = np.nonzero(bound > limit - _MARGIN)
-    may_alarm = np.zeros(scores.shape, bool)
-    may_alarm[sensor, stretch[sensor, place]] = True
-
-    def pieces(from_rest: int, keep: np.ndarray) -> pa.Table:
-        keep = keep & np.isfinite(scores)
-        columns = {name: np.full(len(scores), block[name][0].as_py()) for name in BLOCK_KEY}
-        columns |= {"sensor": np.arange(len(scores)), "from_rest": np.full(len(scores), from_rest)}
-        columns |= {"labels": to_lists(block["row_id"].to_numpy(), keep), "scores": to_lists(scores, keep)}
-        return pa.table(columns)
-
-    is_unfinished = stretch == at_rest.sum(axis=1, keepdims=True)
-    later = (stretch > 0) & (np.take_along_axis(may_alarm, stretch, axis=1) | is_unfinished)
-    return pa.concat_tables([pieces(0, stretch == 0), pieces(1, later).filter(at_rest.any(axis=1))])
-
-
-def _bound(steps: np.ndarray, start: float) -> np.ndarray:
-    """After each step, a sum that began at `start` and never restarted, before a negative one is set to 0."""
-    steps = np.where(np.isfinite(steps), steps, 0.0)
-    walk = np.cumsum(steps, axis=1)
-    return walk - np.minimum(np.minimum.accumulate(walk - steps, axis=1), -start)
+    labels, scores = block["row_id"].to_numpy(), to_matrix(block["sensors"])
+    # The axes are reading, side of the chart, and sensor. A missing value leaves the sums as they are.
+    steps = np.stack([scores, -scores], axis=1) - slack
+    steps[np.isnan(steps)] = 0.0
+    walk = np.cumsum(steps, axis=0)
+    at_rest = walk + _MARGIN < np.minimum(np.minimum.accumulate(walk - steps, axis=0), -limit)
+    is_certain = np.logical_or.accumulate(at_rest[:, 0] & at_rest[:, 1]).T
+
+    # When one sum passes the limit the other is 0, so each may restart on its own.
+    sums, state = steps, 0.0
+    for reached in sums:
+        reached += state
+        state = np.maximum(reached, 0.0)
+        state[reached > limit] = 0.0
+    signed_sums = np.where(sums[:, 0] > limit, sums[:, 0], -np.maximum(sums[:, 1], 0.0)).T
+    waits, alarms = ~is_certain & np.isfinite(scores.T), is_certain & (np.abs(signed_sums) > limit)
+    return pa.table(
+        {
+            **{name: np.full(len(waits), block[name][0].as_py()) for name in BLOCK_KEY},
+            "sensor": np.arange(len(waits)),
+            "labels": to_lists(labels, waits),
+            "scores": to_lists(scores.T, waits),
+            "alarm_labels": to_lists(labels, alarms),
+            "alarm_sums": to_lists(signed_sums, alarms),
+            "end_sums": to_lists(state.T, is_certain[:, [-1, -1]]),
+        }
+    )
 
 
-def _step_through(batches: Iterator[pa.RecordBatch], slack: float, limit: float) -> Iterator[pa.RecordBatch]:
-    """Run the chart over sorted pieces. Only the two sums are kept, so a chain of any length streams through."""
+def _chart_chains(batches: Iterator[pa.RecordBatch], slack: float, limit: float) -> Iterator[pa.RecordBatch]:
+    """Run the chart over the sorted waiting values. Only two sums are kept, so a chain of any length streams by."""
     chain, upper, lower = None, 0.0, 0.0
     for batch in batches:
         alarms = []
         keys = zip(*(batch[name].to_pylist() for name in (*SERIES_KEY, "chain")))
-        for key, labels, scores in zip(keys, batch["labels"].to_pandas(), batch["scores"].to_pandas()):
+        arrays = (batch[name].to_pandas() for name in ("end_sums", "labels", "scores"))
+        for key, start, labels, scores in zip(keys, *arrays):
             if key != chain:
-                chain, upper, lower = key, 0.0, 0.0
+                chain, (upper, lower) = key, (0.0, 0.0) if start is None else start.tolist()
             for label, z in zip(labels.tolist(), scores.tolist()):
                 upper, lower = max(0.0, upper + (z - slack)), max(0.0, lower + (-z - slack))
                 if upper > limit or lower > limit:
-                    alarm = (*key[:2], label, "up" if upper > limit else "down", max(upper, lower))
-                    alarms.append(dict(zip(_ALARMS.names, alarm)))
+                    alarms.append(dict(zip(_ALARMS.names, (*key[:2], label, upper if upper > limit else -lower))))
                     upper = lower = 0.0
         yield pa.RecordBatch.from_pylist(alarms, _ALARMS)

@@ -4,7 +4,7 @@ Unpivoting into pairs would turn each reading into 1,326 rows. Instead every tas
 a few matrix products, and Spark merges those. A pair uses exactly the readings in which both sensors are finite.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,10 +29,16 @@ class Moments(NamedTuple):
     co_spread: np.ndarray
 
 
-def pair_moments(rows: DataFrame) -> DataFrame:
-    """The moments of packed rows, with one row for each machine and pair `sensor_a <= sensor_b`."""
+RowFilter = Callable[[np.ndarray], np.ndarray]
+
+
+def pair_moments(rows: DataFrame, keep: RowFilter | None = None) -> DataFrame:
+    """The moments of packed rows, with one row for each machine and pair `sensor_a <= sensor_b`.
+
+    `keep` tells, for a matrix of sensor values, which of its rows count.
+    """
     parts = rows.select("machine_id", "sensors").mapInArrow(
-        _task_moments,
+        lambda batches: _task_moments(batches, keep),
         "machine_id bigint, sensor_a bigint, sensor_b bigint, pair_count double, mean_a double, mean_b double, "
         "spread_a double, spread_b double, co_spread double",
     )
@@ -56,10 +62,10 @@ def pair_moments(rows: DataFrame) -> DataFrame:
     )
 
 
-def fleet_moments(rows: DataFrame, width: int) -> Moments:
+def fleet_moments(rows: DataFrame, width: int, keep: RowFilter | None = None) -> Moments:
     """Fetch the moments of all rows together, whose `sensors` have `width` elements."""
     moments = Moments(*np.zeros((4, width, width)))
-    for pair in pair_moments(rows.withColumn("machine_id", F.lit(0).cast("bigint"))).collect():
+    for pair in pair_moments(rows.withColumn("machine_id", F.lit(0).cast("bigint")), keep).collect():
         both_ways = [pair.sensor_a, pair.sensor_b], [pair.sensor_b, pair.sensor_a]
         moments.count[both_ways] = pair.pair_count
         moments.mean[both_ways] = pair.mean_a, pair.mean_b
@@ -68,12 +74,13 @@ def fleet_moments(rows: DataFrame, width: int) -> Moments:
     return moments
 
 
-def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _task_moments(batches: Iterator[pa.RecordBatch], keep: RowFilter | None) -> Iterator[pa.RecordBatch]:
     held: dict[int, Moments] = {}
     for batch in batches:
         machines, values = batch["machine_id"].to_numpy(), to_matrix(batch["sensors"])
-        for machine in np.unique(machines):
-            moments = _moments_of(values[machines == machine])
+        counts = keep(values) if keep else np.ones(len(values), bool)
+        for machine in np.unique(machines[counts]):
+            moments = _moments_of(values[counts & (machines == machine)])
             held[machine] = _merged(held[machine], moments) if machine in held else moments
             if len(held) > _MACHINES_HELD:
                 oldest = next(iter(held))

@@ -1,15 +1,13 @@
 """What the sensors do around breakdowns, and whether that could warn of them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from volute.functions.sensors import is_finite, sensor_name
-from volute.functions.status import is_normal
-from volute.operators.baselines import SERIES_KEY, normal_levels, normal_scores, z_score
-from volute.operators.context import AFTERMATH, RUN_UP, breakdowns, sensor_context, with_coming_breakdowns
-from volute.operators.readings import distinct_in_blocks, finite_cells, packed, per_sensor_arrays, sensor_cells
+from volute.operators.baselines import flagged_rows, normal_levels, with_levels, z_score
+from volute.operators.context import AFTERMATH, RUN_UP, breakdowns, near_anchors, with_coming_breakdowns
+from volute.operators.readings import BLOCK_KEY, SERIES_KEY, finite_cells, per_sensor_arrays, sensor_cells
 from volute.operators.sequences import Total, in_range_blocks, scan
-from volute.storage import materialize
 
 ANCHOR_KEY = ["machine_id", "anchor_row_id"]
 
@@ -29,20 +27,19 @@ def sensor_deviation(readings: DataFrame) -> DataFrame:
     )
 
 
-def run_up_profiles(readings: DataFrame, counted: Column | None = None) -> DataFrame:
+def run_up_profiles(readings: DataFrame, only_normal: bool = False) -> DataFrame:
     """The key of each BROKEN reading and its `point`: every sensor's mean z-score in the run-up, 0 if it has none.
 
-    `counted` limits the readings that make up a run-up.
+    With `only_normal`, an earlier outage that reaches into the run-up is left out of it.
     """
     before_z = F.coalesce(z_score(F.col("before_mean"), F.col("sensor")), F.lit(0.0))
-    profiles = per_sensor_arrays(_means_around_breakdowns(readings, 0, counted), ANCHOR_KEY, point=before_z)
+    profiles = per_sensor_arrays(_means_around_breakdowns(readings, 0, only_normal), ANCHOR_KEY, point=before_z)
     return profiles.withColumnRenamed("anchor_row_id", "row_id")
 
 
 def signature(readings: DataFrame) -> DataFrame:
     """Each sensor's mean z-score at each distance from a breakdown, over all breakdowns of the fleet."""
-    context = sensor_context(packed(readings), breakdowns(readings), -RUN_UP, AFTERMATH)
-    cells = sensor_cells(context.join(materialize(normal_levels(readings)), "machine_id"))
+    cells = sensor_cells(near_anchors(with_levels(readings), breakdowns(readings), -RUN_UP, AFTERMATH))
     return (
         cells.withColumn("z", z_score(F.col("value"), F.col("sensor")))
         .groupBy("sensor", "row_offset")
@@ -58,7 +55,7 @@ def precursor_ranking(readings: DataFrame) -> DataFrame:
     Pairs are counted, never formed: a run-up value wins against the calm values below it in sorted order. Counts are
     exact decimals; `pair_count` is null if it no longer fits 64 bits, which leaves `auc` and `position` unaffected.
     """
-    normal = with_coming_breakdowns(distinct_in_blocks(packed(readings.where(is_normal()))), breakdowns(readings))
+    normal = with_coming_breakdowns(flagged_rows(readings).where("is_normal"), breakdowns(readings))
     cells = sensor_cells(normal.select("machine_id", (F.size("coming") > 0).alias("is_run_up"), "sensors"))
     counts = (
         cells.where(is_finite(F.col("value")))
@@ -91,8 +88,14 @@ def backtest_limits(readings: DataFrame, sigmas: tuple[int, ...] = (2, 3, 4, 5,
     A reading is reduced to its `peak`, the greatest absolute z-score, so that one pass serves all limits.
     """
     anchors = breakdowns(readings)
-    peak = F.greatest(F.array_max("sensors"), -F.array_min("sensors")).alias("peak")
-    peaks = with_coming_breakdowns(normal_scores(readings).select("*", peak).drop("sensors"), anchors)
+    flagged = (
+        sensor_cells(with_levels(readings).where("is_normal"))
+        .withColumn("distance", F.abs(z_score(F.col("value"), F.col("sensor"))))
+        .where(F.col("distance") > min(sigmas))
+        .groupBy(*BLOCK_KEY, "row_id")
+        .agg(F.max("distance").alias("peak"))
+    )
+    peaks = with_coming_breakdowns(flagged, anchors)
     # A reading appears once for each breakdown it announces, and counts as flagged only the first time.
     warnings = peaks.select("machine_id", "peak", F.posexplode_outer("coming").alias("repeat", "anchor_row_id"))
     first_time = F.coalesce("repeat", F.lit(0)) == 0
@@ -121,12 +124,12 @@ def backtest_limits(readings: DataFrame, sigmas: tuple[int, ...] = (2, 3, 4, 5,
     )
 
 
-def _means_around_breakdowns(readings: DataFrame, after: int, counted: Column | None = None) -> DataFrame:
-    rows = packed(readings, (F.lit(True) if counted is None else counted).alias("counted"))
+def _means_around_breakdowns(readings: DataFrame, after: int, only_normal: bool = False) -> DataFrame:
+    value = F.when(F.col("is_normal"), F.col("value")) if only_normal else F.col("value")
     # Each anchor is in its own context, so it keeps its rows even where nothing lies around it.
-    cells = finite_cells(sensor_context(rows, breakdowns(readings), -RUN_UP, after))
+    cells = finite_cells(near_anchors(flagged_rows(readings), breakdowns(readings), -RUN_UP, after))
     means = cells.groupBy(*ANCHOR_KEY, "sensor").agg(
-        F.avg(F.when(F.col("counted") & (F.col("row_offset") < 0), F.col("value"))).alias("before_mean"),
-        F.avg(F.when(F.col("counted") & (F.col("row_offset") > 0), F.col("value"))).alias("after_mean"),
+        F.avg(F.when(F.col("row_offset") < 0, value)).alias("before_mean"),
+        F.avg(F.when(F.col("row_offset") > 0, value)).alias("after_mean"),
     )
     return means.join(normal_levels(readings), "machine_id", "left")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from volute.functions.clock import date_of, seconds_between
 from volute.functions.sensors import is_missing, sensor_name
 from volute.functions.status import is_broken, is_recovering
-from volute.operators.readings import label_words, packed, sensor_cells
+from volute.operators.label_words import label_words, unpacked
+from volute.operators.readings import packed, sensor_cells
 from volute.operators.sequences import Total, in_range_blocks, scan
 from volute.schema import BROKEN, NORMAL, READING_KEY, RECOVERING, SENSORS
 from volute.storage import materialize
@@ -134,6 +135,4 @@ def _first_keys(readings: DataFrame, count: int) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("machine_id").orderBy(order))
         return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
-    bits = first(label_words(readings), "word").withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
-    keys = bits.where(F.bit_get("labels", "bit") == 1).selectExpr("machine_id", "shiftleft(word, 6) + bit AS row_id")
-    return first(keys, "row_id")
+    return first(unpacked(first(label_words(readings), "word")), "row_id")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from volute.functions.clock import MINUTES_PER_DAY, at_minute, date_of, minute_of_day, seconds_between
 from volute.functions.sensors import is_missing, sensor_array
 from volute.functions.status import is_known
-from volute.operators.readings import distinct_readings, label_words
+from volute.operators.label_words import label_words
+from volute.operators.readings import distinct_readings
 from volute.operators.sequences import Nearest, scan
 from volute.schema import SENSORS
 

@@ -10,6 +10,24 @@ from volute.operators.sequences import in_label_blocks
 from volute.schema import LIVE_SENSORS, READING_KEY
 
 BLOCK_KEY = ["machine_id", "block"]
+SERIES_KEY = ["machine_id", "sensor"]
+
+_DISTINCT_MARK = "is_distinct"
+
+
+def mark_distinct(readings: DataFrame) -> DataFrame:
+    """Promise that no reading is repeated, which spares statistics the shuffle that would remove copies."""
+    return readings.withColumn(_DISTINCT_MARK, F.lit(True))
+
+
+def is_distinct(rows: DataFrame) -> bool:
+    """Whether rows carry the promise of `mark_distinct`."""
+    return _DISTINCT_MARK in rows.columns
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """One copy of each reading, with its label `block`, for work that doesn't need neighbours to lie together."""
+    return in_label_blocks(rows) if is_distinct(rows) else distinct_in_blocks(rows)
 
 
 def distinct_in_blocks(rows: DataFrame) -> DataFrame:
@@ -17,19 +35,13 @@ def distinct_in_blocks(rows: DataFrame) -> DataFrame:
 
     One shuffle does both, so that windows and aggregates over neighbouring readings need no second one. Copies fall
     away before the shuffle, and a block cannot hold more distinct readings than it has labels, so neither a heavily
-    repeated reading nor a very large machine makes a large group. Rows that already have a `block` keep it.
+    repeated reading nor a very large machine makes a large group.
     """
-    if "block" not in rows.columns:
-        rows = in_label_blocks(rows)
-    content = [name for name in rows.columns if name not in BLOCK_KEY]
+    reading = F.struct(*rows.drop("machine_id").columns).alias("reading")
     # Stating that keys are filled gives every branch of a later self-join the same plan, and so one shared shuffle.
-    keyed = rows.where("machine_id IS NOT NULL AND row_id IS NOT NULL AND block IS NOT NULL")
-    return (
-        keyed.select(*BLOCK_KEY, F.struct(*content).alias("reading"))
-        .groupBy(*BLOCK_KEY)
-        .agg(F.collect_set("reading").alias("readings"))
-        .select(*BLOCK_KEY, F.inline("readings"))
-    )
+    keyed = in_label_blocks(rows).where("machine_id IS NOT NULL AND row_id IS NOT NULL AND block IS NOT NULL")
+    blocks = keyed.select(*BLOCK_KEY, reading).groupBy(*BLOCK_KEY).agg(F.collect_set("reading").alias("readings"))
+    return blocks.select(*BLOCK_KEY, F.inline("readings"))
 
 
 def distinct_readings(readings: DataFrame, *columns: str | Column) -> DataFrame:
@@ -37,23 +49,10 @@ def distinct_readings(readings: DataFrame, *columns: str | Column) -> DataFrame:
     return distinct_in_blocks(readings.select(*READING_KEY, *columns))
 
 
-def label_words(rows: DataFrame, *groups: str, **figures: Column) -> DataFrame:
-    """For each machine, group and `word` of 64 labels, the `labels` that occur, as bits, and their count, `readings`.
-
-    Copies set the same bit, so this counts distinct readings while only the words are shuffled. `figures` are further
-    aggregates, and must be such that copies don't change them.
-    """
-    aggregates = {"labels": F.expr("bit_or(shiftleft(1L, int(row_id & 63)))"), **figures}
-    return (
-        rows.groupBy("machine_id", *groups, F.shiftright("row_id", 6).alias("word"))
-        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        .withColumn("readings", F.bit_count("labels"))
-    )
-
-
 def packed(readings: DataFrame, *columns: str | Column, sensors: Sequence[str] = LIVE_SENSORS) -> DataFrame:
     """The key, the given columns and the array `sensors` of every row."""
-    return readings.select(*READING_KEY, *columns, sensor_array(sensors))
+    rows = readings.select(*READING_KEY, *columns, sensor_array(sensors))
+    return mark_distinct(rows) if is_distinct(readings) else rows
 
 
 def sensor_cells(rows: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def finite_cells(rows: DataFrame) -> DataFrame:
 
 def finite_values(readings: DataFrame, *columns: str | Column, sensors: Sequence[str] = LIVE_SENSORS) -> DataFrame:
     """One row per finite sensor value of each distinct reading."""
-    rows = distinct_in_blocks(packed(readings, *columns, sensors=sensors))
+    rows = without_copies(packed(readings, *columns, sensors=sensors))
     return sensor_cells(rows).where(is_finite(F.col("value")))
 
 

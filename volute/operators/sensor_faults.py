@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from volute.functions.sensors import is_missing, over_sensors, sensor_name
-from volute.operators.baselines import SERIES_KEY
-from volute.operators.readings import BLOCK_KEY, distinct_in_blocks, packed, sensor_cells
+from volute.operators.readings import BLOCK_KEY, SERIES_KEY, distinct_in_blocks, packed, sensor_cells
 from volute.operators.sequences import Nearest, merge_runs, scan
-from volute.schema import LIVE_SENSORS, READING_KEY
+from volute.schema import READING_KEY
 from volute.storage import materialize
 
 _ALL_SENSORS = -1
@@ -98,7 +97,7 @@ def _run_pieces(readings: DataFrame, shortest: int) -> DataFrame:
 
 def _mask(condition: str) -> Column:
     """One bit for each sensor at whose `{place}` an SQL condition holds."""
-    return over_sensors(lambda place: f"if({condition.format(place=place)}, {1 << place}L, 0L)", " | ")
+    return over_sensors(f"if({condition}, shiftleft(1L, {{place}}), 0L)", " | ")
 
 
 def _has_sensor(mask: str) -> Column:

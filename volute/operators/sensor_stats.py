@@ -7,8 +7,7 @@ from volute.functions.clock import date_of, floor_time, micros_between
 from volute.functions.sensors import is_finite, is_missing, sensor_name
 from volute.functions.status import is_known, is_normal
 from volute.operators import distributions
-from volute.operators.baselines import SERIES_KEY
-from volute.operators.readings import BLOCK_KEY, finite_cells, finite_values, packed, sensor_cells
+from volute.operators.readings import BLOCK_KEY, SERIES_KEY, finite_cells, finite_values, packed, sensor_cells
 from volute.operators.sequences import block_bits
 from volute.schema import SENSORS
 
@@ -27,8 +26,8 @@ def stats_by_status(readings: DataFrame) -> DataFrame:
 def hourly_rollup(readings: DataFrame) -> DataFrame:
     """The count, mean, extremes, first and last value of each machine's sensors in each clock hour.
 
-    Hours are first summed inside label blocks, which needs no shuffle and lets one integer order the values by time
-    and label. Only those partial rows are shuffled.
+    Hours are first summed inside label blocks, where one integer can order the values by time and label; ordering by
+    a pair would make Spark sort all values instead of hashing them.
     """
     bits = block_bits(readings)
     hour_start = floor_time("ts", 60)

@@ -1,14 +1,17 @@
 """Cheap stand-ins for the whole table: mergeable sketches and a repeatable sample."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from volute.functions.arrow import to_lists, to_matrix
 from volute.functions.clock import date_of
-from volute.functions.sensors import finite_at, sensor_name
+from volute.functions.sensors import FINITE_VALUE, over_sensors, sensor_array, sensor_name
 from volute.functions.status import is_normal
-from volute.operators.readings import distinct_in_blocks, packed
+from volute.operators.readings import packed, without_copies
 from volute.schema import NORMAL, READING_KEY, RECOVERING, SENSORS
 
 PERCENTILES = (1, 25, 50, 75, 99)
@@ -20,10 +23,15 @@ def sensor_quantiles(readings: DataFrame, sketch_size: int = 1600) -> DataFrame:
 
     The rank error of the KLL sketches falls with their size; at 1,600 it is below 0.2% with 99% confidence.
     """
-    rows = distinct_in_blocks(packed(readings.where(is_normal()), sensors=SENSORS))
+    finite = over_sensors(FINITE_VALUE, function="array", sensors=SENSORS).alias("finite")
+    rows = without_copies(packed(readings.where(is_normal()), sensors=SENSORS)).select("machine_id", finite)
+    # Spark sorts the input of a sketch aggregate that meets many groups, so rows are unpivoted only afterwards.
+    aggregates = ", ".join(f"kll_sketch_agg_double(finite[{place}], {sketch_size})" for place in range(len(SENSORS)))
     shares = F.lit([percent / 100 for percent in PERCENTILES])
     sketches = (
-        _sketch_each_sensor(rows, "machine_id", f"kll_sketch_agg_double({{value}}, {sketch_size})")
+        rows.groupBy("machine_id")
+        .agg(F.expr(f"array({aggregates}) AS sketches"))
+        .select("machine_id", F.posexplode("sketches").alias("sensor", "sketch"))
         .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
         .where(F.col("value_count") > 0)
         .withColumn("estimates", F.kll_sketch_get_quantile_double("sketch", shares))
@@ -37,9 +45,14 @@ def distinct_values(readings: DataFrame, precision_bits: int = 14) -> DataFrame:
 
     Values enter one HyperLogLog sketch per day; longer periods merge those. 14 bits give a standard error of 0.8%.
     """
-    rows = packed(readings.where(F.col("ts").isNotNull()), date_of(), sensors=SENSORS)
-    sketch = f"hll_sketch_agg(if({{value}} IS NULL, NULL, xxhash64({{value}})), {precision_bits})"
-    days = _sketch_each_sensor(rows, "date", sketch).where(F.hll_sketch_estimate("sketch") > 0)
+    days = (
+        readings.where(F.col("ts").isNotNull())
+        .select(date_of(), sensor_array(SENSORS))
+        .mapInArrow(_different_values, "date date, sensor bigint, bit_patterns array<bigint>")
+        .withColumn("bits", F.explode("bit_patterns"))
+        .groupBy("date", "sensor")
+        .agg(F.hll_sketch_agg("bits", precision_bits).alias("sketch"))
+    )
     periods = "stack(3, 'day', date, 'month', trunc(date, 'month'), 'all', NULL) AS (grain, period_start)"
     return (
         days.selectExpr("sensor", "sketch", periods)
@@ -61,11 +74,14 @@ def stratified_sample(readings: DataFrame, rates: Mapping[str, float] = SAMPLE_R
     return readings.where(draw < rate).dropDuplicates(READING_KEY).withColumn("weight", 1 / rate)
 
 
-def _sketch_each_sensor(rows: DataFrame, key: str, aggregate: str) -> DataFrame:
-    """One `sketch` for each key and `sensor` of packed rows, by an SQL aggregate of the finite `{value}`.
-
-    Spark sorts the input of a sketch aggregate that meets many groups, so rows are unpivoted only afterwards.
-    """
-    sketches = ", ".join(aggregate.format(value=finite_at(place)) for place in range(len(SENSORS)))
-    wide = rows.groupBy(key).agg(F.expr(f"array({sketches}) AS sketches"))
-    return wide.select(key, F.posexplode("sketches").alias("sensor", "sketch"))
+def _different_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each sensor's different finite values per batch and date. Sorting out repeats is cheaper than sketching them."""
+    for batch in batches:
+        # Adding 0 turns -0 into 0.
+        dates, values = batch["date"].to_numpy(zero_copy_only=False), to_matrix(batch["sensors"]) + 0.0
+        for date in np.unique(dates):
+            ordered = np.sort(values[dates == date].T)
+            is_new = np.isfinite(ordered)
+            is_new[:, 1:] &= ordered[:, 1:] != ordered[:, :-1]
+            columns = {"date": np.full(len(ordered), date), "sensor": np.arange(len(ordered))}
+            yield pa.record_batch(columns | {"bit_patterns": to_lists(ordered.view(np.int64), is_new)})

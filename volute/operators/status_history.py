@@ -5,24 +5,22 @@ from pyspark.sql import functions as F
 
 from volute.functions.clock import seconds_between
 from volute.functions.status import is_broken, is_down, is_known, is_normal, is_recovering
-from volute.operators.readings import BLOCK_KEY, distinct_in_blocks, distinct_readings
-from volute.operators.sequences import Nearest, Total, block_bits, blocks_in_reach, in_label_blocks, merge_runs, scan
+from volute.operators.label_words import WORD_KEY, label_words, stretch_starts, successors, unpacked
+from volute.operators.readings import BLOCK_KEY, distinct_readings
+from volute.operators.sequences import Nearest, Total, in_label_blocks, merge_runs, scan
 from volute.schema import BROKEN, READING_KEY
 from volute.storage import materialize
 
 
 def transitions(readings: DataFrame) -> DataFrame:
     """Count the pairs of statuses on consecutive labels, with each pair's share of those leaving its first status."""
-    # The last label of a block also visits the next block, as the predecessor of its first.
-    blocks = F.explode(blocks_in_reach("row_id", 0, 1, block_bits(readings))).alias("block")
-    rows = distinct_in_blocks(readings.select(*READING_KEY, F.col("machine_status").alias("to_status"), blocks))
-    in_block = Window.partitionBy(*BLOCK_KEY).orderBy("row_id")
-    step = F.col("row_id") - F.lag("row_id").over(in_block)
+    words = label_words(readings, "machine_status")
+    following = successors(words).withColumnsRenamed({"machine_status": "from_status", "labels": "next_labels"})
     pairs = (
-        rows.withColumns({"from_status": F.lag("to_status").over(in_block), "step": step})
-        .where(F.col("step") == 1)
-        .groupBy("from_status", "to_status")
-        .agg(F.count("*").alias("transitions"))
+        following.join(words, WORD_KEY)
+        .groupBy("from_status", F.col("machine_status").alias("to_status"))
+        .agg(F.sum(F.bit_count(F.col("next_labels").bitwiseAND(F.col("labels")))).alias("transitions"))
+        .where(F.col("transitions") > 0)
     )
     leaving = pairs.groupBy(F.col("from_status").alias("origin")).agg(F.sum("transitions").alias("total"))
     return pairs.join(leaving, F.col("from_status").eqNullSafe(F.col("origin"))).select(
@@ -53,8 +51,10 @@ def episodes(readings: DataFrame) -> DataFrame:
 def order_patterns(readings: DataFrame) -> DataFrame:
     """Count failures, the runs of BROKEN readings, by the known statuses just before and just after them."""
     status = F.col("machine_status")
+    # A reading that directly follows one of the same status changes no pattern.
+    starts = unpacked(stretch_starts(label_words(readings.where(is_known()), "machine_status")))
     flanked = scan(
-        distinct_readings(readings.where(is_known()), status),
+        in_label_blocks(materialize(starts)),
         ["machine_id"],
         ["row_id"],
         before={"status_before": Nearest(F.when(~is_broken(), status))},

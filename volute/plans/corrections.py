@@ -9,7 +9,8 @@ from volute.functions.sensors import sensor_columns
 from volute.functions.status import anomaly_flag
 from volute.operators import daily
 from volute.operators.cleaning import clean
-from volute.operators.readings import distinct_in_blocks, label_words, packed
+from volute.operators.label_words import label_words
+from volute.operators.readings import packed, without_copies
 from volute.schema import LIVE_SENSOR_FIELDS, LIVE_SENSORS, READING_KEY
 from volute.sinks.folders import DatedFolder, dates_in, on_dates
 from volute.storage import materialize
@@ -36,7 +37,7 @@ class CleanedTable:
 
     def load(self, readings: DataFrame) -> None:
         """Replace the table with the regular load."""
-        rows = distinct_in_blocks(packed(readings, "ts", "machine_status"))
+        rows = without_copies(packed(readings, "ts", "machine_status"))
         columns = [*READING_KEY, "bigint(NULL) AS delivery_id", "ts", *sensor_columns(LIVE_SENSORS), "machine_status"]
         self.folder.replace(clean(rows.selectExpr(*columns)))
 

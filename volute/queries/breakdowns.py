@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from volute.operators import context, precursors, status_history
 from volute.operators.neighbours import nearest_neighbours
 from volute.queries.sql_parts import ANCHORS, CELLS, DISTINCT_READINGS, KNOWN_STATUS, LEVELS
-from volute.sources.tables import read_readings
+from volute.sources.tables import read_for_statistics, read_readings
 
 
 def context_before_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ GROUP BY ALL
 
 def breakdown_sensor_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor before and after each breakdown, against its machine's normal level."""
-    return precursors.sensor_deviation(read_readings(spark, data_dir))
+    return precursors.sensor_deviation(read_for_statistics(spark, data_dir))
 
 
 BREAKDOWN_SENSOR_DEVIATION_SQL = f"""
@@ -131,7 +131,7 @@ FROM means LEFT JOIN levels USING (machine_id, sensor)
 
 def breakdown_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's typical course from 30 labels before to 5 after a breakdown."""
-    return precursors.signature(read_readings(spark, data_dir))
+    return precursors.signature(read_for_statistics(spark, data_dir))
 
 
 BREAKDOWN_SIGNATURE_SQL = f"""
@@ -145,7 +145,7 @@ WHERE row_id - anchor_row_id BETWEEN -30 AND 5 AND std IS NOT NULL GROUP BY ALL
 
 def precursor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensors ranked by how well they tell a run-up from ordinary noise."""
-    return precursors.precursor_ranking(read_readings(spark, data_dir))
+    return precursors.precursor_ranking(read_for_statistics(spark, data_dir))
 
 
 PRECURSOR_RANKING_SQL = f"""
@@ -169,7 +169,7 @@ FROM series WHERE pairs > 0 GROUP BY sensor
 
 def warning_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The false alarms and caught breakdowns of early-warning limits from 2 to 6 standard deviations."""
-    return precursors.backtest_limits(read_readings(spark, data_dir))
+    return precursors.backtest_limits(read_for_statistics(spark, data_dir))
 
 
 WARNING_RULE_BACKTEST_SQL = f"""
@@ -192,4 +192,4 @@ SELECT *, true_flags / nullif(flagged, 0) AS "precision", caught / nullif(breakd
 
 def similar_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each breakdown, the five in the fleet whose run-up looked most alike."""
-    return nearest_neighbours(precursors.run_up_profiles(read_readings(spark, data_dir)))
+    return nearest_neighbours(precursors.run_up_profiles(read_for_statistics(spark, data_dir)))

@@ -3,38 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from volute.models import anomaly, clusters, components, supervised, virtual_sensor
-from volute.sources.tables import read_readings
+from volute.sources.tables import read_for_statistics, read_readings
 from volute.storage import scratch_path
 
 
 def breakdown_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of a breakdown within 30 labels, for the NORMAL readings of the latest dates."""
-    return supervised.predict_breakdowns(read_readings(spark, data_dir), scratch_path(spark, "risk_model"))
+    return supervised.predict_breakdowns(read_for_statistics(spark, data_dir), scratch_path(spark, "risk_model"))
 
 
 def remaining_life_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated labels until the next breakdown, for the NORMAL readings of the latest dates."""
-    return supervised.predict_remaining_life(read_readings(spark, data_dir), scratch_path(spark, "life_model"))
+    return supervised.predict_remaining_life(read_for_statistics(spark, data_dir), scratch_path(spark, "life_model"))
 
 
 def missing_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the sensors say running or down, for the latest dates and wherever the status is unusable."""
-    return supervised.predict_missing_status(read_readings(spark, data_dir), scratch_path(spark, "status_model"))
+    return supervised.predict_missing_status(read_for_statistics(spark, data_dir), scratch_path(spark, "status_model"))
 
 
 def sensor_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five directions that explain most of the sensors' normal variation."""
-    return components.principal_components(read_readings(spark, data_dir))
+    return components.principal_components(read_for_statistics(spark, data_dir))
 
 
 def unsupervised_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each reading is across all sensors, whatever status it reports."""
-    return anomaly.anomaly_scores(read_readings(spark, data_dir))
+    return anomaly.anomaly_scores(read_for_statistics(spark, data_dir))
 
 
 def operating_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each NORMAL reading's operating mode, of three that are learned for the fleet."""
-    return clusters.operating_modes(read_readings(spark, data_dir), scratch_path(spark, "operating_modes"))
+    return clusters.operating_modes(read_for_statistics(spark, data_dir), scratch_path(spark, "operating_modes"))
 
 
 def virtual_sensor_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +44,4 @@ def virtual_sensor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_mode_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each breakdown's kind of failure, and the sensors that announce that kind."""
-    return clusters.failure_modes(read_readings(spark, data_dir))
+    return clusters.failure_modes(read_for_statistics(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from volute.operators import baselines, change_points, correlation, cusum, outliers, sensor_faults, sensor_stats, sketches
 from volute.queries.sql_parts import CELLS, KNOWN_STATUS
 from volute.sinks.folders import replace_folder
-from volute.sources.tables import read_readings
+from volute.sources.tables import read_for_statistics, read_readings
 from volute.storage import scratch_path
 
 _CORRELATIONS = f"""{CELLS},
@@ -20,7 +20,7 @@ correlations AS (
 
 def sensor_stats_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's level and spread while machines run normally, are broken or recover."""
-    return sensor_stats.stats_by_status(read_readings(spark, data_dir))
+    return sensor_stats.stats_by_status(read_for_statistics(spark, data_dir))
 
 
 SENSOR_STATS_BY_STATUS_SQL = f"""
@@ -33,7 +33,7 @@ FROM finite_values WHERE {KNOWN_STATUS} GROUP BY ALL
 
 def hourly_sensor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings as an hourly table per machine and sensor, and return it."""
-    return replace_folder(sensor_stats.hourly_rollup(read_readings(spark, data_dir)), scratch_path(spark, "hourly"))
+    return replace_folder(sensor_stats.hourly_rollup(read_for_statistics(spark, data_dir)), scratch_path(spark, "hourly"))
 
 
 HOURLY_SENSOR_ROLLUP_SQL = f"""
@@ -65,7 +65,7 @@ FROM cells GROUP BY machine_id, sensor HAVING filled_count > 0
 
 def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slow trend of each sensor's normal level."""
-    return sensor_stats.drift(read_readings(spark, data_dir))
+    return sensor_stats.drift(read_for_statistics(spark, data_dir))
 
 
 SENSOR_DRIFT_SQL = f"""
@@ -81,7 +81,7 @@ FROM days GROUP BY ALL HAVING count(*) >= 2
 
 def sensor_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's distribution in 20 bins, for normal and anomalous readings."""
-    return sensor_stats.histograms(read_readings(spark, data_dir))
+    return sensor_stats.histograms(read_for_statistics(spark, data_dir))
 
 
 SENSOR_HISTOGRAMS_SQL = f"""
@@ -150,7 +150,7 @@ QUALIFY history_count >= 30 AND min(value) OVER history < max(value) OVER histor
 
 def sensor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every pair of sensors moves together on each machine in normal running."""
-    return correlation.correlations(read_readings(spark, data_dir))
+    return correlation.correlations(read_for_statistics(spark, data_dir))
 
 
 SENSOR_CORRELATION_SQL = f"WITH {_CORRELATIONS} FROM correlations"
@@ -158,7 +158,7 @@ SENSOR_CORRELATION_SQL = f"WITH {_CORRELATIONS} FROM correlations"
 
 def redundant_sensor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of sensors on each machine that carry the same signal, directly or through others."""
-    return correlation.redundant_groups(read_readings(spark, data_dir))
+    return correlation.redundant_groups(read_for_statistics(spark, data_dir))
 
 
 REDUNDANT_SENSOR_GROUPS_SQL = f"""
@@ -179,7 +179,7 @@ SELECT machine_id, sensor, min(member) AS group_sensor, count(*)::INT AS group_s
 
 def clipped_normal_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's normal level and noise after up to five passes of three-sigma clipping."""
-    return baselines.clipped_baseline(read_readings(spark, data_dir))
+    return baselines.clipped_baseline(read_for_statistics(spark, data_dir))
 
 
 _CLIPPING_PASSES = ",\n".join(
@@ -212,12 +212,12 @@ def sensor_cusum_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's hourly history cut into stretches of steady level."""
-    return change_points.level_segments(read_readings(spark, data_dir))
+    return change_points.level_segments(read_for_statistics(spark, data_dir))
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's normal operating range per sensor, from a quantile sketch."""
-    return sketches.sensor_quantiles(read_readings(spark, data_dir))
+    return sketches.sensor_quantiles(read_for_statistics(spark, data_dir))
 
 
 def approx_distinct_sensor_values(spark: SparkSession, data_dir: str) -> DataFrame:

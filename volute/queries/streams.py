@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from volute.operators.messages import ALERT_PREFIX
 from volute.queries.sql_parts import BREAKDOWN_FIGURES, KNOWN_STATUS, LEVELS, OBJECTS
 from volute.schema import SENSORS
-from volute.sources.tables import read_readings, stream_table
+from volute.sources.tables import read_for_statistics, stream_table
 from volute.streaming.alerts import BaselineAlerts, BreakdownAlerts, DeduplicatedAlerts, RiskScores
 from volute.streaming.incidents import DowntimeIncidents, RecoveryMatches, SilenceAlerts
 from volute.streaming.ingest import LandInLake, ValidateMessages
@@ -171,7 +171,7 @@ GROUP BY broken.machine_id, broken.ts
 def stream_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings of sensors far from their historical level in messages that still say NORMAL."""
     job = BaselineAlerts(spark)
-    job.learn(read_readings(spark, data_dir))
+    job.learn(read_for_statistics(spark, data_dir))
     return job.catch_up(_messages(spark, data_dir))
 
 
@@ -186,7 +186,7 @@ WHERE machine_status = 'NORMAL' AND abs(z_score) > 4
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breakdown risk of each NORMAL message, by a model trained on the readings."""
     job = RiskScores(spark)
-    job.learn(read_readings(spark, data_dir))
+    job.learn(read_for_statistics(spark, data_dir))
     return job.catch_up(_messages(spark, data_dir))
 
 

@@ -10,7 +10,7 @@ from volute.queries.sql_parts import BREAKDOWN_FIGURES, STATUS_FIGURES
 from volute.schema import LIVE_SENSORS
 from volute.sinks.folders import replace_folder
 from volute.sinks.warehouse import Warehouse
-from volute.sources.tables import read_readings, read_table
+from volute.sources.tables import read_for_statistics, read_readings, read_table
 from volute.storage import scratch_path
 
 _CLEANED_COLUMNS = f"""ts,
@@ -64,7 +64,7 @@ CLEAN_READINGS_SQL = f"SELECT machine_id, row_id, {_CLEANED_COLUMNS} FROM readin
 def late_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned readings, merge the late deliveries into them, and return the stored table."""
     table = CleanedTable(spark, scratch_path(spark, "cleaned"))
-    table.load(read_readings(spark, data_dir))
+    table.load(read_for_statistics(spark, data_dir))
     table.apply(read_table(spark, data_dir, "late_readings"))
     return table.read()
 

@@ -46,8 +46,8 @@ class DatedFolder:
         return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all dates."""
-        self._write(rows, "static")
+        """Replace all dates. Rebalancing gives each few files, and still spreads a large one over many tasks."""
+        self._write(rows.hint("rebalance", "date"), "static")
 
     def replace_dates(self, rows: DataFrame, dates: Dates) -> None:
         """Make `rows`, which may be computed from this folder, the whole content of the given dates.
@@ -91,6 +91,5 @@ class DatedFolder:
         return {text and datetime.date.fromisoformat(text) for text in noted}
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gives each date few files, and still spreads a very large date over many tasks.
-        writer = rows.hint("rebalance", "date").write.partitionBy("date").mode("overwrite")
+        writer = rows.write.partitionBy("date").mode("overwrite")
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)

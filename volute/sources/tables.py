@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from volute.schema import TABLES
+from volute.sources.copies import skip_copies
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +16,11 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
 
 
+def read_for_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the logs for statistics that count each reading once, skipping copies in the scan where that is possible."""
+    return skip_copies(read_readings(spark, data_dir))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream: the files it has, then those that are added."""
     return stream_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])

@@ -109,8 +109,8 @@ class RiskScores(StreamJob):
             fit_risk(readings).save(self.spark, self.model_path)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        risk = LinearModel.load(self.spark, self.model_path).probability().alias("risk")
-        return messages.decode(stream, LIVE_SENSORS).where(is_normal()).select("message_id", "machine_id", risk)
+        normal = messages.decode(stream, LIVE_SENSORS).where(is_normal()).select("message_id", "machine_id", "sensors")
+        return LinearModel.load(self.spark, self.model_path).risks(normal)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.output.append(batch, batch_id)
