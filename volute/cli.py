@@ -17,6 +17,7 @@ from volute.queries import all_queries
 from volute.session import build_session
 from volute.sinks.folders import replace_folder
 from volute.sinks.warehouse import Warehouse
+from volute.sources.copies import skip_copies
 from volute.sources.exports import read_exports, stream_exports
 from volute.sources.topic import open_topic
 from volute.streaming.alerts import BaselineAlerts, BreakdownAlerts, DeduplicatedAlerts, RiskScores
@@ -100,7 +101,7 @@ def corrections(spark: SparkSession, args: Namespace) -> None:
     readings, deliveries = _readings(spark, args), spark.read.parquet(args.deliveries)
     cleaned, stats = CleanedTable(spark, f"{args.out}/cleaned"), DailyStatsTable(spark, f"{args.out}/daily_stats")
     if args.load:
-        cleaned.load(readings)
+        cleaned.load(_history(spark, args))
         stats.load(readings)
     cleaned.apply(deliveries)
     stats.refresh(readings, deliveries, args.after_delivery)
@@ -108,7 +109,7 @@ def corrections(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train a model, and save it with its predictions."""
-    MODELS[args.name](_readings(spark, args), args.out)
+    MODELS[args.name](_history(spark, args), args.out)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -139,7 +140,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def warn(spark: SparkSession, args: Namespace) -> None:
     """Learn from past readings at the first start, then judge the messages of machines that still run."""
     job = WARNING_STREAMS[args.name](spark, args.out)
-    job.learn(_readings(spark, args))
+    job.learn(_history(spark, args))
     _follow_topic(job, args)
 
 
@@ -154,6 +155,11 @@ def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.parquet(args.readings)
 
 
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The readings for a job that counts each once."""
+    return _readings(spark, args) if args.csv else skip_copies(_readings(spark, args))
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.database, args.warehouse)
 

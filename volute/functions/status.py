@@ -1,9 +1,14 @@
 """Tests of `machine_status`. Statuses match exactly: case, padding and Unicode form all matter."""
 
+from string import ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from volute.schema import BROKEN, NORMAL, RECOVERING
+from volute.schema import BROKEN, NORMAL, RECOVERING, STATUSES
+
+# Unicode's full-width letters lie this far above their ASCII forms.
+_FULL_WIDTH_OFFSET = 0xFEE0
 
 
 def is_normal() -> Column:
@@ -39,3 +44,10 @@ def anomaly_flag() -> Column:
 def down_flag() -> Column:
     """`is_down` as 1 or 0, and null where the status doesn't tell."""
     return F.when(is_known(), is_down().cast("int")).alias("is_down")
+
+
+def intended_status() -> Column:
+    """The known status that differs from the reported one only in case, padding or letter width; else null."""
+    full_width = "".join(chr(ord(letter) + _FULL_WIDTH_OFFSET) for letter in ascii_uppercase)
+    plain = F.translate(F.upper(F.btrim("machine_status", F.lit(" \t\r\n"))), full_width, ascii_uppercase)
+    return F.when(plain.isin(*STATUSES), plain).alias("intended_status")

@@ -19,7 +19,8 @@ from volute.storage import cached, materialize
 
 _CENTRES = "mode_id int, sensor string, z_score double"
 _CLUSTERS_PER_BATCH = 32
-UNANNOUNCED = 0
+_MOST_KINDS = 16
+UNEXPLAINED = 0
 
 
 def operating_modes(readings: DataFrame, folder: str, modes: int = 3, seed: int = 0) -> DataFrame:
@@ -40,14 +41,15 @@ def operating_modes(readings: DataFrame, folder: str, modes: int = 3, seed: int
 
 
 def failure_modes(
-    readings: DataFrame, ordinary_z: float = 1.5, most_modes: int = 16, same_above: float = 0.5, seed: int = 0
+    readings: DataFrame, ordinary_z: float = 1.5, same_above: float = 0.5, least_share: float = 0.02, seed: int = 0
 ) -> DataFrame:
     """Discover the kinds of failure from the sensors that move in the run-up, and assign each breakdown to one.
 
     A breakdown's symptoms are the amounts by which its NORMAL run-up means pass `ordinary_z` deviations, which a
     change of load alone rarely does. Their directions are over-clustered, and clusters whose cosine exceeds
-    `same_above` are united, so the data decide how many kinds there are. Kinds are numbered from 1 by frequency;
-    `similarity` is a breakdown's cosine with its kind. Kind 0 holds those without symptoms, such as relapses.
+    `same_above` are united. Those that hold `least_share` of the breakdowns with symptoms are the kinds, so the data
+    decide how many there are. They are numbered from 1 by frequency; `similarity` is a breakdown's cosine with its
+    kind. Kind 0 holds the breakdowns without symptoms, such as relapses, and those that resemble no kind.
     """
     excess = F.transform("point", lambda z: F.signum(z) * F.greatest(F.abs(z) - ordinary_z, F.lit(0.0)))
     symptoms = materialize(
@@ -58,17 +60,21 @@ def failure_modes(
     )
     is_announced = F.col("strength") >= ordinary_z / 3
     announced = symptoms.where(is_announced)
-    centres = _k_means(announced.withColumn("weight", F.lit(1.0)), most_modes, seed)
+    centres = _k_means(announced.withColumn("weight", F.lit(1.0)), _MOST_KINDS, seed)
     members = announced.select(_nearest_centre(centres)["centre"].alias("centre"))
     sizes = dict(members.groupBy("centre").count().collect())
-    kinds = _unite(centres, np.array([sizes.get(centre, 0) for centre in range(len(centres))]), same_above)
+    directions, counts = _unite(centres, np.array([sizes.get(centre, 0) for centre in range(len(centres))]), same_above)
+    kinds = directions[counts >= min(least_share * counts.sum(), counts[0])]
+
     sensors = text_array(["", *map(_announcing_sensors, kinds)])
-    mode = F.when(is_announced, F.col("nearest.centre") + 1).otherwise(UNANNOUNCED)
+    similarity = 1 - F.col("nearest.squared_distance") / 2
+    fits = is_announced & (similarity > same_above)
+    mode = F.when(fits, F.col("nearest.centre") + 1).otherwise(UNEXPLAINED)
     return symptoms.withColumn("nearest", _nearest_centre(kinds)).select(
         *READING_KEY,
         mode.alias("failure_mode"),
         F.nullif(sensors[mode], F.lit("")).alias("announcing_sensors"),
-        F.when(is_announced, 1 - F.col("nearest.squared_distance") / 2).alias("similarity"),
+        F.when(fits, similarity).alias("similarity"),
     )
 
 
@@ -105,14 +111,15 @@ def _nearest_centre(centres: np.ndarray) -> Column:
     return nearest("point")
 
 
-def _unite(centres: np.ndarray, sizes: np.ndarray, same_above: float) -> np.ndarray:
-    """Merge the most alike clusters while their cosine is high; return unit directions, the largest cluster first."""
+def _unite(centres: np.ndarray, sizes: np.ndarray, same_above: float) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the most alike clusters while their cosine is high; return unit directions and sizes, largest first."""
     sums = centres * np.maximum(sizes, 1)[:, None]
     while True:
         directions = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(float).tiny)
         cosines = np.triu(directions @ directions.T, 1)
         if cosines.max() <= same_above:
-            return directions[np.argsort(-sizes, kind="stable")]
+            largest_first = np.argsort(-sizes, kind="stable")
+            return directions[largest_first], sizes[largest_first]
         kept, merged = np.unravel_index(cosines.argmax(), cosines.shape)
         sums[kept], sizes[kept] = sums[kept] + sums[merged], sizes[kept] + sizes[merged]
         sums, sizes = np.delete(sums, merged, axis=0), np.delete(sizes, merged)

@@ -1,4 +1,4 @@
-"""What uploaded files really look like, before they are loaded: their headers and the types of their columns."""
+"""What uploaded files really look like before they are loaded: their headers, column types and repeats."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from volute.functions.csv_fields import FIELD_KINDS, field_kind, split_fields
 from volute.functions.sensors import text_array
 from volute.operators.csv_lines import STANDARD_HEADER, file_headers
 from volute.schema import EXPORT_COLUMNS, SENSOR_PREFIX
+from volute.storage import materialize
 
 
 def header_check(lines: DataFrame) -> DataFrame:
@@ -50,3 +51,20 @@ def column_types(lines: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return kinds.join(names, position).groupBy("column_name").agg(*counts).withColumn("inferred_type", inferred)
+
+
+def repeated_uploads(lines: DataFrame) -> DataFrame:
+    """The files that repeat, line for line, an earlier upload of their machine; the daily batch counts these twice.
+
+    Files are compared by a 128-bit digest that is folded together line by line, so no text is shuffled.
+    """
+    digests = [F.bit_xor(F.xxhash64(F.lit(half), "line_no", "line_text")).alias(f"digest_{half}") for half in (0, 1)]
+    files = materialize(
+        lines.groupBy("file_id", "machine_id").agg(
+            F.min("uploaded_at").alias("uploaded_at"), F.count_if(F.col("line_no") != 0).alias("data_lines"), *digests
+        )
+    )
+    content = files.drop("file_id", "uploaded_at").columns
+    first = F.min_by("file_id", F.struct("uploaded_at", "file_id")).alias("original_file_id")
+    repeats = files.join(files.groupBy(*content).agg(first), content).where("file_id != original_file_id")
+    return repeats.select("file_id", "machine_id", "uploaded_at", "original_file_id", "data_lines")

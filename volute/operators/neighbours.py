@@ -24,11 +24,14 @@ _MATCHES = "machine_id bigint, row_id bigint, other_machine_id bigint, other_row
 
 # Bounds the broadcast of the pivots; beyond it cells grow, and are split into more tiles.
 _MOST_PIVOTS = 16_384
+# A tile may be this many times as large as an average cell, and meets this many times its size in visitors at once.
+_CELLS_PER_TILE = 4
+_TILES_PER_WAVE = 8
 # Bounds the distance matrices that a task holds at a time.
 _CHUNK_ROWS = 512
 
 
-def nearest_neighbours(points: DataFrame, count: int = 5, reach: float = 0.3, cell_size: int = 256) -> DataFrame:
+def nearest_neighbours(points: DataFrame, count: int = 5, reach: float = 0.4, cell_size: int = 1024) -> DataFrame:
     """Each point's `count` nearest other points, with their true distances and their `position`.
 
     A cell is visited if its border lies within `reach` times the distance to the farthest neighbour found at home.
@@ -36,12 +39,27 @@ def nearest_neighbours(points: DataFrame, count: int = 5, reach: float = 0.3, ce
     neighbour leads straight across a border.
     """
     points = materialize(points.select(*READING_KEY, "point"))
-    cells = min(max(math.ceil(points.count() / cell_size), 1), _MOST_PIVOTS)
+    cells = math.ceil(points.count() / cell_size)
+    if cells > _CELLS_PER_TILE:
+        matches = _search_cells(points, min(cells, _MOST_PIVOTS), _CELLS_PER_TILE * cell_size, count, reach)
+    else:
+        one_tile = points.withColumn("tile", F.lit(0))
+        matches = _search(one_tile, one_tile, ["tile"], count)
+
+    closest_first = Window.partitionBy(*READING_KEY).orderBy("distance", "other_machine_id", "other_row_id")
+    return (
+        matches.withColumn("position", F.row_number().over(closest_first))
+        .where(F.col("position") <= count)
+        .select(*READING_KEY, "position", "other_machine_id", "other_row_id", "distance")
+    )
+
+
+def _search_cells(points: DataFrame, cells: int, tile_size: int, count: int, reach: float) -> DataFrame:
+    """Each point's closest others in its own tile and in each tile within reach."""
     sample = points.orderBy(F.xxhash64(*READING_KEY)).limit(cells).select("point").collect()
     pivots = points.sparkSession.sparkContext.broadcast(np.unique([row.point for row in sample], axis=0))
 
     located = points.mapInArrow(lambda batches: _locate(batches, pivots), f"{_POINTS}, cell bigint")
-    tile_size = 4 * cell_size
     tiles = located.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     # There are no more cells than pivots.
     members = located.join(F.broadcast(tiles), "cell").withColumn("tile", F.pmod(F.hash(*READING_KEY), F.col("tiles")))
@@ -52,17 +70,10 @@ def nearest_neighbours(points: DataFrame, count: int = 5, reach: float = 0.3, ce
     seekers = members.join(at_home.groupBy(*READING_KEY).agg(radius), READING_KEY, "left")
     visits = materialize(_visits(seekers, members.select("cell", "tiles").distinct(), pivots))
     # A popular tile receives its visitors in several waves, each with its own copy of the tile.
-    waves = visits.groupBy(*_TILE_KEY).agg(F.ceil(F.count("*") / (16 * tile_size)).alias("waves"))
+    waves = visits.groupBy(*_TILE_KEY).agg(F.ceil(F.count("*") / (_TILES_PER_WAVE * tile_size)).alias("waves"))
     visitors = visits.join(waves, _TILE_KEY).withColumn("wave", F.pmod(F.xxhash64(*READING_KEY), F.col("waves")))
     hosts = members.join(waves, _TILE_KEY).withColumn("wave", F.explode(F.sequence(F.lit(0), F.col("waves") - 1)))
-    matches = at_home.unionByName(_search(visitors, hosts, [*_TILE_KEY, "wave"], count))
-
-    closest_first = Window.partitionBy(*READING_KEY).orderBy("distance", "other_machine_id", "other_row_id")
-    return (
-        matches.withColumn("position", F.row_number().over(closest_first))
-        .where(F.col("position") <= count)
-        .select(*READING_KEY, "position", "other_machine_id", "other_row_id", "distance")
-    )
+    return at_home.unionByName(_search(visitors, hosts, [*_TILE_KEY, "wave"], count))
 
 
 def _visits(seekers: DataFrame, tiles: DataFrame, pivots: Broadcast) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from volute.functions.clock import MINUTES_PER_DAY, at_minute, date_of, minute_of_day, seconds_between
 from volute.functions.sensors import is_missing, sensor_array
-from volute.functions.status import is_known
+from volute.functions.status import intended_status, is_known
 from volute.operators.label_words import label_words
 from volute.operators.readings import distinct_readings
 from volute.operators.sequences import Nearest, scan
-from volute.schema import SENSORS
+from volute.schema import READING_KEY, SENSORS
 
 
 def audit(readings: DataFrame) -> DataFrame:
@@ -36,6 +36,26 @@ def audit(readings: DataFrame) -> DataFrame:
     return logs.join(sizes, "machine_id").select("machine_id", "total_rows", repeated, *faults)
 
 
+def garbled_statuses(readings: DataFrame) -> DataFrame:
+    """Count the distinct readings with each unknown status, and name the status that was probably meant.
+
+    Statuses match exactly everywhere else, so a garbled NORMAL is a false anomaly and a garbled BROKEN a missed alert.
+    """
+    words = label_words(readings.where(~is_known()), "machine_status")
+    counts = words.groupBy("machine_status").agg(
+        F.sum("readings").alias("reading_count"), F.count_distinct("machine_id").alias("machines")
+    )
+    return counts.select("machine_status", intended_status(), "reading_count", "machines")
+
+
+def clock_resets(readings: DataFrame) -> DataFrame:
+    """The readings timed before the previous timed one in their log, after which labels and times disagree on order."""
+    rows = distinct_readings(readings.where(F.col("ts").isNotNull()), "ts")
+    steps = scan(rows, ["machine_id"], ["row_id"], before={"previous_ts": Nearest(F.col("ts"))})
+    seconds_back = seconds_between(F.col("ts"), F.col("previous_ts")).alias("seconds_back")
+    return steps.where(F.col("ts") < F.col("previous_ts")).select(*READING_KEY, "previous_ts", "ts", seconds_back)
+
+
 def daily_completeness(readings: DataFrame) -> DataFrame:
     """Each machine's readings and covered minutes on every date from its first to its last, empty ones included."""
     timed = readings.where(F.col("ts").isNotNull()).withColumns({"logged": date_of(), "hour": F.hour("ts")})

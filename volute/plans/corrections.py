@@ -1,6 +1,6 @@
 """Late and corrected readings, applied to the stored tables date by date instead of by reloading all history."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,6 +9,7 @@ from volute.functions.sensors import sensor_columns
 from volute.functions.status import anomaly_flag
 from volute.operators import daily
 from volute.operators.cleaning import clean
+from volute.operators.deliveries import newest_deliveries
 from volute.operators.label_words import label_words
 from volute.operators.readings import packed, without_copies
 from volute.schema import LIVE_SENSOR_FIELDS, LIVE_SENSORS, READING_KEY
@@ -91,12 +92,6 @@ class DailyStatsTable:
             self.folder.replace_dates(_stats(current, refreshed=True), dates)
 
 
-def newest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The delivery with the highest `delivery_id` of each reading; Spark drops most others before the shuffle."""
-    age = F.row_number().over(Window.partitionBy(*READING_KEY).orderBy(F.desc("delivery_id")))
-    return deliveries.withColumn("age", age).where(F.col("age") == 1).drop("age")
-
-
 def _stats(readings: DataFrame, refreshed: bool) -> DataFrame:
     counts = label_words(readings, "date", "machine_status").select("*", anomaly_flag())
     return daily.status_stats(counts, weight=F.col("readings")).withColumn("refreshed", F.lit(refreshed))

@@ -157,6 +157,35 @@ FROM marked JOIN sizes USING (machine_id) GROUP BY machine_id, total_rows
 """
 
 
+def garbled_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown statuses in the logs, each with the status that was probably meant."""
+    return quality.garbled_statuses(read_readings(spark, data_dir))
+
+
+GARBLED_STATUSES_SQL = f"""
+WITH {DISTINCT_READINGS}
+SELECT machine_status, intended_status, count(*) AS reading_count, count(DISTINCT machine_id) AS machines
+FROM distinct_readings LEFT JOIN unnest(['NORMAL', 'BROKEN', 'RECOVERING']) AS known (intended_status)
+    ON intended_status = translate(
+        upper(regexp_replace(machine_status, '^\\s+|\\s+$', '', 'g')), 'ＡＢＣＥＧＩＫＬＭＮＯＲＶ', 'ABCEGIKLMNORV'
+    )
+WHERE ({KNOWN_STATUS}) IS NOT TRUE GROUP BY machine_status, intended_status
+"""
+
+
+def clock_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points at which a logger's clock jumped back, and by how much."""
+    return quality.clock_resets(read_readings(spark, data_dir))
+
+
+CLOCK_RESETS_SQL = f"""
+WITH {DISTINCT_READINGS}
+SELECT machine_id, row_id, lag(ts) OVER (PARTITION BY machine_id ORDER BY row_id) AS previous_ts, ts,
+    date_sub('second', ts, previous_ts) AS seconds_back
+FROM distinct_readings WHERE ts IS NOT NULL QUALIFY ts < previous_ts
+"""
+
+
 def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's collection against the expected 1,440 minutes a day, days without data included."""
     return quality.daily_completeness(read_readings(spark, data_dir))

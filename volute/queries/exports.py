@@ -174,3 +174,20 @@ SELECT column_name, count(*) FILTER (kind IS NULL) AS empty_count,
         WHEN bool_and(kind = 'timestamp') THEN 'timestamp' ELSE 'string' END AS inferred_type
 FROM kinds GROUP BY column_name
 """
+
+
+def csv_repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were uploaded again under a new id, and so inflate the daily counts."""
+    return csv_layout.repeated_uploads(read_table(spark, data_dir, "export_lines"))
+
+
+CSV_REPEATED_UPLOADS_SQL = """
+WITH files AS (
+    SELECT file_id, machine_id, min(uploaded_at) AS uploaded_at, count(*) FILTER (line_no <> 0) AS data_lines,
+        list((line_no, line_text) ORDER BY line_no) AS content
+    FROM export_lines GROUP BY file_id, machine_id
+)
+SELECT file_id, machine_id, uploaded_at,
+    first(file_id) OVER (PARTITION BY machine_id, content ORDER BY uploaded_at, file_id) AS original_file_id, data_lines
+FROM files QUALIFY file_id <> original_file_id
+"""

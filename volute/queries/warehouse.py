@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volute.operators import daily
+from volute.operators import daily, deliveries
 from volute.operators.cleaning import clean, with_calendar_and_anomaly
 from volute.plans import marts
 from volute.plans.corrections import CleanedTable, DailyStatsTable
@@ -92,6 +92,25 @@ SELECT *, EXISTS (FROM touched WHERE touched.date IS NOT DISTINCT FROM stats.dat
 """
 
 
+def late_delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the late deliveries change for each machine: readings added or replaced, breakdowns found or withdrawn."""
+    return deliveries.impact(read_readings(spark, data_dir), read_table(spark, data_dir, "late_readings"))
+
+
+LATE_DELIVERY_IMPACT_SQL = f"""
+WITH {_NEWEST_VERSIONS}
+SELECT machine_id, count(*) - count(was.row_id) AS added, count(was.row_id) AS replaced,
+    count(was.row_id) FILTER (was.machine_status IS DISTINCT FROM newest.machine_status) AS status_changes,
+    count(was.row_id) FILTER (was.ts::DATE IS DISTINCT FROM newest.ts::DATE) AS date_changes,
+    count(*) FILTER (newest.machine_status = 'BROKEN' AND was.machine_status IS DISTINCT FROM 'BROKEN')
+        AS new_breakdowns,
+    count(*) FILTER (was.machine_status = 'BROKEN' AND newest.machine_status IS DISTINCT FROM 'BROKEN')
+        AS withdrawn_breakdowns
+FROM newest LEFT JOIN (SELECT DISTINCT * FROM readings) was USING (machine_id, row_id)
+WHERE delivery_id IS NOT NULL GROUP BY machine_id
+"""
+
+
 def _published(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     marts.load_stats(warehouse, read_readings(spark, data_dir))
