@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import distinct_readings
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.made_up import HEADER, arrow_table, at, line, messages, odd_tables, payload
+from tests.made_up import HEADER, arrow_table, at, frame, line, messages, odd_tables, payload
 from volute.models.linear import LinearModel
 from volute.operators.messages import decode
 from volute.queries import sql_of, streams
@@ -186,3 +186,12 @@ def test_the_publisher_sends_each_landed_file_once(spark, tmp_path):
         rejected = job.catch_up(lines)
     assert rows_of(rejected.select("line_no", "reason")) == [(2, "sensor")] * 2
     assert_same_rows(decode(job.topic.read()).select("message_id", "machine_id", "ts"), [(0, 17, at(0)), (1, 17, at(0))])
+
+
+def test_a_new_publisher_adds_to_a_topic_that_has_messages_already(spark, tmp_path):
+    topic = FolderTopic.create(spark, str(tmp_path / "topic"))
+    topic.publish(frame(spark, "topic_messages", messages([payload(5)])))
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "day.csv").write_text("\n".join([HEADER, line()]))
+    PublishReadings(spark, str(tmp_path / "job"), topic).catch_up(stream_exports(spark, str(tmp_path / "landing")))
+    assert_same_rows(decode(topic.read()).select("message_id", "ts"), [(0, at(5)), (1, at(0))])

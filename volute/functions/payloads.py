@@ -13,6 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_TEXT_FIELDS = ("timestamp", "machine_status")
+# How a number, boolean or array appears once it is read into a text field.
+_LIKE_ANOTHER_TYPE = r'\A(?:[-+.0-9eE]++\z|true\z|false\z|[\["])'
 _MARK = " "
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
@@ -25,26 +28,25 @@ def encode(timestamp: Column, status: Column, names: Column, values: Column) ->
     return F.concat(F.rtrim(head, F.lit("}")), tail)
 
 
-def parse_typed(payload: Column, sensors: Sequence[str]) -> Column:
-    """The first tier of decoding; pass the result to `decode`."""
-    fields = ["timestamp variant", "machine_status variant", "fault string", *(f"{name} double" for name in sensors)]
-    ends_at_first_brace = F.octet_length(F.substring_index(payload, "}", 1)) == F.octet_length(payload) - 1
-    return F.when(payload.startswith("{") & ends_at_first_brace, F.from_json(payload, ", ".join(fields), _STRICT))
-
-
-def decode(payload: Column, typed: str, sensors: Sequence[str]) -> Column:
+def decode(payload: Column, sensors: Sequence[str]) -> Column:
     """A struct of a payload's top-level `timestamp`, `machine_status` and `sensors`; null unless it is one object.
 
     Time and status are null unless they are text, and a sensor unless it is a number. Of a repeated key the last
-    counts. `typed` names the column that holds the result of `parse_typed`.
+    counts. A further field, `well_typed`, is true where the typed parse met nothing odd.
     """
-    parsed = F.col(typed)
-    settled = F.struct(
-        _variant_text(parsed["timestamp"]).alias("timestamp"),
-        _variant_text(parsed["machine_status"]).alias("machine_status"),
-        F.expr(f"array({', '.join(f'{typed}.{name}' for name in sensors)})").cast("array<double>").alias("sensors"),
-    )
-    return F.when(parsed.isNotNull() & parsed["fault"].isNull(), settled).otherwise(_decode_exactly(payload, sensors))
+
+    def settled(typed: Column) -> Column:
+        doubts = (typed[name].rlike(_LIKE_ANOTHER_TYPE).eqNullSafe(True) for name in _TEXT_FIELDS)
+        texts = (typed[name].alias(name) for name in _TEXT_FIELDS)
+        numbers = F.array(*(typed[name] for name in sensors)).cast("array<double>")
+        content = F.struct(*texts, numbers.alias("sensors"), F.lit(True).alias("well_typed"))
+        return F.when(typed["fault"].isNull() & ~F.greatest(*doubts), content)
+
+    fields = [*(f"{name} string" for name in (*_TEXT_FIELDS, "fault")), *(f"{name} double" for name in sensors)]
+    without_last_byte = F.substring(payload.cast("binary"), 1, F.octet_length(payload) - 1).cast("string")
+    is_flat = payload.startswith("{") & ~without_last_byte.contains("}")
+    typed = F.when(is_flat, _let(F.from_json(payload, ", ".join(fields), _STRICT), settled))
+    return F.coalesce(typed, _decode_exactly(payload, sensors))
 
 
 def entries(payload: Column) -> Column:
@@ -81,14 +83,11 @@ def entry_type(entry: Column) -> Column:
 
 def _decode_exactly(payload: Column, sensors: Sequence[str]) -> Column:
     def content(fields: Column) -> Column:
-        texts = F.array(*(fields[_MARK + name] for name in sensors)).cast("array<string>")
-        return F.struct(
-            _unmarked(fields[f"{_MARK}timestamp"]).alias("timestamp"),
-            _unmarked(fields[f"{_MARK}machine_status"]).alias("machine_status"),
-            F.transform(texts, lambda text: F.when(~text.startswith(_MARK), text).try_cast("double")).alias("sensors"),
-        )
-
-    marked_fields = "".join(f"`{_MARK}{name}`: string, " for name in ("timestamp", "machine_status", *sensors))
+        texts = (_unmarked(fields[_MARK + name]).alias(name) for name in _TEXT_FIELDS)
+        numbers = F.transform(F.array(*(fields[_MARK + name] for name in sensors)).cast("array<string>"), _number)
+        return F.struct(*texts, numbers.alias("sensors"), F.lit(False).alias("well_typed"))
+
+    marked_fields = "".join(f"`{_MARK}{name}`: string, " for name in (*_TEXT_FIELDS, *sensors))
     return _parse_marked(payload, f"struct<{marked_fields}`end`: string>", content)
 
 
@@ -115,5 +114,5 @@ def _unmarked(text: Column) -> Column:
     return F.when(text.startswith(_MARK), F.substr(text, F.lit(2)))
 
 
-def _variant_text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _number(text: Column) -> Column:
+    return F.when(~text.startswith(_MARK), text).try_cast("double")

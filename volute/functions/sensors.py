@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from volute.functions.evaluation import compiled_in_parts
 from volute.schema import LIVE_SENSORS, SENSORS
 
-# A term for `over_sensors`: a sensor's value, null unless it is finite.
+# SQL for the element of `sensors` at a `{place}`, null unless it is finite.
 FINITE_VALUE = "if(abs(sensors[{place}]) < double('inf'), sensors[{place}], NULL)"
 
 
@@ -46,9 +46,9 @@ def text_array(names: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(repr(name) for name in names)})")
 
 
-def over_sensors(term: str, separator: str = ", ", function: str = "", sensors: Sequence[str] = LIVE_SENSORS) -> Column:
-    """One expression of an SQL `term` for each sensor's `{place}`: joined by an operator, or passed to a function."""
-    terms = (term.format(place=place) for place in range(len(sensors)))
+def over_sensors(term: str, separator: str = ", ", function: str = "") -> Column:
+    """One expression of an SQL `term` for each live sensor's `{place}`: joined, or passed to a function."""
+    terms = (term.format(place=place) for place in range(len(LIVE_SENSORS)))
     return compiled_in_parts(F.expr(f"{function}({separator.join(terms)})"))
 
 

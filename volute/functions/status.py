@@ -1,6 +1,6 @@
 """Tests of `machine_status`. Statuses match exactly: case, padding and Unicode form all matter."""
 
-from string import ascii_uppercase
+from string import ascii_letters, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +48,6 @@ def down_flag() -> Column:
 
 def intended_status() -> Column:
     """The known status that differs from the reported one only in case, padding or letter width; else null."""
-    full_width = "".join(chr(ord(letter) + _FULL_WIDTH_OFFSET) for letter in ascii_uppercase)
-    plain = F.translate(F.upper(F.btrim("machine_status", F.lit(" \t\r\n"))), full_width, ascii_uppercase)
+    full_width = "".join(chr(ord(letter) + _FULL_WIDTH_OFFSET) for letter in ascii_letters)
+    plain = F.translate(F.btrim("machine_status", F.lit(" \t\r\n")), ascii_letters + full_width, ascii_uppercase * 4)
     return F.when(plain.isin(*STATUSES), plain).alias("intended_status")

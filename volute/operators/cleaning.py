@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volute.functions.clock import date_of
+from volute.functions.evaluation import compiled_in_parts
 from volute.functions.status import anomaly_flag
 from volute.schema import DEAD_SENSOR, SENSOR_PREFIX
 
@@ -21,7 +22,8 @@ def clean(readings: DataFrame, dead_sensors: Collection[str] = (DEAD_SENSOR,)) -
         for name in readings.columns
         if name not in dead_sensors
     ]
-    return with_calendar_and_anomaly(readings.selectExpr(*columns))
+    cleaned = with_calendar_and_anomaly(readings.selectExpr(*columns))
+    return cleaned.withColumn("is_anomaly", compiled_in_parts(F.col("is_anomaly")))
 
 
 def with_calendar_and_anomaly(readings: DataFrame) -> DataFrame:

@@ -27,21 +27,10 @@ def decode(messages: DataFrame, sensors: Sequence[str] = ()) -> DataFrame:
     `is_object` says whether the payload is one valid JSON object. `timestamp` and `machine_status` are its text
     fields, `ts` the time if valid, and `sensors` its numbers. `well_typed` is true where decoding met nothing odd.
     """
-    content = F.col("content")
     return (
-        messages.withColumn("typed", once(payloads.parse_typed(F.col("payload"), sensors)))
-        .withColumn("content", once(payloads.decode(F.col("payload"), "typed", sensors)))
-        .withColumns(
-            {
-                "is_object": content.isNotNull(),
-                "well_typed": F.col("typed").isNotNull() & F.col("typed.fault").isNull(),
-                "timestamp": content["timestamp"],
-                "ts": parse_time(content["timestamp"]),
-                "machine_status": content["machine_status"],
-                "sensors": content["sensors"],
-            }
-        )
-        .drop("typed", "content")
+        messages.withColumn("content", once(payloads.decode(F.col("payload"), sensors)))
+        .select(*messages.columns, F.col("content").isNotNull().alias("is_object"), "content.*")
+        .withColumn("ts", parse_time(F.col("timestamp")))
     )
 
 

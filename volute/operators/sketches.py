@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from volute.functions.arrow import to_lists, to_matrix
 from volute.functions.clock import date_of
-from volute.functions.sensors import FINITE_VALUE, over_sensors, sensor_array, sensor_name
+from volute.functions.sensors import FINITE_VALUE, sensor_array, sensor_name
 from volute.functions.status import is_normal
 from volute.operators.readings import packed, without_copies
 from volute.schema import NORMAL, READING_KEY, RECOVERING, SENSORS
@@ -23,10 +23,10 @@ def sensor_quantiles(readings: DataFrame, sketch_size: int = 1600) -> DataFrame:
 
     The rank error of the KLL sketches falls with their size; at 1,600 it is below 0.2% with 99% confidence.
     """
-    finite = over_sensors(FINITE_VALUE, function="array", sensors=SENSORS).alias("finite")
-    rows = without_copies(packed(readings.where(is_normal()), sensors=SENSORS)).select("machine_id", finite)
+    rows = without_copies(packed(readings.where(is_normal()), sensors=SENSORS))
     # Spark sorts the input of a sketch aggregate that meets many groups, so rows are unpivoted only afterwards.
-    aggregates = ", ".join(f"kll_sketch_agg_double(finite[{place}], {sketch_size})" for place in range(len(SENSORS)))
+    sketch = f"kll_sketch_agg_double({FINITE_VALUE}, {sketch_size})"
+    aggregates = ", ".join(sketch.format(place=place) for place in range(len(SENSORS)))
     shares = F.lit([percent / 100 for percent in PERCENTILES])
     sketches = (
         rows.groupBy("machine_id")

@@ -59,14 +59,15 @@ def publish_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = F.col("fields")
     sensors = F.map_values(F.map_filter(fields, lambda name, _: name.startswith(SENSOR_PREFIX)))
     sent = topic.read().withColumn("fields", once(F.from_json("payload", "map<string, string>")))
-    return sent.withColumn("sensors", sensors.cast("array<double>")).select(
+    values = sent.withColumn("sensors", sensors.cast("array<double>")).withColumn("numbers", F.array_compact("sensors"))
+    return values.select(
         "machine_id",
         "payload",
         fields["timestamp"].alias("timestamp"),
         fields["machine_status"].alias("machine_status"),
         F.size("sensors").alias("sensor_fields"),
-        F.size(F.filter("sensors", F.isnull)).alias("null_fields"),
-        F.aggregate(F.array_compact("sensors"), F.lit(0.0), lambda total, value: total + value).alias("sensor_sum"),
+        (F.size("sensors") - F.size("numbers")).alias("null_fields"),
+        F.aggregate("numbers", F.lit(0.0), lambda total, value: total + value).alias("sensor_sum"),
     )
 
 

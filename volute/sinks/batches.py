@@ -39,15 +39,19 @@ class BatchFolder:
         """The names of the declared columns."""
         return StructType.fromDDL(self.schema).names
 
-    def count(self) -> int:
-        """The number of batches written so far."""
+    def written(self) -> list[int]:
+        """The batches that are complete."""
         markers = storage.matching_paths(self.spark, f"{self._folder('*')}/_SUCCESS")
-        return max((int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) + 1 for marker in markers), default=0)
+        return [int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers]
+
+    def count(self) -> int:
+        """The number of batches written so far, including old ones that were archived since."""
+        return max(self.written(), default=-1) + 1
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """Read the given batches, or all of them."""
+        """Read the given batches, or all complete ones."""
         if batch_ids is None:
-            batch_ids = range(self.count())
+            batch_ids = self.written()
         reader = self.spark.read.schema(self.schema)
         if not batch_ids:
             return small_frame(self.spark, [], self.schema)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from volute.schema import TOPIC_MESSAGES
 from volute.sinks.batches import BatchFolder
 from volute.sources.tables import stream_parquet
-from volute.storage import make_folder
+from volute.storage import make_folder, read_text, write_text
 
 _KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
@@ -19,7 +19,7 @@ _PARTITION_BITS = 16
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet records, in one subfolder per published batch. It takes one publisher."""
+    """Messages as Parquet records, in one subfolder per published batch. It takes one publisher at a time."""
 
     spark: SparkSession
     path: str
@@ -38,9 +38,12 @@ class FolderTopic:
         """Read all messages published so far."""
         return self._batches.read()
 
-    def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
-        """Append messages, and return when all are written. A `batch_id` that was published before is skipped."""
-        batch_id = self._batches.count() if batch_id is None else batch_id
+    def publish(self, messages: DataFrame, token: str = "") -> None:
+        """Append messages, and return when all are written. A retry with the last batch's `token` is skipped."""
+        batch_id = self._batches.count()
+        if token and batch_id and read_text(self.spark, f"{self.path}/_token_{batch_id - 1}") == token:
+            return
+        write_text(self.spark, f"{self.path}/_token_{batch_id}", token)
         records = messages.select(
             (F.monotonically_increasing_id() + self._first_free_id(batch_id)).alias("message_id"),
             "machine_id",
@@ -76,8 +79,8 @@ class KafkaTopic:
         settings = {"subscribe": self.name, "startingOffsets": "earliest", "groupIdPrefix": self.group_prefix}
         return from_kafka_records(reader.options(**(settings | options)).load())
 
-    def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
-        """Send messages, and return when all are acknowledged. A retried batch is sent again."""
+    def publish(self, messages: DataFrame, token: str = "") -> None:
+        """Send messages, and return when all are acknowledged. A retry is sent again, whatever its `token`."""
         writer = to_kafka_records(messages).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 

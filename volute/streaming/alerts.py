@@ -105,8 +105,10 @@ class RiskScores(StreamJob):
 
     def learn(self, readings: DataFrame) -> None:
         """Train and save the model, unless the job has one from an earlier start."""
-        if not storage.exists(self.spark, self.model_path):
+        marker = f"{self.folder}/_MODEL_SAVED"
+        if not storage.exists(self.spark, marker):
             fit_risk(readings).save(self.spark, self.model_path)
+            storage.write_text(self.spark, marker, "")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         normal = messages.decode(stream, LIVE_SENSORS).where(is_normal()).select("message_id", "machine_id", "sensors")

@@ -28,7 +28,7 @@ class PublishReadings(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         checked = csv_lines.check_as_messages(batch)
-        self.topic.publish(csv_lines.line_messages(checked), batch_id)
+        self.topic.publish(csv_lines.line_messages(checked), token=f"{self.folder} {batch_id}")
         self.output.append(csv_lines.rejected_lines(checked), batch_id)
 
 
