@@ -126,7 +126,7 @@ def _log(chance: random.Random, machine_id: int, label: int, count: int, pace: f
 
 
 def _deliveries(chance: random.Random, logs: list[dict]) -> list[dict]:
-    changes = ({}, {"machine_status": BROKEN}, {"ts": at(-9000)}, {"ts": None}, {"sensor_04": math.nan}, {"row_id": -99})
+    changes = ({}, {"machine_status": BROKEN}, {"ts": at(-9e3)}, {"ts": None}, {"sensor_04": math.nan}, {"row_id": -99})
     corrected = chance.choices(logs[:25], k=40)
     return [delivery(number, row | chance.choice(changes)) for number, row in enumerate(corrected)]
 
@@ -137,7 +137,7 @@ def _exports(logs: list[dict]) -> list[dict]:
         return line(row["row_id"], row["ts"] or "", row["machine_status"] or "", **sensors)
 
     regular = [HEADER, *map(text, logs[:150])]
-    dirty = [HEADER, "", HEADER, line()[:30], line() + line(), line("x"), line(time="2024-02-30 00:00:00", status=BROKEN)]
+    dirty = [HEADER, "", HEADER, line()[:30], line() + line(), line("x"), line(0, "2024-02-30 00:00:00", BROKEN)]
     dirty += [line(sensor_07=token) for token in ("ERR", "1,5", "1.", ".5", " 1", "1e999", "+01.25E+2", "9" * 30)]
     files = [regular, dirty, regular, [HEADER], [HEADER + ",firmware", line() + ",v2"], [",timestamp,a,a", "1,,2,x"]]
     return [row for number, texts in enumerate(files) for row in file_lines(number, texts)] + file_lines(9, [line()], 1)

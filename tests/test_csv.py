@@ -14,6 +14,7 @@ from volute.schema import SENSORS
 from volute.sources.exports import read_exports
 from volute.sources.tables import read_table
 
+NOT_NUMBERS = ("NaN", "1.", ".5", " 1", "1d", "0x1p3", "1e999")
 REASONS = {
     line(sensor_00="-0.58", sensor_01="9.9e-05", sensor_02="1.25E+2", sensor_03="+007"): None,
     line("9" * 18, "", ""): None,
@@ -29,7 +30,7 @@ REASONS = {
     line(time="2024-03-01 24:00:00"): "timestamp",
     line(time="2024-03-01T08:00:00"): "timestamp",
     line(time="2024-03-01 08:00:00 "): "timestamp",
-    **{line(sensor_09=token, sensor_51="#N/A"): "sensor" for token in ("NaN", "1.", ".5", " 1", "1d", "0x1p3", "1e999")},
+    **{line(sensor_09=token, sensor_51="#N/A"): "sensor" for token in NOT_NUMBERS},
 }
 
 
@@ -45,8 +46,8 @@ def test_a_line_is_rejected_for_the_first_reason_that_applies(spark):
 
 def test_fields_are_typed_but_never_trimmed_or_unquoted(spark):
     statuses = [" NORMAL ", '"BROKEN', "\\", "\0a", "#", "a\uffffb"]
-    texts = [line("007", status=status, sensor_00="+01.25E+2", sensor_51="-3") for status in statuses] + [line(8, "", "")]
-    readings = csv_lines.typed_readings(checked(spark, *texts))
+    texts = [line("007", status=status, sensor_00="+01.25E+2", sensor_51="-3") for status in statuses]
+    readings = csv_lines.typed_readings(checked(spark, *texts, line(8, "", "")))
     expected = [(7, START, 125.0, None, -3.0, status) for status in statuses] + [(8, None, None, None, None, None)]
     assert_same_rows(readings.select("row_id", "ts", "sensor_00", "sensor_15", "sensor_51", "machine_status"), expected)
     assert dict(readings.dtypes)["sensor_15"] == "double"
@@ -80,7 +81,7 @@ def test_messages_follow_the_header_of_their_file(spark, monkeypatch, broadcast_
 
 
 def test_published_messages_carry_the_values_of_their_lines(spark, sample_dir):
-    lines = rows_of(read_table(spark, sample_dir, "export_lines").select("file_id", "line_no", "machine_id", "line_text"))
+    lines = rows_of(read_table(spark, sample_dir, "export_lines").drop("uploaded_at"))
     headers = {file_id: text.split(",") for file_id, line_no, _, text in lines if line_no == 0}
     expected = []
     for file_id, line_no, machine_id, text in lines:

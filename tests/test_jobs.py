@@ -61,7 +61,7 @@ def test_the_daily_batch_replaces_its_outputs_and_the_views_follow(spark, landin
     (landing / "saturday.csv").write_text("\n".join([HEADER, line(0, at(60))]))
     assert run("daily-batch", **job) == 0
     assert rows_of(warehouse.read(marts.SUMMARY_VIEW)) == [(SUNDAY, 1, 0, 0, 0.0)]
-    assert [len(pq.read_table(tmp_path / "out" / name)) for name in ("cleaned", "daily_stats", "quarantine")] == [1, 1, 0]
+    assert [len(pq.read_table(job["out"] / name)) for name in ("cleaned", "daily_stats", "quarantine")] == [1, 1, 0]
 
 
 def test_the_chain_resumes_after_a_failed_stage_and_counts_nothing_twice(landing, warehouse, tmp_path, monkeypatch):

@@ -68,11 +68,13 @@ def test_decoding_agrees_with_a_strict_parser(spark, sensors):
         def typed(name: str, kind: type) -> object:
             return fields[name] if isinstance(fields.get(name), kind) else None
 
-        return text, True, typed("timestamp", str), typed("machine_status", str), [typed(name, float) for name in sensors]
+        numbers = [typed(name, float) for name in sensors]
+        return text, True, typed("timestamp", str), typed("machine_status", str), numbers
 
     texts = TRICKY + mutations(2000)
     decoded = decode(frame(spark, "topic_messages", messages(texts)), sensors)
-    assert_same_rows(decoded.select("payload", "is_object", "timestamp", "machine_status", "sensors"), map(expected, texts))
+    found = decoded.select("payload", "is_object", "timestamp", "machine_status", "sensors")
+    assert_same_rows(found, map(expected, texts))
 
 
 def test_field_profile_counts_the_last_of_repeated_top_level_keys(spark):
@@ -83,7 +85,8 @@ def test_field_profile_counts_the_last_of_repeated_top_level_keys(spark):
 
 
 def test_an_alert_quotes_the_time_as_it_was_sent(spark):
-    texts = [payload(0, BROKEN, timestamp="soon"), '{"machine_status": "BROKEN"}', payload(0, "broken"), payload(0, None)]
+    texts = [payload(0, BROKEN, timestamp="soon"), '{"machine_status": "BROKEN"}']
+    texts += [payload(0, "broken"), payload(0, None)]
     raised = alerts(decode(frame(spark, "topic_messages", messages(texts))))
     prefix = "[경보] BROKEN 감지! timestamp: "
     assert_same_rows(raised, [(0, 1, "soon", f"{prefix}soon"), (1, 1, "", prefix)])

@@ -43,7 +43,8 @@ def test_risk_ranks_run_ups_above_calm_readings_on_later_dates(sample_readings,
 
 def test_remaining_life_beats_the_constant_guess_on_later_dates(sample_readings, sample_dir, tmp_path):
     scored = by_key(supervised.predict_remaining_life(sample_readings, str(tmp_path))).dropna()
-    constant = labelled(sample_dir).query("is_down == 0 and ts.notna() and not is_test").rows_left.clip(upper=240).mean()
+    training = labelled(sample_dir).query("is_down == 0 and ts.notna() and not is_test")
+    constant = training.rows_left.clip(upper=240).mean()
     error = math.sqrt(((scored.predicted_rows - scored.actual_rows) ** 2).mean())
     assert error <= 0.95 * math.sqrt(((constant - scored.actual_rows) ** 2).mean())
     quality = json.loads((tmp_path / "quality.json").read_text())

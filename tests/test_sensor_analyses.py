@@ -43,8 +43,9 @@ def test_change_points_have_the_least_possible_cost(setting):
 
     normal = normal_readings(setting[1])
     hourly = normal.groupby(["machine_id", normal.ts.dt.floor("h")])[LIVE].mean().round(12).stack().dropna()
-    found = sensors.sensor_change_points(*setting).toPandas().sort_values("first_hour").groupby(["machine_id", "sensor"])
-    assert len(found) == len(hourly.groupby(level=[0, 2])) < len(found.obj)
+    result = sensors.sensor_change_points(*setting).toPandas()
+    found = result.sort_values("first_hour").groupby(["machine_id", "sensor"])
+    assert len(found) == len(hourly.groupby(level=[0, 2])) < len(result)
     for key, series in hourly.groupby(level=[0, 2]):
         points, segments = series.to_numpy(), found.get_group(key)
         edges = np.cumsum([0, *segments.hour_count])
@@ -147,11 +148,11 @@ def test_similar_breakdowns_are_the_nearest_run_ups(setting):
     assert recall(breakdowns.similar_breakdowns(*setting).toPandas(), profiles) >= 0.9
 
 
-@pytest.mark.parametrize(("size", "options", "least_recall"), [(1500, {}, 0.9), (600, {"reach": 1.0}, 1.0), (3, {}, 1.0)])
-def test_neighbours_are_found_across_cells_even_if_a_third_of_the_points_coincide(spark, size, options, least_recall):
+@pytest.mark.parametrize(("size", "options", "least"), [(1500, {}, 0.9), (600, {"reach": 1.0}, 1.0), (3, {}, 1.0)])
+def test_neighbours_are_found_across_cells_even_if_a_third_of_the_points_coincide(spark, size, options, least):
     generator = np.random.default_rng(5)
     matrix = generator.normal(size=(8, 20))[generator.integers(8, size=size)] * 2 + generator.normal(size=(size, 20))
     matrix[::3] = 0.0
     points = pd.DataFrame(matrix, pd.MultiIndex.from_product([[1], range(size)], names=READING_KEY))
     rows = spark.createDataFrame(points.index.to_frame().assign(point=matrix.tolist()))
-    assert recall(nearest_neighbours(rows, cell_size=16, **options).toPandas(), points) >= least_recall
+    assert recall(nearest_neighbours(rows, cell_size=16, **options).toPandas(), points) >= least

@@ -52,7 +52,7 @@ def test_undated_readings_reach_the_statistics_but_not_the_summary(spark):
 
 
 def test_the_breakdown_rate_rounds_halves_up_and_is_null_without_readings(spark):
-    rates = spark.range(1).selectExpr(daily.rate_sql("1", "128"), daily.rate_sql("3", "80000"), daily.rate_sql("0", "0"))
+    rates = spark.range(1).selectExpr(*map(daily.rate_sql, ("1", "3", "0"), ("128", "80000", "0")))
     assert rows_of(rates) == [(0.7813, 0.0038, None)]
 
 
@@ -89,4 +89,5 @@ def test_a_recovery_ends_at_the_next_normal_reading_however_far_away(strained):
     rows = [reading(0, BROKEN), reading(1, RECOVERING), reading(900, BROKEN), reading(901, "odd")]
     rows += [reading(10**6, ts=at(899.99)), reading(10**6 + 1, BROKEN, ts=None), reading(10**7, RECOVERING)]
     recoveries = status_history.recovery_durations(frame(strained, "readings", rows)).drop("broken_ts", "normal_ts")
-    assert_same_rows(recoveries, [(1, 0, 10**6, 1, 1, 53999), (1, 900, 10**6, 0, 0, 0), (1, 10**6 + 1, None, 1, 0, None)])
+    expected = [(1, 0, 10**6, 1, 1, 53999), (1, 900, 10**6, 0, 0, 0), (1, 10**6 + 1, None, 1, 0, None)]
+    assert_same_rows(recoveries, expected)

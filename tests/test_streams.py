@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tests.brute_force import distinct_readings
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.made_up import HEADER, arrow_table, at, frame, line, messages, odd_tables, payload
+from volute.functions.status import is_normal
 from volute.models.linear import LinearModel
 from volute.operators.messages import decode
 from volute.queries import sql_of, streams
 from volute.queries.sql_parts import OBJECTS
-from volute.schema import BROKEN, LIVE_SENSORS, NORMAL, RECOVERING
+from volute.schema import BROKEN, LIVE_SENSORS, RECOVERING
 from volute.sources.exports import stream_exports
 from volute.sources.tables import read_readings, read_table
 from volute.sources.topic import FolderTopic
@@ -118,7 +119,7 @@ def test_each_set_of_copies_alerts_once(restarted, odd_dir, job_type):
 def test_live_risks_are_those_of_the_model_saved_at_the_first_start(restarted, odd_dir, job_type):
     job = restarted[job_type].result()
     model = LinearModel.load(job.spark, job.model_path)
-    normal = decode(read_table(job.spark, odd_dir, "topic_messages"), LIVE_SENSORS).where(f"machine_status = '{NORMAL}'")
+    normal = decode(read_table(job.spark, odd_dir, "topic_messages"), LIVE_SENSORS).where(is_normal())
     assert any(model.weights)
     assert_same_rows(job.output.read(), model.risks(normal.select("message_id", "machine_id", "sensors")))
 
@@ -185,7 +186,8 @@ def test_the_publisher_sends_each_landed_file_once(spark, tmp_path):
         job = PublishReadings(spark, folder)
         rejected = job.catch_up(lines)
     assert rows_of(rejected.select("line_no", "reason")) == [(2, "sensor")] * 2
-    assert_same_rows(decode(job.topic.read()).select("message_id", "machine_id", "ts"), [(0, 17, at(0)), (1, 17, at(0))])
+    sent = decode(job.topic.read()).select("message_id", "machine_id", "ts")
+    assert_same_rows(sent, [(0, 17, at(0)), (1, 17, at(0))])
 
 
 def test_a_new_publisher_adds_to_a_topic_that_has_messages_already(spark, tmp_path):

@@ -138,7 +138,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def warn(spark: SparkSession, args: Namespace) -> None:
-    """Learn from past readings at the first start, then judge the messages of machines that still run."""
+    """Learn from past readings at the first start, then assess the messages of machines that still run."""
     job = WARNING_STREAMS[args.name](spark, args.out)
     job.learn(_history(spark, args))
     _follow_topic(job, args)

@@ -20,7 +20,7 @@ _VARIANCE_FLOOR = 0.02
 def anomaly_scores(readings: DataFrame) -> DataFrame:
     """Each reading's Mahalanobis distance from the fleet's usual behaviour, scaled to be about 1 for a usual one.
 
-    Only the sensors that a reading has are judged. `is_down` is there to assess the scores; the model never sees it.
+    Only the sensors that a reading has are scored. `is_down` is there to assess the scores; the model never sees it.
     """
     width = len(LIVE_SENSORS)
     with cached(without_copies(packed(readings)).select("sensors")) as rows:

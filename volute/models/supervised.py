@@ -1,6 +1,6 @@
 """Models that learn from reported statuses: breakdown risk, remaining life and a stand-in for a missing status.
 
-All three read only the sensors of the reading that they judge. They train on the earlier dates and are tested on the
+All three read only the sensors of the reading that they score. They train on the earlier dates and are tested on the
 latest quarter, and each leaves `model.json`, `predictions` and `quality.json` in its folder.
 """
 

@@ -42,7 +42,7 @@ def bridge_outages(
         )
     )
     slopes = F.arrow_udf(lambda systems: _solve(systems, len(inputs)), "array<double>")("covariances")
-    fits = moments.where((F.col("training_count") >= least_readings) & F.col("inputs_vary")).withColumn("slopes", slopes)
+    fits = moments.where(F.col("training_count") >= least_readings).where("inputs_vary").withColumn("slopes", slopes)
 
     means = F.col("means")
     terms = (F.get("slopes", place) * (F.col(name) - means[place]) for place, name in enumerate(inputs))

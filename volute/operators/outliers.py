@@ -53,11 +53,11 @@ def rolling_outliers(
     if crowded.isEmpty():
         return outliers(rows, *_PERIOD_KEY)
     ordinary = outliers(rows.join(crowded, _PERIOD_KEY, "left_anti"), *_PERIOD_KEY)
-    shards = _in_shards(rows.join(crowded, _PERIOD_KEY, "left_semi"), task_rows)
+    shards = _in_shards(rows.join(crowded, _PERIOD_KEY, "left_semi"), shard_rows=task_rows // 8 + 1)
     return ordinary.unionByName(outliers(shards, "machine_id", "minute", "shard"))
 
 
-def _in_shards(rows: DataFrame, task_rows: int) -> DataFrame:
+def _in_shards(rows: DataFrame, shard_rows: int) -> DataFrame:
     """Group the readings of crowded periods by minute and shard, each group with the summaries of its history.
 
     The history of a minute needs single instants only in that minute and in the one an hour earlier. The minutes
@@ -66,7 +66,7 @@ def _in_shards(rows: DataFrame, task_rows: int) -> DataFrame:
     rows = materialize(distinct_in_blocks(rows)).withColumn("minute", _floor(F.col("micros"), MICROS_PER_MINUTE))
     minute_key = [*_PERIOD_KEY, "minute"]
     tested = rows.where("is_tested")
-    sizes = tested.groupBy(*minute_key).agg(F.ceil(F.count("*") / task_rows).alias("shards"))
+    sizes = materialize(tested.groupBy(*minute_key).agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
     sharded = tested.join(sizes, minute_key).withColumn("shard", F.pmod(F.xxhash64(*READING_KEY), F.col("shards")))
 
     def sent_ahead(summaries: DataFrame, distances: Column) -> DataFrame:

@@ -41,13 +41,13 @@ def column_profile(readings: DataFrame) -> DataFrame:
     return profile.withColumn("missing_pct", F.try_divide(missing * 100, F.col("row_count")))
 
 
-def dead_sensors(readings: DataFrame) -> DataFrame:
-    """The sensors that never gave a value on a machine, and whether that is so in the whole fleet."""
+def dead_sensors(readings: DataFrame, missing_share: float = 1.0) -> DataFrame:
+    """The sensors that are missing in all, or `missing_share`, of a machine's rows, and whether in the whole fleet."""
     sensors = materialize(
         sensor_cells(packed(readings, sensors=SENSORS))
         .groupBy("machine_id", "sensor")
         .agg(F.count("*").alias("row_count"), F.count_if(is_missing(F.col("value"))).alias("missing"))
-        .withColumn("is_dead", F.col("missing") == F.col("row_count"))
+        .withColumn("is_dead", F.col("missing") >= missing_share * F.col("row_count"))
     )
     one_row_per_sensor = sensors.groupBy("sensor").agg(F.bool_and("is_dead").alias("fleet_wide"))
     dead = sensors.where("is_dead").join(F.broadcast(one_row_per_sensor), "sensor")

@@ -16,7 +16,8 @@ def machine_reliability(readings: DataFrame, longest_seconds: int = 60) -> DataF
     nothing. BROKEN readings in a row are one failure.
     """
     timed = readings.where(is_known() & F.col("ts").isNotNull())
-    rows = distinct_readings(timed, epoch_micros().alias("micros"), is_normal().alias("up"), is_broken().alias("broken"))
+    flags = is_normal().alias("up"), is_broken().alias("broken")
+    rows = distinct_readings(timed, epoch_micros().alias("micros"), *flags)
     # Range blocks split even a stretch in which the clock stood still.
     steps = scan(
         in_range_blocks(rows, "machine_id", "micros", "row_id"),

@@ -18,7 +18,9 @@ def exploration_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPLORATION_REPORT_JOB_SQL = f"""
 WITH {DISTINCT_READINGS}, {ANCHORS},
-pairs AS (SELECT row_id - anchor_row_id AS row_offset, machine_status FROM anchors JOIN distinct_readings USING (machine_id))
+pairs AS (
+    SELECT row_id - anchor_row_id AS row_offset, machine_status FROM anchors JOIN distinct_readings USING (machine_id)
+)
 SELECT count(*) AS row_count, 54 AS column_count, min(ts) AS first_ts, max(ts) AS last_ts,
     date_sub('second', min(ts), max(ts)) AS span_seconds,
     count(*) FILTER (machine_status = 'BROKEN') AS broken_count,
@@ -70,7 +72,8 @@ WITH dead AS (
     FROM readings UNPIVOT INCLUDE NULLS (value FOR sensor IN (COLUMNS('^sensor_')))
     GROUP BY ALL HAVING count(*) FILTER (NOT isnan(value)) = 0
 )
-SELECT *, count(*) OVER (PARTITION BY sensor) = (SELECT count(DISTINCT machine_id) FROM readings) AS fleet_wide FROM dead
+SELECT *, count(*) OVER (PARTITION BY sensor) = (SELECT count(DISTINCT machine_id) FROM readings) AS fleet_wide
+FROM dead
 """
 
 

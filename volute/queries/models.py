@@ -1,4 +1,4 @@
-"""Queries that train a model on the readings and return its judgements."""
+"""Queries that train a model on the readings and return its results."""
 
 from pyspark.sql import DataFrame, SparkSession
 

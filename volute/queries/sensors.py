@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volute.operators import baselines, change_points, correlation, cusum, outliers, sensor_faults, sensor_stats, sketches
+from volute.operators import (
+    baselines,
+    change_points,
+    correlation,
+    cusum,
+    outliers,
+    sensor_faults,
+    sensor_stats,
+    sketches,
+)
 from volute.queries.sql_parts import CELLS, KNOWN_STATUS
 from volute.sinks.folders import replace_folder
 from volute.sources.tables import read_for_statistics, read_readings
@@ -33,7 +42,8 @@ FROM finite_values WHERE {KNOWN_STATUS} GROUP BY ALL
 
 def hourly_sensor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings as an hourly table per machine and sensor, and return it."""
-    return replace_folder(sensor_stats.hourly_rollup(read_for_statistics(spark, data_dir)), scratch_path(spark, "hourly"))
+    hours = sensor_stats.hourly_rollup(read_for_statistics(spark, data_dir))
+    return replace_folder(hours, scratch_path(spark, "hourly"))
 
 
 HOURLY_SENSOR_ROLLUP_SQL = f"""
@@ -105,7 +115,8 @@ WITH {CELLS}
 SELECT gap.machine_id, gap.row_id, gap.sensor, low.value AS carried_value, low.row_id AS carried_from,
     low.value + (high.value - low.value) * (gap.row_id - low.row_id) / (high.row_id - low.row_id) AS interpolated_value
 FROM (FROM cells WHERE sensor <> 'sensor_15' AND isnan(value) IS NOT FALSE) gap
-ASOF LEFT JOIN live_values low ON low.machine_id = gap.machine_id AND low.sensor = gap.sensor AND low.row_id < gap.row_id
+ASOF LEFT JOIN live_values low
+    ON low.machine_id = gap.machine_id AND low.sensor = gap.sensor AND low.row_id < gap.row_id
 ASOF LEFT JOIN live_values high
     ON high.machine_id = gap.machine_id AND high.sensor = gap.sensor AND high.row_id > gap.row_id
 """

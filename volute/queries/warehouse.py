@@ -15,7 +15,8 @@ from volute.storage import scratch_path
 
 _CLEANED_COLUMNS = f"""ts,
     {", ".join(f"if(NOT isnan({name}), {name}, 0) AS {name}" for name in LIVE_SENSORS)},
-    machine_status, ts::DATE AS date, hour(ts)::INT AS hour, (machine_status IS DISTINCT FROM 'NORMAL')::INT AS is_anomaly"""
+    machine_status, ts::DATE AS date, hour(ts)::INT AS hour,
+    (machine_status IS DISTINCT FROM 'NORMAL')::INT AS is_anomaly"""
 
 _NEWEST_VERSIONS = """versions AS (FROM readings UNION ALL BY NAME FROM late_readings),
 newest AS (

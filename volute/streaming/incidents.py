@@ -37,7 +37,7 @@ class DowntimeIncidents(StreamJob):
         return first_copies(facts, facts.columns)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        # Times in one slot of `gap` minutes share an incident, so the window below sees a few hundred rows a day at most.
+        # Times in one slot of `gap` minutes share an incident, so later windows see a few hundred rows a day at most.
         slots = batch.groupBy("machine_id", floor_time("ts", self.gap).alias("slot")).agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
@@ -157,7 +157,8 @@ class RecoveryMatches(StreamJob):
             outcome = F.when(F.col("recovered_ts").isNotNull(), "recovered").when(is_late, "overdue").otherwise("open")
             changed = batch.withColumn("broken_ts", F.explode("broken")).withColumn("recovered_ts", recovered_ts)
             # Bounding the key by the previous clock lets the read skip all older breakdowns.
-            recent = self.output.read(before=batch_id).where(broken_ts >= stored_clock(self, batch_id - 1) - minutes(60))
+            oldest_open = stored_clock(self, batch_id - 1) - minutes(60)
+            recent = self.output.read(before=batch_id).where(broken_ts >= oldest_open)
             expired = recent.where((F.col("outcome") == "open") & is_late).join(changed, self.output.keys, "left_anti")
             updates = expired.unionByName(changed, allowMissingColumns=True)
             self.output.upsert(updates.withColumn("outcome", outcome), batch_id)

@@ -104,5 +104,5 @@ class SensorWindows(StreamJob):
                     F.max("value").alias("max_value"),
                 )
             )
-            parts = steps.withColumn("window_start", F.explode(starts)).withColumn("sensor", sensor_name(sensors=SENSORS))
-            self.output.upsert(parts, batch_id)
+            parts = steps.withColumn("window_start", F.explode(starts))
+            self.output.upsert(parts.withColumn("sensor", sensor_name(sensors=SENSORS)), batch_id)
