@@ -63,7 +63,7 @@ def test_strict_mode_fails_on_a_bad_line_only(spark):
 def test_messages_follow_the_header_of_their_file(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(csv_lines, "_BROADCAST_HEADER_BYTES", broadcast_bytes)
     rows = file_lines(0, [HEADER, line("x", "soon", "", sensor_01="2")])
-    rows += file_lines(1, ["sensor_a,machine_status,sensor_a,firmware,timestamp", 'ERR,"}é,1e3,v2,', "1,,ERR,v2,", "1"])
+    rows += file_lines(1, ['sensor_",machine_status,sensor_",firmware,timestamp', 'ERR,"}é,+01,v2,', "1,,ERR,v2,", "1"])
     rows += file_lines(2, ["timestamp,machine_status", "a,b"])
     rows += file_lines(3, [",timestamp,sensor_00", "0,a,1"]) + file_lines(4, [line()], first=1)
     lines = csv_lines.check_by_header(frame(spark, "export_lines", rows))
@@ -71,12 +71,12 @@ def test_messages_follow_the_header_of_their_file(spark, monkeypatch, broadcast_
     sent = sorted((json.loads(text) for _, text in rows_of(csv_lines.line_messages(lines))), key=len)
     assert sent == [
         {"timestamp": "a", "machine_status": "b"},
-        {"timestamp": "", "machine_status": '"}é', "sensor_a": 1000},
+        {"timestamp": "", "machine_status": '"}é', 'sensor_"': 1},
         {"timestamp": "soon", "machine_status": ""} | dict.fromkeys(SENSORS) | {"sensor_01": 2},
     ]
     assert_same_rows(
         csv_lines.rejected_lines(lines).select("file_id", "reason", "bad_sensor"),
-        [(1, "sensor", "sensor_a"), (1, "field_count", None), (3, "header", None), (4, "header", None)],
+        [(1, "sensor", 'sensor_"'), (1, "field_count", None), (3, "header", None), (4, "header", None)],
     )
 
 

@@ -47,7 +47,7 @@ QUERIES = {
 
 def send(job: StreamJob, rows: list[dict]) -> DataFrame:
     """Add messages to a topic in the job's folder, and return its stream."""
-    topic = Path(job.folder, "input")
+    topic = Path(job.folder.removeprefix("file:"), "input")
     topic.mkdir(exist_ok=True)
     pq.write_table(arrow_table("topic_messages", rows), topic / f"{len(list(topic.iterdir()))}.parquet")
     return FolderTopic(job.spark, str(topic)).stream()
@@ -176,14 +176,14 @@ def test_a_breakdown_is_open_then_overdue_and_can_still_be_cleared_by_a_late_mes
         assert rows_of(job.catch_up(send(job, rows))) == [(1, at(0), recovered_ts, outcome)]
 
 
-def test_the_publisher_sends_each_landed_file_once(spark, tmp_path):
+def test_the_publisher_sends_each_landed_file_once_however_its_folder_is_spelled(spark, tmp_path):
     landing = tmp_path / "landing" / "17"
     landing.mkdir(parents=True)
     lines, folder = stream_exports(spark, str(landing.parent)), str(tmp_path / "job")
     for name in ("monday", "monday_again"):
         (landing / f"{name}.csv").write_text("\n".join([HEADER, line("no label"), line(sensor_00="ERR")]))
         crash_after_writing(PublishReadings(spark, folder), lines)
-        job = PublishReadings(spark, folder)
+        job = PublishReadings(spark, f"{folder}/../job/")
         rejected = job.catch_up(lines)
     assert rows_of(rejected.select("line_no", "reason")) == [(2, "sensor")] * 2
     sent = decode(job.topic.read()).select("message_id", "machine_id", "ts")

@@ -12,8 +12,8 @@ FIELD_KINDS = ("empty", "integer", "decimal", "timestamp", "text")
 _LABEL = r"\A[0-9]{1,18}\z"
 _INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 _DECIMAL = r"\A[+-]?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+\z"
-# A number as the loggers write it, which is too short to overflow.
-_PLAIN_NUMBER = r"-?+\d{1,99}+(?:\.\d++)?+(?:e[+-]\d\d)?+"
+# A number as the loggers write it: too short to overflow, and valid JSON as it stands.
+_PLAIN_NUMBER = r"-?+(?:0|[1-9]\d{0,98}+)(?:\.\d++)?+(?:e[+-]\d\d)?+"
 _PLAIN_LINE = rf"\A[^,]*+,[^,]*+(?:,(?:{_PLAIN_NUMBER})?+){{{len(SENSORS)}}}+,[^,]*+\z"
 
 
@@ -42,6 +42,11 @@ def is_decimal(field: Column) -> Column:
     return field.rlike(_DECIMAL) & is_finite(field.try_cast("double"))
 
 
+def plain_spelling(field: Column) -> Column:
+    """A decimal number without the plus sign or leading zeros that JSON forbids; an empty field stays empty."""
+    return F.when(field == "", field).otherwise(field.try_cast("double").cast("string"))
+
+
 def field_kind(field: Column) -> Column:
     """The place in `FIELD_KINDS` of the first kind that a field fits."""
     return (

@@ -20,12 +20,20 @@ _MARK = " "
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
-def encode(timestamp: Column, status: Column, names: Column, values: Column) -> Column:
-    """The payload of a reading: its time and status as text, and each named sensor as a number or explicit null."""
+def encode(timestamp: Column, status: Column, keys: Column, numbers: Column) -> Column:
+    """The payload of a reading: its time and status as text, and each sensor as a number or explicit null.
+
+    `keys` holds each sensor's `key_of`, and `numbers` its value as JSON text, empty if it is missing. Taking text
+    spares parsing and printing every number, which would double the cost of publishing.
+    """
     head = F.to_json(F.struct(timestamp.alias("timestamp"), status.alias("machine_status")))
-    sensors = F.to_json(F.map_from_arrays(names, values))
-    tail = F.when(F.size(names) > 0, F.overlay(sensors, F.lit(","), 1)).otherwise("}")
-    return F.concat(F.rtrim(head, F.lit("}")), tail)
+    sensors = F.zip_with(keys, numbers, lambda key, text: F.concat(key, F.when(text == "", "null").otherwise(text)))
+    return F.concat(F.rtrim(head, F.lit("}")), F.array_join(sensors, ""), F.lit("}"))
+
+
+def key_of(name: Column) -> Column:
+    """The text that introduces a further field of an object: `,"name":`."""
+    return F.concat(F.lit(","), F.btrim(F.to_json(F.array(name)), F.lit("[]")), F.lit(":"))
 
 
 def decode(payload: Column, sensors: Sequence[str]) -> Column:

@@ -42,7 +42,7 @@ def sensor_name(place: str = "sensor", sensors: Sequence[str] = LIVE_SENSORS) ->
 
 
 def text_array(names: Iterable[str]) -> Column:
-    """A literal array of column names."""
+    """A literal array of short ASCII texts."""
     return F.expr(f"array({', '.join(repr(name) for name in names)})")
 
 

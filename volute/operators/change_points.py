@@ -24,6 +24,8 @@ def level_segments(readings: DataFrame) -> DataFrame:
         finite_values(normal, floor_time("ts", 60).alias("hour"))
         .groupBy(*SERIES_KEY, "hour")
         .agg(mean.alias("mean"))
+        # A machine's series are mostly equally long, and those that share a batch are segmented together.
+        .repartition("machine_id")
         .groupBy(*SERIES_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("hour", "mean"))).alias("points"))
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from volute.functions import payloads
 from volute.functions.clock import parse_time
-from volute.functions.csv_fields import is_decimal, is_label, is_plain_line, leading_field, split_fields
+from volute.functions.csv_fields import is_decimal, is_label, is_plain_line, leading_field, plain_spelling, split_fields
+from volute.functions.evaluation import once
 from volute.functions.sensors import text_array
 from volute.schema import EXPORT_COLUMNS, EXPORT_FIELDS, SENSOR_PREFIX, SENSORS
 from volute.storage import materialize
@@ -17,7 +18,7 @@ from volute.storage import materialize
 REJECTED_LINES = "file_id bigint, line_no bigint, machine_id bigint, reason string, bad_sensor string, line_text string"
 STANDARD_HEADER = ",".join(EXPORT_COLUMNS)
 
-_LAYOUT = "struct<time_at: int, status_at: int, is_sensor: array<boolean>, sensor_names: array<string>>"
+_LAYOUT = "struct<time_at: int, status_at: int, is_sensor: array<boolean>, sensors: array<string>, keys: array<string>>"
 _BROADCAST_HEADER_BYTES = 8 * 1024 * 1024
 
 
@@ -75,8 +76,9 @@ def typed_readings(checked: DataFrame, strict: bool = False) -> DataFrame:
 def line_messages(checked: DataFrame) -> DataFrame:
     """The good lines as messages: `machine_id` and a JSON `payload`."""
     layout, fields = _layout(), F.col("fields")
-    values = F.transform(_sensor_fields(fields), lambda field: F.when(field != "", field).try_cast("double"))
-    payload = payloads.encode(fields[layout["time_at"]], fields[layout["status_at"]], layout["sensor_names"], values)
+    as_written = F.slice(fields, EXPORT_COLUMNS.index(SENSORS[0]) + 1, len(SENSORS))
+    numbers = F.when(F.col("is_plain"), as_written).otherwise(F.transform(_sensor_fields(fields), plain_spelling))
+    payload = payloads.encode(fields[layout["time_at"]], fields[layout["status_at"]], layout["keys"], numbers)
     good = checked.where(F.col("reason").isNull()).withColumn("fields", split_fields())
     return good.select("machine_id", payload.alias("payload"))
 
@@ -97,12 +99,13 @@ def _check(lines: DataFrame, key_fault: Column) -> DataFrame:
     """One match settles the sensors of a plain line; only the other lines are split and tested field by field."""
     layout = _layout()
     reason = (
-        F.when(F.col("layout").isNull() & is_plain_line(), key_fault)
+        F.when(F.col("is_plain"), key_fault)
         .when(layout["time_at"].isNull() | layout["status_at"].isNull(), "header")
         .when(F.size(split_fields()) != F.size(layout["is_sensor"]), "field_count")
         .otherwise(F.coalesce(key_fault, F.when(_first_bad_sensor().isNotNull(), "sensor")))
     )
-    return lines.where(F.col("line_no") != 0).withColumn("reason", reason)
+    is_plain = once(F.col("layout").isNull() & is_plain_line())
+    return lines.where(F.col("line_no") != 0).withColumn("is_plain", is_plain).withColumn("reason", reason)
 
 
 def _sensor_fields(fields: Column) -> Column:
@@ -112,7 +115,7 @@ def _sensor_fields(fields: Column) -> Column:
 
 def _first_bad_sensor() -> Column:
     readable = F.transform(_sensor_fields(split_fields()), lambda field: (field == "") | is_decimal(field))
-    return F.get(_layout()["sensor_names"], F.array_position(readable, False).cast("int") - 1)
+    return F.get(_layout()["sensors"], F.array_position(readable, False).cast("int") - 1)
 
 
 def _layout() -> Column:
@@ -120,7 +123,8 @@ def _layout() -> Column:
         F.lit(EXPORT_COLUMNS.index("timestamp")).alias("time_at"),
         F.lit(EXPORT_COLUMNS.index("machine_status")).alias("status_at"),
         F.expr(f"array({', '.join(str(name in SENSORS) for name in EXPORT_COLUMNS)})").alias("is_sensor"),
-        text_array(SENSORS).alias("sensor_names"),
+        text_array(SENSORS).alias("sensors"),
+        text_array(f',"{name}":' for name in SENSORS).alias("keys"),
     )
     return F.coalesce("layout", standard)
 
@@ -140,5 +144,6 @@ def _named_layout() -> Column:
         last_place("timestamp").alias("time_at"),
         last_place("machine_status").alias("status_at"),
         F.transform(names, is_sensor).alias("is_sensor"),
-        F.filter(names, is_sensor).alias("sensor_names"),
+        F.filter(names, is_sensor).alias("sensors"),
+        F.transform(F.filter(names, is_sensor), payloads.key_of).alias("keys"),
     ).alias("layout")

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 WORD_KEY = ["machine_id", "word"]
 
 
+def word_of() -> Column:
+    """The `word` that holds a row's label."""
+    return F.shiftright("row_id", 6).alias("word")
+
+
 def label_words(rows: DataFrame, *groups: str, **figures: Column) -> DataFrame:
     """The words of each machine and group, with their numbers of distinct `readings` and further aggregates."""
     aggregates = {"labels": F.expr("bit_or(shiftleft(1L, int(row_id & 63)))"), **figures}
     return (
-        rows.groupBy("machine_id", *groups, F.shiftright("row_id", 6).alias("word"))
+        rows.groupBy("machine_id", *groups, word_of())
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         # Stated here rather than inferred from a later join, so that both sides of a self-join share one scan.
         .where("machine_id IS NOT NULL AND word IS NOT NULL")

@@ -4,23 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volute.functions.clock import date_of, floor_time, micros_between
-from volute.functions.sensors import is_finite, is_missing, sensor_name
+from volute.functions.sensors import is_finite, is_missing, sensor_name, text_array
 from volute.functions.status import is_known, is_normal
 from volute.operators import distributions
 from volute.operators.readings import BLOCK_KEY, SERIES_KEY, finite_cells, finite_values, packed, sensor_cells
 from volute.operators.sequences import block_bits
-from volute.schema import SENSORS
+from volute.schema import SENSORS, STATUSES
 
 
 def stats_by_status(readings: DataFrame) -> DataFrame:
     """The count, mean, deviation, extremes and true median of each sensor in each known status."""
-    keys = ["machine_status", "sensor"]
-    counts = distributions.tally(finite_values(readings.where(is_known()), "machine_status", sensors=SENSORS), keys)
+    keys, statuses = ["status", "sensor"], text_array(STATUSES)
+    # A number is cheaper than the text to hash once for every value.
+    status = F.array_position(statuses, F.col("machine_status")).cast("int").alias("status")
+    counts = distributions.tally(finite_values(readings.where(is_known()), status, sensors=SENSORS), keys)
     # Three statuses times the sensors bound the medians.
     medians = F.broadcast(distributions.ranked(counts, keys).groupBy(*keys).agg(distributions.median()))
     figures = ["value_count", "mean_value", "std_value", "min_value", "median_value", "max_value"]
     described = distributions.describe(counts.join(medians, keys), keys)
-    return described.select("machine_status", sensor_name(sensors=SENSORS), *figures)
+    status_name = F.element_at(statuses, F.col("status")).alias("machine_status")
+    return described.select(status_name, sensor_name(sensors=SENSORS), *figures)
 
 
 def hourly_rollup(readings: DataFrame) -> DataFrame:

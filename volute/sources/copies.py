@@ -8,7 +8,7 @@ the place of the one copy to keep, and statistics run straight off the scan.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volute.operators.label_words import label_words
+from volute.operators.label_words import WORD_KEY, label_words, word_of
 from volute.operators.readings import mark_distinct
 from volute.schema import READING_KEY
 from volute.storage import materialize
@@ -23,17 +23,19 @@ def skip_copies(stored: DataFrame) -> DataFrame:
     If too many are repeated to broadcast their keys, they are returned as they are, and the operators remove the
     copies by a shuffle. How often one reading is repeated doesn't matter.
     """
-    words = label_words(stored, stored_rows=F.count("*"))
-    repeated_at_most = words.agg(F.sum(F.least(F.col("stored_rows") - F.col("readings"), "readings"))).first()[0]
+    words = label_words(stored, stored_rows=F.count("*")).withColumn("surplus", F.expr("stored_rows - readings"))
+    affected = materialize(words.where("surplus > 0").select(*WORD_KEY, F.least("surplus", "readings").alias("keys")))
+    repeated_at_most = affected.agg(F.sum("keys")).first()[0]
     if not repeated_at_most:
         return mark_distinct(stored)
     if repeated_at_most > int(stored.sparkSession.conf.get(MAX_REPEATED_SETTING, str(DEFAULT_MAX_REPEATED))):
         return stored
 
     rows = stored.select("*", "_metadata.file_path", "_metadata.row_index")
+    suspects = rows.select("*", word_of()).join(F.broadcast(affected), WORD_KEY, "left_semi")
     place = F.xxhash64("file_path", "row_index")
     keys = [F.col(name).alias(f"repeated_{name}") for name in READING_KEY]
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("copies"), F.min(place).alias("kept_place"))
+    counts = suspects.groupBy(*keys).agg(F.count("*").alias("copies"), F.min(place).alias("kept_place"))
     repeated = materialize(counts.where(F.col("copies") > 1).drop("copies"))
     is_surplus = [*(F.col(name) == F.col(f"repeated_{name}") for name in READING_KEY), place != F.col("kept_place")]
     return mark_distinct(rows.join(F.broadcast(repeated), is_surplus, "left_anti").drop("file_path", "row_index"))

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from volute.schema import TABLES
 from volute.sources.copies import skip_copies
 
+# Bounds what a stream caches, and what it must redo after a failure, while it works off a backlog.
+BATCH_BYTES = 256 * 2**30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
@@ -21,9 +24,10 @@ def read_for_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return skip_copies(read_readings(spark, data_dir))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as a stream: the files it has, then those that are added."""
-    return stream_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """Read a table as a stream: the files it has, then those that are added, at most `batch_bytes` at a time."""
+    options = {"maxBytesPerTrigger": str(batch_bytes)} if batch_bytes else {}
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name], **options)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:

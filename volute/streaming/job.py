@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from volute.sinks.batches import BatchFolder, KeyedTable
-from volute.storage import scratch_path
+from volute.storage import qualified, scratch_path
 
 
 class StreamJob(ABC):
@@ -25,7 +25,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder or scratch_path(spark, self.name)
+        self.folder = qualified(spark, folder or scratch_path(spark, self.name))
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
