@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import made_up
-from volute.operators.sequences import BLOCK_BITS_SETTING
+from volute.operators.sequences import BLOCK_BITS_SETTING, MAX_SERIES_SETTING
 from volute.sources.copies import MAX_REPEATED_SETTING
 from volute.sources.tables import read_readings
 
@@ -43,6 +43,7 @@ def strained(spark: SparkSession) -> SparkSession:
     """A session in which small tables take the paths of large ones, in a zone with daylight-saving time."""
     session = spark.newSession()
     session.conf.set(BLOCK_BITS_SETTING, "3")
+    session.conf.set(MAX_SERIES_SETTING, "2")
     session.conf.set(MAX_REPEATED_SETTING, "10")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

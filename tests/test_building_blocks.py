@@ -25,8 +25,12 @@ def series(key: int) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("blocks", ["label", "range"])
-def test_a_scan_in_blocks_equals_a_window_over_the_whole_series(strained, blocks):
+@pytest.mark.parametrize(
+    ("cut", "levels"),
+    [(in_label_blocks, 2), (lambda rows: in_range_blocks(rows, "key", "row_id"), 1), (lambda rows: rows, 1)],
+    ids=["label blocks", "range blocks", "no blocks"],
+)
+def test_a_scan_equals_one_pass_over_the_whole_series(strained, cut, levels):
     expected = []
     for rows in map(series, (1, 2)):
         for place, row in enumerate(rows):
@@ -35,12 +39,12 @@ def test_a_scan_in_blocks_equals_a_window_over_the_whole_series(strained, blocks
 
     rows, value = small_frame(strained, series(1) + series(2), SERIES), F.col("value")
     scanned = scan(
-        in_label_blocks(rows) if blocks == "label" else in_range_blocks(rows, "key", "row_id"),
+        cut(rows),
         ["key"],
         ["row_id"],
         before={"previous": Nearest(value), "record": Greatest(value)},
         after={"next": Nearest(value), "rest": Total(value)},
-        levels=2 if blocks == "label" else 1,
+        levels=levels,
     )
     assert_same_rows(scanned.drop("block"), expected)
 

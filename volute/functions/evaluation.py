@@ -14,10 +14,10 @@ def once(expression: Column) -> Column:
 
 
 def compiled_in_parts(expression: Column) -> Column:
-    """The same value, from generated code that the JVM will compile.
+    """The same value, in a projection whose generated code the JVM can compile quickly.
 
-    Whole-stage code generation puts a projection into a single method, and the JVM only interprets methods above
-    8,000 bytes, which a term for each sensor exceeds. A higher-order function takes the projection out of the whole
-    stage, where Spark splits it into small methods; that runs about ten times faster.
+    Whole-stage code generation puts a projection into a single method. With a term for each sensor, the JVM needs half
+    a minute to compile that method, or gives up, and runs it several times slower until then. A higher-order function
+    takes the projection out of the whole stage, where Spark splits it into small methods.
     """
     return F.when(F.exists(F.array(F.lit(True)), lambda flag: flag), expression)

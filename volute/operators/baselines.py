@@ -65,27 +65,24 @@ def clipped_baseline(readings: DataFrame, sigma: float = 3.0, max_passes: int =
     """Each sensor's NORMAL mean and deviation after values beyond `sigma` deviations were removed, pass after pass.
 
     The readings are read once, into counts of distinct values. What is left of a series is always an interval, so a
-    pass only narrows two bounds, and only series that still lose values take part in the next.
+    pass only narrows two bounds. Short series take all passes in one stage. Where a series had to be split, the bounds
+    are stored after each pass, so that they can be broadcast to its parts.
     """
     counts = distributions.tally(finite_values(readings.where(is_normal())), SERIES_KEY)
     medians = distributions.ranked(counts, SERIES_KEY).groupBy(*SERIES_KEY).agg(distributions.median())
-    passes = [materialize(distributions.describe(counts.join(medians, SERIES_KEY), SERIES_KEY))]
 
-    def is_outlier(value: str) -> Column:
-        return F.abs(F.col(value) - F.col("mean_value")) > sigma * F.col("std_value")
+    def with_counts(series: DataFrame) -> DataFrame:
+        is_split = "block" in counts.columns
+        return counts.join(materialize(series) if is_split else series.hint("shuffle_hash"), SERIES_KEY)
 
+    value = F.col("value")
+    is_outlier = F.abs(value - F.col("mean_value")) > sigma * F.col("std_value")
+    stays = value.between(F.col("min_value"), F.col("max_value")) & ~is_outlier.eqNullSafe(True)
+    left = distributions.describe(with_counts(medians), SERIES_KEY)
+    left = left.withColumns({"at_start": F.col("value_count"), "rounds": F.lit(0)})
     for _ in range(max_passes):
-        unsettled = passes[-1].where(is_outlier("min_value") | is_outlier("max_value"))
-        remaining = counts.join(unsettled, SERIES_KEY).where(~is_outlier("value"))
-        passes.append(materialize(distributions.describe(remaining, SERIES_KEY)))
-
-    history = passes[0]
-    for later in passes[1:]:
-        history = history.unionByName(later)
-    return history.groupBy("machine_id", sensor_name()).agg(
-        F.max("value_count").alias("value_count"),
-        F.min("value_count").alias("kept_count"),
-        (F.count("*") - 1).cast("int").alias("rounds"),
-        F.min_by("mean_value", "value_count").alias("mean_value"),
-        F.min_by("std_value", "value_count").alias("std_value"),
-    )
+        staying = with_counts(left.withColumnRenamed("value_count", "before")).where(stays)
+        left = distributions.describe(staying, [*SERIES_KEY, "at_start", "rounds", "before"])
+        left = left.withColumn("rounds", F.expr("rounds + int(value_count < before)")).drop("before")
+    sizes = F.col("at_start").alias("value_count"), F.col("value_count").alias("kept_count")
+    return left.select("machine_id", sensor_name(), *sizes, "rounds", "mean_value", "std_value")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from volute.functions import payloads
 from volute.functions.clock import parse_time
 from volute.functions.csv_fields import is_decimal, is_label, is_plain_line, leading_field, plain_spelling, split_fields
-from volute.functions.evaluation import once
+from volute.functions.evaluation import compiled_in_parts, once
 from volute.functions.sensors import text_array
 from volute.schema import EXPORT_COLUMNS, EXPORT_FIELDS, SENSOR_PREFIX, SENSORS
 from volute.storage import materialize
@@ -70,7 +70,8 @@ def typed_readings(checked: DataFrame, strict: bool = False) -> DataFrame:
         }
     )
     sensors = [f"fields.{name}" for name in SENSORS]
-    return parsed.selectExpr("file_id", "machine_id", "fields.row_id", "ts", *sensors, "machine_status")
+    label = compiled_in_parts(F.col("fields.row_id")).alias("row_id")
+    return parsed.select("file_id", "machine_id", label, "ts", *sensors, "machine_status")
 
 
 def line_messages(checked: DataFrame) -> DataFrame:

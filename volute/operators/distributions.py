@@ -1,7 +1,7 @@
 """Exact order statistics of groups of any size.
 
 Spark's exact `percentile` keeps a group's distinct values in the memory of one task. Here values are counted first,
-and the counts are ranked in range blocks, so one group can spread over the whole cluster.
+and if a group still has many, they are ranked in range blocks, so that it can spread over the whole cluster.
 """
 
 from collections.abc import Sequence
@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volute.operators.sequences import Total, in_range_blocks, scan
+from volute.operators.sequences import Total, scan, split_if_long
 
 
 def tally(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Store each distinct `value` of a group with its `weight`, the number of times it occurs."""
     counts = values.groupBy(*keys, "value").agg(F.count("*").alias("weight"))
-    return in_range_blocks(counts, *keys, "value")
+    return split_if_long(counts, keys, ["value"])
 
 
 def ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from volute.functions.sensors import is_finite, sensor_name
 from volute.operators.baselines import flagged_rows, normal_levels, with_levels, z_score
 from volute.operators.context import AFTERMATH, RUN_UP, breakdowns, near_anchors, with_coming_breakdowns
 from volute.operators.readings import BLOCK_KEY, SERIES_KEY, finite_cells, per_sensor_arrays, sensor_cells
-from volute.operators.sequences import Total, in_range_blocks, scan
+from volute.operators.sequences import Total, scan, split_if_long
 
 ANCHOR_KEY = ["machine_id", "anchor_row_id"]
 
@@ -62,7 +62,7 @@ def precursor_ranking(readings: DataFrame) -> DataFrame:
         .groupBy(*SERIES_KEY, "value")
         .agg(F.count_if("is_run_up").alias("run_up"), F.count_if(~F.col("is_run_up")).alias("calm"))
     )
-    counts = in_range_blocks(counts, *SERIES_KEY, "value")
+    counts = split_if_long(counts, SERIES_KEY, ["value"])
     ranked = scan(counts, SERIES_KEY, ["value"], before={"calm_below": Total(F.col("calm"))}, levels=1)
     run_up = F.col("run_up").cast("decimal(18,0)")
     series = ranked.groupBy(*SERIES_KEY).agg(

@@ -8,7 +8,7 @@ from volute.functions.sensors import is_missing, sensor_name
 from volute.functions.status import is_broken, is_recovering
 from volute.operators.label_words import label_words, unpacked
 from volute.operators.readings import packed, sensor_cells
-from volute.operators.sequences import Total, in_range_blocks, scan
+from volute.operators.sequences import Total, scan, split_if_long
 from volute.schema import BROKEN, NORMAL, READING_KEY, RECOVERING, SENSORS
 from volute.storage import materialize
 
@@ -62,7 +62,7 @@ def status_distribution(readings: DataFrame) -> DataFrame:
     counts = readings.where(F.col("machine_status").isNotNull()).groupBy("machine_status").count()
     order = ["rarity", "machine_status"]
     ranked = scan(
-        in_range_blocks(counts.withColumns({"rarity": -F.col("count"), "fleet": F.lit(0)}), *order),
+        split_if_long(counts.withColumns({"rarity": -F.col("count"), "fleet": F.lit(0)}), ["fleet"], order),
         ["fleet"],
         order,
         before={"ahead": Total(F.lit(1)), "rows_ahead": Total(F.col("count"))},

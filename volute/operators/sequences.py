@@ -19,6 +19,8 @@ from volute.storage import materialize
 
 BLOCK_BITS_SETTING = "spark.volute.blockBits"
 DEFAULT_BLOCK_BITS = 11
+MAX_SERIES_SETTING = "spark.volute.maxSeriesRows"
+DEFAULT_MAX_SERIES = 250_000
 
 
 @dataclass(frozen=True)
@@ -96,6 +98,15 @@ def in_range_blocks(rows: DataFrame, *order: str, keep: Callable[[DataFrame], Da
     return keep(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
+def split_if_long(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Store rows, and cut them into range blocks only if they turn out to hold a series too long for one task."""
+    stored = materialize(rows)
+    most = int(rows.sparkSession.conf.get(MAX_SERIES_SETTING, str(DEFAULT_MAX_SERIES)))
+    if stored.groupBy(*keys).count().where(F.col("count") > most).isEmpty():
+        return stored
+    return in_range_blocks(stored, *keys, *order)
+
+
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
@@ -107,9 +118,12 @@ def scan(
     """Add to each row figures about all rows of its series that come `before` it or `after` it.
 
     `keys` name a series, in which rows are ordered by `block` and then, without ties, by `order`; none of these may be
-    null. Label blocks are many and take two levels of summaries; range blocks are few and need only one.
+    null. Label blocks are many and take two levels of summaries; range blocks are few and need only one. Rows without a
+    `block` are taken to form short series, which need none.
     """
     before, after = before or {}, after or {}
+    folds = {**before, **after}
+    levels = levels if "block" in rows.columns else 0
     group = [*keys, "block"] if levels else list(keys)
     earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     # A frame that grows is linear in Spark and one that shrinks quadratic, so later rows are read in reverse.
@@ -117,9 +131,8 @@ def scan(
     inside = {name: fold.running().over(earlier) for name, fold in before.items()}
     inside |= {name: fold.running().over(later) for name, fold in after.items()}
     if not levels:
-        return rows.withColumns(inside)
+        return rows.withColumns({name: fold.merge(inside[name], F.lit(None)) for name, fold in folds.items()})
 
-    folds = {**before, **after}
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     summaries = rows.groupBy(*keys, F.col("block").alias("member")).agg(
         *(fold.summary(position, F.max_by).alias(f"own_{name}") for name, fold in before.items()),
