@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -29,6 +30,11 @@ def assert_matches_sql(result: pa.Table, name: str, data_dir: str) -> None:
     assert_same_rows(result, expected)
 
 
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"- `{name}`: " not in readme] == []
+
+
 class TestOddRows:
     setting = "strained", "odd_dir"
 

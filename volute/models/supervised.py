@@ -16,7 +16,7 @@ from volute import storage
 from volute.functions.clock import date_of
 from volute.functions.status import down_flag, is_known, is_normal
 from volute.models.linear import LinearModel, fit_classifier, fit_regressor
-from volute.operators.context import breakdowns, with_coming_breakdowns
+from volute.operators.context import breakdowns, with_rows_left
 from volute.operators.readings import packed, without_copies
 from volute.schema import READING_KEY
 from volute.sinks.folders import dates_in, replace_folder
@@ -57,12 +57,12 @@ def predict_remaining_life(readings: DataFrame, folder: str, horizon: int = PLAN
     """The estimated and the actual labels left until the next breakdown, up to `horizon`, for NORMAL test readings."""
     is_test = on_test_dates(readings)
     training = readings.where(~is_test)
-    examples = _with_rows_left(packed(training.where(is_normal())), training, horizon).where("actual_rows IS NOT NULL")
-    model = fit_regressor(examples.withColumnRenamed("actual_rows", "label"))
+    examples = _with_actual_rows(packed(training.where(is_normal())), training, horizon)
+    model = fit_regressor(examples.withColumnRenamed("actual_rows", "label").where("label IS NOT NULL"))
 
     estimate = F.greatest(F.lit(1.0), F.least(F.lit(float(horizon)), "score")).alias("predicted_rows")
     scored = model.scores(packed(readings.where(is_test & is_normal())))
-    rows = _with_rows_left(scored, readings, horizon).select(*READING_KEY, "actual_rows", estimate)
+    rows = _with_actual_rows(scored, readings, horizon).select(*READING_KEY, "actual_rows", estimate)
     predictions = _publish(model, rows, folder)
 
     def error(guess: Column) -> Column:
@@ -97,16 +97,16 @@ def predict_missing_status(readings: DataFrame, folder: str) -> DataFrame:
 
 
 def _with_risk_label(rows: DataFrame, readings: DataFrame) -> DataFrame:
-    rows = with_coming_breakdowns(without_copies(rows), breakdowns(readings))
-    return rows.withColumn("label", (F.size("coming") > 0).cast("int"))
+    rows = with_rows_left(without_copies(rows), breakdowns(readings))
+    return rows.withColumn("label", F.col("rows_left").isNotNull().cast("int"))
 
 
-def _with_rows_left(rows: DataFrame, readings: DataFrame, horizon: int) -> DataFrame:
+def _with_actual_rows(rows: DataFrame, readings: DataFrame, horizon: int) -> DataFrame:
     anchors = breakdowns(readings)
     last_anchors = anchors.groupBy("machine_id").agg(F.max("anchor_row_id").alias("last_anchor"))
-    rows = with_coming_breakdowns(without_copies(rows.join(last_anchors, "machine_id", "left")), anchors, horizon)
+    rows = with_rows_left(without_copies(rows.join(last_anchors, "machine_id", "left")), anchors, horizon)
     beyond_horizon = F.when(F.col("last_anchor") > F.col("row_id"), horizon)
-    return rows.withColumn("actual_rows", F.coalesce(F.get("coming", 0) - F.col("row_id"), beyond_horizon))
+    return rows.withColumn("actual_rows", F.coalesce("rows_left", beyond_horizon))
 
 
 def _publish(model: LinearModel, predictions: DataFrame, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ sent to the label blocks that it reaches and joined on those, so a reading meets
 readings that lie in their blocks already stay there.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from volute.functions.status import is_broken, is_normal
@@ -42,11 +42,23 @@ def near_anchors(rows: DataFrame, anchors: DataFrame, first: int, last: int) ->
 
 
 def with_coming_breakdowns(rows: DataFrame, anchors: DataFrame, horizon: int = RUN_UP) -> DataFrame:
-    """Add to rows that have their `block` the array `coming`, the sorted anchors 1 to `horizon` labels later."""
-    blocks = _in_reached_blocks(anchors, -horizon, -1).groupBy(*BLOCK_KEY)
-    in_sight = blocks.agg(F.sort_array(F.collect_list("anchor_row_id")).alias("coming"))
-    coming = F.filter("coming", lambda anchor: (anchor - F.col("row_id")).between(1, horizon))
-    return rows.join(in_sight, BLOCK_KEY, "left").withColumn("coming", F.coalesce(coming, F.array()))
+    """Pair rows that have their `block` with each anchor 1 to `horizon` labels later, or else with a null one.
+
+    `is_next` is true exactly once for each row, at the nearest anchor.
+    """
+    earlier = F.lag("anchor_row_id").over(Window.partitionBy(*BLOCK_KEY).orderBy("anchor_row_id"))
+    renamed = {name: f"anchor_{name}" for name in BLOCK_KEY}
+    sent = _in_reached_blocks(anchors, -horizon, -1).withColumn("earlier", earlier).withColumnsRenamed(renamed)
+    same_block = [F.col(own) == F.col(other) for own, other in renamed.items()]
+    pairs = rows.join(sent, [*same_block, (F.col("anchor_row_id") - F.col("row_id")).between(1, horizon)], "left")
+    is_next = F.col("earlier").isNull() | (F.col("earlier") <= F.col("row_id"))
+    return pairs.withColumn("is_next", is_next).drop("earlier", *renamed.values())
+
+
+def with_rows_left(rows: DataFrame, anchors: DataFrame, horizon: int = RUN_UP) -> DataFrame:
+    """Add to rows that have their `block` the `rows_left` until the next anchor; null if it is beyond `horizon`."""
+    nearest = with_coming_breakdowns(rows, anchors, horizon).where("is_next")
+    return nearest.select(*rows.columns, (F.col("anchor_row_id") - F.col("row_id")).alias("rows_left"))
 
 
 def _status_context(readings: DataFrame, anchors: DataFrame, first: int, last: int) -> DataFrame:

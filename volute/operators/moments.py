@@ -63,7 +63,7 @@ def pair_moments(rows: DataFrame, keep: RowFilter | None = None) -> DataFrame:
 
 
 def fleet_moments(rows: DataFrame, width: int, keep: RowFilter | None = None) -> Moments:
-    """Fetch the moments of all rows together, whose `sensors` have `width` elements."""
+    """Fetch the moments of all rows together: one entry for each pair of the `width` elements of `sensors`."""
     moments = Moments(*np.zeros((4, width, width)))
     for pair in pair_moments(rows.withColumn("machine_id", F.lit(0).cast("bigint")), keep).collect():
         both_ways = [pair.sensor_a, pair.sensor_b], [pair.sensor_b, pair.sensor_a]

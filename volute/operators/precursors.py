@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from volute.functions.sensors import is_finite, sensor_name
 from volute.operators.baselines import flagged_rows, normal_levels, with_levels, z_score
-from volute.operators.context import AFTERMATH, RUN_UP, breakdowns, near_anchors, with_coming_breakdowns
+from volute.operators.context import AFTERMATH, RUN_UP, breakdowns, near_anchors, with_coming_breakdowns, with_rows_left
 from volute.operators.readings import BLOCK_KEY, SERIES_KEY, finite_cells, per_sensor_arrays, sensor_cells
 from volute.operators.sequences import Total, scan, split_if_long
 
@@ -55,8 +55,8 @@ def precursor_ranking(readings: DataFrame) -> DataFrame:
     Pairs are counted, never formed: a run-up value wins against the calm values below it in sorted order. Counts are
     exact decimals; `pair_count` is null if it no longer fits 64 bits, which leaves `auc` and `position` unaffected.
     """
-    normal = with_coming_breakdowns(flagged_rows(readings).where("is_normal"), breakdowns(readings))
-    cells = sensor_cells(normal.select("machine_id", (F.size("coming") > 0).alias("is_run_up"), "sensors"))
+    normal = with_rows_left(flagged_rows(readings).where("is_normal"), breakdowns(readings))
+    cells = sensor_cells(normal.select("machine_id", F.col("rows_left").isNotNull().alias("is_run_up"), "sensors"))
     counts = (
         cells.where(is_finite(F.col("value")))
         .groupBy(*SERIES_KEY, "value")
@@ -95,15 +95,13 @@ def backtest_limits(readings: DataFrame, sigmas: tuple[int, ...] = (2, 3, 4, 5,
         .groupBy(*BLOCK_KEY, "row_id")
         .agg(F.max("distance").alias("peak"))
     )
-    peaks = with_coming_breakdowns(flagged, anchors)
-    # A reading appears once for each breakdown it announces, and counts as flagged only the first time.
-    warnings = peaks.select("machine_id", "peak", F.posexplode_outer("coming").alias("repeat", "anchor_row_id"))
-    first_time = F.coalesce("repeat", F.lit(0)) == 0
+    # A reading appears once for each breakdown it announces, and counts as flagged only for the next.
     per_anchor = (
-        warnings.unionByName(anchors, allowMissingColumns=True)
+        with_coming_breakdowns(flagged, anchors)
+        .unionByName(anchors, allowMissingColumns=True)
         .groupBy(*ANCHOR_KEY)
         .agg(
-            F.array(*(F.count_if(first_time & (F.col("peak") > sigma)) for sigma in sigmas)).alias("flags"),
+            F.array(*(F.count_if(F.col("is_next") & (F.col("peak") > sigma)) for sigma in sigmas)).alias("flags"),
             F.max("peak").alias("highest"),
         )
     )

@@ -50,7 +50,8 @@ class CleanedTable:
         """
         self.folder.finish_pending()
         stored = self.read()
-        versions = stored.select(*READING_KEY, F.struct("delivery_id", "date").alias("stored"))
+        delivered = stored.join(_keys(deliveries), READING_KEY, "left_semi")
+        versions = delivered.select(*READING_KEY, F.struct("delivery_id", "date").alias("stored"))
         is_newer = F.col("stored.delivery_id").isNull() | (F.col("delivery_id") > F.col("stored.delivery_id"))
         changes = materialize(clean(newest_deliveries(deliveries)).join(versions, READING_KEY, "left").where(is_newer))
 
@@ -85,13 +86,17 @@ class DailyStatsTable:
         columns = [*READING_KEY, "machine_status", date_of()]
         regular, late = readings.select(*columns), deliveries.select(*columns, "delivery_id")
         versions = regular.unionByName(late.drop("delivery_id"))
-        dates = dates_in(versions.join(changed.select(*READING_KEY), READING_KEY, "left_semi"))
+        dates = dates_in(versions.join(_keys(changed), READING_KEY, "left_semi"))
         if dates:
-            uncorrected = regular.where(on_dates(dates)).join(late, READING_KEY, "left_anti")
+            uncorrected = regular.where(on_dates(dates)).join(_keys(late), READING_KEY, "left_anti")
             current = uncorrected.unionByName(newest_deliveries(late).where(on_dates(dates)).drop("delivery_id"))
             self.folder.replace_dates(_stats(current, refreshed=True), dates)
 
 
+def _keys(deliveries: DataFrame) -> DataFrame:
+    return deliveries.select(*READING_KEY).distinct()
+
+
 def _stats(readings: DataFrame, refreshed: bool) -> DataFrame:
     counts = label_words(readings, "date", "machine_status").select("*", anomaly_flag())
     return daily.status_stats(counts, weight=F.col("readings")).withColumn("refreshed", F.lit(refreshed))

@@ -67,7 +67,8 @@ class KeyedTable:
 
     The latest row of a key wins, unless `totals` maps the other columns to aggregates that add up a key's rows.
     Every `fold_every`-th batch folds the batches since the last fold into its own folder, and folds are folded in
-    turn, so that a read opens only a few folders however long the stream has run.
+    turn, so that a read opens only a few folders however long the stream has run. Nothing is deleted; folders other
+    than the `live_batches` of the last two batches may be archived.
     """
 
     spark: SparkSession
