@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import made_up
-from volute.operators.sequences import BLOCK_BITS_SETTING, MAX_SERIES_SETTING
-from volute.sources.copies import MAX_REPEATED_SETTING
+from volute.settings import BLOCK_BITS, MAX_REPEATED_READINGS, MAX_SERIES_ROWS, SMALL_TABLE_BYTES
 from volute.sources.tables import read_readings
 
 
@@ -29,6 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         ),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "UTC",
+        SMALL_TABLE_BYTES.key: "0",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
@@ -42,9 +42,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def strained(spark: SparkSession) -> SparkSession:
     """A session in which small tables take the paths of large ones, in a zone with daylight-saving time."""
     session = spark.newSession()
-    session.conf.set(BLOCK_BITS_SETTING, "3")
-    session.conf.set(MAX_SERIES_SETTING, "2")
-    session.conf.set(MAX_REPEATED_SETTING, "10")
+    session.conf.set(BLOCK_BITS.key, "3")
+    session.conf.set(MAX_SERIES_ROWS.key, "2")
+    session.conf.set(MAX_REPEATED_READINGS.key, "10")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")

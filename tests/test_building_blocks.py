@@ -74,6 +74,13 @@ def test_a_keyed_table_keeps_the_latest_rows_through_folds_removals_and_replays(
     assert_same_rows(table.read(), expected.items())
 
 
+def test_a_keyed_table_of_totals_counts_each_batch_once_through_folds(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key int, value bigint", ["key"], {"value": F.sum}, fold_every=2)
+    for batch_id in (0, 1, 1, 2, 3, 4):
+        table.upsert(small_frame(spark, [(0, 10**batch_id)], table.schema), batch_id)
+    assert_same_rows(table.read(), [(0, 11111)])
+
+
 def test_a_keyed_table_reads_few_folders_however_many_batches_it_had(spark):
     table = KeyedTable(spark, "unused", "key int", ["key"])
     assert max(len(table.live_batches(count)) for count in range(100_000)) < 40

@@ -18,7 +18,7 @@ from volute.schema import BROKEN, NORMAL, RECOVERING
 from volute.sinks.folders import DatedFolder
 from volute.sinks.warehouse import Warehouse
 from volute.sources.tables import read_readings, read_table
-from volute.streaming.alerts import BreakdownAlerts
+from volute.streaming.alerts import BaselineAlerts, BreakdownAlerts
 from volute.streaming.live_tables import DailySummary
 
 SATURDAY, SUNDAY, MONDAY = (date(2024, 3, day) for day in (9, 10, 11))
@@ -96,6 +96,23 @@ def test_any_query_can_be_stored(spark, odd_dir, tmp_path):
     assert_same_rows(pq.read_table(tmp_path / "bounds"), run_sql(sql_of("time_bounds"), odd_dir))
 
 
+def test_the_corrections_command_loads_and_corrects_both_tables(spark, odd_dir, tmp_path):
+    tables = {"readings": f"{odd_dir}/readings.parquet", "deliveries": f"{odd_dir}/late_readings.parquet"}
+    assert run("corrections", "--load", **tables, out=tmp_path) == 0
+    cleaned, stats = CleanedTable(spark, f"{tmp_path}/cleaned"), DailyStatsTable(spark, f"{tmp_path}/daily_stats")
+    assert_same_rows(cleaned.read(), run_sql(sql_of("late_readings_upsert"), odd_dir))
+    assert_same_rows(stats.read(), run_sql(sql_of("incremental_daily_refresh"), odd_dir))
+
+
+def test_models_are_trained_and_applied_from_the_command_line(spark, odd_dir, tmp_path):
+    readings, topic = f"{odd_dir}/readings.parquet", f"{odd_dir}/topic_messages.parquet"
+    assert run("train", "missing_status", readings=readings, out=tmp_path / "model") == 0
+    assert {"model.json", "quality.json", "predictions"} <= {path.name for path in (tmp_path / "model").iterdir()}
+    assert run("warn", "baseline_alerts", readings=readings, topic=topic, out=tmp_path / "job") == 0
+    warnings = BaselineAlerts(spark, f"{tmp_path}/job").output.read()
+    assert_same_rows(warnings, run_sql(sql_of("stream_baseline_alerts"), odd_dir))
+
+
 def test_deliveries_may_be_applied_in_portions_out_of_order_and_twice(spark, odd_dir, tmp_path):
     table, deliveries = CleanedTable(spark, str(tmp_path)), read_table(spark, odd_dir, "late_readings")
     table.load(read_readings(spark, odd_dir))

@@ -62,6 +62,13 @@ def test_shares_leave_out_null_statuses_and_ties_rank_by_code_point(strained):
     assert_same_rows(shares, [("b", 2, 40.0, 1), ("", 1, 20.0, 2), ("Ａ", 1, 20.0, 3), ("\U0001f527", 1, 20.0, 4)])
 
 
+def test_a_sensor_is_dead_without_any_value_or_beyond_a_chosen_missing_share(spark):
+    rows = [reading(0, sensor_00=0.0), reading(1, sensor_00=math.nan), reading(0, machine_id=2)]
+    readings, first = frame(spark, "readings", rows), F.col("sensor") == "sensor_00"
+    assert rows_of(profiling.dead_sensors(readings).where(first)) == [(2, "sensor_00", 1, False)]
+    assert profiling.dead_sensors(readings, missing_share=0.5).where(first).where("fleet_wide").count() == 2
+
+
 def test_contexts_include_both_ends_stop_at_the_edge_of_the_log_and_never_mix_machines(spark):
     statuses = {2: BROKEN, 5: None, 7: RECOVERING, 8: RECOVERING, 38: BROKEN}
     rows = [reading(label, statuses.get(label, NORMAL)) for label in range(40) if label != 35]

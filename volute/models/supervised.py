@@ -47,8 +47,9 @@ def predict_breakdowns(readings: DataFrame, folder: str) -> DataFrame:
     predictions = _publish(model, _with_risk_label(scored, readings).select(*READING_KEY, "label", "risk"), folder)
 
     tested, positives = predictions.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
-    area = evaluator.evaluate(predictions) if 0 < positives < tested else None
+    # Risks within a percent of each other count as tied, which lets the evaluator add them up before it sorts.
+    graded = predictions.select("label", F.round(F.log(F.col("risk") + 1e-300), 2).alias("rawPrediction"))
+    area = BinaryClassificationEvaluator().evaluate(graded) if 0 < positives < tested else None
     _report(predictions, folder, {"test_readings": tested, "run_up_readings": positives, "roc_auc": area})
     return predictions
 

@@ -15,13 +15,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from volute.settings import BLOCK_BITS, MAX_SERIES_ROWS
 from volute.storage import materialize
 
-BLOCK_BITS_SETTING = "spark.volute.blockBits"
-DEFAULT_BLOCK_BITS = 11
-MAX_SERIES_SETTING = "spark.volute.maxSeriesRows"
-DEFAULT_MAX_SERIES = 250_000
-
 
 @dataclass(frozen=True)
 class Nearest:
@@ -71,12 +67,13 @@ class Greatest:
         return F.greatest(inside, outside)
 
 
+# A fold says how it runs over the rows of a block, how a whole block is summarised, and how the two are merged.
 Folds = Mapping[str, Nearest | Total | Greatest]
 
 
 def block_bits(rows: DataFrame) -> int:
     """The base-2 logarithm of the number of labels in a label block."""
-    return int(rows.sparkSession.conf.get(BLOCK_BITS_SETTING, str(DEFAULT_BLOCK_BITS)))
+    return BLOCK_BITS.get(rows.sparkSession)
 
 
 def in_label_blocks(rows: DataFrame, label: str = "row_id") -> DataFrame:
@@ -101,8 +98,7 @@ def in_range_blocks(rows: DataFrame, *order: str, keep: Callable[[DataFrame], Da
 def split_if_long(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Store rows, and cut them into range blocks only if they turn out to hold a series too long for one task."""
     stored = materialize(rows)
-    most = int(rows.sparkSession.conf.get(MAX_SERIES_SETTING, str(DEFAULT_MAX_SERIES)))
-    if stored.groupBy(*keys).count().where(F.col("count") > most).isEmpty():
+    if stored.groupBy(*keys).count().where(F.col("count") > MAX_SERIES_ROWS.get(rows.sparkSession)).isEmpty():
         return stored
     return in_range_blocks(stored, *keys, *order)
 

@@ -79,11 +79,11 @@ class KeyedTable:
     fold_every: int = 8
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Record the changes of a batch; every batch must. A row with a true `removed` column takes its key out."""
+        """Record a batch's changes, one row per key; every batch must. A true `removed` column takes a key out."""
         changes = rows if "removed" in rows.columns else rows.withColumn("removed", F.lit(False))
         changes = changes.withColumn("version", F.lit(batch_id).cast("bigint")).selectExpr(*self._log.columns)
         folded = sorted(set(self.live_batches(batch_id)) - set(self.live_batches(batch_id + 1)))
-        if folded or self.totals:
+        if folded:
             changes = self._merge(self._log.read(folded).unionByName(changes))
         self._log.append(changes, batch_id)
 

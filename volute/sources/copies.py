@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from volute.operators.label_words import WORD_KEY, label_words, word_of
 from volute.operators.readings import mark_distinct
 from volute.schema import READING_KEY
+from volute.settings import MAX_REPEATED_READINGS
 from volute.storage import materialize
 
-MAX_REPEATED_SETTING = "spark.volute.maxRepeatedReadings"
-DEFAULT_MAX_REPEATED = 2_000_000
-
 
 def skip_copies(stored: DataFrame) -> DataFrame:
     """Readings that come straight from Parquet, each once and marked as distinct.
@@ -28,7 +26,7 @@ def skip_copies(stored: DataFrame) -> DataFrame:
     repeated_at_most = affected.agg(F.sum("keys")).first()[0]
     if not repeated_at_most:
         return mark_distinct(stored)
-    if repeated_at_most > int(stored.sparkSession.conf.get(MAX_REPEATED_SETTING, str(DEFAULT_MAX_REPEATED))):
+    if repeated_at_most > MAX_REPEATED_READINGS.get(stored.sparkSession):
         return stored
 
     rows = stored.select("*", "_metadata.file_path", "_metadata.row_index")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from volute.schema import TABLES
+from volute.settings import SMALL_TABLE_BYTES
 from volute.sources.copies import skip_copies
+from volute.storage import size_of
 
 # Bounds what a stream caches, and what it must redo after a failure, while it works off a backlog.
 BATCH_BYTES = 256 * 2**30
@@ -20,8 +22,10 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_for_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the logs for statistics that count each reading once, skipping copies in the scan where that is possible."""
-    return skip_copies(read_readings(spark, data_dir))
+    """Read the logs for statistics that count each reading once, skipping copies in the scan where that pays."""
+    readings = read_readings(spark, data_dir)
+    is_small = size_of(spark, f"{data_dir}/readings.parquet") < SMALL_TABLE_BYTES.get(spark)
+    return readings if is_small else skip_copies(readings)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:

@@ -89,14 +89,14 @@ class SensorWindows(StreamJob):
         return first_copies(readings, ["machine_id", "digest"])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        starts = F.array(*(F.col("step_start") - minutes(back) for back in range(0, self.length, self.step)))
+        starts = F.array(*(floor_time("ts", self.step) - minutes(back) for back in range(0, self.length, self.step)))
         with cached(batch):
             # Deduplication scatters neighbours; together again, they are summed before one row per sensor is shuffled.
             readings = batch.repartitionByRange("machine_id", "ts", "digest")
-            steps = (
-                sensor_cells(readings.select("machine_id", floor_time("ts", self.step).alias("step_start"), "sensors"))
+            windows = (
+                sensor_cells(readings.select("machine_id", F.explode(starts).alias("window_start"), "sensors"))
                 .where(F.col("value").isNotNull())
-                .groupBy("machine_id", "step_start", "sensor")
+                .groupBy(*self.output.keys)
                 .agg(
                     F.count("*").alias("value_count"),
                     F.avg("value").alias("mean_value"),
@@ -104,5 +104,4 @@ class SensorWindows(StreamJob):
                     F.max("value").alias("max_value"),
                 )
             )
-            parts = steps.withColumn("window_start", F.explode(starts))
-            self.output.upsert(parts.withColumn("sensor", sensor_name(sensors=SENSORS)), batch_id)
+            self.output.upsert(windows.withColumn("sensor", sensor_name(sensors=SENSORS)), batch_id)
