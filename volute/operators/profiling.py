@@ -30,13 +30,14 @@ def first_rows(readings: DataFrame, count: int = 5) -> DataFrame:
 
 def column_profile(readings: DataFrame) -> DataFrame:
     """The type, number of values and missing share of each column but the key, in one pass. NaN is missing."""
-    entries = [
-        f"struct('{name}' AS column_name, '{kind.removesuffix('_ntz')}' AS data_type, count(*) AS row_count, "
-        f"{f'count_if(NOT isnan(`{name}`) AND `{name}` IS NOT NULL)' if kind == 'double' else f'count(`{name}`)'} "
-        "AS non_null_count)"
-        for name, kind in readings.drop(*READING_KEY).dtypes
-    ]
-    profile = readings.selectExpr(f"array({', '.join(entries)}) AS columns").select(F.inline("columns"))
+
+    def entry(name: str, kind: str) -> str:
+        values = f"count_if(`{name}` != double('NaN'))" if kind == "double" else f"count(`{name}`)"
+        labels = f"'{name}' AS column_name, '{kind.removesuffix('_ntz')}' AS data_type"
+        return f"struct({labels}, count(*) AS row_count, {values} AS non_null_count)"
+
+    entries = ", ".join(entry(name, kind) for name, kind in readings.drop(*READING_KEY).dtypes)
+    profile = readings.selectExpr(f"array({entries}) AS columns").select(F.inline("columns"))
     missing = F.col("row_count") - F.col("non_null_count")
     return profile.withColumn("missing_pct", F.try_divide(missing * 100, F.col("row_count")))
 
@@ -55,7 +56,7 @@ def dead_sensors(readings: DataFrame, missing_share: float = 1.0) -> DataFrame:
 
 
 def status_distribution(readings: DataFrame) -> DataFrame:
-    """The count, share and rank of each non-null status.
+    """The count, share and rank of each non-null status, most frequent first.
 
     Loggers write fault dumps into the status, so there may be too many different ones to rank in one task.
     """
@@ -75,7 +76,7 @@ def status_distribution(readings: DataFrame) -> DataFrame:
         "count",
         (F.col("count") / total * 100).alias("share_pct"),
         (F.col("ahead") + 1).cast("int").alias("position"),
-    )
+    ).orderBy("position")
 
 
 def time_bounds(readings: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volute.functions.sensors import is_finite, sensor_array
+from volute.functions.evaluation import compiled_in_parts
+from volute.functions.sensors import is_finite, sensor_array, sensor_columns
 from volute.operators.sequences import in_label_blocks
-from volute.schema import LIVE_SENSORS, READING_KEY
+from volute.schema import LIVE_SENSORS, READING_KEY, SENSORS
 
 BLOCK_KEY = ["machine_id", "block"]
 SERIES_KEY = ["machine_id", "sensor"]
@@ -55,6 +56,13 @@ def packed(readings: DataFrame, *columns: str | Column, sensors: Sequence[str] =
     return mark_distinct(rows) if is_distinct(readings) else rows
 
 
+def compacted(readings: DataFrame) -> DataFrame:
+    """The readings table with each reading once and neighbours together, so that later jobs find no copies to shed."""
+    rows = distinct_in_blocks(packed(readings, "ts", "machine_status", sensors=SENSORS))
+    table = rows.sortWithinPartitions(*READING_KEY).selectExpr(*READING_KEY, "ts", *sensor_columns(), "machine_status")
+    return table.withColumn("ts", compiled_in_parts(F.col("ts")))
+
+
 def sensor_cells(rows: DataFrame) -> DataFrame:
     """Replace `sensors` by one row per element: `sensor`, its place, and `value`."""
     return rows.select("*", F.posexplode("sensors").alias("sensor", "value")).drop("sensors")

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from volute.functions.clock import date_of
-from volute.functions.sensors import sensor_columns
 from volute.functions.status import anomaly_flag
 from volute.operators import daily
 from volute.operators.cleaning import clean
 from volute.operators.deliveries import newest_deliveries
 from volute.operators.label_words import label_words
-from volute.operators.readings import packed, without_copies
-from volute.schema import LIVE_SENSOR_FIELDS, LIVE_SENSORS, READING_KEY
+from volute.operators.readings import compacted, is_distinct
+from volute.schema import LIVE_SENSOR_FIELDS, READING_KEY
 from volute.sinks.folders import DatedFolder, dates_in, on_dates
 from volute.storage import materialize
 
@@ -38,9 +37,9 @@ class CleanedTable:
 
     def load(self, readings: DataFrame) -> None:
         """Replace the table with the regular load."""
-        rows = without_copies(packed(readings, "ts", "machine_status"))
-        columns = [*READING_KEY, "bigint(NULL) AS delivery_id", "ts", *sensor_columns(LIVE_SENSORS), "machine_status"]
-        self.folder.replace(clean(rows.selectExpr(*columns)))
+        cleaned = clean(readings if is_distinct(readings) else compacted(readings))
+        undelivered = cleaned.withColumn("delivery_id", F.lit(None).cast("bigint"))
+        self.folder.replace(undelivered.selectExpr(*self.folder.schema.names))
 
     def apply(self, deliveries: DataFrame) -> None:
         """Insert new readings and replace corrected ones, rewriting only the dates that gain or lose a row.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from volute.operators import daily, deliveries
 from volute.operators.cleaning import clean, with_calendar_and_anomaly
+from volute.operators.readings import compacted
 from volute.plans import marts
 from volute.plans.corrections import CleanedTable, DailyStatsTable
 from volute.queries.sql_parts import BREAKDOWN_FIGURES, STATUS_FIGURES
@@ -62,6 +63,14 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_READINGS_SQL = f"SELECT machine_id, row_id, {_CLEANED_COLUMNS} FROM readings"
 
 
+def compact_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw readings without copies, to be stored once so that later statistics need not shuffle to remove them."""
+    return compacted(read_readings(spark, data_dir))
+
+
+COMPACT_READINGS_SQL = "SELECT DISTINCT * FROM readings"
+
+
 def late_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned readings, merge the late deliveries into them, and return the stored table."""
     table = CleanedTable(spark, scratch_path(spark, "cleaned"))

@@ -46,7 +46,9 @@ class DowntimeIncidents(StreamJob):
         )
         with storage.cached(slots):
             reach = slots.groupBy("machine_id").agg((F.min("first_ts") - minutes(self.gap)).alias("since"))
-            stored = self.output.read(before=batch_id).join(reach, "machine_id").where("last_ts >= since")
+            # Spark applies a semi-join before the table merges its versions, so other machines' are never shuffled.
+            history = self.output.read(before=batch_id).join(reach, "machine_id", "left_semi")
+            stored = history.join(reach, "machine_id").where("last_ts >= since")
             self.output.upsert(self._changes(stored.unionByName(slots, allowMissingColumns=True)), batch_id)
 
     def _changes(self, spans: DataFrame) -> DataFrame:
