@@ -91,13 +91,17 @@ def _small_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _k_means(points: DataFrame, count: int, seed: int) -> np.ndarray:
-    """The centres of at most `count` clusters of each `point` with its `weight`."""
+    """The centres of at most `count` clusters of each `point` with its `weight`.
+
+    One run can end in a poor local optimum, so the better of a spread-out and a random start is taken.
+    """
     if points.isEmpty():
         return np.zeros((1, len(LIVE_SENSORS)))
     features = points.select(array_to_vector("point").alias("features"), "weight")
     # The block solver fails where there are fewer distinct points than clusters.
-    model = KMeans(k=count, seed=seed, tol=0.02, weightCol="weight", solver="row").fit(features)
-    return np.array(model.clusterCenters())
+    learner = KMeans(k=count, seed=seed, tol=0.02, weightCol="weight", solver="row")
+    models = [learner.setInitMode(start).fit(features) for start in ("k-means||", "random")]
+    return np.array(min(models, key=lambda model: model.summary.trainingCost).clusterCenters())
 
 
 def _nearest_centre(centres: np.ndarray) -> Column:

@@ -18,6 +18,7 @@ from volute.storage import materialize
 REJECTED_LINES = "file_id bigint, line_no bigint, machine_id bigint, reason string, bad_sensor string, line_text string"
 STANDARD_HEADER = ",".join(EXPORT_COLUMNS)
 
+# Where a file has its time, status and sensors, with the names and the JSON keys of those sensors.
 _LAYOUT = "struct<time_at: int, status_at: int, is_sensor: array<boolean>, sensors: array<string>, keys: array<string>>"
 _BROADCAST_HEADER_BYTES = 8 * 1024 * 1024
 

@@ -36,6 +36,8 @@ _MARGIN = 1e-6
 
 def cusum_alarms(readings: DataFrame, slack: float = 1.0, limit: float = 10.0) -> DataFrame:
     """The NORMAL readings at which a sensor's summed excess over `slack` standard deviations passes `limit`."""
+    if slack < 0:
+        raise ValueError("The slack must not be negative.")
     blocks = normal_scores(readings).groupBy(*BLOCK_KEY)
     pieces = materialize(blocks.applyInArrow(lambda block: _chart_block(block, slack, limit), _PIECES))
     settled = pieces.select(*SERIES_KEY, F.inline(F.arrays_zip("alarm_labels", "alarm_sums")))
@@ -95,7 +97,8 @@ def _chart_chains(batches: Iterator[pa.RecordBatch], slack: float, limit: float)
         arrays = (batch[name].to_pandas() for name in ("end_sums", "labels", "scores"))
         for key, start, labels, scores in zip(keys, *arrays):
             if key != chain:
-                chain, (upper, lower) = key, (0.0, 0.0) if start is None else start.tolist()
+                chain = key
+                upper, lower = (0.0, 0.0) if start is None else start.tolist()
             for label, z in zip(labels.tolist(), scores.tolist()):
                 upper, lower = max(0.0, upper + (z - slack)), max(0.0, lower + (-z - slack))
                 if upper > limit or lower > limit:
