@@ -1,5 +1,7 @@
 """The sizes at which jobs change their strategy. Each can be set in the Spark session, and none changes a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -17,6 +19,19 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Replace Spark's defaults for a while. A value that the session has set itself stays as it is."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 # A label block spans 2 to this power of labels.
 BLOCK_BITS = Setting("spark.volute.blockBits", 11)
 # The most distinct values of one series that are ranked in a single task.
