@@ -10,14 +10,14 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 * 2**20
 
 
-def slices(batches: Iterable[pa.Array | pa.RecordBatch], column: str | None = None) -> Iterator:
-    """Cut arrays of texts, or record batches with texts in `column`, into slices of about `SLICE_BYTES`.
+def slices(batches: Iterable[pa.Array | pa.RecordBatch], column: str | None = None, size: int = SLICE_BYTES) -> Iterator:
+    """Cut arrays of texts, or record batches with texts in `column`, into slices of about `size` bytes.
 
     A row is never split, and no slice is empty.
     """
     for batch in batches:
         sizes = pc.binary_length(batch[column] if column else batch).fill_null(0).to_numpy()
-        _, starts = np.unique(offsets_of(sizes)[:-1] // SLICE_BYTES, return_index=True)
+        _, starts = np.unique(offsets_of(sizes)[:-1] // size, return_index=True)
         for start, end in zip(starts, [*starts[1:], len(sizes)]):
             yield batch.slice(start, end - start)
 
