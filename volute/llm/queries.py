@@ -8,11 +8,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volute.llm import exact_dedup, language_id, packing, sentence_pieces
+from volute.llm import exact_dedup, jaccard_join, language_id, packing, sentence_pieces, suffix_tree, surrogates, warc
+from volute.storage import scratch_path
 
 SEQUENCE_TOKENS = 2048
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 PIECE_MODEL = "piece_bpe_32k.model"
+# Spark keeps settings with "secret" in their name out of its logs.
+SURROGATE_SECRET = "spark.volute.surrogateSecret"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +43,36 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return packing.pack(summaries, SEQUENCE_TOKENS)
 
 
+def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data and secrets, and how many of which kinds it had."""
+    return surrogates.replace_entities(read_documents(spark, data_dir), surrogate_key(spark)).select(
+        "doc_id",
+        "text",
+        F.size("spans").cast("long").alias("n_replaced"),
+        F.array_join(F.array_sort(F.array_distinct("spans.kind")), " ").alias("kinds"),
+    )
+
+
+def surrogate_key(spark: SparkSession) -> bytes | None:
+    """The key in the session's `spark.volute.surrogateSecret`, if it has one."""
+    return spark.conf.get(SURROGATE_SECRET, "").encode() or None
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the first of those that four-word shingles link it with at a similarity of 0.85."""
+    groups = jaccard_join.near_duplicates(read_documents(spark, data_dir), width=4, threshold=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a suffix tree of nine tenths of them; the others are marked `held_out`."""
+    docs, held_out = read_documents(spark, data_dir), _is_in_fold(0, folds=10)
+    tree = suffix_tree.fit(docs.where(~held_out))
+    train_tokens = F.lit(tree.tokens).cast("long").alias("train_tokens")
+    scores = suffix_tree.score(docs, tree)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those with its text, white space aside."""
     return exact_dedup.exact_duplicates(read_documents(spark, data_dir)).drop("text_hash")
@@ -61,6 +94,18 @@ def encode_sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: st
     )
 
 
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives in scratch space, and describe each record as it is read back."""
+    index = warc.write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), scratch_path(spark, "archives"))
+    summary = F.struct(
+        F.length("payload").cast("long").alias("payload_bytes"),
+        warc.sha1_base32(F.col("payload")).alias("payload_digest"),
+    )
+    records = warc.read_records(index).select("page_id", "record_id", "record_type", "refers_to", summary.alias("payload"))
+    resolved = warc.resolve_revisits(records)
+    return resolved.select("page_id", "payload.*", "record_type", F.col("refers_to_page").alias("refers_to"))
+
+
 def _is_in_fold(fold: int, folds: int) -> Column:
     """A split that depends on the id alone. A document without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
