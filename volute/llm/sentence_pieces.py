@@ -193,7 +193,13 @@ class _Decoder:
         starts, ends = bounds[:-1].copy(), bounds[1:]
         filled = starts < ends
         starts[filled] += self._has_prefix[ids[np.searchsorted(places, starts[filled], "right") - 1]]
-        return pa.array([_text_of(data[start:end].tobytes()) for start, end in zip(starts, ends)], pa.string())
+        # Bytes on either side of a control id never form one character.
+        controls = places[1:][np.diff(places) == 0]
+        texts = [
+            "".join(_text_of(run.tobytes()) for run in np.split(data[start:end], controls[first:last] - start))
+            for start, end, first, last in zip(starts, ends, *np.searchsorted(controls, [starts, ends]))
+        ]
+        return pa.array(texts, pa.string())
 
 
 def _text_of(data: bytes) -> str:
