@@ -36,7 +36,8 @@ def prose(seed: int, words: int, syllables: str = "th er an in on re ed ou st ea
 def odd_rows() -> list[tuple]:
     """Odd texts, a very long one, a repeated row, rows that share an id, and rows without one."""
     rows = [*enumerate(ODD_TEXTS), (-5, prose(1, 60_000))]
-    return rows + [(50, prose(2, 30))] * 2 + [(51, prose(3, 30)), (51, prose(4, 30)), (None, prose(2, 30)), (None, prose(5, 9))]
+    rows += [(50, prose(2, 30))] * 2 + [(51, prose(3, 30)), (51, prose(4, 30))]
+    return rows + [(None, prose(2, 30)), (None, prose(5, 9))]
 
 
 def documents(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string") -> DataFrame:

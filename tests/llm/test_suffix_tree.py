@@ -95,7 +95,7 @@ def test_the_longest_context_tells_texts_of_the_same_words_apart(spark, strained
     assert usual.base_score == pytest.approx(crossed.base_score) and usual.score > crossed.score + 4
 
 
-def test_the_sample_corpus_has_exact_counts_and_the_tree_beats_its_root_on_held_out_text(spark, sample_dir, sample_rows):
+def test_counts_are_exact_and_the_tree_beats_its_root_on_held_out_text(spark, sample_dir, sample_rows):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id, _ in sample_rows}
     root = PlainTree([text for doc_id, text in sample_rows if not held_out[doc_id]], depth=0)
     expected = [

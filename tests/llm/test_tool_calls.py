@@ -110,7 +110,8 @@ def test_nulls_long_texts_repeated_rows_and_tied_turns(linked):
 
 def test_an_empty_table_stays_empty_and_no_python_runs(strained):
     assert link_tool_calls(documents(strained, [], MESSAGES), TOOLS).count() == 0
-    plan = link_tool_calls(documents(strained, ROWS[:2], MESSAGES), TOOLS)._jdf.queryExecution().executedPlan().toString()
+    linked = link_tool_calls(documents(strained, ROWS[:2], MESSAGES), TOOLS)
+    plan = linked._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Python" not in plan and "Arrow" not in plan
 
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 * 2**20
 
 
-def slices(batches: Iterable[pa.Array | pa.RecordBatch], column: str | None = None, size: int = SLICE_BYTES) -> Iterator:
+def slices(batches: Iterable, column: str | None = None, size: int = SLICE_BYTES) -> Iterator:
     """Cut arrays of texts, or record batches with texts in `column`, into slices of about `size` bytes.
 
     A row is never split, and no slice is empty.

@@ -143,7 +143,8 @@ def written_like(surrogate: str, kind: str, written: str) -> str:
         characters = iter(surrogate)
         return "".join(next(characters) if old.isalnum() else old for old in written) + "".join(characters)
     if kind in ("email", "ipv6"):
-        return "".join(new.upper() if old.isupper() else new for new, old in zip(surrogate, written.ljust(len(surrogate))))
+        pairs = zip(surrogate, written.ljust(len(surrogate)))
+        return "".join(new.upper() if old.isupper() else new for new, old in pairs)
     return surrogate.upper() if kind.endswith("name") and written.isupper() else surrogate
 
 

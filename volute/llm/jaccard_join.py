@@ -192,7 +192,8 @@ def _neighbourhoods(shared: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _tiles_needed(members: DataFrame, counted: Column | None = None) -> Column:
-    share = F.greatest(F.lit(1 / TILE_TEXTS.get(members.sparkSession)), F.least(F.col("bytes") / _TILE_BYTES, F.lit(0.5)))
+    by_count = F.lit(1 / TILE_TEXTS.get(members.sparkSession))
+    share = F.greatest(by_count, F.least(F.col("bytes") / _TILE_BYTES, F.lit(0.5)))
     return F.ceil(F.sum(share if counted is None else F.when(counted, share).otherwise(0)))
 
 
@@ -207,7 +208,8 @@ def _fill_tiles(members: DataFrame, texts: DataFrame, *kept: str) -> DataFrame:
 
 def _unsettled_tile_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Pair each tile of a neighbourhood's strays, the members outside its largest component, with all its tiles."""
-    mains = members.groupBy("pivot", "component").count().groupBy("pivot").agg(F.max_by("component", "count").alias("main"))
+    sizes = members.groupBy("pivot", "component").count()
+    mains = sizes.groupBy("pivot").agg(F.max_by("component", "count").alias("main"))
     members = members.join(store(mains), "pivot")
     strays = F.col("component") != F.col("main")
     counts = members.groupBy("pivot").agg(

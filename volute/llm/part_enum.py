@@ -53,7 +53,8 @@ class PartEnum:
     def spare(self, sizes: np.ndarray) -> np.ndarray:
         """How many signatures beyond one a set shares with every similar set: a row for even bands and one for odd."""
         spare = np.zeros((2, len(sizes)), np.int64)
-        intact = np.array([math.comb(max(self.cells - hit, 0), self.cells - self.omitted) for hit in range(self.cells + 1)])
+        # The signatures of a group that survive when differences hit so many of its cells.
+        intact = np.array([math.comb(self.cells - hit, self.cells - self.omitted) for hit in range(self.cells + 1)])
         for bands in self._bands(sizes):
             groups = self._groups(bands)
             # Differences spoil the most signatures when they are spread evenly over the groups.
@@ -71,10 +72,10 @@ class PartEnum:
         place, parity = mix(bands[owners] << 40 | group), (bands[owners] % 2).astype(np.uint64)
         subsets = list(combinations(range(self.cells), self.cells - self.omitted))
         signatures = [
-            mix(sum((contents[cell :: self.cells] for cell in subset), place + np.uint64(number))) << np.uint64(1) | parity
+            mix(sum((contents[cell :: self.cells] for cell in subset), place + np.uint64(number)))
             for number, subset in enumerate(subsets)
         ]
-        return np.concatenate(signatures), np.tile(owners, len(subsets))
+        return (np.array(signatures) << np.uint64(1) | parity).ravel(), np.tile(owners, len(subsets))
 
     def _tops(self) -> np.ndarray:
         tops = [1]

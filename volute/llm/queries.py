@@ -27,7 +27,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them; the others are marked `held_out`."""
     docs, held_out = read_documents(spark, data_dir), _is_in_fold(2, folds=4)
     found = language_id.language_of(spark, F.col("text"), language_id.fit_languages(docs.where(~held_out)))
-    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+    identified = docs.select("doc_id", found.alias("found"))
+    return identified.select("doc_id", held_out.alias("held_out"), "found.*")
 
 
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -70,7 +71,8 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     tree = suffix_tree.fit(docs.where(~held_out))
     train_tokens = F.lit(tree.tokens).cast("long").alias("train_tokens")
     scores = suffix_tree.score(docs, tree)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    counts = "n_tokens", "n_known", train_tokens
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
 
 
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.length("payload").cast("long").alias("payload_bytes"),
         warc.sha1_base32(F.col("payload")).alias("payload_digest"),
     )
-    records = warc.read_records(index).select("page_id", "record_id", "record_type", "refers_to", summary.alias("payload"))
+    records = warc.read_records(index).withColumn("payload", summary)
     resolved = warc.resolve_revisits(records)
     return resolved.select("page_id", "payload.*", "record_type", F.col("refers_to_page").alias("refers_to"))
 

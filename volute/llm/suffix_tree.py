@@ -84,7 +84,9 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """
     pseudo_count = tree.pseudo_count
     unknown = math.log10(pseudo_count / (tree.tokens + pseudo_count * (tree.types + 1)))
-    model = docs.sparkSession.sparkContext.broadcast((tree.words, np.log10(1 + tree.counts / pseudo_count), tree.levels))
+    # A word's lift is its log10 probability in the root, less that of an unknown word.
+    lifts = np.log10(1 + tree.counts / pseudo_count)
+    model = docs.sparkSession.sparkContext.broadcast((tree.words, lifts, tree.levels))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, lifts, levels = model.value
@@ -95,7 +97,8 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
             gains = np.zeros(len(hashes))
             for level, contexts, continued in zip(levels, runs, runs[1:]):
                 # The appended zero answers for the -1 of an unknown run.
-                gain, backoff = np.append(level["gain"], 0)[continued[1:]], np.append(level["backoff"], 0)[contexts[:-1]]
+                gain = np.append(level["gain"], 0)[continued[1:]]
+                backoff = np.append(level["backoff"], 0)[contexts[:-1]]
                 gains += np.where(continued[1:] >= 0, gain, backoff)
             is_rare = runs[0][1:] < 0
             yield pa.record_batch(
@@ -108,7 +111,8 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
                 }
             )
 
-    walked = id_and_text(docs).mapInArrow(walk, "doc_id long, n_tokens long, lift double, gain double, rare array<long>")
+    schema = "doc_id long, n_tokens long, lift double, gain double, rare array<long>"
+    walked = id_and_text(docs).mapInArrow(walk, schema)
     walked = store(walked.withColumns({"serial": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
     # Summed as whole numbers, so that the result doesn't depend on the order of the rows.
     unit = 2.0**-36
@@ -232,6 +236,7 @@ def _grow(runs: list[tuple[np.ndarray, np.ndarray]], root: np.ndarray, discount:
     levels, needed = [], []
     for keys, contexts, context_suffixes, gain, backoff, is_state in reversed(tested):
         is_state[needed] = True
-        levels.insert(0, {"keys": keys, "gain": np.log10(gain) * is_state[contexts], "backoff": np.log10(backoff) * is_state})
+        gains = {"gain": np.log10(gain) * is_state[contexts], "backoff": np.log10(backoff) * is_state}
+        levels.insert(0, {"keys": keys, **gains})
         needed = [] if context_suffixes is None else context_suffixes[is_state]
     return levels

@@ -119,7 +119,8 @@ def _rewrite(text: Column, attempts: Column, key: bytes) -> Column:
 def _substitute(text: str, attempts: dict[tuple[str, str], int], key: bytes) -> tuple[str, list[tuple]]:
     parts, spans, read, written = [], [], 0, 0
     for start, end, kind, value in find_mentions(text):
-        surrogate = written_like(draw_surrogate(key, kind, value, attempts.get((kind, value), 0)), kind, text[start:end])
+        surrogate = draw_surrogate(key, kind, value, attempts.get((kind, value), 0))
+        surrogate = written_like(surrogate, kind, text[start:end])
         parts += text[read:start], surrogate
         written += start - read + len(surrogate)
         spans.append((kind, written - len(surrogate), written))

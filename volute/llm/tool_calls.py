@@ -14,6 +14,7 @@ from volute.llm.steps import nulls_last, store
 
 _CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 _TEXTS = ("role", "text", "tool_calls", "tool_call_id")
+_STRUCTURED = r"(?s)^\s*[\[{].*[\]}]\s*$"
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -155,7 +156,7 @@ def _checked(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mapping]) -
         "id",
         "name",
         F.when(F.col("parsed").isNull(), F.col("arguments")).alias("raw_arguments"),
-        F.coalesce(F.when(result.rlike(r"(?s)^\s*[\[{].*[\]}]\s*$"), F.to_json(F.try_parse_json(result))), result).alias("result"),
+        F.coalesce(F.when(result.rlike(_STRUCTURED), F.to_json(F.try_parse_json(result))), result).alias("result"),
     )
     return (
         calls.join(links, "key", "left")

@@ -78,7 +78,8 @@ def write_archives(
                 for page in batch.to_pylist():
                     entry, record = _page_record(date, **page)
                     offset = sink.tell()
-                    entries.append(entry | {"file": file, "offset": offset, "length": sink.write(_compressed(record, level))})
+                    length = sink.write(_compressed(record, level))
+                    entries.append(entry | {"file": file, "offset": offset, "length": length})
                 yield pa.RecordBatch.from_pylist(entries, index_schema)
 
     pages.join(store(originals), "content", "left").mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
@@ -142,7 +143,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     records, is_revisit = store(records), F.col("record_type") == "revisit"
     responses = records.where(~is_revisit)
-    targets = responses.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("refers_to_page"), "payload")
+    targets = responses.select("record_id", "page_id", "payload").toDF("refers_to", "refers_to_page", "payload")
     wanted = records.where(is_revisit).select("refers_to").distinct()
     targets = store(targets.join(wanted, "refers_to", "left_semi").dropDuplicates(["refers_to"]))
     revisits = records.where(is_revisit).drop("payload", "refers_to_page").join(targets, "refers_to", "left")
