@@ -7,9 +7,9 @@ from volute.functions.arrow import scored
 from volute.functions.status import down_flag
 from volute.models.linear import Scaling
 from volute.operators.moments import fleet_moments
-from volute.operators.readings import is_distinct, packed, without_copies
+from volute.operators.readings import packed
 from volute.schema import LIVE_SENSORS, READING_KEY
-from volute.storage import cached
+from volute.sources.copies import stored_without_copies
 
 # Readings with a higher mean squared z-score don't count as usual, or outages would teach the model to expect them.
 _USUAL_LIMIT = 1.5
@@ -23,10 +23,11 @@ def anomaly_scores(readings: DataFrame) -> DataFrame:
     Only the sensors that a reading has are scored. `is_down` is there to assess the scores; the model never sees it.
     """
     width = len(LIVE_SENSORS)
-    with cached(without_copies(packed(readings)).select("sensors")) as rows:
-        overall = Scaling.of(fleet_moments(rows, width))
-        most = _USUAL_LIMIT * np.count_nonzero(overall.factors)
-        usual = fleet_moments(rows, width, lambda values: (overall.z_scores(values, 100.0) ** 2).sum(axis=1) <= most)
+    readings = stored_without_copies(readings)
+    rows = packed(readings).select("sensors")
+    overall = Scaling.of(fleet_moments(rows, width))
+    most = _USUAL_LIMIT * np.count_nonzero(overall.factors)
+    usual = fleet_moments(rows, width, lambda values: (overall.z_scores(values, 100.0) ** 2).sum(axis=1) <= most)
 
     scaling = Scaling.of(usual)
     # A sensor that is constant in usual running is measured by its overall deviation.
@@ -39,8 +40,7 @@ def anomaly_scores(readings: DataFrame) -> DataFrame:
     def distance(values: np.ndarray) -> np.ndarray:
         return mahalanobis((np.where(np.isfinite(values), values, np.nan) - centre) * factors, precision)
 
-    scores = scored(packed(readings, down_flag()), distance).select(*READING_KEY, "is_down", "score")
-    return scores if is_distinct(readings) else scores.dropDuplicates(READING_KEY)
+    return scored(packed(readings, down_flag()), distance).select(*READING_KEY, "is_down", "score")
 
 
 def mahalanobis(offsets: np.ndarray, precision: np.ndarray) -> np.ndarray:

@@ -13,17 +13,17 @@ from volute.schema import LIVE_SENSORS, READING_KEY, SENSORS
 BLOCK_KEY = ["machine_id", "block"]
 SERIES_KEY = ["machine_id", "sensor"]
 
-_DISTINCT_MARK = "is_distinct"
+_DISTINCT_MARK, _PROMISE = "is_distinct", {"volute.distinct": True}
 
 
 def mark_distinct(readings: DataFrame) -> DataFrame:
     """Promise that no reading is repeated, which spares statistics the shuffle that would remove copies."""
-    return readings.withColumn(_DISTINCT_MARK, F.lit(True))
+    return readings.withColumn(_DISTINCT_MARK, F.lit(True)).withMetadata(_DISTINCT_MARK, _PROMISE)
 
 
 def is_distinct(rows: DataFrame) -> bool:
-    """Whether rows carry the promise of `mark_distinct`."""
-    return _DISTINCT_MARK in rows.columns
+    """Whether rows carry the promise of `mark_distinct`. A column that merely has the mark's name is no promise."""
+    return any(field.metadata == _PROMISE for field in rows.schema)
 
 
 def without_copies(rows: DataFrame) -> DataFrame:
@@ -57,9 +57,11 @@ def packed(readings: DataFrame, *columns: str | Column, sensors: Sequence[str] =
 
 
 def compacted(readings: DataFrame) -> DataFrame:
-    """The readings table with each reading once and neighbours together, so that later jobs find no copies to shed."""
+    """The readings table with each reading once."""
+    if is_distinct(readings):
+        return readings.select(*READING_KEY, "ts", *SENSORS, "machine_status")
     rows = distinct_in_blocks(packed(readings, "ts", "machine_status", sensors=SENSORS))
-    table = rows.sortWithinPartitions(*READING_KEY).selectExpr(*READING_KEY, "ts", *sensor_columns(), "machine_status")
+    table = rows.selectExpr(*READING_KEY, "ts", *sensor_columns(), "machine_status")
     return table.withColumn("ts", compiled_in_parts(F.col("ts")))
 
 

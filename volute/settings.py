@@ -40,3 +40,5 @@ MAX_SERIES_ROWS = Setting("spark.volute.maxSeriesRows", 250_000)
 MAX_REPEATED_READINGS = Setting("spark.volute.maxRepeatedReadings", 2_000_000)
 # A smaller table is scanned by so few tasks that shuffling it is faster than looking for its copies first.
 SMALL_TABLE_BYTES = Setting("spark.volute.smallTableBytes", 32 * 2**20)
+# Bounds what a stream caches, and what it must redo after a failure, while it works off a backlog.
+BATCH_BYTES = Setting("spark.volute.batchBytes", 32 * 2**30)

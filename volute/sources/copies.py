@@ -2,18 +2,45 @@
 
 Removing copies in general means shuffling all readings with all their sensors, several times the size of the stored
 table. But usually few readings are repeated. Their keys can then be found from two columns and broadcast, each with
-the place of the one copy to keep, and statistics run straight off the scan.
+the place of the one copy to keep, and statistics run straight off the scan. A table with more repeats is best
+compacted once; reading it then takes neither a search for copies nor a shuffle.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from volute import storage
 from volute.operators.label_words import WORD_KEY, label_words, word_of
-from volute.operators.readings import mark_distinct
+from volute.operators.readings import compacted, is_distinct, mark_distinct
 from volute.schema import READING_KEY
 from volute.settings import MAX_REPEATED_READINGS
+from volute.sinks.folders import replace_folder
 from volute.storage import materialize
 
+# Holds a digest of the names of a compacted table's files, so that it stops counting when one is added.
+_COMPACT_NOTE = "_COMPACT"
+
+
+def write_compact(readings: DataFrame, path: str) -> DataFrame:
+    """Store each reading once and in key order, so that no two files overlap in their keys, and return the table."""
+    ordered = compacted(readings).repartitionByRange(*READING_KEY).sortWithinPartitions(*READING_KEY)
+    stored = replace_folder(ordered, path)
+    storage.write_text(stored.sparkSession, f"{path}/{_COMPACT_NOTE}", _file_digest(stored))
+    return stored
+
+
+def is_compact(stored: DataFrame, path: str) -> bool:
+    """Whether a table read from a path is still as `write_compact` left it."""
+    spark, note = stored.sparkSession, f"{path}/{_COMPACT_NOTE}"
+    return storage.exists(spark, note) and storage.read_text(spark, note) == _file_digest(stored)
+
+
+def stored_without_copies(readings: DataFrame) -> DataFrame:
+    """Distinct readings for a job of several passes. If copies have to be shuffled away, that is done only once."""
+    return readings if is_distinct(readings) else mark_distinct(materialize(compacted(readings)))
+
 
 def skip_copies(stored: DataFrame) -> DataFrame:
     """Readings that come straight from Parquet, each once and marked as distinct.
@@ -37,3 +64,8 @@ def skip_copies(stored: DataFrame) -> DataFrame:
     repeated = materialize(counts.where(F.col("copies") > 1).drop("copies"))
     is_surplus = [*(F.col(name) == F.col(f"repeated_{name}") for name in READING_KEY), place != F.col("kept_place")]
     return mark_distinct(rows.join(F.broadcast(repeated), is_surplus, "left_anti").drop("file_path", "row_index"))
+
+
+def _file_digest(stored: DataFrame) -> str:
+    names = sorted(file.rpartition("/")[2] for file in stored.inputFiles())
+    return hashlib.sha256("/".join(names).encode()).hexdigest()

@@ -1,14 +1,13 @@
 """The telemetry tables, stored as `<data_dir>/<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from volute import storage
+from volute.operators.readings import mark_distinct
 from volute.schema import TABLES
-from volute.settings import SMALL_TABLE_BYTES
-from volute.sources.copies import skip_copies
-from volute.storage import size_of
-
-# Bounds what a stream caches, and what it must redo after a failure, while it works off a backlog.
-BATCH_BYTES = 256 * 2**30
+from volute.settings import BATCH_BYTES, SMALL_TABLE_BYTES
+from volute.sources.copies import is_compact, skip_copies
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,17 +22,36 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_for_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the logs for statistics that count each reading once, skipping copies in the scan where that pays."""
-    readings = read_readings(spark, data_dir)
-    is_small = size_of(spark, f"{data_dir}/readings.parquet") < SMALL_TABLE_BYTES.get(spark)
-    return readings if is_small else skip_copies(readings)
+    readings, path = read_readings(spark, data_dir), f"{data_dir}/readings.parquet"
+    if is_compact(readings, path):
+        return mark_distinct(readings)
+    return readings if storage.size_of(spark, path) < SMALL_TABLE_BYTES.get(spark) else skip_copies(readings)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as a stream: the files it has, then those that are added."""
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str | StructType, **options: str) -> DataFrame:
+    """Read a Parquet file or folder as a stream of bounded batches, oldest file first."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **bounded(spark, options)).parquet(path)
+
 
+def stream_in_order(rows: DataFrame, order: str, path: str) -> DataFrame:
+    """Stream stored rows so that a column never falls from one batch to the next, however their files were ordered.
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    """Read a table as a stream: the files it has, then those that are added, at most `batch_bytes` at a time."""
-    options = {"maxBytesPerTrigger": str(batch_bytes)} if batch_bytes else {}
-    return stream_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name], **options)
+    They are staged at `path` in ranges of that column, once. A file stream goes by age, so files are dated to match.
+    """
+    spark = rows.sparkSession
+    if not storage.exists(spark, f"{path}/_SUCCESS"):
+        rows.repartitionByRange(order).write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
+    for file in storage.matching_paths(spark, f"{path}/part-*"):
+        partition = int(file.rpartition("/part-")[2].partition("-")[0])
+        storage.set_modification_time(spark, file, seconds=1 + partition)
+    return stream_parquet(spark, path, rows.schema, maxFileAge="36500d")
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
-    """Read a Parquet file or folder as a stream, oldest file first."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(path)
+def bounded(spark: SparkSession, options: dict[str, str]) -> dict[str, str]:
+    """The options of a file stream, with the session's bound on a batch unless they have one of their own."""
+    return options if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": str(BATCH_BYTES.get(spark))} | options

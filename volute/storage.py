@@ -74,6 +74,19 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that isn't taken yet."""
+    file_system, location = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def set_modification_time(spark: SparkSession, path: str, seconds: int) -> None:
+    """Date a file, in seconds since the start of 1970."""
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, 1000 * seconds, -1)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     file_system, location = _locate(spark, path)
