@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tests.brute_force import LIVE, distinct_readings, normal_readings, roc_auc, z_scores
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import frame, reading
-from volute.models import anomaly, clusters, supervised, virtual_sensor
+from volute.functions.arrow import small_frame
+from volute.models import anomaly, clusters, failure_modes, forecast, supervised, virtual_sensor
 from volute.queries import models
 from volute.schema import BROKEN, NORMAL, READING_KEY, RECOVERING
 
@@ -46,9 +47,10 @@ def test_remaining_life_beats_the_constant_guess_on_later_dates(sample_readings,
     training = labelled(sample_dir).query("is_down == 0 and ts.notna() and not is_test")
     constant = training.rows_left.clip(upper=240).mean()
     error = math.sqrt(((scored.predicted_rows - scored.actual_rows) ** 2).mean())
-    assert error <= 0.95 * math.sqrt(((constant - scored.actual_rows) ** 2).mean())
+    constant_error = math.sqrt(((constant - scored.actual_rows) ** 2).mean())
+    assert error <= 0.95 * constant_error
     quality = json.loads((tmp_path / "quality.json").read_text())
-    assert quality["constant_guess_rmse"] > quality["rmse"] == pytest.approx(error)
+    assert (quality["rmse"], quality["constant_guess_rmse"]) == pytest.approx((error, constant_error))
 
 
 def test_the_status_model_is_right_for_nine_in_ten_of_each_class(sample_readings, tmp_path):
@@ -86,6 +88,33 @@ def test_training_never_sees_the_test_dates(sample_readings, tmp_path):
     assert weights[0] == pytest.approx(weights[1])
 
 
+def test_forecasts_beat_repeating_the_last_hour_without_seeing_their_own(sample_readings, tmp_path):
+    key = ["machine_id", "sensor", "hour_start"]
+    hours = forecast.forecast_hours(sample_readings, str(tmp_path)).toPandas().set_index(key).sort_index()
+    errors = (hours[["forecast", "previous_mean"]].sub(hours.actual_mean, axis=0) ** 2).groupby("sensor").mean() ** 0.5
+    assert (errors.forecast / errors.previous_mean).mean() <= 0.93
+    assert np.allclose(pd.read_parquet(tmp_path / "quality").sort_values("sensor")[["rmse", "repeating_rmse"]], errors)
+
+    since = hours.reset_index().hour_start.quantile(0.5, interpolation="lower")
+    altered = sample_readings.withColumn("sensor_04", F.expr(f"if(ts >= '{since}', 2, 1) * sensor_04"))
+    again = forecast.forecast_hours(altered, str(tmp_path)).toPandas().set_index(key).sort_index()
+    assert np.allclose(*(result.query(f"hour_start <= '{since}'").forecast for result in (hours, again)))
+
+
+def test_every_test_hour_that_follows_another_gets_a_finite_forecast(strained, odd_dir):
+    normal = normal_readings(odd_dir)
+    means = normal.groupby(["machine_id", normal.ts.dt.floor("h")])[LIVE].mean().stack().dropna().to_dict()
+    first_test_hour = labelled(odd_dir).query("is_test").ts.min().floor("D")
+    expected = [
+        (machine_id, sensor, hour.to_pydatetime(), mean, means[before])
+        for (machine_id, hour, sensor), mean in means.items()
+        if hour >= first_test_hour and (before := (machine_id, hour - pd.Timedelta("1h"), sensor)) in means
+    ]
+    found = rows_of(models.sensor_forecast_model(strained, odd_dir))
+    assert found and all(math.isfinite(row[-1]) for row in found)
+    assert_same_rows([row[:-1] for row in found], expected)
+
+
 def test_anomaly_scores_find_outages_without_seeing_statuses(sample_readings):
     scored = by_key(anomaly.anomaly_scores(sample_readings))
     assert roc_auc(scored.dropna().score, scored.dropna().is_down) >= 0.8
@@ -158,6 +187,17 @@ def test_planted_kinds_of_failure_are_discovered_with_their_sensors(spark):
         for label, noise in enumerate(generator.normal(size=(301, len(LIVE)))):
             values = {name: value + shifts.get(name, 0.0) * (label >= 270) for name, value in zip(LIVE, noise)}
             rows.append(reading(label, BROKEN if label == 300 else NORMAL, machine_id=machine_id, **values))
-    found = clusters.failure_modes(frame(spark, "readings", rows)).orderBy("machine_id")
+    found = failure_modes.failure_modes(frame(spark, "readings", rows)).orderBy("machine_id")
     expected = [(1, "sensor_03 up, sensor_04 up")] * 6 + [(2, "sensor_20 down")] * 4 + [(0, None)] * 2
     assert rows_of(found.select("failure_mode", "announcing_sensors")) == expected
+
+
+def test_any_number_of_kinds_is_found_however_rare_and_misfits_are_told_from_the_symptomless(spark):
+    sizes, generator, rows = [*range(74, 50, -1), 3, 1], np.random.default_rng(6), [(-1, 0, None)]
+    for kind, size in enumerate(sizes):
+        points = np.eye(len(LIVE))[2 * kind] + generator.normal(scale=0.03, size=(size, len(LIVE)))
+        rows += [(kind, label, (point / np.linalg.norm(point)).tolist()) for label, point in enumerate(points)]
+    found = failure_modes.kinds_of(small_frame(spark, rows, "machine_id bigint, row_id bigint, point array<double>"))
+    expected = [(kind, kind + 1, f"{LIVE[2 * kind]} up", size) for kind, size in enumerate(sizes[:-1])]
+    expected += [(25, failure_modes.FITS_NO_KIND, None, 1), (-1, failure_modes.NO_SYMPTOMS, None, 1)]
+    assert_same_rows(found.groupBy("machine_id", "failure_mode", "announcing_sensors").count(), expected)

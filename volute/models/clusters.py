@@ -1,4 +1,4 @@
-"""Clusters of readings and of breakdowns: the fleet's operating modes and its kinds of failure."""
+"""Clusters of readings: the fleet's operating modes."""
 
 from collections.abc import Iterator
 
@@ -10,17 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volute.functions.arrow import small_frame, squared_distances, to_lists, to_matrix
-from volute.functions.sensors import text_array
 from volute.operators.baselines import normal_scores
-from volute.operators.precursors import run_up_profiles
 from volute.schema import LIVE_SENSORS, READING_KEY
 from volute.sinks.folders import replace_folder
-from volute.storage import cached, materialize
+from volute.sources.copies import stored_without_copies
+from volute.storage import materialize
 
 _CENTRES = "mode_id int, sensor string, z_score double"
 _CLUSTERS_PER_BATCH = 32
-_MOST_KINDS = 16
-UNEXPLAINED = 0
 
 
 def operating_modes(readings: DataFrame, folder: str, modes: int = 3, seed: int = 0) -> DataFrame:
@@ -29,55 +26,17 @@ def operating_modes(readings: DataFrame, folder: str, modes: int = 3, seed: int
     Every reading is folded into a small weighted cluster first, and k-means iterates over those, so the readings are
     passed over twice however long it takes to converge. Leaves `centres` and `assignments` in the folder.
     """
-    with cached(normal_scores(readings).select(*READING_KEY, F.col("sensors").alias("point"))) as points:
-        summaries = points.select("point").mapInArrow(_small_clusters, "point array<double>, weight double")
-        centres = _k_means(materialize(summaries), modes, seed)
-        nearest = points.select(*READING_KEY, _nearest_centre(centres).alias("nearest"))
-        assignments = nearest.selectExpr(*READING_KEY, "nearest.centre AS mode_id", "nearest.squared_distance")
-        stored = replace_folder(assignments, f"{folder}/assignments")
+    points = normal_scores(stored_without_copies(readings)).select(*READING_KEY, F.col("sensors").alias("point"))
+    summaries = points.select("point").mapInArrow(_small_clusters, "point array<double>, weight double")
+    centres = _k_means(materialize(summaries), modes, seed)
+    nearest = points.select(*READING_KEY, _nearest_centre(centres).alias("nearest"))
+    assignments = nearest.selectExpr(*READING_KEY, "nearest.centre AS mode_id", "nearest.squared_distance")
+    stored = replace_folder(assignments, f"{folder}/assignments")
     rows = [(mode, *entry) for mode, centre in enumerate(centres.tolist()) for entry in zip(LIVE_SENSORS, centre)]
     replace_folder(small_frame(readings.sparkSession, rows, _CENTRES), f"{folder}/centres")
     return stored
 
 
-def failure_modes(
-    readings: DataFrame, ordinary_z: float = 1.5, same_above: float = 0.5, least_share: float = 0.02, seed: int = 0
-) -> DataFrame:
-    """Discover the kinds of failure from the sensors that move in the run-up, and assign each breakdown to one.
-
-    A breakdown's symptoms are the amounts by which its NORMAL run-up means pass `ordinary_z` deviations, which a
-    change of load alone rarely does. Their directions are over-clustered, and clusters whose cosine exceeds
-    `same_above` are united. Those that hold `least_share` of the breakdowns with symptoms are the kinds, so the data
-    decide how many there are. They are numbered from 1 by frequency; `similarity` is a breakdown's cosine with its
-    kind. Kind 0 holds the breakdowns without symptoms, such as relapses, and those that resemble no kind.
-    """
-    excess = F.transform("point", lambda z: F.signum(z) * F.greatest(F.abs(z) - ordinary_z, F.lit(0.0)))
-    symptoms = materialize(
-        run_up_profiles(readings, only_normal=True)
-        .withColumn("point", excess)
-        .withColumn("strength", F.sqrt(F.aggregate("point", F.lit(0.0), lambda total, x: total + x * x)))
-        .withColumn("point", F.transform("point", lambda x: F.coalesce(F.try_divide(x, "strength"), x)))
-    )
-    is_announced = F.col("strength") >= ordinary_z / 3
-    announced = symptoms.where(is_announced)
-    centres = _k_means(announced.withColumn("weight", F.lit(1.0)), _MOST_KINDS, seed)
-    members = announced.select(_nearest_centre(centres)["centre"].alias("centre"))
-    sizes = dict(members.groupBy("centre").count().collect())
-    directions, counts = _unite(centres, np.array([sizes.get(centre, 0) for centre in range(len(centres))]), same_above)
-    kinds = directions[counts >= min(least_share * counts.sum(), counts[0])]
-
-    sensors = text_array(["", *map(_announcing_sensors, kinds)])
-    similarity = 1 - F.col("nearest.squared_distance") / 2
-    fits = is_announced & (similarity > same_above)
-    mode = F.when(fits, F.col("nearest.centre") + 1).otherwise(UNEXPLAINED)
-    return symptoms.withColumn("nearest", _nearest_centre(kinds)).select(
-        *READING_KEY,
-        mode.alias("failure_mode"),
-        F.nullif(sensors[mode], F.lit("")).alias("announcing_sensors"),
-        F.when(fits, similarity).alias("similarity"),
-    )
-
-
 def _small_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of points by the means and sizes of clusters around evenly spaced ones."""
     for batch in batches:
@@ -113,24 +72,3 @@ def _nearest_centre(centres: np.ndarray) -> Column:
         return pa.StructArray.from_arrays(found, names=["centre", "squared_distance"])
 
     return nearest("point")
-
-
-def _unite(centres: np.ndarray, sizes: np.ndarray, same_above: float) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the most alike clusters while their cosine is high; return unit directions and sizes, largest first."""
-    sums = centres * np.maximum(sizes, 1)[:, None]
-    while True:
-        directions = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(float).tiny)
-        cosines = np.triu(directions @ directions.T, 1)
-        if cosines.max() <= same_above:
-            largest_first = np.argsort(-sizes, kind="stable")
-            return directions[largest_first], sizes[largest_first]
-        kept, merged = np.unravel_index(cosines.argmax(), cosines.shape)
-        sums[kept], sizes[kept] = sums[kept] + sums[merged], sizes[kept] + sizes[merged]
-        sums, sizes = np.delete(sums, merged, axis=0), np.delete(sizes, merged)
-
-
-def _announcing_sensors(direction: np.ndarray) -> str:
-    """The sensors with at least a quarter of the strongest one's weight, strongest first, as `sensor_04 up, ...`."""
-    weights = np.abs(direction)
-    strong = [place for place in np.argsort(-weights) if weights[place] > weights.max() / 4]
-    return ", ".join(f"{LIVE_SENSORS[place]} {'up' if direction[place] > 0 else 'down'}" for place in strong)

@@ -66,13 +66,17 @@ def predict_remaining_life(readings: DataFrame, folder: str, horizon: int = PLAN
     rows = _with_actual_rows(scored, readings, horizon).select(*READING_KEY, "actual_rows", estimate)
     predictions = _publish(model, rows, folder)
 
+    # Unlike the model, the constant guess may look past the last training date for a reading's next breakdown.
+    known = _with_actual_rows(training.where(is_normal()).select(*READING_KEY), readings, horizon)
+    constant_guess = known.agg(F.avg("actual_rows")).first()[0]
+
     def error(guess: Column) -> Column:
         return F.sqrt(F.avg((guess - F.col("actual_rows")) ** 2))
 
     errors = predictions.agg(
         F.count("actual_rows").alias("test_readings"),
         error(F.col("predicted_rows")).alias("rmse"),
-        error(F.lit(model.intercept)).alias("constant_guess_rmse"),
+        error(F.lit(constant_guess).cast("double")).alias("constant_guess_rmse"),
     )
     _report(predictions, folder, errors.first().asDict())
     return predictions

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volute.models import anomaly, clusters, components, supervised, virtual_sensor
+from volute.models import anomaly, clusters, components, failure_modes, forecast, supervised, virtual_sensor
 from volute.sources.tables import read_for_statistics, read_readings
 from volute.storage import scratch_path
 
@@ -22,6 +22,11 @@ def missing_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return supervised.predict_missing_status(read_for_statistics(spark, data_dir), scratch_path(spark, "status_model"))
 
 
+def sensor_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's expected mean in the coming hour of normal running, for the hours of the latest dates."""
+    return forecast.forecast_hours(read_for_statistics(spark, data_dir), scratch_path(spark, "forecast_model"))
+
+
 def sensor_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five directions that explain most of the sensors' normal variation."""
     return components.principal_components(read_for_statistics(spark, data_dir))
@@ -44,4 +49,4 @@ def virtual_sensor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_mode_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each breakdown's kind of failure, and the sensors that announce that kind."""
-    return clusters.failure_modes(read_for_statistics(spark, data_dir))
+    return failure_modes.failure_modes(read_for_statistics(spark, data_dir))
