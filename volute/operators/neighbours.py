@@ -1,29 +1,28 @@
 """Nearest neighbours among readings that carry a `point`, without comparing all pairs.
 
-Sampled pivots divide the points into cells, and large cells into tiles of bounded size. A point first searches its own
-tile, which tells how far away its neighbours can be at most. It then visits the tiles of every cell whose border is
-near enough to matter, however many those are.
+Sampled pivots divide the points into cells, and crowded cells again, level by level. Copies of one point, which no
+pivot can part, are spread over tiles of bounded size. A point first searches its own tile, which tells how far away its
+neighbours can be at most. It then visits the tiles of every cell whose borders are near enough to matter, however many
+those are.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from volute.functions.arrow import squared_distances, to_lists, to_matrix
+from volute.functions.arrow import squared_distances, to_matrix
 from volute.schema import READING_KEY
 from volute.storage import materialize
 
 _TILE_KEY = ["cell", "tile"]
-_POINTS = "machine_id bigint, row_id bigint, point array<double>"
+_ROUTED = "machine_id bigint, row_id bigint, point array<double>, radius double, cell bigint"
 _MATCHES = "machine_id bigint, row_id bigint, other_machine_id bigint, other_row_id bigint, distance double"
 
-# Bounds the broadcast of the pivots; beyond it cells grow, and are split into more tiles.
-_MOST_PIVOTS = 16_384
+# The fewest and the most parts into which one level divides a cell.
+_FEWEST_PARTS, _MOST_PARTS = 4, 1024
 # A tile may be this many times as large as an average cell, and meets this many times its size in visitors at once.
 _CELLS_PER_TILE = 4
 _TILES_PER_WAVE = 8
@@ -34,97 +33,105 @@ _CHUNK_ROWS = 512
 def nearest_neighbours(points: DataFrame, count: int = 5, reach: float = 0.4, cell_size: int = 1024) -> DataFrame:
     """Each point's `count` nearest other points, with their true distances and their `position`.
 
-    A cell is visited if its border lies within `reach` times the distance to the farthest neighbour found at home.
+    A cell is visited if its borders lie within `reach` times the distance to the farthest neighbour found at home.
     With 1 the result is exact. Less loses little, because in many dimensions only a small part of the way to a
     neighbour leads straight across a border.
     """
-    points = materialize(points.select(*READING_KEY, "point"))
-    cells = math.ceil(points.count() / cell_size)
-    if cells > _CELLS_PER_TILE:
-        matches = _search_cells(points, min(cells, _MOST_PIVOTS), _CELLS_PER_TILE * cell_size, count, reach)
-    else:
-        one_tile = points.withColumn("tile", F.lit(0))
-        matches = _search(one_tile, one_tile, ["tile"], count)
+    tile_size = _CELLS_PER_TILE * cell_size
+    wave_size = _TILES_PER_WAVE * tile_size
+    root = F.lit(0).cast("bigint")
+    points = materialize(points.select(*READING_KEY, "point", F.lit(0.0).alias("radius"), root.alias("cell")))
+
+    located, levels = points, []
+    while not (pivots := _pivots(located, cell_size, tile_size if levels else 0)).isEmpty():
+        levels.append(pivots)
+        located = _descend(located, pivots, wave_size)
+    tiles = materialize(located.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
+    members = located.join(tiles, "cell").withColumn("tile", F.pmod(F.hash(*READING_KEY), F.col("tiles")))
+
+    def search(seekers: DataFrame) -> DataFrame:
+        return _meet(seekers, members, _TILE_KEY, wave_size, lambda *sides: _closest(*sides, count), _MATCHES)
+
+    at_home = search(members)
+    radius = F.when(F.count("*") == count, F.max("distance") * reach).alias("radius")
+    seekers = points.drop("radius").join(at_home.groupBy(*READING_KEY).agg(radius), READING_KEY, "left")
+    for pivots in levels:
+        seekers = _descend(seekers, pivots, wave_size)
+    visits = seekers.join(tiles, "cell").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    abroad = search(visits.join(members, [*READING_KEY, *_TILE_KEY], "left_anti"))
 
     closest_first = Window.partitionBy(*READING_KEY).orderBy("distance", "other_machine_id", "other_row_id")
     return (
-        matches.withColumn("position", F.row_number().over(closest_first))
+        at_home.unionByName(abroad)
+        .withColumn("position", F.row_number().over(closest_first))
         .where(F.col("position") <= count)
         .select(*READING_KEY, "position", "other_machine_id", "other_row_id", "distance")
     )
 
 
-def _search_cells(points: DataFrame, cells: int, tile_size: int, count: int, reach: float) -> DataFrame:
-    """Each point's closest others in its own tile and in each tile within reach."""
-    sample = points.orderBy(F.xxhash64(*READING_KEY)).limit(cells).select("point").collect()
-    pivots = points.sparkSession.sparkContext.broadcast(np.unique([row.point for row in sample], axis=0))
-
-    located = points.mapInArrow(lambda batches: _locate(batches, pivots), f"{_POINTS}, cell bigint")
-    tiles = located.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    # There are no more cells than pivots.
-    members = located.join(F.broadcast(tiles), "cell").withColumn("tile", F.pmod(F.hash(*READING_KEY), F.col("tiles")))
-    members = materialize(members)
-    at_home = materialize(_search(members, members, _TILE_KEY, count))
-
-    radius = F.when(F.count("*") == count, F.max("distance") * reach).alias("radius")
-    seekers = members.join(at_home.groupBy(*READING_KEY).agg(radius), READING_KEY, "left")
-    visits = materialize(_visits(seekers, members.select("cell", "tiles").distinct(), pivots))
-    # A popular tile receives its visitors in several waves, each with its own copy of the tile.
-    waves = visits.groupBy(*_TILE_KEY).agg(F.ceil(F.count("*") / (_TILES_PER_WAVE * tile_size)).alias("waves"))
-    visitors = visits.join(waves, _TILE_KEY).withColumn("wave", F.pmod(F.xxhash64(*READING_KEY), F.col("waves")))
-    hosts = members.join(waves, _TILE_KEY).withColumn("wave", F.explode(F.sequence(F.lit(0), F.col("waves") - 1)))
-    return at_home.unionByName(_search(visitors, hosts, [*_TILE_KEY, "wave"], count))
-
-
-def _visits(seekers: DataFrame, tiles: DataFrame, pivots: Broadcast) -> DataFrame:
-    """One row for each seeker and each tile but its own that it must search."""
-    seekers = seekers.select(*READING_KEY, "point", "radius", F.struct(*_TILE_KEY).alias("home"))
-    schema = f"{_POINTS}, radius double, home struct<cell: bigint, tile: bigint>, cells array<bigint>"
-    return (
-        seekers.mapInArrow(lambda batches: _cells_in_reach(batches, pivots), schema)
-        .withColumn("cell", F.explode("cells"))
-        .join(F.broadcast(tiles), "cell")
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .where(F.struct(*_TILE_KEY) != F.col("home"))
-        .select(*READING_KEY, "point", *_TILE_KEY)
+def _pivots(points: DataFrame, cell_size: int, crowded_above: int) -> DataFrame:
+    """For each `cell` with more different points than that, several of them, each naming the `part` around it."""
+    points = points.withColumn("part", F.xxhash64("cell", "point"))
+    sizes = points.groupBy("cell").agg(F.count_distinct("part").alias("size")).where(F.col("size") > crowded_above)
+    parts = F.least(F.greatest(F.ceil(F.col("size") / cell_size), F.lit(_FEWEST_PARTS)), F.lit(_MOST_PARTS))
+    return materialize(
+        points.join(sizes, "cell")
+        .groupBy("cell", F.pmod("part", parts))
+        .agg(F.min("part").alias("part"), F.min_by("point", "part").alias("point"))
+        .withColumn("parts", F.count("*").over(Window.partitionBy("cell")))
+        .where(F.col("parts") > 1)
+        .select("cell", "part", "point")
     )
 
 
-def _search(seekers: DataFrame, hosts: DataFrame, keys: list[str], count: int) -> DataFrame:
-    """Each seeker's closest hosts within its group."""
-    columns = [*keys, *READING_KEY, "point"]
-    both = seekers.select(*columns, F.lit(False).alias("is_host")).union(hosts.select(*columns, F.lit(True)))
-    return both.groupBy(*keys).applyInArrow(lambda group: _closest(group, count), _MATCHES)
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _CHUNK_ROWS):
-            yield batch.slice(start, _CHUNK_ROWS)
-
-
-def _locate(batches: Iterator[pa.RecordBatch], pivots: Broadcast) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches):
-        cell = squared_distances(to_matrix(chunk["point"]), pivots.value).argmin(axis=1)
-        yield chunk.append_column("cell", pa.array(cell))
-
-
-def _cells_in_reach(batches: Iterator[pa.RecordBatch], pivots: Broadcast) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches):
-        squares = squared_distances(to_matrix(chunk["point"]), pivots.value)
-        apart = np.sqrt(squared_distances(pivots.value[squares.argmin(axis=1)], pivots.value))
-        # The border of a cell is the plane halfway between its pivot and the nearest one.
+def _descend(points: DataFrame, pivots: DataFrame, wave_size: int) -> DataFrame:
+    """Send the points in the cells that these pivots divide on to their parts; the others stay where they are."""
+    routed = _meet(points.join(pivots, "cell", "left_semi"), pivots, ["cell"], wave_size, _route, _ROUTED)
+    return routed.unionByName(points.join(pivots, "cell", "left_anti"))
+
+
+def _meet(
+    visitors: DataFrame,
+    hosts: DataFrame,
+    keys: list[str],
+    wave_size: int,
+    compare: Callable[[Iterator[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Compare visitors with the few hosts of their key. Many visitors come in waves, each with a copy of the hosts."""
+    waves = visitors.groupBy(*keys).agg(F.ceil(F.count("*") / wave_size).alias("waves"))
+    visitors = visitors.join(waves, keys).withColumn("wave", F.pmod(F.xxhash64(*READING_KEY), F.col("waves")))
+    hosts = hosts.join(waves, keys).withColumn("wave", F.explode(F.sequence(F.lit(0), F.col("waves") - 1)))
+    both = visitors.unionByName(hosts.withColumn("is_host", F.lit(True)), allowMissingColumns=True)
+
+    def apply(group: pa.Table) -> pa.Table:
+        is_host = group["is_host"].is_valid().to_numpy()
+        chunks = group.filter(~is_host).combine_chunks().to_batches(_CHUNK_ROWS)
+        return pa.Table.from_batches(compare(iter(chunks), group.filter(is_host)))
+
+    return materialize(both.groupBy(*keys, "wave").applyInArrow(apply, schema))
+
+
+def _route(chunks: Iterator[pa.RecordBatch], pivots: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Send each point on to the part of its nearest pivot, and to every part whose border lies within its radius."""
+    pivots = pivots.sort_by("part")
+    centres, parts = to_matrix(pivots["point"]), pivots["part"].to_numpy()
+    between = np.sqrt(squared_distances(centres, centres))
+    for chunk in chunks:
+        squares = squared_distances(to_matrix(chunk["point"]), centres)
+        nearest = squares.argmin(axis=1)
+        # The border of a part is the plane halfway between its pivot and the nearest one.
+        apart = between[nearest]
         border = (squares - squares.min(axis=1, keepdims=True)) / np.where(apart > 0, 2 * apart, np.inf)
         in_reach = border < chunk["radius"].fill_null(np.inf).to_numpy()[:, None]
-        yield chunk.append_column("cells", to_lists(np.arange(len(pivots.value)), in_reach))
+        in_reach[np.arange(len(chunk)), nearest] = True
+        rows, reached = np.nonzero(in_reach)
+        yield chunk.select([*READING_KEY, "point", "radius"]).take(rows).append_column("cell", pa.array(parts[reached]))
 
 
-def _closest(group: pa.Table, count: int) -> pa.Table:
-    is_host = group["is_host"].to_numpy()
-    hosts = group.filter(is_host)
+def _closest(chunks: Iterator[pa.RecordBatch], hosts: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
     host_points, host_keys = to_matrix(hosts["point"]), [hosts[name].to_numpy() for name in READING_KEY]
-    found = []
-    for chunk in _chunks(group.filter(~is_host).to_batches()):
+    for chunk in chunks:
         points, keys = to_matrix(chunk["point"]), [chunk[name].to_numpy() for name in READING_KEY]
         is_self = (keys[0][:, None] == host_keys[0]) & (keys[1][:, None] == host_keys[1])
         squares = np.where(is_self, np.inf, squared_distances(points, host_points))
@@ -133,5 +140,4 @@ def _closest(group: pa.Table, count: int) -> pa.Table:
         host = best[seeker, place]
         columns = {name: key[seeker] for name, key in zip(READING_KEY, keys)}
         columns |= {f"other_{name}": key[host] for name, key in zip(READING_KEY, host_keys)}
-        found.append(pa.table(columns | {"distance": np.linalg.norm(points[seeker] - host_points[host], axis=1)}))
-    return pa.concat_tables(found)
+        yield pa.record_batch(columns | {"distance": np.linalg.norm(points[seeker] - host_points[host], axis=1)})
