@@ -52,8 +52,7 @@ def signature(readings: DataFrame) -> DataFrame:
 def precursor_ranking(readings: DataFrame) -> DataFrame:
     """Rank sensors by how often a run-up value exceeds a calm value of the same machine (`auc`).
 
-    Pairs are counted, never formed: a run-up value wins against the calm values below it in sorted order. Counts are
-    exact decimals; `pair_count` is null if it no longer fits 64 bits, which leaves `auc` and `position` unaffected.
+    `pair_count` is an exact decimal, since one large machine can have more pairs than fit 64 bits.
     """
     normal = with_rows_left(flagged_rows(readings).where("is_normal"), breakdowns(readings))
     cells = sensor_cells(normal.select("machine_id", F.col("rows_left").isNotNull().alias("is_run_up"), "sensors"))
@@ -62,6 +61,14 @@ def precursor_ranking(readings: DataFrame) -> DataFrame:
         .groupBy(*SERIES_KEY, "value")
         .agg(F.count_if("is_run_up").alias("run_up"), F.count_if(~F.col("is_run_up")).alias("calm"))
     )
+    return rank_by_counts(counts)
+
+
+def rank_by_counts(counts: DataFrame) -> DataFrame:
+    """The ranking, from the numbers of `run_up` and `calm` readings with each `value` of each series.
+
+    Pairs are counted, never formed: a run-up value wins against the calm values below it in sorted order.
+    """
     counts = split_if_long(counts, SERIES_KEY, ["value"])
     ranked = scan(counts, SERIES_KEY, ["value"], before={"calm_below": Total(F.col("calm"))}, levels=1)
     run_up = F.col("run_up").cast("decimal(18,0)")
@@ -76,7 +83,7 @@ def precursor_ranking(readings: DataFrame) -> DataFrame:
     position = F.row_number().over(Window.orderBy(strength.desc(), "sensor"))
     return sensors.where(pairs > 0).select(
         sensor_name(),
-        pairs.try_cast("bigint").alias("pair_count"),
+        pairs.alias("pair_count"),
         (half_wins.cast("double") / pairs.cast("double") / 2).alias("auc"),
         position.alias("position"),
     )

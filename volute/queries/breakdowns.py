@@ -1,6 +1,7 @@
 """Queries about what happens around breakdowns, in the statuses and in the sensors."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from volute.operators import context, precursors, status_history
 from volute.operators.neighbours import nearest_neighbours
@@ -145,7 +146,9 @@ WHERE row_id - anchor_row_id BETWEEN -30 AND 5 AND std IS NOT NULL GROUP BY ALL
 
 def precursor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensors ranked by how well they tell a run-up from ordinary noise."""
-    return precursors.precursor_ranking(read_for_statistics(spark, data_dir))
+    ranking = precursors.precursor_ranking(read_for_statistics(spark, data_dir))
+    too_many = F.raise_error("pair_count exceeds 64 bits; the operator precursors.precursor_ranking has it exactly.")
+    return ranking.withColumn("pair_count", F.coalesce(F.col("pair_count").try_cast("bigint"), too_many))
 
 
 PRECURSOR_RANKING_SQL = f"""
