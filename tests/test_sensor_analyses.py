@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tests.brute_force import LIVE, distinct_readings, normal_readings, z_scores
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.made_up import frame, reading
-from volute.operators import outliers, sketches
+from volute.operators import neighbours, outliers, sketches
+from volute.operators.change_points import best_edges
 from volute.operators.correlation import correlations
+from volute.operators.cusum import cusum_alarms
 from volute.operators.neighbours import nearest_neighbours
 from volute.queries import breakdowns, exploration, sensors
 from volute.schema import BROKEN, NORMAL, READING_KEY, RECOVERING, SENSORS
@@ -63,6 +65,31 @@ def test_change_points_have_the_least_possible_cost(setting):
         assert sum(map(error, pieces)) + penalty * len(pieces) == pytest.approx(least[-1], rel=1e-7)
 
 
+def test_pruning_keeps_the_best_cuts_of_long_series():
+    generator = np.random.default_rng(3)
+    series = [
+        generator.normal(generator.normal(scale=scale, size=length)[np.arange(length) // stay]).round(digits)
+        for length, stay in ((700, 90), (611, 7), (400, 400))
+        for scale in (0.5, 3)
+        for digits in (0, 6)
+    ]
+    for points, edges in zip(series, best_edges(series)):
+        penalty, sums = 2 * math.log(len(points)) * points.var(ddof=1), np.cumsum([0, *points])
+        least = np.zeros(len(sums))
+        for end in range(1, len(sums)):
+            least[end] = penalty + (least[:end] - (sums[end] - sums[:end]) ** 2 / (end - np.arange(end))).min()
+        assert (penalty - np.diff(sums[edges]) ** 2 / np.diff(edges)).sum() == pytest.approx(least[-1])
+
+
+def test_a_slow_lasting_shift_alarms_at_equal_steps_across_blocks(spark):
+    values = pd.Series(np.arange(9000) < 4450, dtype=float)
+    excess = (1 - values.mean()) / values.std() - 1
+    step = math.ceil(10 / excess)
+    rows = [reading(label, sensor_00=value) for label, value in values.items()]
+    alarms = cusum_alarms(frame(spark, "readings", rows))
+    assert_same_rows(alarms, [(1, "sensor_00", label, "up", step * excess) for label in range(step - 1, 4450, step)])
+
+
 def test_crowded_periods_give_the_same_outliers_when_split(odd_readings, odd_dir):
     expected = run_sql(sensors.ROLLING_SENSOR_OUTLIERS_SQL, odd_dir)
     assert_same_rows(outliers.rolling_outliers(odd_readings, task_rows=40), expected)
@@ -149,7 +176,8 @@ def test_similar_breakdowns_are_the_nearest_run_ups(setting):
 
 
 @pytest.mark.parametrize(("size", "options", "least"), [(1500, {}, 0.9), (600, {"reach": 1.0}, 1.0), (3, {}, 1.0)])
-def test_neighbours_are_found_across_cells_even_if_a_third_of_the_points_coincide(spark, size, options, least):
+def test_neighbours_are_found_across_cells_even_if_a_third_of_them_coincide(spark, monkeypatch, size, options, least):
+    monkeypatch.setattr(neighbours, "_MOST_PARTS", 12)
     generator = np.random.default_rng(5)
     matrix = generator.normal(size=(8, 20))[generator.integers(8, size=size)] * 2 + generator.normal(size=(size, 20))
     matrix[::3] = 0.0

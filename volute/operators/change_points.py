@@ -4,6 +4,8 @@ Spark reduces the readings to hourly means. A series of those is bounded by the
 however fast a machine logs, so each is segmented exactly in one piece.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,8 +26,8 @@ def level_segments(readings: DataFrame) -> DataFrame:
         finite_values(normal, floor_time("ts", 60).alias("hour"))
         .groupBy(*SERIES_KEY, "hour")
         .agg(mean.alias("mean"))
-        # A machine's series are mostly equally long, and those that share a batch are segmented together.
-        .repartition("machine_id")
+        # A fixed number, because these few bytes stand for much work and must not be merged by size.
+        .repartition(int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")), *SERIES_KEY)
         .groupBy(*SERIES_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("hour", "mean"))).alias("points"))
     )
@@ -44,29 +46,54 @@ def level_segments(readings: DataFrame) -> DataFrame:
     )
 
 
-def best_edges(series: np.ndarray) -> list[list[int]]:
-    """The segment edges, from 0 to the length, of least penalised cost for each row of equally long series.
+def best_edges(series: Sequence[np.ndarray]) -> list[list[int]]:
+    """The segment edges, from 0 to the length, of least penalised cost for each series.
 
-    This is optimal partitioning with the pruning of Killick, Fearnhead and Eckley (2012), on all rows at once.
+    This is optimal partitioning with functional pruning (Maidstone et al., 2017), on all series side by side. A place
+    stays a candidate for the last cut only while it is the best one for some level of the last segment. Few places are,
+    even in a steady series, so the time grows about linearly.
     """
-    count, length = series.shape
-    if length == 1:
-        return [[0, 1]] * count
-    offsets = series - series[:, :1]
-    deviation = offsets.std(axis=1, ddof=1, keepdims=True)
-    scaled = (offsets - offsets.mean(axis=1, keepdims=True)) / np.where(deviation > 0, deviation, 1.0)
-    sums = np.vstack([np.zeros(count), np.cumsum(scaled.T, axis=0)])
-    penalty = 2 * np.log(length)
+    lengths, rows = np.array([len(points) for points in series]), np.arange(len(series))
+    sums, last_cut = np.zeros((lengths.max() + 1, len(rows))), np.zeros((lengths.max() + 1, len(rows)), int)
+    for row, points in enumerate(series):
+        offsets = points - points[0]
+        scaled = (offsets - offsets.mean()) / (offsets.std(ddof=1) or 1.0) if offsets.any() else offsets
+        # A shorter series repeats itself to the common length; what is found there is never read.
+        sums[1:, row] = np.cumsum(np.resize(scaled, len(sums) - 1))
+    penalty = 2 * np.log(np.maximum(lengths, 2))
+
+    # For each series and candidate: its place, the cost and the sum up to there, the levels at which it beats all
+    # later places, and the levels at which it lost to earlier ones. A free slot costs infinitely much.
+    free = np.array([0, np.inf, 0, -np.inf, np.inf, np.inf, -np.inf])[:, None, None].repeat(len(rows), axis=1)
+    candidates = free.copy()
+    candidates[1] = 0
+    for end in range(1, len(sums)):
+        start, cost_before, sum_before, low, high, lost_low, lost_high = candidates
+        size = end - start
+        level = (sums[end][:, None] - sum_before) / size
+        # The sum of squares is the same for every segmentation, so costs leave it out.
+        costs = cost_before - level**2 * size
+        winner = costs.argmin(axis=1)
+        best, last_cut[end] = costs[rows, winner] + penalty, start[rows, winner]
+
+        radius = np.sqrt(np.maximum(best[:, None] - costs, 0) / size)
+        below, above = level - radius, level + radius
+        np.maximum(low, below, out=low)
+        np.minimum(high, above, out=high)
+        cost_before[(low >= high) | ((lost_low <= low) & (high <= lost_high))] = np.inf
 
-    # The sum of squares is the same for every segmentation, so costs leave it out.
-    best, last_cut = np.zeros((length + 1, count)), np.zeros((length + 1, count), int)
-    starts = np.array([0])
-    for end in range(1, length + 1):
-        costs = best[starts] - (sums[end] - sums[starts]) ** 2 / (end - starts)[:, None]
-        best[end], last_cut[end] = costs.min(axis=0) + penalty, starts[costs.argmin(axis=0)]
-        starts = np.append(starts[(costs < best[end]).any(axis=1)], end)
+        # A cut here loses wherever the winner's interval of levels, or one that is joined to it, lies.
+        left, right = below[rows, winner], above[rows, winner]
+        for _ in range(2):
+            joins = (below <= right[:, None]) & (above >= left[:, None])
+            left = below.min(axis=1, where=joins, initial=np.inf)
+            right = above.max(axis=1, where=joins, initial=-np.inf)
+        if cost_before.max(axis=1).min() < np.inf:
+            candidates = np.concatenate([candidates, free], axis=2)
+        slots = candidates[1].argmax(axis=1)
+        candidates[:, rows, slots] = np.broadcast_arrays(end, best, sums[end], -np.inf, np.inf, left, right)
 
-    edges = [[length] for _ in range(count)]
+    edges = [[int(length)] for length in lengths]
     for row, found in enumerate(edges):
         while found[0]:
             found.insert(0, int(last_cut[found[0], row]))
@@ -75,6 +102,6 @@ def best_edges(series: np.ndarray) -> list[list[int]]:
 
 def _edges_of_each(series: pd.Series) -> pd.Series:
     edges = {}
-    for _, alike in series.groupby(series.map(len)):
-        edges.update(zip(alike.index, best_edges(np.stack(alike.to_numpy()))))
+    for _, alike in series.groupby(series.map(lambda points: len(points).bit_length())):
+        edges.update(zip(alike.index, best_edges(alike.tolist())))
     return pd.Series([edges[row] for row in series.index])

@@ -32,6 +32,8 @@ _ALARMS = pa.schema({"machine_id": pa.int64(), "sensor": pa.int64(), "row_id": p
 
 # Keeps rounding in the bounds from inventing a rest.
 _MARGIN = 1e-6
+# How far ahead the next alarm is sought at first.
+_LOOKAHEAD = 64
 
 
 def cusum_alarms(readings: DataFrame, slack: float = 1.0, limit: float = 10.0) -> DataFrame:
@@ -42,10 +44,11 @@ def cusum_alarms(readings: DataFrame, slack: float = 1.0, limit: float = 10.0) -
     pieces = materialize(blocks.applyInArrow(lambda block: _chart_block(block, slack, limit), _PIECES))
     settled = pieces.select(*SERIES_KEY, F.inline(F.arrays_zip("alarm_labels", "alarm_sums")))
 
-    numbered = in_label_blocks(pieces.withColumnRenamed("block", "piece"), "piece")
+    numbered = in_label_blocks(pieces.drop("alarm_labels", "alarm_sums").withColumnRenamed("block", "piece"), "piece")
     last_rest = Nearest(F.when(F.size("end_sums") > 0, F.struct("piece", "end_sums")))
     chains = (
         scan(numbered, SERIES_KEY, ["piece"], before={"start": last_rest}, levels=1)
+        .where(F.size("labels") > 0)
         .select(*SERIES_KEY, F.col("start.piece").alias("chain"), "piece", "start.end_sums", "labels", "scores")
         .repartition(*SERIES_KEY, "chain")
         .sortWithinPartitions(*SERIES_KEY, "chain", "piece")
@@ -90,18 +93,37 @@ def _chart_block(block: pa.Table, slack: float, limit: float) -> pa.Table:
 
 def _chart_chains(batches: Iterator[pa.RecordBatch], slack: float, limit: float) -> Iterator[pa.RecordBatch]:
     """Run the chart over the sorted waiting values. Only two sums are kept, so a chain of any length streams by."""
-    chain, upper, lower = None, 0.0, 0.0
+    chain, sums = None, None
     for batch in batches:
-        alarms = []
         keys = zip(*(batch[name].to_pylist() for name in (*SERIES_KEY, "chain")))
-        arrays = (batch[name].to_pandas() for name in ("end_sums", "labels", "scores"))
+        arrays = (batch[name].to_numpy(zero_copy_only=False) for name in ("end_sums", "labels", "scores"))
+        alarm_labels, alarm_sums = [], []
         for key, start, labels, scores in zip(keys, *arrays):
             if key != chain:
-                chain = key
-                upper, lower = (0.0, 0.0) if start is None else start.tolist()
-            for label, z in zip(labels.tolist(), scores.tolist()):
-                upper, lower = max(0.0, upper + (z - slack)), max(0.0, lower + (-z - slack))
-                if upper > limit or lower > limit:
-                    alarms.append(dict(zip(_ALARMS.names, (*key[:2], label, upper if upper > limit else -lower))))
-                    upper = lower = 0.0
-        yield pa.RecordBatch.from_pylist(alarms, _ALARMS)
+                chain, sums = key, np.zeros(2) if start is None else start
+            places, signed_sums, sums = _chart_piece(scores, sums, slack, limit)
+            alarm_labels.append(labels[places])
+            alarm_sums += signed_sums
+        series = batch.select(SERIES_KEY).take(np.repeat(np.arange(len(batch)), [len(some) for some in alarm_labels]))
+        yield pa.record_batch([*series.columns, np.concatenate(alarm_labels), np.array(alarm_sums)], schema=_ALARMS)
+
+
+def _chart_piece(scores: np.ndarray, sums: np.ndarray, slack: float, limit: float) -> tuple[list, list, np.ndarray]:
+    """The places and signed sums of the alarms among some values, and the two sums after them.
+
+    Between alarms, a sum is the height of the summed steps above their lowest point so far.
+    """
+    walk = np.cumsum(np.vstack([np.zeros(2), sums, np.column_stack([scores, -scores]) - slack]), axis=0)
+    places, signed_sums, restart, ahead = [], [], 0, _LOOKAHEAD
+    while True:
+        stretch = walk[restart : restart + ahead]
+        heights = stretch - np.minimum.accumulate(stretch)
+        step, side = divmod(int((heights > limit).argmax()), 2)
+        if step:
+            restart, ahead = restart + step, _LOOKAHEAD
+            places.append(restart - 2)
+            signed_sums.append(-heights[step, side] if side else heights[step, side])
+        elif restart + ahead >= len(walk):
+            return places, signed_sums, heights[-1]
+        else:
+            ahead *= 4
