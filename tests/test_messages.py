@@ -2,8 +2,11 @@
 
 import json
 import random
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import START, frame, messages, payload
@@ -124,3 +127,21 @@ def test_an_address_names_a_kafka_topic_or_a_folder(spark, tmp_path):
     assert open_topic(spark, str(tmp_path)) == FolderTopic(spark, str(tmp_path))
     with pytest.raises(ValueError, match="host:port/topic"):
         open_topic(spark, "kafka://a:9092")
+
+
+def test_kafka_is_read_from_the_earliest_offset_in_bounded_batches_and_written_with_acknowledgement(spark, monkeypatch):
+    monkeypatch.setattr(DataStreamReader, "load", load := Mock())
+    monkeypatch.setattr(DataFrameWriter, "save", save := Mock())
+    topic = KafkaTopic(spark, "a:9092", "readings")
+    connection = {"format": "kafka", "kafka.bootstrap.servers": "a:9092"}
+
+    topic.stream(**{"kafka.group.id": "alerts"})
+    assert load.call_args.kwargs == connection | {
+        "subscribe": "readings",
+        "startingOffsets": "earliest",
+        "groupIdPrefix": "volute",
+        "kafka.group.id": "alerts",
+        "maxOffsetsPerTrigger": str(2**25),
+    }
+    topic.publish(frame(spark, "topic_messages", messages(["{}"])))
+    assert save.call_args.kwargs == connection | {"topic": "readings", "kafka.acks": "all"}

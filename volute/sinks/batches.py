@@ -1,10 +1,10 @@
 """Outputs of streams, on plain Parquet.
 
 Each micro-batch writes its own subfolder, once. A batch that Spark replays after a restart therefore adds nothing, and
-finds the earlier batches exactly as it did the first time.
+finds the earlier batches exactly as it did the first time. A batch is written out of sight and then renamed, so readers
+and streams see all of it or nothing. Like Spark's own checkpoints, this needs a file system whose renames are atomic.
 """
 
-import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -27,12 +27,21 @@ class BatchFolder:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write the declared columns of a batch, unless an earlier attempt did."""
-        writer = rows.selectExpr(*self.columns).write.mode("overwrite")
-        if storage.exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS"):
+        rows = rows.selectExpr(*self.columns)
+        if self.has(batch_id):
             # A stream commits its state only while its rows are consumed.
-            writer.format("noop").save()
-        else:
-            writer.option("partitionOverwriteMode", "static").parquet(self._folder(batch_id), None, self.partition_by)
+            rows.write.format("noop").mode("overwrite").save()
+            return
+        # Rebalancing gives each partition few files, and still spreads a very large one over many tasks.
+        rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        unfinished = f"{self.path}/_unfinished"
+        rows.write.option("partitionOverwriteMode", "static").parquet(unfinished, "overwrite", self.partition_by)
+        storage.move(self.spark, unfinished, self._folder(batch_id))
+        storage.write_text(self.spark, self._last_note, f"{batch_id}\n")
+
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is complete."""
+        return storage.exists(self.spark, self._folder(batch_id))
 
     @property
     def columns(self) -> list[str]:
@@ -41,12 +50,16 @@ class BatchFolder:
 
     def written(self) -> list[int]:
         """The batches that are complete."""
-        markers = storage.matching_paths(self.spark, f"{self._folder('*')}/_SUCCESS")
-        return [int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers]
+        return [int(folder.rpartition("=")[2]) for folder in storage.matching_paths(self.spark, self._folder("*"))]
 
     def count(self) -> int:
         """The number of batches written so far, including old ones that were archived since."""
-        return max(self.written(), default=-1) + 1
+        noted = storage.read_text(self.spark, self._last_note) if storage.exists(self.spark, self._last_note) else ""
+        # The note spares listing all batches. After a failure it can be behind, or torn.
+        count = 1 + (int(noted) if noted.endswith("\n") else max(self.written(), default=-1))
+        while self.has(count):
+            count += 1
+        return count
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """Read the given batches, or all complete ones."""
@@ -57,6 +70,10 @@ class BatchFolder:
             return small_frame(self.spark, [], self.schema)
         return reader.option("basePath", self.path).parquet(*map(self._folder, batch_ids)).selectExpr(*self.columns)
 
+    @property
+    def _last_note(self) -> str:
+        return f"{self.path}/_last_batch"
+
     def _folder(self, batch_id: int | str) -> str:
         return f"{self.path}/batch={batch_id}"
 

@@ -3,18 +3,21 @@
 Both are read as the rows of the `topic_messages` table, and both take messages as `machine_id` and `payload`.
 """
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volute.schema import TOPIC_MESSAGES
+from volute.settings import BATCH_BYTES
 from volute.sinks.batches import BatchFolder
 from volute.sources.tables import stream_parquet
-from volute.storage import make_folder, read_text, write_text
+from volute.storage import exists, make_folder, read_text, write_text
 
 _KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
+_MESSAGE_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,7 @@ class FolderTopic:
         return cls(spark, path)
 
     def stream(self, **options: str) -> DataFrame:
-        """Read the messages as a stream, from the earliest. `maxBytesPerTrigger` bounds a batch."""
+        """Read the finished batches as a stream, from the earliest, at most `maxBytesPerTrigger` at once."""
         return stream_parquet(self.spark, self.path, TOPIC_MESSAGES, **options)
 
     def read(self) -> DataFrame:
@@ -39,11 +42,15 @@ class FolderTopic:
         return self._batches.read()
 
     def publish(self, messages: DataFrame, token: str = "") -> None:
-        """Append messages, and return when all are written. A retry with the last batch's `token` is skipped."""
+        """Append messages, and return when all are written. They are skipped if a batch already has their `token`."""
+        claim = f"{self.path}/_tokens/{hashlib.sha256(token.encode()).hexdigest()}"
+        if token and exists(self.spark, claim) and (claimed := read_text(self.spark, claim)):
+            # Another publisher may have taken the number after this one failed.
+            if self._batches.has(int(claimed)) and read_text(self.spark, f"{self.path}/_tokens/{claimed}") == token:
+                return
         batch_id = self._batches.count()
-        if token and batch_id and read_text(self.spark, f"{self.path}/_token_{batch_id - 1}") == token:
-            return
-        write_text(self.spark, f"{self.path}/_token_{batch_id}", token)
+        write_text(self.spark, f"{self.path}/_tokens/{batch_id}", token)
+        write_text(self.spark, claim, str(batch_id))
         records = messages.select(
             (F.monotonically_increasing_id() + self._first_free_id(batch_id)).alias("message_id"),
             "machine_id",
@@ -75,14 +82,19 @@ class KafkaTopic:
 
     def stream(self, **options: str) -> DataFrame:
         """Read the messages as a stream, from the earliest. `maxOffsetsPerTrigger` bounds a batch."""
-        reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        settings = {"subscribe": self.name, "startingOffsets": "earliest", "groupIdPrefix": self.group_prefix}
-        return from_kafka_records(reader.options(**(settings | options)).load())
+        settings = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "groupIdPrefix": self.group_prefix,
+            "maxOffsetsPerTrigger": str(max(1, BATCH_BYTES.get(self.spark) // _MESSAGE_BYTES)),
+        }
+        return from_kafka_records(self.spark.readStream.load(format="kafka", **(settings | options)))
 
     def publish(self, messages: DataFrame, token: str = "") -> None:
         """Send messages, and return when all are acknowledged. A retry is sent again, whatever its `token`."""
-        writer = to_kafka_records(messages).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
+        settings = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
+        to_kafka_records(messages).write.save(format="kafka", **settings)
 
 
 Topic = FolderTopic | KafkaTopic
