@@ -1,10 +1,18 @@
 """The warehouse's daily statistics table and the two views that are built on it."""
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from volute.operators import daily
 from volute.operators.cleaning import with_calendar_and_anomaly
+from volute.schema import RECOVERING
 from volute.sinks.warehouse import Warehouse
+from volute.storage import materialize
+
+logger = logging.getLogger(__name__)
 
 STATS_TABLE = "daily_status_stats"
 STAGING_VIEW = "dated_status_stats"
@@ -21,6 +29,54 @@ def publish_views(warehouse: Warehouse) -> None:
 
     Neither holds data, so both follow the table when it is reloaded.
     """
+    _define_views(warehouse)
+    if not warehouse.has_lasting_catalog:
+        logger.warning(
+            "The catalog is in memory, so the views end with this application. "
+            "Readers get them back from %s with volute.plans.marts.attach.",
+            warehouse.location,
+        )
+
+
+def attach(warehouse: Warehouse) -> DataFrame:
+    """Give this application the stored table and both views, and return the summary. No data is read or written.
+
+    It may be called again at any time, and fails if the location holds no finished table.
+    """
+    warehouse.declare_table(STATS_TABLE)
+    _define_views(warehouse)
+    return warehouse.read(SUMMARY_VIEW)
+
+
+def check_layers(warehouse: Warehouse) -> DataFrame:
+    """The totals of the table, the staging view and the summary view. Fails unless they agree on all dated readings."""
+    by_status = "count", "broken_count", F.when(F.col("machine_status") == RECOVERING, F.col("count"))
+    table = warehouse.read(STATS_TABLE)
+    layers = {
+        "table": (table, by_status),
+        "dated rows of the table": (table.where(F.col("date").isNotNull()), by_status),
+        "staging": (warehouse.read(STAGING_VIEW), by_status),
+        "summary": (warehouse.read(SUMMARY_VIEW), ("total_count", "total_broken", "recovering_count")),
+    }
+    names = "reading_count", "broken_count", "recovering_count"
+    figures = [
+        rows.agg(
+            F.lit(layer).alias("layer"),
+            F.count("*").alias("row_count"),
+            *(F.coalesce(F.sum(column), F.lit(0)).alias(name) for name, column in zip(names, columns)),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+        for layer, (rows, columns) in layers.items()
+    ]
+    totals = materialize(reduce(DataFrame.union, figures))
+    dated = [row for row in totals.collect() if row.layer != "table"]
+    if len({row[2:] for row in dated}) > 1:
+        raise ValueError(f"The layers of the warehouse disagree: {dated}")
+    return totals.where(F.col("layer").isin("table", "staging", "summary"))
+
+
+def _define_views(warehouse: Warehouse) -> None:
     columns = ", ".join(f"`{name}`" for name in daily.STATS_COLUMNS)
     staging = f"SELECT {columns} FROM {warehouse.name_of(STATS_TABLE)} WHERE date IS NOT NULL"
     warehouse.replace_view(STAGING_VIEW, staging)

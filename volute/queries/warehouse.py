@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from volute.operators import daily, deliveries
 from volute.operators.cleaning import clean, with_calendar_and_anomaly
-from volute.operators.readings import compacted
 from volute.plans import marts
 from volute.plans.corrections import CleanedTable, DailyStatsTable
 from volute.queries.sql_parts import BREAKDOWN_FIGURES, STATUS_FIGURES
 from volute.schema import LIVE_SENSORS
 from volute.sinks.folders import replace_folder
 from volute.sinks.warehouse import Warehouse
+from volute.sources.copies import write_compact
 from volute.sources.tables import read_for_statistics, read_readings, read_table
 from volute.storage import scratch_path
 
@@ -55,6 +55,31 @@ FROM readings WHERE ts IS NOT NULL GROUP BY date, machine_status
 """
 
 
+def warehouse_attach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the daily statistics, attach them as a reader that knows only their location, and total each layer."""
+    loaded = Warehouse.scratch(spark)
+    marts.load_stats(loaded, read_readings(spark, data_dir))
+    reader = Warehouse(spark, f"{loaded.database}_reader", loaded.location)
+    marts.attach(reader)
+    return marts.check_layers(reader)
+
+
+WAREHOUSE_ATTACH_JOB_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{layer}' AS layer, count(DISTINCT {key}) AS row_count, count(*) AS reading_count,
+    count(*) FILTER (machine_status = 'BROKEN') AS broken_count,
+    count(*) FILTER (machine_status = 'RECOVERING') AS recovering_count,
+    min(ts::DATE) AS first_date, max(ts::DATE) AS last_date
+FROM readings WHERE {kept}
+"""
+    for layer, key, kept in (
+        ("table", "(ts::DATE, machine_status)", "true"),
+        ("staging", "(ts::DATE, machine_status)", "ts IS NOT NULL"),
+        ("summary", "ts::DATE", "ts IS NOT NULL"),
+    )
+)
+
+
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned readings, and return the stored table."""
     return replace_folder(clean(read_readings(spark, data_dir)), scratch_path(spark, "cleaned"))
@@ -64,8 +89,8 @@ CLEAN_READINGS_SQL = f"SELECT machine_id, row_id, {_CLEANED_COLUMNS} FROM readin
 
 
 def compact_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw readings without copies, to be stored once so that later statistics need not shuffle to remove them."""
-    return compacted(read_readings(spark, data_dir))
+    """Store the raw readings without copies and in key order, for statistics to read as they are; return the table."""
+    return write_compact(read_for_statistics(spark, data_dir), scratch_path(spark, "compact"))
 
 
 COMPACT_READINGS_SQL = "SELECT DISTINCT * FROM readings"

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volute.storage import qualified, scratch_path
+from volute.storage import exists, qualified, scratch_path
 
 
 @dataclass(frozen=True)
@@ -35,10 +35,24 @@ class Warehouse:
         writer = rows.write.format("parquet").option("path", self._path_of(table))
         writer.mode("overwrite").saveAsTable(self.name_of(table))
 
+    def holds(self, table: str) -> bool:
+        """Whether a load of the table has finished at the warehouse's location, whatever the catalog knows."""
+        return exists(self.spark, f"{self._path_of(table)}/_SUCCESS")
+
+    @property
+    def has_lasting_catalog(self) -> bool:
+        """Whether the names of tables and views outlive the application."""
+        is_built_in = self.spark.conf.get("spark.sql.catalog.spark_catalog", None) in (None, "builtin")
+        return not is_built_in or self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
     def declare_table(self, table: str) -> None:
         """Make a table that an earlier application loaded known, for catalogs that don't remember it."""
+        if not self.holds(table):
+            raise FileNotFoundError(f"{self.location} holds no finished table {table}.")
         self._create()
-        if not self.spark.catalog.tableExists(self.name_of(table)):
+        if self.spark.catalog.tableExists(self.name_of(table)):
+            self.spark.catalog.refreshTable(self.name_of(table))
+        else:
             self.spark.catalog.createTable(self.name_of(table), self._path_of(table), "parquet")
 
     def replace_view(self, view: str, query: str) -> None:
