@@ -54,14 +54,15 @@ def test_fields_are_typed_but_never_trimmed_or_unquoted(spark):
 
 
 def test_strict_mode_fails_on_a_bad_line_only(spark):
-    assert csv_lines.typed_readings(checked(spark, line()), strict=True).count() == 1
-    with pytest.raises(Exception, match="Line 2 of file 0 is not a reading: sensor"):
-        csv_lines.typed_readings(checked(spark, line(), line(sensor_03="ERR")), strict=True).count()
+    csv_lines.require_readings(checked(spark, line()))
+    with pytest.raises(ValueError, match="Line 2 of file 0 is not a reading: sensor"):
+        csv_lines.require_readings(checked(spark, line(), line(sensor_03="ERR")))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
-def test_messages_follow_the_header_of_their_file(spark, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize(("broadcast_bytes", "filter_bits"), [(10**6, 1), (0, 1), (0, 2**20)])
+def test_messages_follow_the_header_of_their_file(spark, monkeypatch, broadcast_bytes, filter_bits):
     monkeypatch.setattr(csv_lines, "_BROADCAST_HEADER_BYTES", broadcast_bytes)
+    monkeypatch.setattr(csv_lines, "_FILTER_BITS", filter_bits)
     rows = file_lines(0, [HEADER, line("x", "soon", "", sensor_01="2")])
     rows += file_lines(1, ['sensor_",machine_status,sensor_",firmware,timestamp', 'ERR,"}é,+01,v2,', "1,,ERR,v2,", "1"])
     rows += file_lines(2, ["timestamp,machine_status", "a,b"])

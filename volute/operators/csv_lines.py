@@ -21,6 +21,9 @@ STANDARD_HEADER = ",".join(EXPORT_COLUMNS)
 # Where a file has its time, status and sensors, with the names and the JSON keys of those sensors.
 _LAYOUT = "struct<time_at: int, status_at: int, is_sensor: array<boolean>, sensors: array<string>, keys: array<string>>"
 _BROADCAST_HEADER_BYTES = 8 * 1024 * 1024
+_BROADCAST_FILES = 2_000_000
+# The size of the filter that stands in for more files than that. It is broadcast as at most one row for 64 bits.
+_FILTER_BITS = 2**27
 
 
 def check_as_readings(lines: DataFrame) -> DataFrame:
@@ -38,14 +41,23 @@ def check_as_messages(lines: DataFrame) -> DataFrame:
 def check_by_header(lines: DataFrame) -> DataFrame:
     """Like `check_as_messages`, with the columns that each file's own header names.
 
-    Only files that depart from the standard are looked up. They are broadcast while their headers are small, and
-    joined on `file_id` beyond that.
+    Only files that depart from the standard are looked up, and they share few layouts. While both are measured to be
+    small, they are broadcast and no line is shuffled. Beyond that, a Bloom filter of those files lets the lines of the
+    others pass by the join.
     """
     irregular = materialize(file_headers(lines).where(~F.col("header").eqNullSafe(STANDARD_HEADER)))
-    size = irregular.agg(F.sum(F.coalesce(F.octet_length("header"), F.lit(0)) + 16)).first()[0] or 0
-    layouts = irregular.select("file_id", split_fields("header").alias("names")).select("file_id", _named_layout())
-    located = lines.join(layouts.hint("broadcast" if size <= _BROADCAST_HEADER_BYTES else "merge"), "file_id", "left")
-    return _check(located, key_fault=F.lit(None))
+    layout_id = F.coalesce(F.unhex(F.md5("header")), F.lit(b"")).alias("layout_id")
+    files, headers = irregular.select("file_id", layout_id), irregular.groupBy("header").count()
+    layouts = headers.select(layout_id, split_fields("header").alias("names")).select("layout_id", _named_layout())
+    count, size = headers.agg(F.sum("count"), F.sum(F.coalesce(F.octet_length("header"), F.lit(0)) + 16)).first()
+
+    if (count or 0) <= _BROADCAST_FILES and (size or 0) <= _BROADCAST_HEADER_BYTES:
+        located = lines.join(F.broadcast(files), "file_id", "left").join(F.broadcast(layouts), "layout_id", "left")
+    else:
+        standard, suspect = _sift(lines, files)
+        looked_up = suspect.join(materialize(files.join(layouts, "layout_id")), "file_id", "left")
+        located = standard.unionByName(looked_up, allowMissingColumns=True)
+    return _check(located.drop("layout_id"), key_fault=F.lit(None))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -55,11 +67,15 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return sizes.join(headers, "file_id", "left")
 
 
-def typed_readings(checked: DataFrame, strict: bool = False) -> DataFrame:
-    """The good lines as readings, empty fields being null. In `strict` mode a bad line fails the job."""
-    failure = F.format_string("Line %d of file %d is not a reading: %s", "line_no", "file_id", "reason")
-    is_good = F.col("reason").isNull()
-    good = checked.where(F.when(is_good, True).otherwise(F.raise_error(failure)) if strict else is_good)
+def require_readings(checked: DataFrame) -> None:
+    """Fail if any line is bad."""
+    if bad := checked.where(F.col("reason").isNotNull()).select("line_no", "file_id", "reason").first():
+        raise ValueError("Line {} of file {} is not a reading: {}".format(*bad))
+
+
+def typed_readings(checked: DataFrame, *further: str) -> DataFrame:
+    """The good lines as readings, empty fields being null, with any `further` columns of the lines."""
+    good = checked.where(F.col("reason").isNull())
     # A status is free text, some characters of which a CSV parser would act on, so it is cut off first.
     status = F.substring_index("line_text", ",", -1)
     without_status = F.substring("line_text", 1, F.octet_length("line_text") - F.octet_length(status))
@@ -72,7 +88,7 @@ def typed_readings(checked: DataFrame, strict: bool = False) -> DataFrame:
     )
     sensors = [f"fields.{name}" for name in SENSORS]
     label = compiled_in_parts(F.col("fields.row_id")).alias("row_id")
-    return parsed.select("file_id", "machine_id", label, "ts", *sensors, "machine_status")
+    return parsed.select("file_id", "machine_id", label, "ts", *sensors, "machine_status", *further)
 
 
 def line_messages(checked: DataFrame) -> DataFrame:
@@ -85,11 +101,11 @@ def line_messages(checked: DataFrame) -> DataFrame:
     return good.select("machine_id", payload.alias("payload"))
 
 
-def rejected_lines(checked: DataFrame) -> DataFrame:
+def rejected_lines(checked: DataFrame, *further: str) -> DataFrame:
     """The bad lines, untouched, with their reason and, where a sensor is to blame, the first such sensor."""
     bad_sensor = F.when(F.col("reason") == "sensor", _first_bad_sensor()).alias("bad_sensor")
     rejected = checked.where(F.col("reason").isNotNull())
-    return rejected.select("file_id", "line_no", "machine_id", "reason", bad_sensor, "line_text")
+    return rejected.select("file_id", "line_no", "machine_id", "reason", bad_sensor, "line_text", *further)
 
 
 def line_counts() -> list[Column]:
@@ -97,6 +113,16 @@ def line_counts() -> list[Column]:
     return [F.count_if(F.col("reason").isNull()).alias("good_lines"), F.count("reason").alias("rejected_lines")]
 
 
+def _sift(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that are certainly of none of the files, and those that may be, by a Bloom filter with one hash."""
+    place = F.pmod(F.xxhash64("file_id"), F.lit(_FILTER_BITS))
+    word, bit = F.shiftright(place, 6).alias("word"), (place % 64).cast("int").alias("bit")
+    words = files.select(word, bit).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    probed = lines.select("*", word, bit).join(F.broadcast(words), "word", "left")
+    may_be = F.bit_get("bits", "bit").eqNullSafe(1)
+    return probed.where(~may_be).select(lines.columns), probed.where(may_be).select(lines.columns)
+
+
 def _check(lines: DataFrame, key_fault: Column) -> DataFrame:
     """One match settles the sensors of a plain line; only the other lines are split and tested field by field."""
     layout = _layout()

@@ -1,13 +1,15 @@
 """The daily batch: CSV exports become a cleaned table, daily statistics and a reloaded warehouse table.
 
-Every step replaces its output, so a retry after a failure at any point ends as an undisturbed run would.
+The input is judged before anything is written. Every step then replaces its output, so a retry after a failure at any
+point ends as an undisturbed run would.
 """
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from volute import storage
 from volute.operators import csv_lines, daily
 from volute.operators.cleaning import clean
 from volute.plans.marts import STATS_TABLE
@@ -21,13 +23,24 @@ logger = logging.getLogger(__name__)
 def run_daily_batch(lines: DataFrame, folder: str, warehouse: Warehouse, strict: bool = False) -> dict[str, int]:
     """Replace `cleaned`, `daily_stats` and `quarantine` in the folder, and the warehouse table.
 
-    Returns the numbers of good and rejected lines. In `strict` mode a bad line fails the job instead.
+    Returns the numbers of good and rejected lines. The job fails, and leaves all outputs as they were, if a line is bad
+    in `strict` mode, or if input without a single reading would replace that of an earlier run.
     """
-
-    def load(checked: DataFrame) -> None:
-        refresh_from_readings(csv_lines.typed_readings(checked, strict), folder, warehouse)
-
-    return _load_with_quarantine(csv_lines.check_as_readings(lines), load, f"{folder}/quarantine")
+    checked = csv_lines.check_as_readings(lines)
+    if strict:
+        csv_lines.require_readings(checked)
+    if storage.exists(lines.sparkSession, f"{folder}/cleaned") or warehouse.holds(STATS_TABLE):
+        if checked.where(F.col("reason").isNull()).isEmpty():
+            raise ValueError("The exports hold no reading, so the stored tables are kept.")
+
+    # Lines are counted while the good ones are loaded; the source is read again only if some were bad.
+    observation = Observation()
+    counted = checked.observe(observation, *csv_lines.line_counts())
+    refresh_from_readings(csv_lines.typed_readings(counted), folder, warehouse)
+    counts, rejected = observation.get, csv_lines.rejected_lines(checked)
+    replace_folder(rejected if counts["rejected_lines"] else rejected.limit(0), f"{folder}/quarantine")
+    logger.info("Loaded %(good_lines)d lines and quarantined %(rejected_lines)d.", counts)
+    return counts
 
 
 def refresh_from_readings(readings: DataFrame, folder: str, warehouse: Warehouse) -> None:
@@ -44,18 +57,14 @@ def refresh_from_readings(readings: DataFrame, folder: str, warehouse: Warehouse
 def publish_exports(lines: DataFrame, topic: Topic, quarantine: str) -> dict[str, int]:
     """Send every CSV reading to the topic, with the sensors that its file's header names.
 
-    Returns, when all messages are written, the numbers of good and rejected lines.
+    Returns, when all messages are written, the numbers of good and rejected lines. Sending is the last step, and its
+    token is a digest of the lines and their upload times, so a retry adds nothing to a folder topic.
     """
     checked = csv_lines.check_by_header(lines)
-    return _load_with_quarantine(checked, lambda rows: topic.publish(csv_lines.line_messages(rows)), quarantine)
-
-
-def _load_with_quarantine(checked: DataFrame, load: Callable[[DataFrame], None], quarantine: str) -> dict[str, int]:
-    """Count lines while the good ones are loaded; the source is read a second time only if some were bad."""
     observation = Observation()
-    load(checked.observe(observation, *csv_lines.line_counts()))
+    digest = F.bit_xor(F.xxhash64("file_id", "line_no", "uploaded_at", "line_text")).alias("digest")
+    replace_folder(csv_lines.rejected_lines(checked.observe(observation, digest, *csv_lines.line_counts())), quarantine)
     counts = observation.get
-    rejected = csv_lines.rejected_lines(checked)
-    replace_folder(rejected if counts["rejected_lines"] else rejected.limit(0), quarantine)
-    logger.info("Loaded %(good_lines)d lines and quarantined %(rejected_lines)d.", counts)
+    topic.publish(csv_lines.line_messages(checked), token=f"exports {counts.pop('digest')}")
+    logger.info("Published %(good_lines)d lines and quarantined %(rejected_lines)d.", counts)
     return counts

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volute.schema import EXPORT_LINES
+from volute.sources.tables import bounded
 
 _OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
 _MACHINE_FOLDER = r"/(?:machine_id=)?([0-9]{1,18})/[^/]*$"
@@ -23,39 +23,44 @@ def read_exports(spark: SparkSession, path: str, default_machine: int = 0) -> Da
 
     `line_no` is 0 for the header and counts the lines from there. In a file large enough for Spark to split, it jumps
     ahead at each split, but stays unique and in order. Files outside a machine's folder get `default_machine`.
+    A path without any CSV file is an error, since it more likely means a failed upload than a day without readings.
     """
-    return _as_lines(spark.read.options(**_OPTIONS).text(path), default_machine)
+    text = spark.read.options(**_OPTIONS).text(path)
+    if text.isEmpty():
+        raise FileNotFoundError(f"There is no CSV export in {path}.")
+    return _as_lines(text, default_machine)
 
 
 def stream_exports(spark: SparkSession, path: str, default_machine: int = 0, **options: str) -> DataFrame:
     """Like `read_exports`, as a stream of the files that land. A file must be complete when it gets its name."""
-    return _as_lines(spark.readStream.options(**_OPTIONS, **options).text(path), default_machine)
+    return _as_lines(spark.readStream.options(**_OPTIONS, **bounded(spark, options)).text(path), default_machine)
 
 
 def _as_lines(text: DataFrame, default_machine: int) -> DataFrame:
     path = F.col("_metadata.file_path")
     machine = F.regexp_extract(path, _MACHINE_FOLDER, 1)
-    located = text.select(
+    # Only two numbers for each line go through Python; the text stays in the JVM.
+    line_numbers = F.arrow_udf(_number_lines, "bigint").asNondeterministic()
+    return text.select(
         F.xxhash64(path).alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        line_numbers(F.xxhash64(path), F.col("_metadata.file_block_start")).alias("line_no"),
         F.when(machine != "", machine.cast("bigint")).otherwise(default_machine).alias("machine_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
         F.col("value").alias("line_text"),
     )
-    return located.mapInArrow(_number_lines, EXPORT_LINES)
 
 
-def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _number_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Count the lines of each split as the task reads them; a window could do so only after a shuffle."""
     split, next_number = None, 0
     for batch in batches:
-        files, starts = batch["file_id"].to_numpy(), batch["split_start"].to_numpy()
-        edges = [0, *(np.flatnonzero((files[1:] != files[:-1]) | (starts[1:] != starts[:-1])) + 1), len(batch)]
-        numbers = np.empty(len(batch), np.int64)
+        files, starts = (column.to_numpy() for column in batch)
+        edges = [0, *(np.flatnonzero((files[1:] != files[:-1]) | (starts[1:] != starts[:-1])) + 1), len(files)]
+        numbers = np.empty(len(files), np.int64)
         for first, end in zip(edges, edges[1:]):
             if split != (files[first], starts[first]):
                 split = (files[first], starts[first])
                 next_number = starts[first] + 1 if starts[first] else 0
             numbers[first:end] = np.arange(next_number, next_number + end - first)
             next_number += end - first
-        yield batch.set_column(batch.schema.get_field_index("split_start"), "line_no", pa.array(numbers))
+        yield pa.array(numbers)
