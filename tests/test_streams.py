@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from tests.brute_force import distinct_readings
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.made_up import HEADER, arrow_table, at, frame, line, messages, odd_tables, payload
+from volute import storage
 from volute.functions.status import is_normal
 from volute.models.linear import LinearModel
 from volute.operators.messages import decode
 from volute.queries import sql_of, streams
 from volute.queries.sql_parts import OBJECTS
 from volute.schema import BROKEN, LIVE_SENSORS, RECOVERING
+from volute.settings import BATCH_BYTES
 from volute.sources.exports import stream_exports
 from volute.sources.tables import read_readings, read_table
 from volute.sources.topic import FolderTopic
@@ -48,7 +50,7 @@ QUERIES = {
 def send(job: StreamJob, rows: list[dict]) -> DataFrame:
     """Add messages to a topic in the job's folder, and return its stream."""
     topic = Path(job.folder.removeprefix("file:"), "input")
-    topic.mkdir(exist_ok=True)
+    topic.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table("topic_messages", rows), topic / f"{len(list(topic.iterdir()))}.parquet")
     return FolderTopic(job.spark, str(topic)).stream()
 
@@ -164,6 +166,52 @@ def test_a_silence_is_reported_while_it_lasts_and_completed_when_it_ends(spark,
     assert rows_of(job.catch_up(send(job, messages([None], 6)))) == [(1, at(0), at(6))]
 
 
+def test_a_machine_whose_messages_only_lagged_is_left_with_no_alert(spark, tmp_path):
+    job = SilenceAlerts(spark, str(tmp_path))
+    assert job.catch_up(send(job, messages([None]) + messages([None] * 10, machine_id=2))).count() == 1
+    assert job.catch_up(send(job, messages([None] * 9, first=1))).count() == 0
+
+
+@pytest.mark.parametrize(("kind", "order"), [(StatusChanges, "message_id"), (SilenceAlerts, "arrived_at")])
+def test_unordered_files_are_replayed_in_order_in_bounded_batches(spark, odd_dir, tmp_path, kind, order):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES.key, "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    result = kind(session, str(tmp_path)).replay(read_table(session, odd_dir, "topic_messages"), order)
+    assert_same_rows(result, run_sql(sql_of(QUERIES[kind]), odd_dir))
+    assert (tmp_path / "checkpoint" / "commits" / "3").exists()
+
+
+def test_state_is_kept_in_rocksdb_unless_the_session_names_a_store(spark, tmp_path):
+    key, session = "spark.sql.streaming.stateStore.providerClass", spark.newSession()
+    for store in ("RocksDB", "HDFSBacked"):
+        job = DailySummary(session, str(tmp_path / store))
+        job.catch_up(send(job, messages([payload(0)])))
+        assert f"{store}StateStoreProvider" in (tmp_path / store / "checkpoint" / "offsets" / "0").read_text()
+        assert "RocksDB" not in session.conf.get(key)
+        session.conf.set(key, session.conf.get(key))
+
+
+def test_an_unfinished_batch_is_never_consumed(spark, tmp_path, monkeypatch):
+    topic, job = FolderTopic.create(spark, str(tmp_path / "topic")), BreakdownAlerts(spark, str(tmp_path / "job"))
+    broken = frame(spark, "topic_messages", messages([payload(0, BROKEN)]))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(storage, "move")
+        topic.publish(broken, token="first")
+    assert list((tmp_path / "topic").rglob("*.parquet")) and job.catch_up(topic.stream()).count() == 0
+    for token in ("second", "first", "third", "first"):
+        topic.publish(broken, token)
+    assert job.catch_up(topic.stream()).count() == 3
+
+
+def test_a_batch_from_many_tasks_adds_one_file_to_each_date_of_the_lake(spark, tmp_path):
+    job = LandInLake(spark, str(tmp_path))
+    for first in range(0, 12, 2):
+        stream = send(job, messages([payload(0), payload(60)], first))
+    assert job.catch_up(stream).count() == 12
+    assert len(list((tmp_path / "readings").rglob("*.parquet"))) == 2
+
+
 def test_a_breakdown_is_open_then_overdue_and_can_still_be_cleared_by_a_late_message(spark, tmp_path):
     job = RecoveryMatches(spark, str(tmp_path))
     steps = [

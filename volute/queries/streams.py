@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from volute.operators.messages import ALERT_PREFIX
 from volute.queries.sql_parts import BREAKDOWN_FIGURES, KNOWN_STATUS, LEVELS, OBJECTS
 from volute.schema import SENSORS
-from volute.sources.tables import read_for_statistics, stream_table
+from volute.sources.tables import read_for_statistics, read_table, stream_table
 from volute.streaming.alerts import BaselineAlerts, BreakdownAlerts, DeduplicatedAlerts, RiskScores
 from volute.streaming.incidents import DowntimeIncidents, RecoveryMatches, SilenceAlerts
 from volute.streaming.ingest import LandInLake, ValidateMessages
@@ -85,7 +85,7 @@ FROM timed QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY ts DESC,
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for each change of a machine's status, stale and replayed messages ignored."""
-    return StatusChanges(spark).catch_up(_messages_in_order(spark, data_dir))
+    return StatusChanges(spark).replay(read_table(spark, data_dir, "topic_messages"), "message_id")
 
 
 STREAM_STATUS_CHANGES_SQL = f"""
@@ -140,7 +140,7 @@ FROM numbered GROUP BY machine_id, incident
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of more than three minutes in each machine's messages."""
-    return SilenceAlerts(spark).catch_up(_messages_in_order(spark, data_dir))
+    return SilenceAlerts(spark).replay(read_table(spark, data_dir, "topic_messages"), "arrived_at")
 
 
 STREAM_SILENCE_ALERTS_SQL = """
@@ -192,8 +192,3 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_messages")
-
-
-def _messages_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table's files need not be in order of arrival, so a job that depends on it takes them as one batch."""
-    return stream_table(spark, data_dir, "topic_messages", batch_bytes=None)

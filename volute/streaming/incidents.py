@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from volute import storage
-from volute.functions.clock import floor_time, minutes
+from volute.functions.clock import floor_time, minutes, seconds_between
 from volute.functions.status import is_broken, is_down, is_normal
 from volute.operators import messages
 from volute.schema import BROKEN, RECOVERING
 from volute.streaming.job import StreamJob, first_copies
 
+# The seconds of a shift and of the hour after it just fit one of Spark's bitmaps, which have 32,768 bits.
+_SHIFT_MINUTES = 8 * 60
+
 
 class DowntimeIncidents(StreamJob):
     """Group a machine's BROKEN and RECOVERING times into incidents, as long as they are at most `gap` minutes apart.
@@ -74,8 +77,9 @@ class DowntimeIncidents(StreamJob):
 class SilenceAlerts(StreamJob):
     """Alert when a machine has sent nothing for more than `patience` minutes, and complete the alert when it resumes.
 
-    The clock is the latest arrival from any machine, so a replay gives the same alerts as the live run. Batches must
-    come in order of arrival.
+    The clock is the latest arrival from any machine, so a replay gives the same alerts as the live run. Each
+    machine's messages must come in order of arrival. If they lag behind those of others, the alert that this raises is
+    withdrawn when they come.
     """
 
     name = "silence_alerts"
@@ -111,8 +115,9 @@ class SilenceAlerts(StreamJob):
                 .withColumn("resumed_at", F.lead("first").over(machine.orderBy("last")))
                 .withColumn("is_silent", is_silent)
             )
-            news = pauses.where("is_silent AND (resumed_at IS NOT NULL OR alerted IS NOT true)")
-            self.output.upsert(news.withColumnRenamed("last", "silent_since"), batch_id)
+            news = pauses.where("IF(alerted, resumed_at IS NOT NULL, is_silent)")
+            changes = {"silent_since": F.col("last"), "removed": ~F.col("is_silent")}
+            self.output.upsert(news.withColumns(changes), batch_id)
             senders = pauses.where("resumed_at IS NULL AND NOT alerted <=> is_silent")
             self.senders.upsert(senders.withColumn("alerted", F.col("is_silent")), batch_id)
 
@@ -121,8 +126,8 @@ class RecoveryMatches(StreamJob):
     """Pair each breakdown with the machine's first NORMAL message in the hour after it.
 
     Without one it is `open`, and `overdue` once any machine's time has passed that hour. The state has a row for each
-    machine and clock hour, with that hour's BROKEN times and the NORMAL times that could clear them; times are whole
-    seconds, which bounds both sets.
+    machine and shift of eight hours, with the shift's BROKEN times and a bitmap of the NORMAL times that could clear
+    them; times are whole seconds, which bounds both.
     """
 
     name = "recovery_matches"
@@ -137,15 +142,16 @@ class RecoveryMatches(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        hour = floor_time("ts", 60)
-        hours = F.when(is_normal(), F.array(hour, hour - minutes(60))).otherwise(F.array(hour))
+        # A NORMAL time in the first hour of a shift also belongs to the shift before.
+        timed = messages.timed(stream).withColumn("reach", F.when(is_normal(), F.col("ts") - minutes(60)))
+        shifts = F.array(floor_time("ts", _SHIFT_MINUTES), floor_time("reach", _SHIFT_MINUTES))
+        normal_second = F.when(is_normal(), seconds_between(F.col("shift"), F.col("ts")))
         return (
-            messages.timed(stream)
-            .withColumn("hour", F.explode(hours))
-            .groupBy("machine_id", "hour")
+            timed.withColumn("shift", F.explode(F.array_distinct(F.array_compact(shifts))))
+            .groupBy("machine_id", "shift")
             .agg(
                 F.collect_set(F.when(is_broken(), F.col("ts"))).alias("broken"),
-                F.collect_set(F.when(is_normal(), F.col("ts"))).alias("normal"),
+                F.bitmap_construct_agg(normal_second).alias("normal"),
                 F.max("ts").alias("latest"),
             )
         )
@@ -153,7 +159,8 @@ class RecoveryMatches(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         broken_ts = F.col("broken_ts")
         deadline = broken_ts + minutes(60)
-        recovered_ts = F.array_min(F.filter("normal", lambda ts: (ts > broken_ts) & (ts <= deadline)))
+        second = _first_set_bit(F.col("normal"), seconds_between(F.col("shift"), broken_ts).cast("int") + 1, 3600)
+        recovered_ts = F.col("shift") + F.make_dt_interval(secs=second)
         with storage.cached(batch):
             is_late = advance_clock(self, batch, "latest", batch_id) > deadline
             outcome = F.when(F.col("recovered_ts").isNotNull(), "recovered").when(is_late, "overdue").otherwise("open")
@@ -166,6 +173,20 @@ class RecoveryMatches(StreamJob):
             self.output.upsert(updates.withColumn("outcome", outcome), batch_id)
 
 
+def _first_set_bit(bitmap: Column, start: Column, count: int) -> Column:
+    """The first of `count` positions from `start` at which a bitmap is set; null if there is none."""
+
+    def set_in_byte(place: Column) -> Column:
+        byte = F.conv(F.hex(F.substring(bitmap, place + 1, 1)), 16, 10).cast("int")
+        return F.filter(F.sequence(8 * place, 8 * place + 7), lambda position: F.bit_get(byte, position % 8) == 1)
+
+    places = F.sequence(F.shiftright(start, 3), F.shiftright(start + count, 3))
+    filled = F.filter(places, lambda place: F.substring(bitmap, place + 1, 1) != F.lit(b"\0"))
+    # The bits of the first filled byte may all lie before the start.
+    positions = F.flatten(F.transform(F.slice(filled, 1, 2), set_in_byte))
+    return F.array_min(F.filter(positions, lambda position: position.between(start, start + count - 1)))
+
+
 def advance_clock(job: StreamJob, rows: DataFrame, time: str, batch_id: int) -> Column:
     """Record and return the job's clock after a batch: the greatest `time` that it has seen so far."""
     latest = rows.agg(F.greatest(F.max(time), stored_clock(job, batch_id - 1)).cast("string")).first()[0]

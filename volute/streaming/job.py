@@ -1,5 +1,6 @@
 """What streaming jobs share: one folder for checkpoint and outputs, and a restart that neither loses nor repeats."""
 
+import threading
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -7,11 +8,24 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from volute.settings import overridden
 from volute.sinks.batches import BatchFolder, KeyedTable
+from volute.sources.tables import stream_in_order
 from volute.storage import qualified, scratch_path
 
+# Streams accept messages however late they are, so their state must be able to outgrow the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A query copies the session's settings when it starts, so jobs that share a session start one at a time.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A named streaming query that keeps everything in `folder`. Starting it on the same folder resumes it.
@@ -36,23 +50,25 @@ class StreamJob(ABC):
         """Store one micro-batch of the transformed stream; after a failure Spark calls this again for the batch."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start the query: for good with a batch every `interval`, or without one until it has caught up."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.transform(stream)
-            .writeStream.queryName(f"{self.name}-{zlib.crc32(self.folder.encode()):08x}")
-            .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.write)
-            .trigger(**trigger)
-            .start()
-        )
+        """Start the query: for good with a batch every `interval`, or without one until it has caught up.
+
+        Its state is kept in RocksDB, unless the session names another store.
+        """
+        return self._start(self.transform(stream), interval)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived, and return the job's whole output."""
         self.start(stream).awaitTermination()
         return self.output.read()
 
+    def replay(self, stored: DataFrame, order: str) -> DataFrame:
+        """Like `catch_up`, for a table in no particular order and a job that needs its batches in that of a column.
+
+        Only what `transform`, which must hold no state, leaves of the rows is put in order.
+        """
+        self._start(stream_in_order(self.transform(stored), order, f"{self.folder}/backlog")).awaitTermination()
+        return self.output.read()
+
     def log(self, name: str, schema: str, **options) -> BatchFolder:
         """An append-only output in the job's folder."""
         return BatchFolder(self.spark, f"{self.folder}/{name}", schema, **options)
@@ -61,18 +77,30 @@ class StreamJob(ABC):
         """A table of current rows in the job's folder."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, **options)
 
+    def _start(self, transformed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        writer = (
+            transformed.writeStream.queryName(f"{self.name}-{zlib.crc32(self.folder.encode()):08x}")
+            .outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(self.write)
+            .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
+        )
+        with _STARTING, overridden(transformed.sparkSession, STATE_STORE):
+            return writer.start()
+
 
 def first_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
     """Pass on one row for each key that the stream has never had before.
 
     Spark's streaming deduplication has no step before its shuffle, so a storm of retries would all reach one task.
-    Copies that are read together are therefore dropped first.
+    Copies that are read together are therefore dropped first. Only the keys go through Python for that.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = pa.table(batch.select(keys)).append_column("place", [np.arange(len(batch))])
-            firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
-            yield batch.take(firsts["place_min"].to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(key: pa.Array) -> pa.Array:
+        places = pa.Table.from_struct_array(key).append_column("place", [np.arange(len(key))])
+        firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
+        return pa.array(np.isin(np.arange(len(key)), firsts["place_min"].to_numpy()))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    marked = stream.withColumn("is_first", is_first_in_batch.asNondeterministic()(F.struct(*keys)))
+    return marked.where("is_first").drop("is_first").dropDuplicates(keys)
