@@ -4,13 +4,19 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
-from volute.operators import baselines, context, precursors, sensor_faults, status_history
+from tests.made_up import delivery, frame, reading
+from volute.functions.ranges import may_be_among
+from volute.operators import baselines, context, csv_lines, messages, precursors, sensor_faults, status_history
 from volute.operators.readings import is_distinct
+from volute.plans.corrections import DailyStatsTable
 from volute.queries import exports, topic, warehouse
-from volute.sources.copies import skip_copies
-from volute.sources.tables import read_readings
+from volute.sinks.folders import DatedFolder
+from volute.sources import tables
+from volute.sources.copies import skip_copies, write_compact
+from volute.sources.tables import read_readings, read_table
 
 
 @pytest.fixture
@@ -44,7 +50,7 @@ def test_contexts_are_equi_joins_that_broadcast_only_by_size(request, plan_of, n
 
 def test_lines_and_payloads_are_parsed_once_and_in_the_jvm(spark, sample_dir, plan_of):
     lines = plan_of(exports.csv_typed_scan(spark, sample_dir))
-    payloads = plan_of(topic.topic_batch_reconciliation(spark, sample_dir))
+    payloads = plan_of(messages.timed(read_table(spark, sample_dir, "topic_messages")))
     assert lines.count("from_csv") == 1
     assert sum("from_json" in node for node in payloads.splitlines()) == 1
     assert not re.search("Python|Arrow", lines + payloads)
@@ -78,3 +84,40 @@ def test_transitions_scan_once_and_shuffle_bitmaps(odd_readings, plan_of):
 def test_the_first_window_over_readings_is_confined_to_a_block(odd_readings, plan_of):
     windows = re.findall(r"Window .*", plan_of(sensor_faults.fault_runs(odd_readings)))
     assert re.search(r"\[machine_id#\d+L, block#\d+L\], \[row_id", windows[-1])
+
+
+def test_standard_lines_are_not_shuffled_however_many_files_are_irregular(strained, odd_dir, plan_of, monkeypatch):
+    lines = read_table(strained, odd_dir, "export_lines")
+    assert "SortMergeJoin" not in plan_of(csv_lines.check_by_header(lines))
+
+    monkeypatch.setattr(csv_lines, "_BROADCAST_FILES", 0)
+    passing, _, joined = plan_of(csv_lines.check_by_header(lines)).partition("SortMergeJoin")
+    assert "Exchange" not in passing.partition("FileScan")[0] and "line_text" in passing.partition("FileScan")[2]
+    assert re.search(r"Exchange hashpartitioning\(file_id.*\n.*\n.*Filter \(bit_get", joined)
+    _, suspect = csv_lines._sift(lines, lines.where("file_id IN (4, 5, 9)"))
+    assert {row.file_id for row in suspect.collect()} == {4, 5, 9}
+
+
+def test_a_refresh_pushes_its_keys_and_dates_into_the_scans(spark, odd_dir, tmp_path, plan_of, monkeypatch):
+    readings, plans = read_readings(spark, odd_dir), []
+    deliveries = frame(spark, "late_readings", [delivery(1, reading(0, machine_id=4))])
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(row_id,0\)", plan_of(readings.where(may_be_among(deliveries))))
+    monkeypatch.setattr(DatedFolder, "replace_dates", lambda _, rows, dates: plans.append(plan_of(rows)))
+    DailyStatsTable(spark, str(tmp_path)).refresh(readings, deliveries)
+    assert "GreaterThanOrEqual(ts,2024-03-09T00:00), LessThan(ts,2024-03-10T00:00)" in plans[0]
+
+
+def test_readings_of_days_without_messages_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(topic.topic_batch_reconciliation(spark, sample_dir))
+    assert "Exchange" not in plan.partition("LeftSemi")[2].partition("FileScan")[0] and "LeftSemi" in plan
+
+
+def test_a_compact_table_needs_no_probe_until_a_file_is_added(strained, odd_readings, tmp_path, plan_of, monkeypatch):
+    write_compact(odd_readings, f"{tmp_path}/readings.parquet")
+    with monkeypatch.context() as patch:
+        patch.delattr(tables, "skip_copies")
+        compact = tables.read_for_statistics(strained, str(tmp_path))
+    assert "collect_set" not in plan_of(baselines.normal_levels(compact))
+    odd_readings.write.mode("append").parquet(f"{tmp_path}/readings.parquet")
+    assert not is_distinct(tables.read_for_statistics(strained, str(tmp_path)))
+    assert not is_distinct(odd_readings.withColumn("is_distinct", F.lit(True)))

@@ -8,6 +8,7 @@ from volute.functions.clock import date_of, micros_between
 from volute.functions.status import is_broken
 from volute.operators import distributions
 from volute.operators.messages import payload_digest, timed
+from volute.storage import materialize
 
 
 def field_profile(messages: DataFrame) -> DataFrame:
@@ -53,8 +54,11 @@ def latency(messages: DataFrame, late_after_ms: int = 60_000) -> DataFrame:
 def reconcile(messages: DataFrame, readings: DataFrame) -> DataFrame:
     """Compare the distinct times that the topic and the logs hold, for each machine and date with messages."""
     # Each side's flag is null where it lacks a time, and otherwise says whether it saw a breakdown then.
-    topic = timed(messages).select("machine_id", "ts", is_broken().alias("topic"))
-    batch = readings.where(F.col("ts").isNotNull()).select("machine_id", "ts", is_broken().alias("batch"))
+    topic = materialize(timed(messages).select("machine_id", "ts", is_broken().alias("topic")))
+    # Stored, so that Spark broadcasts the days if they are few, and the readings of other days are never shuffled.
+    topic_days = materialize(topic.select("machine_id", date_of()).distinct())
+    batch = readings.select("machine_id", "ts", date_of(), is_broken().alias("batch"))
+    batch = batch.join(topic_days, ["machine_id", "date"], "left_semi").drop("date")
     times = (
         topic.unionByName(batch, allowMissingColumns=True)
         .groupBy("machine_id", "ts")

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from volute.functions.clock import date_of
+from volute.functions.ranges import may_be_among, timed_on
 from volute.functions.status import anomaly_flag
 from volute.operators import daily
 from volute.operators.cleaning import clean
 from volute.operators.deliveries import newest_deliveries
 from volute.operators.label_words import label_words
-from volute.operators.readings import compacted, is_distinct
+from volute.operators.readings import compacted
 from volute.schema import LIVE_SENSOR_FIELDS, READING_KEY
 from volute.sinks.folders import DatedFolder, dates_in, on_dates
 from volute.storage import materialize
@@ -37,7 +38,7 @@ class CleanedTable:
 
     def load(self, readings: DataFrame) -> None:
         """Replace the table with the regular load."""
-        cleaned = clean(readings if is_distinct(readings) else compacted(readings))
+        cleaned = clean(compacted(readings))
         undelivered = cleaned.withColumn("delivery_id", F.lit(None).cast("bigint"))
         self.folder.replace(undelivered.selectExpr(*self.folder.schema.names))
 
@@ -49,7 +50,7 @@ class CleanedTable:
         """
         self.folder.finish_pending()
         stored = self.read()
-        delivered = stored.join(_keys(deliveries), READING_KEY, "left_semi")
+        delivered = stored.where(may_be_among(deliveries)).join(_keys(deliveries), READING_KEY, "left_semi")
         versions = delivered.select(*READING_KEY, F.struct("delivery_id", "date").alias("stored"))
         is_newer = F.col("stored.delivery_id").isNull() | (F.col("delivery_id") > F.col("stored.delivery_id"))
         changes = materialize(clean(newest_deliveries(deliveries)).join(versions, READING_KEY, "left").where(is_newer))
@@ -79,15 +80,15 @@ class DailyStatsTable:
         """Recompute the dates that a delivered reading lies on or has moved away from.
 
         `deliveries` are all since the load. With `after_delivery`, only readings delivered again since then count as
-        changed.
+        changed. Of the readings, only the row groups near their keys and those of the touched dates are read.
         """
         changed = deliveries if after_delivery is None else deliveries.where(F.col("delivery_id") > after_delivery)
         columns = [*READING_KEY, "machine_status", date_of()]
-        regular, late = readings.select(*columns), deliveries.select(*columns, "delivery_id")
-        versions = regular.unionByName(late.drop("delivery_id"))
+        late = deliveries.select(*columns, "delivery_id")
+        versions = readings.where(may_be_among(changed)).select(*columns).unionByName(late.drop("delivery_id"))
         dates = dates_in(versions.join(_keys(changed), READING_KEY, "left_semi"))
         if dates:
-            uncorrected = regular.where(on_dates(dates)).join(_keys(late), READING_KEY, "left_anti")
+            uncorrected = readings.where(timed_on(dates)).select(*columns).join(_keys(late), READING_KEY, "left_anti")
             current = uncorrected.unionByName(newest_deliveries(late).where(on_dates(dates)).drop("delivery_id"))
             self.folder.replace_dates(_stats(current, refreshed=True), dates)
 

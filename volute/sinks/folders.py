@@ -3,6 +3,7 @@
 import datetime
 import json
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from volute import storage
 Dates = Collection[datetime.date | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARALLEL_SWAPS = 8
 
 
 def replace_folder(rows: DataFrame, path: str) -> DataFrame:
@@ -47,16 +49,16 @@ class DatedFolder:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all dates."""
-        self._write(rows, "static")
+        self._write(rows, self.path)
 
     def replace_dates(self, rows: DataFrame, dates: Dates) -> None:
         """Make `rows`, which may be computed from this folder, the whole content of the given dates.
 
-        Swapping several partitions is not atomic, so the new rows are first set aside with a note of their dates.
-        If the job stops during the swap, `finish_pending` completes it from there.
+        Swapping several partitions is not atomic, so the new files are written aside, once, and a note of their dates
+        commits them. They are then moved into place; if the job stops meanwhile, `finish_pending` completes the swap.
         """
         self.finish_pending()
-        rows.write.mode("overwrite").parquet(self._pending_rows)
+        self._write(rows, self._pending_rows)
         storage.write_text(self.spark, self._pending_note, json.dumps([date and date.isoformat() for date in dates]))
         self.finish_pending()
 
@@ -65,11 +67,8 @@ class DatedFolder:
         dates = self._pending_dates()
         if not dates:
             return
-        rows = self.spark.read.schema(self.schema).parquet(self._pending_rows)
-        self._write(rows, "dynamic")
-        nothing = rows.limit(0).drop("date").write.mode("overwrite")
-        for emptied in dates - dates_in(rows):
-            nothing.parquet(f"{self.path}/date={emptied or _NULL_PARTITION}")
+        with ThreadPoolExecutor(_PARALLEL_SWAPS) as pool:
+            list(pool.map(self._swap_in, dates))
         storage.write_text(self.spark, self._pending_note, "[]")
 
     @property
@@ -90,7 +89,17 @@ class DatedFolder:
             return set()
         return {text and datetime.date.fromisoformat(text) for text in noted}
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _swap_in(self, date: datetime.date | None) -> None:
+        partition = f"date={date or _NULL_PARTITION}"
+        emptied = f"{self._pending_rows}/{partition}/_emptied"
+        if not storage.exists(self.spark, emptied):
+            nothing = self.spark.createDataFrame([], self.schema).limit(0).drop("date")
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
+            storage.write_text(self.spark, emptied, "")
+        for file in storage.matching_paths(self.spark, f"{self._pending_rows}/{partition}/part-*"):
+            storage.move(self.spark, file, f"{self.path}/{partition}/{file.rpartition('/')[2]}")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
         # Rebalancing gives each date few files, and still spreads a very large date over many tasks.
         writer = rows.hint("rebalance", "date").write.partitionBy("date").mode("overwrite")
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
+        writer.option("partitionOverwriteMode", "static").parquet(path)
