@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.made_up import HEADER, at, delivery, frame, line, reading
+from tests.made_up import HEADER, at, delivery, file_lines, frame, line, reading
+from volute import storage
 from volute.cli import main
-from volute.plans import marts
+from volute.plans import daily_batch, marts
+from volute.plans.audited_load import AuditedLoad
 from volute.plans.corrections import CleanedTable, DailyStatsTable
 from volute.plans.report import SECTIONS
 from volute.queries import sql_of
@@ -18,6 +20,7 @@ from volute.schema import BROKEN, NORMAL, RECOVERING
 from volute.sinks.folders import DatedFolder
 from volute.sinks.warehouse import Warehouse
 from volute.sources.tables import read_readings, read_table
+from volute.sources.topic import FolderTopic
 from volute.streaming.alerts import BaselineAlerts, BreakdownAlerts
 from volute.streaming.live_tables import DailySummary
 
@@ -64,6 +67,63 @@ def test_the_daily_batch_replaces_its_outputs_and_the_views_follow(spark, landin
     assert [len(pq.read_table(job["out"] / name)) for name in ("cleaned", "daily_stats", "quarantine")] == [1, 1, 0]
 
 
+def test_absent_or_bad_input_leaves_the_outputs_of_the_last_good_run(spark, landing, warehouse, tmp_path):
+    def stored_files() -> set[Path]:
+        return {*(tmp_path / "out").rglob("*"), *Path(warehouse.location).rglob("*")}
+
+    job = {"out": tmp_path / "out", "warehouse": warehouse}
+    assert run("daily-batch", exports=landing, **job) == 0
+    before = stored_files()
+    (tmp_path / "empty").mkdir()
+    (tmp_path / "header.csv").write_text(HEADER)
+    for exports in ("absent", "empty", "header.csv"):
+        assert run("daily-batch", exports=tmp_path / exports, **job) == 1
+    assert run("daily-batch", "--strict", exports=landing, **job) == 1
+    assert run("audited-load", exports=tmp_path / "empty", out=job["out"]) == 1
+    assert stored_files() == before and warehouse.read(marts.STATS_TABLE).count() == 3
+
+
+def test_one_call_gives_a_new_application_the_summary(spark, landing, warehouse, tmp_path, caplog):
+    with pytest.raises(FileNotFoundError, match="no finished table"):
+        marts.attach(warehouse)
+    assert run("daily-batch", exports=landing, out=tmp_path / "out", warehouse=warehouse) == 0
+    marts.publish_views(warehouse)
+    assert "the views end with this application" in caplog.text
+
+    # A later application starts with an empty catalog.
+    spark.sql(f"DROP TABLE {warehouse.name_of(marts.STATS_TABLE)}")
+    reader = Warehouse(spark.newSession(), "dashboard", warehouse.location)
+    for _ in range(2):
+        assert rows_of(marts.attach(reader)) == [(SATURDAY, 2, 1, 0, 50.0)]
+    reader.replace_view(marts.STAGING_VIEW, f"SELECT * FROM {reader.name_of(marts.STATS_TABLE)}")
+    with pytest.raises(ValueError, match="disagree"):
+        marts.check_layers(reader)
+
+
+def test_a_publisher_that_failed_at_any_step_sends_each_message_once(spark, landing, tmp_path, monkeypatch):
+    job = {"exports": landing, "topic": tmp_path / "topic", "out": tmp_path / "out"}
+    for owner, step in ((daily_batch, "replace_folder"), (storage, "move"), (daily_batch, "logger")):
+        with monkeypatch.context() as patch:
+            patch.delattr(owner, step)
+            assert run("publish", **job) == 1
+    assert run("publish", **job) == 0
+    assert FolderTopic(spark, str(job["topic"])).read().count() == 3
+
+
+def test_deliveries_are_audited_and_loaded_once_through_a_failure(spark, tmp_path, monkeypatch):
+    # Files are uploaded as many minutes after the start as their number says; one bad line in 20 is just allowed.
+    files = {0: [line()] * 19, 2: ["bad"], 2880: ["bad", *[line()] * 18], 4320: [line()]}
+    rows = [row for file_id, texts in files.items() for row in file_lines(file_id, [HEADER, *texts])]
+    lines = frame(spark, "export_lines", rows)
+    job = AuditedLoad(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(AuditedLoad, "_ledger")
+        job.load(lines.where("file_id < 4000"))
+    ledger = [(2, 19, 1, "loaded", 19), (0, 0, 0, "missing", 19), (1, 18, 1, "held", 19), (1, 1, 0, "loaded", 20)]
+    assert_same_rows(job.load(lines), [(1, date(2024, 3, day), *row) for day, row in enumerate(ledger, 9)])
+    assert_same_rows(job.quarantine.read().groupBy("reason").count(), [("field_count", 2), ("held", 18)])
+
+
 def test_the_chain_resumes_after_a_failed_stage_and_counts_nothing_twice(landing, warehouse, tmp_path, monkeypatch):
     job = {"exports": landing, "out": tmp_path / "out", "warehouse": warehouse}
     with monkeypatch.context() as patch:
@@ -128,17 +188,33 @@ def test_a_merge_that_stopped_halfway_loses_no_reading(spark, tmp_path, monkeypa
 
     def lose_a_date(folder: DatedFolder, *_) -> None:
         for file in Path(folder.path, f"date={SATURDAY}").glob("*.parquet"):
-            file.unlink()
+            file.unlink(missing_ok=True)
         raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(DatedFolder, "_write", lose_a_date)
+        patch.setattr(DatedFolder, "_swap_in", lose_a_date)
         table.apply(deliveries)
     table.apply(deliveries)
     expected = [(0, None, SATURDAY), (1, 5, SUNDAY), (60, None, SUNDAY)]
     assert_same_rows(table.read().select("row_id", "delivery_id", "date"), expected)
 
 
+def test_touched_dates_are_written_once_even_if_moving_them_in_is_interrupted(spark, tmp_path, monkeypatch):
+    table, move = CleanedTable(spark, str(tmp_path)), storage.move
+    table.load(frame(spark, "readings", [reading(0), reading(1)]))
+
+    def move_and_stop(*arguments) -> None:
+        move(*arguments)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(storage, "move", move_and_stop)
+        table.apply(frame(spark, "late_readings", [delivery(5, reading(1, BROKEN))]))
+    table.folder.finish_pending()
+    assert_same_rows(table.read().select("row_id", "delivery_id"), [(0, None), (1, 5)])
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 2
+
+
 def test_a_refresh_empties_vacated_dates_and_leaves_the_files_of_other_dates_alone(spark, tmp_path):
     readings = frame(spark, "readings", [reading(0), reading(60), reading(2, ts=None)])
     moves = [delivery(1, reading(60, BROKEN, ts=at(1500))), delivery(2, reading(2, BROKEN, ts=at(1501)))]

@@ -6,9 +6,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volute.models import clusters, supervised
+from volute.models import clusters, forecast, supervised
 from volute.operators import csv_lines
+from volute.operators.readings import mark_distinct
 from volute.plans import marts
+from volute.plans.audited_load import AuditedLoad
 from volute.plans.corrections import CleanedTable, DailyStatsTable
 from volute.plans.daily_batch import publish_exports, run_daily_batch
 from volute.plans.end_to_end import run_end_to_end
@@ -17,7 +19,7 @@ from volute.queries import all_queries
 from volute.session import build_session
 from volute.sinks.folders import replace_folder
 from volute.sinks.warehouse import Warehouse
-from volute.sources.copies import skip_copies
+from volute.sources.copies import is_compact, skip_copies, write_compact
 from volute.sources.exports import read_exports, stream_exports
 from volute.sources.topic import open_topic
 from volute.streaming.alerts import BaselineAlerts, BreakdownAlerts, DeduplicatedAlerts, RiskScores
@@ -50,6 +52,7 @@ MODELS = {
     "remaining_life": supervised.predict_remaining_life,
     "missing_status": supervised.predict_missing_status,
     "operating_modes": clusters.operating_modes,
+    "sensor_forecast": forecast.forecast_hours,
 }
 
 
@@ -72,11 +75,18 @@ def daily_batch(spark: SparkSession, args: Namespace) -> None:
     run_daily_batch(read_exports(spark, args.exports), args.out, _warehouse(spark, args), args.strict)
 
 
+def audited_load(spark: SparkSession, args: Namespace) -> None:
+    """Add the deliveries of CSV exports that pass an audit to the stored readings, and show the others."""
+    ledger = AuditedLoad(spark, args.out).load(read_exports(spark, args.exports))
+    ledger.where("outcome != 'loaded'").orderBy("upload_date", ascending=False).show()
+
+
 def views(spark: SparkSession, args: Namespace) -> None:
-    """Publish the staging and summary views over the warehouse table."""
+    """Publish the staging and summary views over the warehouse table, and check that the three agree."""
     warehouse = _warehouse(spark, args)
     warehouse.declare_table(marts.STATS_TABLE)
     marts.publish_views(warehouse)
+    marts.check_layers(warehouse).show()
     warehouse.read(marts.SUMMARY_VIEW).show(10)
 
 
@@ -107,6 +117,11 @@ def corrections(spark: SparkSession, args: Namespace) -> None:
     stats.refresh(readings, deliveries, args.after_delivery)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Store the readings without copies and in key order, for statistics and models to read as they are."""
+    write_compact(_history(spark, args), args.out)
+
+
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train a model, and save it with its predictions."""
     MODELS[args.name](_history(spark, args), args.out)
@@ -157,7 +172,10 @@ def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     """The readings for a job that counts each once."""
-    return _readings(spark, args) if args.csv else skip_copies(_readings(spark, args))
+    readings = _readings(spark, args)
+    if args.csv:
+        return readings
+    return mark_distinct(readings) if is_compact(readings, args.readings) else skip_copies(readings)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -203,11 +221,13 @@ def _parser() -> ArgumentParser:
     history, warehouse = ("--readings", "--csv"), ("--warehouse", "--database")
     streaming = ("--topic", "--out", "--every", "--option")
     add(daily_batch, "--exports", "--out", *warehouse, "--strict")
+    add(audited_load, "--exports", "--out")
     add(views, *warehouse)
     add(publish, "--exports", "--topic", "--out")
     add(end_to_end, "--exports", "--out", *warehouse)
     add(report, *history, "--out")
     add(corrections, *history, "--deliveries", "--out", "--load", "--after-delivery")
+    add(compact, *history, "--out")
     add(train, *history, "--out").add_argument("name", choices=MODELS)
     add(publish_stream, "--exports", *streaming)
     add(alerts, *streaming, "--strict", "--echo")

@@ -7,6 +7,7 @@ from volute.functions.evaluation import once
 from volute.functions.sensors import sensor_columns
 from volute.operators import csv_layout, csv_lines, messages
 from volute.plans import marts
+from volute.plans.audited_load import AuditedLoad
 from volute.plans.daily_batch import publish_exports, run_daily_batch
 from volute.plans.end_to_end import run_end_to_end
 from volute.queries.sql_parts import BREAKDOWN_FIGURES, STATUS_FIGURES, is_decimal, valid_time
@@ -50,6 +51,30 @@ GROUP BY date, machine_status
 """
 
 
+def audited_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each machine's daily delivery if it passes an audit, and return the ledger of all its dates."""
+    return AuditedLoad(spark, scratch_path(spark, "audited_load")).load(read_table(spark, data_dir, "export_lines"))
+
+
+AUDITED_LOAD_JOB_SQL = f"""
+WITH {_CHECKED_LINES},
+deliveries AS (
+    SELECT export_lines.machine_id, export_lines.uploaded_at::DATE AS upload_date, count(DISTINCT file_id) AS files,
+        count(*) FILTER (line_no <> 0 AND reason IS NULL) AS good, count(reason) AS bad
+    FROM export_lines LEFT JOIN checked_lines USING (file_id, line_no) GROUP BY ALL
+),
+calendar AS (
+    SELECT machine_id, unnest(generate_series(min(upload_date), max(upload_date), INTERVAL 1 DAY))::DATE AS upload_date
+    FROM deliveries GROUP BY machine_id
+)
+SELECT machine_id, upload_date, coalesce(files, 0) AS files, coalesce(good, 0) AS good_lines,
+    coalesce(bad, 0) AS bad_lines,
+    CASE WHEN good IS NULL THEN 'missing' WHEN good = 0 OR 19 * bad > good THEN 'held' ELSE 'loaded' END AS outcome,
+    sum(if(outcome = 'loaded', good, 0)) OVER (PARTITION BY machine_id ORDER BY upload_date)::BIGINT AS stored_readings
+FROM calendar LEFT JOIN deliveries USING (machine_id, upload_date)
+"""
+
+
 def publish_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the exports by their headers, and return each message with figures read back from its payload."""
     folder = scratch_path(spark, "publish")
