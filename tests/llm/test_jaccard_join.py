@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,8 +11,9 @@ from tests.llm.corpus import CLASHING, documents, id_order, odd_rows, prose, shi
 from volute.functions.arrow import small_frame
 from volute.llm import queries
 from volute.llm.components import connected_components
-from volute.llm.jaccard_join import TILE_TEXTS, drop_near_duplicates, near_duplicates, spanning_links
+from volute.llm.jaccard_join import TILE_TEXTS, drop_near_duplicates, near_duplicates, similar_pairs
 from volute.llm.part_enum import PartEnum
+from volute.settings import overridden
 
 
 def brute_force(rows, width, percent):
@@ -75,17 +77,18 @@ def test_a_crowd_of_near_copies_loses_no_link_between_its_tiles(strained):
     passage = prose(8, 80)
     texts += [f"{passage} {prose(100 + n, chance.randint(1, 30))}" for n in range(100)] + [texts[9]] * 150
     rows = list(zip(chance.sample(range(len(texts)), len(texts)), texts))
-    strained.conf.set(TILE_TEXTS.key, "6")
-    try:
+    with overridden(strained, {TILE_TEXTS.key: "6"}):
         found = near_duplicates(documents(strained, rows), 5, 0.8).drop("kept", "text_hash")
-    finally:
-        strained.conf.unset(TILE_TEXTS.key)
     assert_same_rows(found, brute_force(rows, 5, 80))
 
 
-def test_links_carry_their_similarity(spark):
-    rows = [(1, numbered(0, 10)), (2, numbered(0, 9)), (3, numbered(0, 9)), (4, numbered(20, 30))]
-    assert_same_rows(spanning_links(documents(spark, rows), width=1), [(1, 2, 0.9)])
+def test_the_join_lists_every_link_between_different_texts_once(spark):
+    texts = [numbered(start, end) for start in range(6) for end in range(20, 26)]
+    sets = list(enumerate(shingles_of(text, 1) for text in texts))
+    expected = [(one, other, len(a & b) / len(a | b)) for (one, a), (other, b) in combinations(sets, 2)]
+    with overridden(spark, {TILE_TEXTS.key: "5"}):
+        pairs = similar_pairs(documents(spark, list(enumerate(texts * 2))), width=1)
+    assert_same_rows(pairs, [pair for pair in expected if pair[2] >= 0.8])
 
 
 def test_one_whole_row_of_each_group_stays(spark):

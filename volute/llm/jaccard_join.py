@@ -5,14 +5,14 @@
 3. A node leaves out the most frequent signatures that it can spare. Boilerplate thus makes no candidates.
 4. The nodes of a signature join the neighbourhood of its smallest node, so that two near copies meet once and not once
    for each of their signatures.
-5. Neighbourhoods are verified in tiles of bounded size, which emit just enough links to span them. Two tiles are
-   compared only if one of them lies outside their neighbourhood's main component so far.
+5. Neighbourhoods are verified in tiles of bounded size, which emit at most one row for each member. Two tiles
+   are compared only if one of them lies outside their neighbourhood's main component so far.
 
 No link that could change a component is lost, and no list of all pairs is made. A large group of linked near copies
 costs linear work. Texts that come close to such a group without joining it are each compared with all its tiles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -44,7 +44,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     """
     scheme = PartEnum(Fraction(threshold).limit_denominator(10**6))
     texts = _distinct_texts(docs, width, scheme)
-    _, components = _join(texts, width, scheme)
+    components = _components(texts, width, scheme)
 
     placed = relabel(texts.drop("text").withColumn("component", F.col("node")), "component", components)
     firsts = placed.groupBy("component").agg(F.min(F.struct(*nulls_last("doc_id"), "text_hash")).alias("first"))
@@ -61,14 +61,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     )
 
 
-def spanning_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Verified pairs of different texts that connect each group: `doc_id`, `partner_id` and their `jaccard`.
+def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Every link between two different texts, once: `doc_id`, `partner_id` and their `jaccard`.
 
-    A text is named by the smallest id among its copies.
+    A text stands for all its copies under the smallest of their ids. A crowd of near copies has quadratically many
+    links, so prefer `near_duplicates` where the groups are all that is needed.
     """
     scheme = PartEnum(Fraction(threshold).limit_denominator(10**6))
     texts = _distinct_texts(docs, width, scheme)
-    links, _ = _join(texts, width, scheme)
+    members, involved = _candidates(texts, width, scheme)
+    tiles = _tile_pairs(members.withColumn("is_stray", F.lit(True)), involved)
+    links = _verify(tiles, width, scheme.threshold, lambda linked: np.nonzero(np.triu(linked, 1)))
     ids = texts.select("node", "doc_id")
     pairs = links.join(ids, "node").join(ids.toDF("partner", "partner_id"), "partner")
     ends = F.least("doc_id", "partner_id").alias("doc_id"), F.greatest("doc_id", "partner_id").alias("partner_id")
@@ -97,31 +100,33 @@ def _distinct_texts(docs: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
     return store(texts.withColumn("set", measure("text")).select("text", "doc_id", "set.*").withColumns(facts))
 
 
-def _join(texts: DataFrame, width: int, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
-    """The spanning links of the nodes, and their components."""
+def _candidates(texts: DataFrame, width: int, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
+    """The members of each neighbourhood, with its number of `tiles` and its `hub`, and the texts of all members."""
     members = store(_neighbourhoods(_shared_signatures(texts, width, scheme), texts))
     involved = store(texts.select("node", "text").join(members, "node", "left_semi"))
     sizes = members.groupBy("pivot").agg(
         _tiles_needed(members).alias("tiles"), F.max_by("node", "weight").alias("hub"), F.count("*").alias("members")
     )
-    members = members.join(store(sizes.where(F.col("members") > 1)), "pivot")
+    return members.join(store(sizes.where(F.col("members") > 1)), "pivot"), involved
 
+
+def _components(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
+    members, involved = _candidates(texts, width, scheme)
     # The member with the most frequent signatures joins every tile, and so ties most near copies together at once.
     everywhere = F.sequence(F.lit(0), F.col("tiles") - 1)
     tiles = F.when(F.col("node") == F.col("hub"), everywhere).otherwise(F.array(_tile_among("tiles")))
-    links = _verify(_fill_tiles(members.withColumn("tile", F.explode(tiles)), involved), width, scheme.threshold)
-    components = _components(links)
+    filled = _fill_tiles(members.withColumn("tile", F.explode(tiles)), involved)
+    components = connected_components(_verify(filled, width, scheme.threshold, _stars))
 
     crowded = members.where(F.col("tiles") > 1).select("pivot", "node", "bytes", F.col("node").alias("component"))
     if crowded.isEmpty():
-        return links, components
-    pairs = _unsettled_tile_pairs(store(relabel(crowded, "component", components)), involved)
-    links = links.union(_verify(pairs, width, scheme.threshold))
-    return links, _components(links)
-
-
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links.select("node", F.col("root").alias("partner")))
+        return components
+    crowded = store(relabel(crowded, "component", components))
+    sizes = crowded.groupBy("pivot", "component").count()
+    mains = store(sizes.groupBy("pivot").agg(F.max_by("component", "count").alias("main")))
+    crowded = crowded.join(mains, "pivot").withColumn("is_stray", F.col("component") != F.col("main"))
+    further = _verify(_tile_pairs(crowded, involved), width, scheme.threshold, _stars)
+    return connected_components(further.select("node", "partner").union(components))
 
 
 def _shared_signatures(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
@@ -206,12 +211,9 @@ def _fill_tiles(members: DataFrame, texts: DataFrame, *kept: str) -> DataFrame:
     return tiles.agg(F.collect_list(F.struct("node", "text")).alias("members"))
 
 
-def _unsettled_tile_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pair each tile of a neighbourhood's strays, the members outside its largest component, with all its tiles."""
-    sizes = members.groupBy("pivot", "component").count()
-    mains = sizes.groupBy("pivot").agg(F.max_by("component", "count").alias("main"))
-    members = members.join(store(mains), "pivot")
-    strays = F.col("component") != F.col("main")
+def _tile_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Tile the strays of each neighbourhood apart from its other members, and pair each of their tiles with all."""
+    strays = F.col("is_stray")
     counts = members.groupBy("pivot").agg(
         _tiles_needed(members, strays).alias("stray_tiles"), _tiles_needed(members, ~strays).alias("main_tiles")
     )
@@ -227,25 +229,24 @@ def _unsettled_tile_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _verify(tiles: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Links that span the similar `members` of each row: `node`, `partner`, `jaccard` and the `root` of their tree."""
+def _verify(tiles: DataFrame, width: int, threshold: Fraction, choose: Callable[[np.ndarray], tuple]) -> DataFrame:
+    """Compare the `members` of each row, and give the pairs chosen from their links: `node`, `partner`, `jaccard`."""
 
     def link(members: pa.StructArray) -> np.ndarray:
         members = members.sort(by="node")
         shingles, offsets = shingle_sets(members.field("text"), width)
-        sizes = np.diff(offsets)
+        nodes, sizes = members.field("node").to_numpy(), np.diff(offsets)
         common = _overlaps(shingles, sizes)
         union = sizes[:, None] + sizes - common
-        forest = _spanning_forest(common * threshold.denominator >= union * threshold.numerator)
-        pairs = forest[0], forest[1]
-        return np.vstack([members.field("node").to_numpy()[forest], common[pairs], union[pairs]])
+        first, second = choose(common * threshold.denominator >= union * threshold.numerator)
+        return np.array([nodes[first], nodes[second], common[first, second], union[first, second]])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node, partner, root, common, union = np.hstack([link(row.values) for row in batch["members"]])
-            yield pa.record_batch({"node": node, "partner": partner, "root": root, "jaccard": common / union})
+            node, partner, common, union = np.hstack([link(row.values) for row in batch["members"]])
+            yield pa.record_batch({"node": node, "partner": partner, "jaccard": common / union})
 
-    return store(tiles.select("members").mapInArrow(verify, "node long, partner long, root long, jaccard double"))
+    return store(tiles.select("members").mapInArrow(verify, "node long, partner long, jaccard double"))
 
 
 def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -261,16 +262,13 @@ def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return common
 
 
-def _spanning_forest(linked: np.ndarray) -> np.ndarray:
-    """Search a graph breadth first. Returns three rows: each node that was reached, from where, and from which root."""
-    unseen, found = linked.any(axis=0), [np.zeros((3, 0), np.int64)]
+def _stars(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each member of a graph that reaches an earlier one, and the earliest that it reaches."""
+    roots, unseen = np.arange(len(linked)), linked.any(axis=0)
     while unseen.any():
-        root = unseen.argmax()
-        frontier = np.array([root])
+        frontier = [root := unseen.argmax()]
         while len(frontier):
-            unseen[frontier] = False
-            reached = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
-            parents = frontier[linked[np.ix_(frontier, reached)].argmax(axis=0)]
-            found.append(np.array([reached, parents, np.full(len(reached), root)]))
-            frontier = reached
-    return np.hstack(found)
+            roots[frontier], unseen[frontier] = root, False
+            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
+    followers = np.flatnonzero(roots != np.arange(len(linked)))
+    return followers, roots[followers]
