@@ -30,12 +30,12 @@ def predictions(spark, texts, languages):
 
 @settings(deadline=None, database=None)
 @given(st.text("abc", min_size=1, max_size=40), st.text("abcd", max_size=40))
-def test_the_automaton_counts_the_phrases_of_a_greedy_parse(reference, text):
+def test_the_automaton_counts_the_phrases_of_a_greedy_parse(specimen, text):
     expected, rest = 0, text
     while rest:
-        longest = max(size for size in range(len(rest) + 1) if rest[:size] in reference)
+        longest = max(size for size in range(len(rest) + 1) if rest[:size] in specimen)
         expected, rest = expected + 1, rest[max(longest, 1) :]
-    language = Language.of("any", np.frombuffer(reference.encode(), np.uint8))
+    language = Language.of("any", np.frombuffer(specimen.encode(), np.uint8))
     assert language.count_phrases(np.frombuffer(text.encode() + b"\0\0", np.uint8)[:, None]) == [expected]
 
 
@@ -52,7 +52,7 @@ def test_only_labelled_letters_are_learned(languages):
     assert [language.name for language in languages] == ["north", "south", "tiny"]
 
 
-def test_the_whole_text_decides_whatever_the_size_of_the_references(spark, languages):
+def test_the_whole_text_decides_whatever_the_size_of_the_specimens(spark, languages):
     texts = [prose(40, 12, SOUTH), prose(41, 12, NORTH), f"{prose(42, 2000, NORTH)} {prose(43, 50_000, SOUTH)}"]
     assert [found.lang_pred for found in predictions(spark, texts, languages)] == ["south", "north", "south"]
 

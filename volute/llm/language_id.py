@@ -1,7 +1,7 @@
 """Language identification by cross-parsing entropy (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text, which a suffix automaton of
-that reference finds in one pass. Each phrase costs the bits that point to it, so that references of different sizes
+A text is cut greedily into the longest phrases that occur in a language's specimen text, which a suffix automaton of
+that specimen finds in one pass. Each phrase costs the bits that point to it, so that specimens of different sizes
 compare fairly, and the cheapest language wins. Predicting is one scan without a shuffle.
 """
 
@@ -41,17 +41,17 @@ class Language:
     bits_per_phrase: float
 
     @classmethod
-    def of(cls, name: str, reference: np.ndarray) -> "Language":
-        """Compile the bytes of a reference text."""
-        alphabet = np.unique(reference)
+    def of(cls, name: str, specimen: np.ndarray) -> "Language":
+        """Compile the bytes of a specimen text."""
+        alphabet = np.unique(specimen)
         columns = np.ones(256, np.uint8)
         columns[_PADDING], columns[alphabet] = 0, np.arange(2, len(alphabet) + 2)
-        matches = _suffix_automaton(columns[reference].tolist(), len(alphabet) + 2)
+        matches = _suffix_automaton(columns[specimen].tolist(), len(alphabet) + 2)
         begins = matches == 0
         begins[0], begins[:, 0] = True, False
         moves = np.where(begins, matches[0], matches) * (2 * matches.shape[1]) + begins
-        # A phrase names a place in the reference, or one byte that the reference lacks.
-        return cls(name, columns, moves.ravel(), math.log2(len(reference) + 256))
+        # A phrase names a place in the specimen, or one byte that the specimen lacks.
+        return cls(name, columns, moves.ravel(), math.log2(len(specimen) + 256))
 
     def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
         """The number of phrases in each column of a matrix of bytes."""
@@ -63,11 +63,11 @@ class Language:
         return phrases
 
 
-def fit_languages(labelled: DataFrame, reference_bytes: int = 2**16, sample_docs: int = 256) -> list[Language]:
-    """Learn each `lang` from a reference of at most `reference_bytes`, drawn from at most `sample_docs` documents.
+def fit_languages(labelled: DataFrame, specimen_bytes: int = 2**16, sample_docs: int = 256) -> list[Language]:
+    """Learn each `lang` from a specimen of at most `specimen_bytes`, drawn from at most `sample_docs` documents.
 
-    The sample is fixed by a hash of each row. Rows without a label or a letter teach nothing, repeated texts count
-    once, and without usable rows no language is learned. A model too large to broadcast is refused.
+    Hashes fix the sampled rows and the stretch that each contributes. Rows without a label or a letter teach nothing,
+    repeated texts count once, and without usable rows nothing is learned. A model too large to broadcast is refused.
     """
     usable = labelled.select("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
@@ -80,10 +80,11 @@ def fit_languages(labelled: DataFrame, reference_bytes: int = 2**16, sample_docs
 
     available = F.create_map(*(F.lit(value) for row in counts for value in row))[F.col("lang")]
     lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**52)) / 2**52
-    excerpt = F.left("text", F.ceil(2 * reference_bytes / F.least(available, F.lit(sample_docs))).cast("int"))
-    references = (
+    share = F.ceil(2 * specimen_bytes / F.least(available, F.lit(sample_docs))).cast("int")
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - share + 1, F.lit(1)))
+    specimens = (
         usable.where(lot * available < 2 * sample_docs)
-        .groupBy("lang", excerpt.alias("excerpt"))
+        .groupBy("lang", F.substring("text", start + 1, share).alias("excerpt"))
         .agg(F.min(lot).alias("lot"))
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("lot", "excerpt")))
         .where(F.col("place") <= sample_docs)
@@ -91,10 +92,10 @@ def fit_languages(labelled: DataFrame, reference_bytes: int = 2**16, sample_docs
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "excerpt")))["excerpt"], " "))
     )
     languages = []
-    for name, text in sorted(references.collect()):
-        languages.append(Language.of(name, _letters(pa.array([text]))[0][:reference_bytes]))
+    for name, text in sorted(specimens.collect()):
+        languages.append(Language.of(name, _letters(pa.array([text]))[0][:specimen_bytes]))
         if sum(language.moves.nbytes for language in languages) > _MOST_MODEL_BYTES:
-            raise ValueError(f"The automata of {len(counts)} languages exceed 1 GiB; lower `reference_bytes`.")
+            raise ValueError(f"The automata of {len(counts)} languages exceed 1 GiB; lower `specimen_bytes`.")
     return languages
 
 
