@@ -83,6 +83,14 @@ def test_absent_or_bad_input_leaves_the_outputs_of_the_last_good_run(spark, land
     assert stored_files() == before and warehouse.read(marts.STATS_TABLE).count() == 3
 
 
+def test_a_run_that_dies_while_cleaning_leaves_the_old_table(spark, landing, warehouse, tmp_path, monkeypatch):
+    job = {"exports": landing, "out": tmp_path / "out", "warehouse": warehouse}
+    assert run("daily-batch", **job) == 0
+    monkeypatch.setattr(daily_batch, "clean", lambda rows: rows.where("assert_true(row_id < 2) IS NULL"))
+    assert run("daily-batch", **job) == 1
+    assert len(pq.read_table(job["out"] / "cleaned")) == 3
+
+
 def test_one_call_gives_a_new_application_the_summary(spark, landing, warehouse, tmp_path, caplog):
     with pytest.raises(FileNotFoundError, match="no finished table"):
         marts.attach(warehouse)

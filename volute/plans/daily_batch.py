@@ -13,7 +13,7 @@ from volute import storage
 from volute.operators import csv_lines, daily
 from volute.operators.cleaning import clean
 from volute.plans.marts import STATS_TABLE
-from volute.sinks.folders import replace_folder
+from volute.sinks.folders import replace_folder, swap_folder
 from volute.sinks.warehouse import Warehouse
 from volute.sources.topic import Topic
 
@@ -49,7 +49,7 @@ def refresh_from_readings(readings: DataFrame, folder: str, warehouse: Warehouse
     Cleaned rows are written where they were read, without a shuffle. The statistics read three columns of that
     Parquet rather than the source again.
     """
-    cleaned = replace_folder(clean(readings), f"{folder}/cleaned")
+    cleaned = swap_folder(clean(readings), f"{folder}/cleaned")
     stats = replace_folder(daily.status_stats(cleaned).orderBy("date", "machine_status"), f"{folder}/daily_stats")
     warehouse.replace_table(STATS_TABLE, stats)
 

@@ -24,6 +24,15 @@ def replace_folder(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def swap_folder(rows: DataFrame, path: str) -> DataFrame:
+    """Like `replace_folder`, for a long job: the old rows stay readable until all the new ones are written."""
+    spark, (parent, _, name) = rows.sparkSession, path.rpartition("/")
+    aside = f"{parent}/_next_{name}"
+    replace_folder(rows, aside).limit(0).write.mode("overwrite").parquet(path)
+    _move_files(spark, aside, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def dates_in(rows: DataFrame) -> set[datetime.date | None]:
     """The distinct values of `date`, of which the calendar allows only a few hundred a year."""
     return {row.date for row in rows.select("date").distinct().collect()}
@@ -96,10 +105,14 @@ class DatedFolder:
             nothing = self.spark.createDataFrame([], self.schema).limit(0).drop("date")
             nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
             storage.write_text(self.spark, emptied, "")
-        for file in storage.matching_paths(self.spark, f"{self._pending_rows}/{partition}/part-*"):
-            storage.move(self.spark, file, f"{self.path}/{partition}/{file.rpartition('/')[2]}")
+        _move_files(self.spark, f"{self._pending_rows}/{partition}", f"{self.path}/{partition}")
 
     def _write(self, rows: DataFrame, path: str) -> None:
         # Rebalancing gives each date few files, and still spreads a very large date over many tasks.
         writer = rows.hint("rebalance", "date").write.partitionBy("date").mode("overwrite")
         writer.option("partitionOverwriteMode", "static").parquet(path)
+
+
+def _move_files(spark: SparkSession, source: str, target: str) -> None:
+    for file in storage.matching_paths(spark, f"{source}/part-*"):
+        storage.move(spark, file, f"{target}/{file.rpartition('/')[2]}")
