@@ -54,7 +54,8 @@ def strained(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.")
+    return f"{folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")
