@@ -63,9 +63,10 @@ def test_exactly_the_texts_without_a_letter_are_undetermined(spark, languages):
         assert (tuple(found) == ("und", 0, 0)) == (not any(map(str.isalpha, text or "")))
 
 
-def test_a_tie_goes_to_the_first_language_with_no_confidence(spark):
+def test_a_tie_goes_to_the_first_language_with_no_confidence_and_is_filtered_out(spark):
     twins = fit_languages(documents(spark, [(1, prose(1, 50), "b"), (1, prose(1, 50), "a")], LABELLED))
     assert predictions(spark, [prose(2, 20)], twins)[0][:2] == ("a", 0)
+    assert keep_identified(documents(spark, [(1, prose(2, 20))]), twins).count() == 0
 
 
 def test_the_filter_relabels_and_drops_what_resembles_no_language(spark, languages):

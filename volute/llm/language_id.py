@@ -119,8 +119,10 @@ def language_of(spark: SparkSession, text: Column, languages: list[Language]) ->
     return identify.asNondeterministic()(text.cast("string"))
 
 
-def keep_identified(docs: DataFrame, languages: list[Language], least_match_bytes: float = 1.5) -> DataFrame:
-    """Set each document's `lang` to its prediction, and drop those that have no letter or resemble no language.
+def keep_identified(
+    docs: DataFrame, languages: list[Language], least_score: float = 0.05, least_match_bytes: float = 1.5
+) -> DataFrame:
+    """Set each document's `lang` to its prediction. Drop those that have no letter, or resemble no language or two.
 
     Rows are judged one by one, so repeated rows stay or go together. If no language was learned, only the documents
     without a letter go.
@@ -130,7 +132,8 @@ def keep_identified(docs: DataFrame, languages: list[Language], least_match_byte
     found = language_of(docs.sparkSession, F.col("text"), languages)
     return (
         docs.select(F.struct("*").alias("row"), found.alias("found"))
-        .where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.match_bytes") >= least_match_bytes))
+        .where(F.col("found.lang_pred") != UNDETERMINED)
+        .where((F.col("found.score") >= least_score) & (F.col("found.match_bytes") >= least_match_bytes))
         .select(F.col("row").withField("lang", F.col("found.lang_pred")).alias("row"))
         .select("row.*")
     )
