@@ -11,7 +11,7 @@ from volute.llm.steps import store
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Relabel documents with the languages learned from their labels; null, letterless and unknown texts go."""
+    """Relabel documents with the languages learned from their labels; null, letterless and unclear texts go."""
     return language_id.keep_identified(docs, language_id.fit_languages(docs))
 
 
