@@ -6,6 +6,7 @@ finds its place by its rank among the pieces of its length.
 """
 
 import heapq
+import math
 from collections.abc import Iterator, Mapping
 from functools import partial
 from pathlib import Path
@@ -23,8 +24,6 @@ from volute.llm.chunk_cache import ChunkCache
 from volute.llm.steps import id_and_text, store
 
 _WORDS_PER_CALL = 2048
-# The pieces of one length are ranked in buckets of about this many.
-_BUCKET_PIECES = 50_000
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False) -> DataFrame:
@@ -79,12 +78,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         list(_slots(packing_patterns(histogram, capacity))),
         "length long, first_rank long, end_rank long, first_sequence long, offset long",
     )
-    ranked = _rank_within_length(pieces, buckets=-(-max(histogram.values(), default=1) // _BUCKET_PIECES))
+    ranked = _rank_within_length(pieces, histogram)
+    sequence_id = F.col("first_sequence") + F.col("rank") - F.col("first_rank")
     # Each length adds at most three patterns, so the slots are bounded by the capacity and not by the corpus.
     return (
         ranked.join(F.broadcast(slots), "length")
         .where((F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")))
-        .select("piece.*", (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"), "offset")
+        .select("piece.*", sequence_id.alias("sequence_id"), "offset")
     )
 
 
@@ -136,10 +136,14 @@ def _slots(patterns: list[tuple[tuple[int, ...], int]]) -> Iterator[tuple[int, i
         first_sequence += count
 
 
-def _rank_within_length(pieces: DataFrame, buckets: int) -> DataFrame:
-    """Number the pieces of each length from 0, without bringing a frequent length into one task."""
-    rows = pieces.select("length", F.struct("*").alias("piece"), F.xxhash64("*").alias("lot"))
-    rows = rows.withColumn("bucket", F.pmod("lot", F.lit(buckets)))
+def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0. No window holds more than about the square root of their count."""
+    buckets = [(length, math.isqrt(count)) for length, count in histogram.items()]
+    rows = (
+        pieces.select("length", F.struct("*").alias("piece"), F.xxhash64("*").alias("lot"))
+        .join(F.broadcast(small_frame(pieces.sparkSession, buckets, "length long, buckets long")), "length")
+        .withColumn("bucket", F.pmod("lot", "buckets"))
+    )
     rank = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("lot")) - 1
     before = F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count")
     starts = rows.groupBy("length", "bucket").count().select("length", "bucket", before.alias("before"))
