@@ -13,7 +13,7 @@ _CACHE_BYTES = 24 * 2**20
 class ChunkCache:
     """Remembers the ids of the chunks that a task has met, since most of a text is words seen before."""
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray]) -> None:
+    def __init__(self, encode: Callable[[pa.StringArray], pa.ListArray]) -> None:
         self._encode = encode
         self._forget()
 
@@ -25,8 +25,8 @@ class ChunkCache:
         # A dictionary is in order of first appearance, so known chunks keep their numbers.
         numbered = pc.dictionary_encode(pa.concat_arrays([self._chunks, chunks]))
         self._chunks = numbered.dictionary
-        if new := self._chunks[known:].to_numpy(zero_copy_only=False).tolist():
-            self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        if len(self._chunks) > known:
+            self._ids = pa.concat_arrays([self._ids, self._encode(self._chunks[known:])])
         ids = self._ids.take(numbered.indices[known:])
         ends = ids.offsets.to_numpy()[offsets].astype(np.int64)
         return np.insert(ids.values.to_numpy(), ends[1:], end_id), ends + np.arange(len(ends))

@@ -8,22 +8,17 @@ finds its place by its rank among the pieces of its length.
 import heapq
 import math
 from collections.abc import Iterator, Mapping
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from volute.functions.arrow import small_frame
-from volute.llm.arrays import binary_array, offsets_of, owners_and_places, slices
-from volute.llm.chunk_cache import ChunkCache
+from volute.llm.arrays import SLICE_BYTES, binary_array, owners_and_places, slices
 from volute.llm.steps import id_and_text, store
-
-_WORDS_PER_CALL = 2048
+from volute.llm.tokenizing import TextEncoder, WordEncoder
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False) -> DataFrame:
@@ -32,20 +27,15 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
     Returns a row per piece: `doc_id`, `start`, `length`, `doc_tokens` and `ids`, as little-endian 32-bit numbers. A
     null or empty text is the end id alone. Every row is a document of its own, even if repeated or without an id.
 
-    `by_word` encodes each different word only once, which is several times faster. It gives the same ids if the
-    tokenizer splits at white space and drops it.
+    `by_word` chooses the much faster `WordEncoder`, for the tokenizers that allow it.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = None
-        for batch in slices(batches, "text"):
-            cache = cache or ChunkCache(partial(_encode_apart, Tokenizer.from_str(definition.value)))
-            chunks, offsets = batch["text"].cast(pa.string()), np.arange(len(batch) + 1)
-            if by_word:
-                words = pc.ascii_split_whitespace(chunks)
-                chunks, offsets = words.values, words.offsets.to_numpy()
-            ids, offsets = cache.encode(chunks, offsets, end_id)
+        encoder = None
+        for batch in slices(batches, "text", 2 * SLICE_BYTES):
+            encoder = encoder or (WordEncoder if by_word else TextEncoder)(definition.value, end_id)
+            ids, offsets = encoder(batch["text"])
             sizes = np.diff(offsets)
             owners, places = owners_and_places(-(-sizes // capacity))
             bounds = np.append(offsets[owners] + places * capacity, len(ids))
@@ -148,13 +138,3 @@ def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> Data
     before = F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count")
     starts = rows.groupBy("length", "bucket").count().select("length", "bucket", before.alias("before"))
     return rows.join(starts, ["length", "bucket"]).select("length", "piece", (F.col("before") + rank).alias("rank"))
-
-
-def _encode_apart(tokenizer: Tokenizer, chunks: list[str]) -> pa.ListArray:
-    ids, counts = [], []
-    for start in range(0, len(chunks), _WORDS_PER_CALL):
-        some = chunks[start : start + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(ids))

@@ -110,7 +110,7 @@ class _Encoder:
             self._matcher.add_word(piece, (len(piece) - 1, piece))
         self._matcher.make_automaton()
         self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self._cache = ChunkCache(lambda chunks: pa.array([*map(self._chunk_ids, chunks)], pa.list_(pa.int32())))
+        self._cache = ChunkCache(self._encode_chunks)
 
         # No merge crosses between two bytes that no piece has side by side, so texts are cut into chunks there.
         data, offsets = flat_bytes(pa.array(list(model.ids)))
@@ -131,6 +131,9 @@ class _Encoder:
         ids, offsets = self._cache.encode(chunks, np.searchsorted(cuts, offsets), self._model.end_id)
         return pa.ListArray.from_arrays(offsets, ids)
 
+    def _encode_chunks(self, chunks: pa.StringArray) -> pa.ListArray:
+        return pa.array([*map(self._chunk_ids, chunks.to_numpy(zero_copy_only=False))], pa.list_(pa.int32()))
+
     def _chunk_ids(self, chunk: str) -> list[int]:
         ids, known = [], self._model.ids
         for piece in self._backtrack(chunk):
