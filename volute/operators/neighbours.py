@@ -30,7 +30,7 @@ _TILES_PER_WAVE = 8
 _CHUNK_ROWS = 512
 
 
-def nearest_neighbours(points: DataFrame, count: int = 5, reach: float = 0.4, cell_size: int = 1024) -> DataFrame:
+def nearest_neighbours(points: DataFrame, count: int = 5, reach: float = 0.5, cell_size: int = 1024) -> DataFrame:
     """Each point's `count` nearest other points, with their true distances and their `position`.
 
     A cell is visited if its borders lie within `reach` times the distance to the farthest neighbour found at home.
