@@ -6,13 +6,15 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import CLASHING, documents, id_order, odd_rows, prose, shingles_of
 from volute.functions.arrow import small_frame
 from volute.llm import queries
 from volute.llm.components import connected_components
-from volute.llm.jaccard_join import TILE_TEXTS, drop_near_duplicates, near_duplicates, similar_pairs
+from volute.llm.crowds import remaining_candidates
+from volute.llm.jaccard_join import drop_near_duplicates, near_duplicates, similar_pairs
 from volute.llm.part_enum import PartEnum
+from volute.llm.tiles import TILE_TEXTS, fill_tiles
 from volute.settings import overridden
 
 
@@ -82,6 +84,23 @@ def test_a_crowd_of_near_copies_loses_no_link_between_its_tiles(strained):
     assert_same_rows(found, brute_force(rows, 5, 80))
 
 
+def test_every_link_of_a_crowd_remains_a_candidate_but_no_two_independent_edits_do(spark):
+    chance, centre = random.Random(3), numbered(0, 100)
+    texts = [edited(centre, chance.randint(12, 25), chance) for _ in range(150)]
+    texts += [edited(text, 3, chance) for text in texts[:10]] + [f"{centre} {numbered(100, 130)}"]
+    texts += [f"{numbered(0, end)} {numbered(10 * end, 10 * end + end % 7)}" for end in range(50, 100, 4)]
+    nodes = small_frame(spark, list(enumerate(texts)), "node long, text string")
+    members = nodes.selectExpr("0L AS pivot", "0 AS tile", "node", "1 AS bytes", "node AS component")
+    seekers, hosts = remaining_candidates(members, fill_tiles(members, nodes), nodes, 1, Fraction(4, 5))
+
+    met = seekers.join(hosts.withColumnRenamed("node", "host"), "pivot").select("node", "host")
+    remaining = {(min(pair), max(pair)) for pair in rows_of(met)}
+    pairs = combinations(enumerate(shingles_of(text, 1) for text in texts), 2)
+    links = {(one, other) for (one, a), (other, b) in pairs if 5 * len(a & b) >= 4 * len(a | b)}
+    assert len(links) > 20 and links <= remaining
+    assert not any(one < other < 150 for one, other in remaining)
+
+
 def test_the_join_lists_every_link_between_different_texts_once(spark):
     texts = [numbered(start, end) for start in range(6) for end in range(20, 26)]
     sets = list(enumerate(shingles_of(text, 1) for text in texts))

@@ -5,33 +5,28 @@
 3. A node leaves out the most frequent signatures that it can spare. Boilerplate thus makes no candidates.
 4. The nodes of a signature join the neighbourhood of its smallest node, so that two near copies meet once and not once
    for each of their signatures.
-5. Neighbourhoods are verified in tiles of bounded size, which emit at most one row for each member. Two tiles
-   are compared only if one of them lies outside their neighbourhood's main component so far.
+5. Neighbourhoods are verified in tiles of bounded size, which emit at most one row for each member.
+6. Where a neighbourhood has several tiles, `crowds` finds the few members that could still join two components.
 
-No link that could change a component is lost, and no list of all pairs is made. A large group of linked near copies
-costs linear work. Texts that come close to such a group without joining it are each compared with all its tiles.
+No link that could change a component is lost, and no list of all pairs is made.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from volute.llm.arrays import SLICE_BYTES, binary_array, flat_bytes, mix, owners_and_places, slices
+from volute.llm.arrays import slices
 from volute.llm.components import connected_components, relabel
+from volute.llm.crowds import remaining_candidates
 from volute.llm.part_enum import PartEnum
+from volute.llm.repeats import shared_keys
 from volute.llm.steps import id_and_text, keep_documents, nulls_last, store, text_digest
+from volute.llm.tiles import all_links, fill_tiles, pair_tiles, stars, tile_among, tile_share, verify
 from volute.llm.words import shingle_sets
-from volute.settings import Setting
-
-# A tile holds about this many texts or this many bytes, whichever is less.
-TILE_TEXTS = Setting("spark.volute.tileTexts", 256)
-_TILE_BYTES = 2**20
-_SHARD_SHINGLES = 2**20
-_MATRIX_CELLS = 2**22
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -70,8 +65,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Da
     scheme = PartEnum(Fraction(threshold).limit_denominator(10**6))
     texts = _distinct_texts(docs, width, scheme)
     members, involved = _candidates(texts, width, scheme)
-    tiles = _tile_pairs(members.withColumn("is_stray", F.lit(True)), involved)
-    links = _verify(tiles, width, scheme.threshold, lambda linked: np.nonzero(np.triu(linked, 1)))
+    links = verify(pair_tiles(members, members, involved), width, scheme.threshold, all_links)
     ids = texts.select("node", "doc_id")
     pairs = links.join(ids, "node").join(ids.toDF("partner", "partner_id"), "partner")
     ends = F.least("doc_id", "partner_id").alias("doc_id"), F.greatest("doc_id", "partner_id").alias("partner_id")
@@ -102,91 +96,43 @@ def _distinct_texts(docs: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
 
 def _candidates(texts: DataFrame, width: int, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
     """The members of each neighbourhood, with its number of `tiles` and its `hub`, and the texts of all members."""
-    members = store(_neighbourhoods(_shared_signatures(texts, width, scheme), texts))
+    members = store(_neighbourhoods(texts, width, scheme))
     involved = store(texts.select("node", "text").join(members, "node", "left_semi"))
     sizes = members.groupBy("pivot").agg(
-        _tiles_needed(members).alias("tiles"), F.max_by("node", "weight").alias("hub"), F.count("*").alias("members")
+        F.ceil(F.sum(tile_share(members))).alias("tiles"),
+        F.max_by("node", "weight").alias("hub"),
+        F.count("*").alias("size"),
     )
-    return members.join(store(sizes.where(F.col("members") > 1)), "pivot"), involved
+    return members.join(store(sizes.where(F.col("size") > 1)), "pivot"), involved
 
 
 def _components(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
     members, involved = _candidates(texts, width, scheme)
     # The member with the most frequent signatures joins every tile, and so ties most near copies together at once.
     everywhere = F.sequence(F.lit(0), F.col("tiles") - 1)
-    tiles = F.when(F.col("node") == F.col("hub"), everywhere).otherwise(F.array(_tile_among("tiles")))
-    filled = _fill_tiles(members.withColumn("tile", F.explode(tiles)), involved)
-    components = connected_components(_verify(filled, width, scheme.threshold, _stars))
+    tiles = F.when(F.col("node") == F.col("hub"), everywhere).otherwise(F.array(tile_among(F.col("tiles"))))
+    placed = members.withColumn("tile", F.explode(tiles))
+    components = connected_components(verify(fill_tiles(placed, involved), width, scheme.threshold, stars))
 
-    crowded = members.where(F.col("tiles") > 1).select("pivot", "node", "bytes", F.col("node").alias("component"))
+    crowded = members.where(F.col("tiles") > 1).withColumn("component", F.col("node"))
     if crowded.isEmpty():
         return components
-    crowded = store(relabel(crowded, "component", components))
-    sizes = crowded.groupBy("pivot", "component").count()
-    mains = store(sizes.groupBy("pivot").agg(F.max_by("component", "count").alias("main")))
-    crowded = crowded.join(mains, "pivot").withColumn("is_stray", F.col("component") != F.col("main"))
-    further = _verify(_tile_pairs(crowded, involved), width, scheme.threshold, _stars)
+    samples = fill_tiles(placed.where((F.col("tiles") > 1) & (F.col("tile") == 0)), involved)
+    sides = remaining_candidates(relabel(crowded, "component", components), samples, involved, width, scheme.threshold)
+    further = verify(pair_tiles(*sides, involved), width, scheme.threshold, stars)
     return connected_components(further.select("node", "partner").union(components))
 
 
-def _shared_signatures(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
-    """The `signature` and `node` of each signature that several nodes have, some of them twice.
-
-    Nearly all signatures are unique, so they travel packed, to shards whose number grows with the corpus. Of those
-    that repeat within a batch, one goes to the signature's shard and all go to a shard chosen by the batch, so that a
-    frequent signature burdens no shard.
-    """
-    shards = 1 + (texts.agg(F.sum("n_shingles")).first()[0] or 0) // _SHARD_SHINGLES
-    shards = max(shards, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-    def sign(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        signatures, owners = scheme.signatures(*shingle_sets(batch["text"], width))
-        return signatures, batch["node"].to_numpy()[owners]
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4 * SLICE_BYTES):
-            signed = map(np.concatenate, zip(*map(sign, slices([batch], "text"))))
-            signatures, nodes, is_first, is_repeated = _sorted_runs(*signed)
-            home = (signatures[is_first] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-            yield _packed(home, signatures[is_first], nodes[is_first])
-            elsewhere = mix(batch["node"].to_numpy()[:1]) % np.uint64(shards)
-            yield _packed(elsewhere.repeat(is_repeated.sum()), signatures[is_repeated], nodes[is_repeated])
-
-    def keep_repeated(shard: pa.Table) -> pa.Table:
-        columns = (flat_bytes(shard[name].combine_chunks())[0].view(np.int64) for name in ("signatures", "nodes"))
-        signatures, nodes, _, is_repeated = _sorted_runs(*columns)
-        return pa.table({"signature": signatures[is_repeated], "node": nodes[is_repeated]})
-
-    dealt = texts.select("node", "text").mapInArrow(deal, "shard long, signatures binary, nodes binary")
-    return store(dealt.groupBy("shard").applyInArrow(keep_repeated, "signature long, node long"))
-
-
-def _sorted_runs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Both arrays in order of the keys, with marks for the first of each key and for the keys that repeat."""
-    order = np.argsort(keys)
-    keys, starts = keys[order], np.ones(len(keys) + 1, bool)
-    starts[1:-1] = keys[1:] != keys[:-1]
-    return keys, values[order], starts[:-1], ~(starts[:-1] & starts[1:])
-
-
-def _packed(shards: np.ndarray, signatures: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-    numbers, starts = np.unique(shards.astype(np.int64), return_index=True)
-    bounds = np.append(starts, len(shards))
-    return pa.record_batch(
-        {"shard": numbers, "signatures": binary_array(signatures, bounds), "nodes": binary_array(nodes, bounds)}
-    )
-
-
-def _neighbourhoods(shared: DataFrame, texts: DataFrame) -> DataFrame:
+def _neighbourhoods(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
     """The members of each `pivot`'s neighbourhood, with their `bytes` and the `weight` of their signatures in it.
 
     All nodes rank signatures alike, so the rarest signature that two similar nodes share is left out by neither.
     """
-    buckets = store(shared.groupBy("signature").agg(F.count("*").alias("frequency"), F.min("node").alias("pivot")))
+    shingles = texts.agg(F.sum("n_shingles")).first()[0] or 0
     most_frequent_first = Window.partitionBy("node", "is_even").orderBy(F.desc("frequency"), F.desc("pivot"))
     return (
-        shared.join(buckets, "signature")
-        .groupBy("node", (F.col("signature") % 2 == 0).alias("is_even"), "frequency", "pivot")
+        shared_keys(texts, "text", lambda some: scheme.signatures(*shingle_sets(some, width)), about=shingles)
+        .groupBy("node", (F.col("key") % 2 == 0).alias("is_even"), "frequency", "pivot")
         .count()
         .join(texts.select("node", "spare_even", "spare_odd", "bytes"), "node")
         .withColumn("so_far", F.sum("count").over(most_frequent_first))
@@ -194,81 +140,3 @@ def _neighbourhoods(shared: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("pivot", "node", "bytes")
         .agg(F.sum(F.col("count") * F.col("frequency")).alias("weight"))
     )
-
-
-def _tiles_needed(members: DataFrame, counted: Column | None = None) -> Column:
-    by_count = F.lit(1 / TILE_TEXTS.get(members.sparkSession))
-    share = F.greatest(by_count, F.least(F.col("bytes") / _TILE_BYTES, F.lit(0.5)))
-    return F.ceil(F.sum(share if counted is None else F.when(counted, share).otherwise(0)))
-
-
-def _tile_among(count: str) -> Column:
-    return F.pmod(F.xxhash64("pivot", "node"), F.col(count))
-
-
-def _fill_tiles(members: DataFrame, texts: DataFrame, *kept: str) -> DataFrame:
-    tiles = members.select("pivot", "tile", "node", *kept).join(texts, "node").groupBy("pivot", "tile", *kept)
-    return tiles.agg(F.collect_list(F.struct("node", "text")).alias("members"))
-
-
-def _tile_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Tile the strays of each neighbourhood apart from its other members, and pair each of their tiles with all."""
-    strays = F.col("is_stray")
-    counts = members.groupBy("pivot").agg(
-        _tiles_needed(members, strays).alias("stray_tiles"), _tiles_needed(members, ~strays).alias("main_tiles")
-    )
-    members = members.join(store(counts.where(F.col("stray_tiles") > 0)), "pivot").withColumn(
-        "tile", F.when(strays, _tile_among("stray_tiles")).otherwise(F.col("stray_tiles") + _tile_among("main_tiles"))
-    )
-    partners = F.col("stray_tiles") + F.when(F.col("tile") < F.col("stray_tiles"), F.col("main_tiles")).otherwise(0)
-    return (
-        _fill_tiles(members, texts, "stray_tiles", "main_tiles")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .groupBy("pivot", F.least("tile", "other"), F.greatest("tile", "other"))
-        .agg(F.flatten(F.collect_list("members")).alias("members"))
-    )
-
-
-def _verify(tiles: DataFrame, width: int, threshold: Fraction, choose: Callable[[np.ndarray], tuple]) -> DataFrame:
-    """Compare the `members` of each row, and give the pairs chosen from their links: `node`, `partner`, `jaccard`."""
-
-    def link(members: pa.StructArray) -> np.ndarray:
-        members = members.sort(by="node")
-        shingles, offsets = shingle_sets(members.field("text"), width)
-        nodes, sizes = members.field("node").to_numpy(), np.diff(offsets)
-        common = _overlaps(shingles, sizes)
-        union = sizes[:, None] + sizes - common
-        first, second = choose(common * threshold.denominator >= union * threshold.numerator)
-        return np.array([nodes[first], nodes[second], common[first, second], union[first, second]])
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            node, partner, common, union = np.hstack([link(row.values) for row in batch["members"]])
-            yield pa.record_batch({"node": node, "partner": partner, "jaccard": common / union})
-
-    return store(tiles.select("members").mapInArrow(verify, "node long, partner long, jaccard double"))
-
-
-def _overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The number of shingles that each two different sets share, as products of slabs of their incidence matrix."""
-    _, rows, is_first, is_repeated = _sorted_runs(shingles, owners_and_places(sizes)[0])
-    rows, columns = rows[is_repeated], np.cumsum(is_first[is_repeated]) - 1
-    common, step = np.zeros((len(sizes), len(sizes)), np.int64), _MATRIX_CELLS // len(sizes)
-    for first in range(0, columns.max(initial=-1) + 1, step):
-        part = slice(*np.searchsorted(columns, [first, first + step]))
-        slab = np.zeros((len(sizes), columns[part][-1] + 1 - first), np.float32)
-        slab[rows[part], columns[part] - first] = 1
-        common += (slab @ slab.T).astype(np.int64)
-    return common
-
-
-def _stars(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each member of a graph that reaches an earlier one, and the earliest that it reaches."""
-    roots, unseen = np.arange(len(linked)), linked.any(axis=0)
-    while unseen.any():
-        frontier = [root := unseen.argmax()]
-        while len(frontier):
-            roots[frontier], unseen[frontier] = root, False
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
-    followers = np.flatnonzero(roots != np.arange(len(linked)))
-    return followers, roots[followers]
