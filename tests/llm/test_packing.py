@@ -101,4 +101,4 @@ def test_a_piece_that_cannot_fit_is_refused(spark):
 
 
 def test_an_empty_table_gives_no_pieces(spark, tokenizer_dir):
-    assert queries.packing_layout(documents(spark, []), tokenizer_dir).count() == 0
+    assert pack(queries.token_pieces(documents(spark, []), tokenizer_dir), 2048).count() == 0

@@ -32,16 +32,15 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of every document lies in training sequences of 2,048 tokens."""
-    return packing_layout(read_documents(spark, data_dir), tokenizer_dir)
+    """Where each piece of every document lies in training sequences of 2,048 tokens, with a checksum of its ids."""
+    return packing.pack(token_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, with a checksum in place of each piece's ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents as pieces of at most one training sequence, with their `ids` and a checksum of those."""
     tokenizer = _tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, PACKING_END_ID, by_word=True)
-    summaries = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(summaries, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
