@@ -1,12 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all the rows that the stage before it kept. All but the last
-return the columns that they were given, extra ones included, and an empty table passes through all of them.
+return the columns that they were given, extra ones of any name included. Texts of any length are taken whole, only
+`doc_id`, `text` and `lang` are read and each may be null, and an empty table passes through all stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volute.llm import exact_dedup, jaccard_join, language_id, queries, surrogates
+from volute.llm import exact_dedup, jaccard_join, language_id, packing, queries, surrogates
 from volute.llm.steps import store
 
 
@@ -31,8 +32,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in training sequences, and return a row for each piece. Null counts as empty."""
-    return queries.packing_layout(docs)
+    """Cut every row's tokens into pieces, each with its `ids` and its place in a sequence. Null counts as empty."""
+    return packing.pack(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
