@@ -34,8 +34,14 @@ class AuditedLoad:
         A delivery is held if no line is good or too many are bad. One that has grown since the last run is judged
         again as a whole, but what was stored of it stays.
         """
-        checked = csv_lines.check_as_readings(lines).withColumn("upload_date", F.col("uploaded_at").cast("date"))
-        audits = checked.groupBy(*_FILE).agg(*csv_lines.line_counts()).withColumnRenamed("rejected_lines", "bad_lines")
+        lines = lines.withColumn("upload_date", F.col("uploaded_at").cast("date"))
+        checked = csv_lines.check_as_readings(lines)
+        # Headers are neither good nor bad, but a file that has nothing else still counts.
+        headers = lines.where(F.col("line_no") == 0).select(*_FILE, F.lit(None))
+        judged = checked.select(*_FILE, F.col("reason").isNull().alias("is_good")).union(headers)
+        audits = judged.groupBy(*_FILE).agg(
+            F.count_if("is_good").alias("good_lines"), F.count_if(~F.col("is_good")).alias("bad_lines")
+        )
         _append(self.audits, audits.join(self.audits.read(), _FILE, "left_anti"))
         deliveries = materialize(self._judge(self.audits.read()))
 
