@@ -105,9 +105,12 @@ def round_trip(text: Column, model: PieceModel) -> Column:
 class _Encoder:
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._matcher = ahocorasick.Automaton()
-        for piece in model.ids:
+        # A lone character always serves as a piece, if only as bytes, so it need not be searched for.
+        self._matcher, self._shorter = ahocorasick.Automaton(), {}
+        for piece in (piece for piece in model.ids if len(piece) > 1):
             self._matcher.add_word(piece, (len(piece) - 1, piece))
+            prefixes = (piece[:size] for size in range(len(piece) - 1, 1, -1))
+            self._shorter[piece] = next((prefix for prefix in prefixes if prefix in model.ids), piece[0])
         self._matcher.make_automaton()
         self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
         self._cache = ChunkCache(self._encode_chunks)
@@ -144,24 +147,22 @@ class _Encoder:
         return ids
 
     def _backtrack(self, chunk: str) -> list[str]:
-        # The pieces not yet tried at each position, longest last. A lone character always serves, if only as bytes.
-        untried = [[character] for character in chunk]
+        longest = [*chunk, ""]
         for last, (reach, piece) in self._matcher.iter(chunk):
-            if reach:
-                untried[last - reach].append(piece)
+            longest[last - reach] = piece
 
-        size, may_follow = len(chunk), self._may_follow
-        failed, pieces, position = bytearray(size // 8 + 1), [""], 0
+        size, may_follow, shorter = len(chunk), self._may_follow, self._shorter.get
+        failed, pieces, position, piece = bytearray(size // 8 + 1), [""], 0, longest[0]
         while position < size:
-            if options := untried[position]:
-                piece = options.pop()
-                end = position + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1 and may_follow(pieces[-1], piece):
-                    pieces.append(piece)
-                    position = end
-            else:
+            end = position + len(piece)
+            if not failed[end >> 3] >> (end & 7) & 1 and may_follow(pieces[-1], piece):
+                pieces.append(piece)
+                position, piece = end, longest[end]
+                continue
+            while not (piece := shorter(piece)):
                 failed[position >> 3] |= 1 << (position & 7)
-                position -= len(pieces.pop())
+                piece = pieces.pop()
+                position -= len(piece)
         return pieces[1:]
 
     def _stay_apart(self, left: str, right: str) -> bool:
