@@ -2,7 +2,7 @@
 
 Texts are cut into blocks of a fixed size, and sorting gives equal blocks one integer name. Adjacent names then form the
 blocks of the next level, until one name is left of each text. Names come from comparing whole blocks, so no two
-different texts can share one. The text is shuffled once; each later level has at most half the rows, of a few numbers.
+different texts can share one. The text is shuffled once; each later level has about half the rows, of a few numbers.
 """
 
 from collections.abc import Iterator
@@ -35,7 +35,7 @@ def text_identities(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
         F.length("text").alias("n_chars"),
-        _cut(block_bytes)("text").alias("blocks"),
+        _cut(F.col("text"), block_bytes).alias("blocks"),
     )
     facts = F.struct("n_chars", F.sha2(F.col("blocks.whole"), 256).alias("text_sha256"))
     cells = blocks.select(
@@ -60,7 +60,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
 
     Of texts that are equal without their ASCII white space, the longest stays, and of those the smallest id, a null id
     last. Null, empty and blank texts form one group. Repeated rows each count, and exactly one row of a group is kept.
-    A text of any length is compared whole. An empty table gives an empty result.
+    A text of any length is compared whole, other columns are ignored, and an empty table gives an empty result.
     """
     merit = F.struct((-F.col("n_chars")).alias("shortness"), *nulls_last("doc_id"), "text_hash", "serial")
     rows = text_identities(docs, block_bytes)
@@ -81,11 +81,11 @@ def drop_exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame
     return keep_documents(docs, exact_duplicates(docs, block_bytes).where("kept"))
 
 
-def _cut(block_bytes: int):
+def _cut(text: Column, block_bytes: int) -> Column:
     @F.arrow_udf("whole binary, parts array<binary>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices(batches):
-            whole = pa.array([text.translate(None, WHITE_SPACE) for text in texts.cast(pa.binary()).to_pylist()])
+            whole = pa.array([one.translate(None, WHITE_SPACE) for one in texts.cast(pa.binary()).to_pylist()])
             data, offsets = flat_bytes(whole)
             counts = np.maximum(-(-np.diff(offsets) // block_bytes), 1)
             owners, places = owners_and_places(counts)
@@ -93,7 +93,7 @@ def _cut(block_bytes: int):
             parts = pa.ListArray.from_arrays(offsets_of(counts), blocks)
             yield pa.StructArray.from_arrays([whole, parts], ["whole", "parts"])
 
-    return cut
+    return cut(text)
 
 
 def _pair_up(named: DataFrame) -> DataFrame:

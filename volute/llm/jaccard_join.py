@@ -32,10 +32,13 @@ from volute.llm.words import shingle_sets
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Group documents that are linked, directly or through others, by a similarity of at least `threshold`.
 
-    A document's set is its distinct runs of `width` words, over its whole text; with fewer words, they are its one
-    shingle. Returns for every row `doc_id`, `n_shingles`, `component_id` (the smallest id in its group), `kept` (it is
-    that document) and `text_hash`. A null or blank text links with nothing. Repeated rows get equal results, rows that
-    share an id are judged each by its text, and a null id counts as the largest. An empty table gives an empty result.
+    A document's set is its distinct runs of `width` words, over its whole text however long; with fewer words, they are
+    its one shingle. Returns for every row `doc_id`, `n_shingles`, `component_id` (the smallest id in its group), `kept`
+    (it is that document) and `text_hash`.
+
+    A null or blank text links with nothing. Repeated rows get equal results, and a null id counts as the largest. Rows
+    that share an id are judged each by its text, and a tie between them goes to the smaller hash. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     scheme = PartEnum(Fraction(threshold).limit_denominator(10**6))
     texts = _distinct_texts(docs, width, scheme)

@@ -26,6 +26,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
 
     Returns a row per piece: `doc_id`, `start`, `length`, `doc_tokens` and `ids`, as little-endian 32-bit numbers. A
     null or empty text is the end id alone. Every row is a document of its own, even if repeated or without an id.
+    Other columns are ignored, and an empty table gives no pieces.
 
     `by_word` chooses the much faster `WordEncoder`, for the tokenizers that allow it.
     """
@@ -56,7 +57,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add a `sequence_id` and an `offset` to pieces that have a `length`, replacing any columns of those names.
 
     Sequences are numbered from 0, hold at most `capacity` tokens, and are filled from 0 without gaps. The same pieces
-    are placed alike however they are partitioned; repeated pieces each get a place. No pieces give no sequences.
+    are placed alike however they are partitioned, ties in length going by a hash of the row; repeated pieces each get a
+    place. No pieces give no sequences.
     """
     pieces = store(pieces.drop("sequence_id", "offset"))
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))

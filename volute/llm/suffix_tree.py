@@ -80,7 +80,8 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     `score` is the log10 probability of the text under the tree, and `base_score` under its root alone. `n_known` counts
     the tokens seen in training; all others are one unknown symbol. A null or blank text is just the end. Every row is
-    scored for itself, even if repeated or without an id, and an empty table gives an empty result.
+    scored for itself, even if repeated or without an id; a long text's score is a sum and cannot underflow. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     pseudo_count = tree.pseudo_count
     unknown = math.log10(pseudo_count / (tree.tokens + pseudo_count * (tree.types + 1)))

@@ -24,9 +24,11 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa
 def replace_entities(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     """Rewrite every row's whole text: `doc_id`, the new `text`, and the `spans` of the surrogates in it.
 
-    A text without personal data is unchanged, and null stays null. Repeated rows get equal results, and an empty table
-    gives an empty one. Without a `key`, one is derived from all entities of the corpus together: a rerun then gives
-    the same surrogates, but another corpus other ones, and a corpus with very few entities is easy to guess.
+    A text of any length is searched to its end. One without personal data, or an empty one, is unchanged, and null
+    stays null. Repeated rows get equal results, other columns are ignored, and an empty table gives an empty one.
+
+    Without a `key`, one is derived from all entities of the corpus together. A rerun then gives the same surrogates,
+    but another corpus other ones, and the key of a corpus with very few entities is easy to guess.
     """
     return _rewritten(docs.select("doc_id", "text"), key).select("row.doc_id", "new.*")
 

@@ -46,8 +46,9 @@ def write_archives(
 
     Of pages with equal payloads of at least `least_revisit_bytes`, the smallest id (null last) is stored as a response
     and the others as revisits of it. Null html is empty, a null URL is `about:blank`, and characters that a URL can't
-    hold are percent-encoded. A row repeated in all three columns gives the same record again. An empty table gives an
-    empty index and no archive. A folder that already has an index is refused.
+    hold are percent-encoded. A payload of any length is one record, and a row repeated in all three columns gives the
+    same record again. Other columns are ignored. An empty table gives an empty index and no archive. A folder that
+    already has an index is refused.
     """
     spark = pages.sparkSession
     records_folder = f"{qualified(spark, folder)}/records"
