@@ -69,10 +69,8 @@ def fit_languages(labelled: DataFrame, specimen_bytes: int = 2**16, sample_docs:
     Hashes fix the sampled rows and the stretch that each contributes. Rows without a label or a letter teach nothing,
     repeated texts count once, and without usable rows nothing is learned. A model too large to broadcast is refused.
     """
-    usable = labelled.select("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
-    )
-    counts = usable.groupBy("lang").count().take(_MOST_LANGUAGES + 1)
+    rows = labelled.select("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text")).dropna(subset="lang")
+    counts = rows.groupBy("lang").count().take(_MOST_LANGUAGES + 1)
     if len(counts) > _MOST_LANGUAGES:
         raise ValueError(f"`lang` has more than {_MOST_LANGUAGES} values; it should hold language codes.")
     if not counts:
@@ -83,7 +81,7 @@ def fit_languages(labelled: DataFrame, specimen_bytes: int = 2**16, sample_docs:
     share = F.ceil(2 * specimen_bytes / F.least(available, F.lit(sample_docs))).cast("int")
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - share + 1, F.lit(1)))
     specimens = (
-        usable.where(lot * available < 2 * sample_docs)
+        rows.where((lot * available < 2 * sample_docs) & F.col("text").rlike(_LETTER))
         .groupBy("lang", F.substring("text", start + 1, share).alias("excerpt"))
         .agg(F.min(lot).alias("lot"))
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("lot", "excerpt")))
