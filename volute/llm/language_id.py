@@ -7,7 +7,8 @@ compare fairly, and the cheapest language wins. Predicting is one scan without a
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +31,11 @@ _MOST_MODEL_BYTES = 2**30
 
 @dataclass(frozen=True)
 class Language:
-    """A suffix automaton, completed so that a byte which ends a match begins the next phrase.
-
-    `moves[state + columns[byte]]` is twice the next state, plus one if the byte begins a phrase.
-    """
+    """The suffix automaton of a specimen text: its `edges`, over the symbols that `columns` gives for each byte."""
 
     name: str
     columns: np.ndarray
-    moves: np.ndarray
+    edges: np.ndarray
     bits_per_phrase: float
 
     @classmethod
@@ -46,12 +44,26 @@ class Language:
         alphabet = np.unique(specimen)
         columns = np.ones(256, np.uint8)
         columns[_PADDING], columns[alphabet] = 0, np.arange(2, len(alphabet) + 2)
-        matches = _suffix_automaton(columns[specimen].tolist(), len(alphabet) + 2)
-        begins = matches == 0
-        begins[0], begins[:, 0] = True, False
-        moves = np.where(begins, matches[0], matches) * (2 * matches.shape[1]) + begins
         # A phrase names a place in the specimen, or one byte that the specimen lacks.
-        return cls(name, columns, moves.ravel(), math.log2(len(specimen) + 256))
+        return cls(name, columns, _suffix_automaton(columns[specimen].tolist()), math.log2(len(specimen) + 256))
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The numbers of states and of symbols."""
+        return int(self.edges[2].max()) + 1, int(self.columns.max()) + 1
+
+    @cached_property
+    def moves(self) -> np.ndarray:
+        """The automaton as a full table, in which a symbol that ends a match begins the next phrase.
+
+        At `state + symbol` stands twice the next state, plus one if a phrase begins. The table is some ten times as
+        large as the edges, so each task makes its own.
+        """
+        matches = np.zeros(self.shape, np.int32)
+        matches[self.edges[0], self.edges[1]] = self.edges[2] * 2 * matches.shape[1]
+        moves = np.where(matches, matches, matches[0] + 1)
+        moves[0], moves[:, 0] = matches[0] + 1, 0
+        return moves.ravel()
 
     def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
         """The number of phrases in each column of a matrix of bytes."""
@@ -67,7 +79,7 @@ def fit_languages(labelled: DataFrame, specimen_bytes: int = 2**16, sample_docs:
     """Learn each `lang` from a specimen of at most `specimen_bytes`, drawn from at most `sample_docs` documents.
 
     Hashes fix the sampled rows and the stretch that each contributes. Rows without a label or a letter teach nothing,
-    repeated texts count once, and without usable rows nothing is learned. A model too large to broadcast is refused.
+    repeated texts count once, and without usable rows nothing is learned. A model too large for a task is refused.
     """
     rows = labelled.select("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text")).dropna(subset="lang")
     counts = rows.groupBy("lang").count().take(_MOST_LANGUAGES + 1)
@@ -92,7 +104,7 @@ def fit_languages(labelled: DataFrame, specimen_bytes: int = 2**16, sample_docs:
     languages = []
     for name, text in sorted(specimens.collect()):
         languages.append(Language.of(name, _letters(pa.array([text]))[0][:specimen_bytes]))
-        if sum(language.moves.nbytes for language in languages) > _MOST_MODEL_BYTES:
+        if sum(4 * math.prod(language.shape) for language in languages) > _MOST_MODEL_BYTES:
             raise ValueError(f"The automata of {len(counts)} languages exceed 1 GiB; lower `specimen_bytes`.")
     return languages
 
@@ -106,12 +118,13 @@ def language_of(spark: SparkSession, text: Column, languages: list[Language]) ->
     - `match_bytes`: the mean length of the winner's phrases. Near 1, the text resembles no learned language.
     """
     # As plain fields, which executors can read without this package.
-    model = spark.sparkContext.broadcast([vars(language) for language in languages])
+    model = spark.sparkContext.broadcast([astuple(language) for language in languages])
 
     @F.arrow_udf("lang_pred string, score double, match_bytes double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automata = [Language(*fields) for fields in model.value]
         for texts in slices(batches):
-            yield _identify(texts, [Language(**fields) for fields in model.value])
+            yield _identify(texts, automata)
 
     # The mark keeps Spark from parsing each text again for a filter on the result.
     return identify.asNondeterministic()(text.cast("string"))
@@ -164,8 +177,8 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[stays], offsets - np.searchsorted(np.flatnonzero(~stays), offsets)
 
 
-def _suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
-    """The smallest automaton of a sequence's substrings: the next state by state and symbol, or 0 for no match."""
+def _suffix_automaton(symbols: list[int]) -> np.ndarray:
+    """The smallest automaton of a sequence's substrings: rows of its edges' states, symbols and next states."""
     moves, links, lengths, last = [{}], [-1], [0], 0
     for symbol in symbols:
         state, last = last, len(moves)
@@ -188,8 +201,4 @@ def _suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
                 moves[state][symbol] = clone
                 state = links[state]
 
-    table = np.zeros((len(moves), width), np.int32)
-    for state, row in enumerate(moves):
-        for symbol, target in row.items():
-            table[state, symbol] = target
-    return table
+    return np.array([(state, *edge) for state, row in enumerate(moves) for edge in row.items()], np.int32).T
