@@ -39,18 +39,11 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     message = F.struct(*nulls_last("turn"), F.xxhash64(F.to_json(F.struct(*_TEXTS))).alias("digest"))
     is_result = F.col("role").eqNullSafe("tool")
     calls = F.when(~is_result, F.from_json("tool_calls", _CALLS))
-    messages = store(messages.distinct().withColumns({"message": message, "calls": calls}))
+    messages = messages.withColumns({"message": message, "calls": calls})
 
-    calls = _calls_in_order(messages)
+    calls = store(_calls_in_order(messages))
     links = store(_links(calls, messages.where(is_result))).hint("shuffle_hash")
-    listed = (
-        _checked(calls, links, tools)
-        .groupBy("owner")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("step", "call", "json")))["json"].alias("listed"),
-            F.flatten(F.collect_list("problems")).alias("call_problems"),
-        )
-    )
+    entries = _checked(calls, links, tools).select("owner", F.struct("step", "call", "json", "problems").alias("entry"))
 
     is_linked = F.col("first_call").isNotNull() & F.col("message").eqNullSafe(F.col("first_result.message"))
     own_problems = _problems(
@@ -61,17 +54,22 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     # Only results look up their call; the many messages without one would all meet in one task.
     results = messages.where(is_result).withColumn("key", _key("tool_call_id")).join(links, "key", "left")
     standing = messages.where(~is_result).unionByName(results.where(~is_linked), allowMissingColumns=True)
-    return (
-        standing.withColumn("owner", F.struct("conv_id", "message"))
-        .join(listed, "owner", "left")
-        .select(
-            "conv_id",
-            "turn",
-            "role",
-            F.coalesce(F.array_size("listed"), F.lit(0)).cast("long").alias("n_calls"),
-            F.array_sort(F.array_union(own_problems, F.coalesce("call_problems", F.array()))).alias("problems"),
-            _message_json().alias("message_json"),
-        )
+    head = F.struct("role", own_problems.alias("problems"), _json_without_calls().alias("json"))
+    heads = standing.select(F.struct("conv_id", "message").alias("owner"), head.alias("head"))
+
+    # One shuffle brings each message together with its calls, and sheds repeated rows on the way.
+    parts = heads.unionByName(entries, allowMissingColumns=True)
+    whole = parts.groupBy("owner").agg(F.max("head").alias("head"), F.sort_array(F.collect_set("entry")).alias("calls"))
+    with_calls = F.concat(
+        F.rtrim("head.json", F.lit("}")), F.lit(',"tool_calls":['), F.array_join("calls.json", ","), F.lit("]}")
+    )
+    return whole.select(
+        "owner.conv_id",
+        "owner.message.turn",
+        "head.role",
+        F.size("calls").cast("long").alias("n_calls"),
+        F.array_sort(F.array_union("head.problems", F.flatten("calls.problems"))).alias("problems"),
+        F.when(F.size("calls") > 0, with_calls).otherwise(F.col("head.json")).alias("message_json"),
     )
 
 
@@ -166,15 +164,14 @@ def _checked(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mapping]) -
     )
 
 
-def _message_json() -> Column:
+def _json_without_calls() -> Column:
     head = F.struct(
         F.coalesce("text", F.lit("")).alias("content"),
         F.when(F.col("calls").isNull(), F.col("tool_calls")).alias("raw_tool_calls"),
         "role",
         "tool_call_id",
     )
-    calls = F.concat(F.lit(',"tool_calls":['), F.array_join("listed", ","), F.lit("]}"))
-    return F.concat(F.rtrim(_json(head), F.lit("}")), F.coalesce(calls, F.lit("}")))
+    return _json(head)
 
 
 def _json(fields: Column) -> Column:
