@@ -93,7 +93,8 @@ def _cut(text: Column, block_bytes: int) -> Column:
             parts = pa.ListArray.from_arrays(offsets_of(counts), blocks)
             yield pa.StructArray.from_arrays([whole, parts], ["whole", "parts"])
 
-    return cut(text)
+    # The mark keeps Spark from cutting each text a second time, in a second worker, to filter out empty lists.
+    return cut.asNondeterministic()(text)
 
 
 def _pair_up(named: DataFrame) -> DataFrame:
