@@ -13,13 +13,16 @@ SLICE_BYTES = 2 * 2**20
 def slices(batches: Iterable, column: str | None = None, size: int = SLICE_BYTES) -> Iterator:
     """Cut arrays of texts, or record batches with texts in `column`, into slices of about `size` bytes.
 
-    A row is never split, and no slice is empty.
+    A row is never split, and no slice is empty. Spark keeps Python workers alive between tasks, so after the last
+    slice, the memory that the work has freed goes back to the system.
     """
     for batch in batches:
         sizes = pc.binary_length(batch[column] if column else batch).fill_null(0).to_numpy()
         _, starts = np.unique(offsets_of(sizes)[:-1] // size, return_index=True)
         for start, end in zip(starts, [*starts[1:], len(sizes)]):
             yield batch.slice(start, end - start)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

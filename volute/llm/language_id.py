@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from volute.llm.arrays import flat_bytes, offsets_of, slices
-from volute.llm.steps import text_or_empty
+from volute.llm.steps import text_or_empty, use_small_batches
 
 UNDETERMINED = "und"
 # A phrase also ends at every this many bytes, so that all stretches of all texts can be parsed side by side.
@@ -117,6 +117,7 @@ def language_of(spark: SparkSession, text: Column, languages: list[Language]) ->
     - `score`: the share of the runner-up's bits that the winner saves, from 0 to 1; 1 if there is no other language.
     - `match_bytes`: the mean length of the winner's phrases. Near 1, the text resembles no learned language.
     """
+    use_small_batches(spark)
     # As plain fields, which executors can read without this package.
     model = spark.sparkContext.broadcast([astuple(language) for language in languages])
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from volute.functions.arrow import small_frame
-from volute.llm.arrays import SLICE_BYTES, binary_array, owners_and_places, slices
+from volute.llm.arrays import binary_array, owners_and_places, slices
 from volute.llm.steps import id_and_text, store
 from volute.llm.tokenizing import TextEncoder, WordEncoder
 
@@ -34,7 +34,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in slices(batches, "text", 2 * SLICE_BYTES):
+        for batch in slices(batches, "text"):
             encoder = encoder or (WordEncoder if by_word else TextEncoder)(definition.value, end_id)
             ids, offsets = encoder(batch["text"])
             sizes = np.diff(offsets)

@@ -1,12 +1,14 @@
 """DataFrame steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volute.llm.arrays import SLICE_BYTES
 from volute.settings import overridden
 from volute.storage import scratch_path
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def store(frame: DataFrame) -> DataFrame:
@@ -22,13 +24,23 @@ def store(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on hand rows to Python a few slices at a time, unless the session has chosen a size.
+
+    With Spark's 64 MB, the copies of a batch on both sides take hundreds of megabytes for each task, outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(3 * SLICE_BYTES))
+
+
 def text_or_empty(name: str = "text") -> Column:
     """A column of text in which null counts as empty."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """The two columns that make a document, with empty text for null."""
+    """The two columns that make a document, with empty text for null, ready to be handed to Python."""
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 

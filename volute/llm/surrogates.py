@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from volute.llm.arrays import slices
 from volute.llm.entities import HINT, draw_surrogate, find_mentions, written_like
-from volute.llm.steps import store
+from volute.llm.steps import store, use_small_batches
 
 _ENTITY = ["kind", "value"]
 _ENTITIES = pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()}))
@@ -66,6 +66,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
 
 def _rewritten(docs: DataFrame, key: bytes | None) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     text = F.col("text").cast("string")
     text_hash = F.xxhash64(text).alias("text_hash")
     mentioned = store(docs.select(text_hash, _entities_in(text).alias("found")).select("text_hash", F.inline("found")))
