@@ -60,7 +60,13 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     The hash only tells apart rows that share an id or lack one. Of rows equal in both, the same one stays in every run.
     """
     others = [docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name != "text"]
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"), F.to_json(F.struct(*others)).alias("others"))
-    once = rows.groupBy("key").agg(F.min_by("row", "others").alias("row"))
-    return once.join(kept.select(F.struct("doc_id", "text_hash").alias("key")), "key", "left_semi").select("row.*")
+    whole = F.struct("*").alias("row"), F.to_json(F.struct(*others)).alias("others")
+    rows = docs.select(*_row_key(F.xxhash64(text_or_empty())), *whole)
+    once = rows.groupBy("id", "hash").agg(F.min_by("row", "others").alias("row"))
+    return once.join(kept.select(*_row_key(F.col("text_hash"))), ["id", "hash"], "left_semi").select("row.*")
+
+
+def _row_key(text_hash: Column) -> tuple[Column, Column]:
+    """Plain numbers that are never null, so that the join can use the partitions that the grouping has made."""
+    doc_id = F.col("doc_id").cast("long")
+    return F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64(doc_id.isNull(), text_hash).alias("hash")
