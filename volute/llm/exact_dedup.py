@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volute.llm.arrays import binary_array, flat_bytes, offsets_of, owners_and_places, slices
+from volute.llm.hot_keys import salted_join
 from volute.llm.steps import id_and_text, keep_documents, nulls_last, store
 from volute.llm.words import WHITE_SPACE
 
@@ -65,8 +66,8 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
     merit = F.struct((-F.col("n_chars")).alias("shortness"), *nulls_last("doc_id"), "text_hash", "serial")
     rows = text_identities(docs, block_bytes)
     groups = rows.groupBy("identity").agg(F.min(merit).alias("best"), F.count("*").alias("group_size"))
-    is_alone = F.col("best").isNull()
-    return rows.join(store(groups.where(F.col("group_size") > 1)), "identity", "left").select(
+    repeated, is_alone = store(groups.where(F.col("group_size") > 1)), F.col("best").isNull()
+    return salted_join(rows, repeated, ["identity"], "group_size", "left").select(
         "doc_id",
         F.when(is_alone, F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

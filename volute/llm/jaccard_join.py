@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from volute.llm.arrays import slices
 from volute.llm.components import connected_components, relabel
 from volute.llm.crowds import remaining_candidates
+from volute.llm.hot_keys import salted_join
 from volute.llm.part_enum import PartEnum
 from volute.llm.repeats import shared_keys
 from volute.llm.steps import id_and_text, keep_documents, nulls_last, store, text_digest
@@ -45,12 +46,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     components = _components(texts, width, scheme)
 
     placed = relabel(texts.drop("text").withColumn("component", F.col("node")), "component", components)
-    firsts = placed.groupBy("component").agg(F.min(F.struct(*nulls_last("doc_id"), "text_hash")).alias("first"))
-    by_text = store(placed.join(store(firsts), "component").select("digest", "text_hash", "n_shingles", "first"))
+    first = F.min(F.struct(*nulls_last("doc_id"), "text_hash")).alias("first")
+    firsts = store(placed.groupBy("component").agg(first, F.count("*").alias("size")))
+    decided = salted_join(placed, firsts, ["component"], "size")
+    by_text = store(decided.select("digest", "copies", "text_hash", "n_shingles", "first"))
     is_blank = F.col("n_shingles") == 0
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     rows = id_and_text(docs).select("doc_id", text_digest().alias("digest"))
-    return rows.join(by_text, "digest").select(
+    return salted_join(rows, by_text, ["digest"], "copies").select(
         "doc_id",
         "n_shingles",
         F.when(is_blank, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
@@ -87,14 +90,14 @@ def _distinct_texts(docs: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
             sizes = np.diff(shingle_sets(texts, width)[1])
             yield pa.StructArray.from_arrays([sizes, *scheme.spare(sizes)], ["n_shingles", "spare_even", "spare_odd"])
 
-    texts = id_and_text(docs).groupBy("text").agg(F.min("doc_id").alias("doc_id"))
+    texts = id_and_text(docs).groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     facts = {
         "node": F.monotonically_increasing_id(),
         "digest": text_digest(),
         "text_hash": F.xxhash64("text"),
         "bytes": F.octet_length("text"),
     }
-    return store(texts.withColumn("set", measure("text")).select("text", "doc_id", "set.*").withColumns(facts))
+    return store(texts.withColumn("set", measure("text")).select(*texts.columns, "set.*").withColumns(facts))
 
 
 def _candidates(texts: DataFrame, width: int, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
@@ -106,7 +109,7 @@ def _candidates(texts: DataFrame, width: int, scheme: PartEnum) -> tuple[DataFra
         F.max_by("node", "weight").alias("hub"),
         F.count("*").alias("size"),
     )
-    return members.join(store(sizes.where(F.col("size") > 1)), "pivot"), involved
+    return salted_join(members, store(sizes.where(F.col("size") > 1)), ["pivot"], "size"), involved
 
 
 def _components(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:

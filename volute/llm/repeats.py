@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volute.llm.arrays import SLICE_BYTES, binary_array, flat_bytes, mix, slices
+from volute.llm.hot_keys import salted_join
 from volute.llm.steps import store
 
 _SHARD_KEYS = 2**20
@@ -46,7 +47,7 @@ def shared_keys(rows: DataFrame, column: str, keys_of: KeyMaker, about: int) ->
     dealt = rows.select("node", column).mapInArrow(deal, "shard long, keys binary, nodes binary")
     shared = store(dealt.groupBy("shard").applyInArrow(keep_repeated, "key long, node long"))
     buckets = shared.groupBy("key").agg(F.count("*").alias("frequency"), F.min("node").alias("pivot"))
-    return shared.join(store(buckets), "key")
+    return salted_join(shared, store(buckets), ["key"], "frequency")
 
 
 def sorted_runs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from volute.llm.arrays import slices
 from volute.llm.entities import HINT, draw_surrogate, find_mentions, written_like
+from volute.llm.hot_keys import salted_join
 from volute.llm.steps import store, use_small_batches
 
 _ENTITY = ["kind", "value"]
@@ -68,17 +69,19 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 def _rewritten(docs: DataFrame, key: bytes | None) -> DataFrame:
     use_small_batches(docs.sparkSession)
     text = F.col("text").cast("string")
-    text_hash = F.xxhash64(text).alias("text_hash")
-    mentioned = store(docs.select(text_hash, _entities_in(text).alias("found")).select("text_hash", F.inline("found")))
-    entities = store(mentioned.select(_ENTITY).distinct())
+    # With the id in the hash, the copies of a frequent text don't meet in one task.
+    doc_hash = F.xxhash64("doc_id", text).alias("doc_hash")
+    mentioned = store(docs.select(doc_hash, _entities_in(text).alias("found")).select("doc_hash", F.inline("found")))
+    entities = store(mentioned.groupBy(_ENTITY).count())
     key = key or _key_from(entities)
 
-    redrawn = mentioned.join(assign_surrogates(entities, key).where(F.col("attempt") > 0), _ENTITY)
-    # Texts with equal hashes merely learn of each other's entities, which changes nothing.
-    attempts = redrawn.groupBy("text_hash").agg(F.collect_set(F.struct(*_ENTITY, "attempt")).alias("attempts"))
+    collided = assign_surrogates(entities, key).where(F.col("attempt") > 0)
+    redrawn = salted_join(mentioned, collided, _ENTITY, "count", counts=entities)
+    # Documents with equal hashes merely learn of each other's entities, which changes nothing.
+    attempts = redrawn.groupBy("doc_hash").agg(F.collect_set(F.struct(*_ENTITY, "attempt")).alias("attempts"))
     return (
-        docs.select(text_hash, F.struct("*").alias("row"))
-        .join(store(attempts), "text_hash", "left")
+        docs.select(doc_hash, F.struct("*").alias("row"))
+        .join(store(attempts), "doc_hash", "left")
         .select("row", _rewrite(F.col("row.text").cast("string"), F.col("attempts"), key).alias("new"))
     )
 

@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from volute.llm.arrays import SLICE_BYTES, slices
+from volute.llm.hot_keys import salted_join
 from volute.llm.steps import nulls_last, store, text_or_empty
 from volute.storage import qualified
 
@@ -59,13 +60,12 @@ def write_archives(
     pages = pages.select(
         F.col("page_id").cast("long"), F.coalesce("url", F.lit(_NO_URL)).alias("url"), payload.alias("payload")
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
-    originals = (
-        pages.where(F.length("payload") >= least_revisit_bytes)
-        .select("content", F.struct(*nulls_last("page_id"), "url").alias("page"))
+    may_be_revisited = F.length("payload") >= least_revisit_bytes
+    originals = store(
+        pages.select("content", F.when(may_be_revisited, F.struct(*nulls_last("page_id"), "url")).alias("page"))
         .groupBy("content")
         .agg(F.min("page").alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
-        .drop("copies")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +83,8 @@ def write_archives(
                     entries.append(entry | {"file": file, "offset": offset, "length": length})
                 yield pa.RecordBatch.from_pylist(entries, index_schema)
 
-    pages.join(store(originals), "content", "left").mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
+    decided = salted_join(pages, originals, ["content"], "copies", "left").drop("copies")
+    decided.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
 
