@@ -7,7 +7,8 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, words_of
-from volute.llm import queries, suffix_tree
+from volute.llm import queries, runs, suffix_tree
+from volute.settings import overridden
 
 END = "the end"
 
@@ -83,6 +84,32 @@ def test_scores_equal_those_of_a_plain_tree(strained, training, tree):
     assert_same_rows(suffix_tree.score(documents(strained, rows), tree), expected)
 
 
+def test_a_phrase_seen_three_times_is_learned_among_millions_of_tokens(spark):
+    texts = ["ab " * 4000] * 800 + ["red middle way stop", "green middle way go"] * 3
+    plain, tree = PlainTree(texts, depth=3), suffix_tree.fit(documents(spark, list(enumerate(texts))))
+    assert ("red",) in plain.states
+    rows = [(1, "red middle way stop"), (2, "way red stop middle"), (3, "ab ab green middle way go")]
+    expected = [(doc_id, *plain.scores(text)) for doc_id, text in rows]
+    assert_same_rows(suffix_tree.score(documents(spark, rows), tree), expected)
+
+
+@pytest.mark.parametrize("broadcast", [0, 25])
+def test_scores_do_not_depend_on_how_much_is_broadcast(strained, training, broadcast):
+    plain = PlainTree([text for _, text in training], depth=3)
+    rows = odd_rows() + [(100 + n, story(n)) for n in range(280, 340)]
+    with overridden(strained, {runs.BROADCAST_RUNS.key: str(broadcast), runs.BUCKET_RUNS.key: "20"}):
+        scores = suffix_tree.score(documents(strained, rows), suffix_tree.fit(documents(strained, training)))
+        assert_same_rows(scores, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
+
+
+def test_a_level_may_have_more_than_a_hundred_thousand_contexts(spark):
+    rows = [(start, " ".join(f"w{n}" for n in range(start, start + 1000))) for start in range(0, 101_000, 1000)]
+    plain = PlainTree([text for _, text in rows * 3], depth=1)
+    assert len(plain.states) > 100_000
+    scores = suffix_tree.score(documents(spark, rows[::10]), suffix_tree.fit(documents(spark, rows * 3), depth=1))
+    assert_same_rows(scores, [(doc_id, *plain.scores(text)) for doc_id, text in rows[::10]])
+
+
 def test_every_state_is_a_distribution(training):
     plain = PlainTree([text for _, text in training], depth=3)
     for state in plain.states | {()}:

@@ -1,53 +1,55 @@
 """Language-model scoring by a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 The symbols are a text's words and then one end. The root is the smoothed distribution of all training tokens. A longer
-context becomes a state if it is frequent and its next symbols diverge from those of its suffix, and each token is
-scored in the longest state that ends just before it. A state lists its frequent next symbols, with discounted counts,
-and shares the remaining probability out as its suffix does.
+context becomes a state if its next symbols diverge from those of its suffix, and each token is scored in the longest
+state that ends just before it. A state lists the symbols that followed it a few times, with discounted counts, and
+shares the remaining probability out as its suffix does.
 
-All counts cover all training text. Since "frequent" is a share of that text, each level of the tree has a bounded size
-and is broadcast. The vocabulary has no bound; it stays a table, to which the rare words of each text are joined.
+All counts cover all training text, and the tree grows with it: it is counted, tested and kept as tables. Only its most
+frequent runs are broadcast, and texts are joined to the rest.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volute.llm.arrays import binary_array, flat_bytes, offsets_of, slices
+from volute.llm.arrays import slices
+from volute.llm.runs import broadcast_bound, count_runs, number_words, sum_weights, token_columns, tokens_of
 from volute.llm.steps import id_and_text, store
-from volute.llm.words import word_hashes
 
-_END = 0
 _TALLY_KEYS = 2**22
+_WEIGHTS = ("known", "lift", "gain")
+# Weights are multiples of this, so that sums below 2^17 are exact and don't depend on the order of the rows.
+_UNIT = 2.0**-36
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained tree. The frequent runs of tokens of each length are numbered; see `_extend` for their keys."""
+    """A trained tree, as weights of runs of tokens that add up to the score of a text."""
 
-    vocabulary: DataFrame
+    # Each `run` with its `count`. A word is `known`, and its `lift` is its log10 probability in the root, less that of
+    # an unknown word. The `gain` of a state is its log10 backoff, which the next token gets whatever it is; that of a
+    # listed symbol after a state makes up the difference to its own probability.
+    weights: DataFrame
     tokens: int
     types: int
     pseudo_count: float
-    # The hashes and counts of the frequent words.
-    words: np.ndarray
-    counts: np.ndarray
-    # For each length of context: the `keys` of the runs that continue one, each run's `gain` over the context's suffix,
-    # and each context's `backoff`, the gain of all other symbols. Gains are in log10, and 0 where there is no state.
-    levels: list[dict[str, np.ndarray]]
+    depth: int
+    # The words that travel as numbers, and the count above which runs are broadcast. Neither changes a score.
+    numbered: Broadcast
+    broadcast_above: int
 
 
 def fit(
     docs: DataFrame,
     depth: int = 3,
-    context_share: float = 1e-5,
-    symbol_share: float = 1e-6,
     least_count: int = 3,
     divergence: float = 0.5,
     discount: float = 0.75,
@@ -55,24 +57,36 @@ def fit(
 ) -> SuffixTree:
     """Learn a tree from all rows' whole texts, null as empty and repeated rows as often as they occur.
 
-    A context has at most `depth` tokens and precedes at least `context_share` of all tokens. It lists the symbols that
-    follow it in `symbol_share` of all tokens and `least_count` times, so a level has at most 1 / `symbol_share` runs.
+    A context has at most `depth` tokens. It lists all symbols that follow it `least_count` times, in any size of text.
     It passes the test if its count times its Kullback-Leibler divergence from its suffix exceeds `divergence` times
     the logarithm of the token count for each listed symbol, which at 0.5 is the Bayesian information criterion.
     Without rows, the tree is a root to which every word is unknown.
     """
     texts = id_and_text(docs).select("text")
-    vocabulary = store(_count(texts, lambda batches: (_tokens(batch["text"])[0] for batch in slices(batches, "text"))))
+    vocabulary = store(_count_words(texts))
     tokens, types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    least = max(least_count, symbol_share * tokens)
-    runs = [_frequent(vocabulary, least)]
-    numbered = store(_numbered(texts, runs[0][0]))
-    while len(runs) <= depth and (contexts := int((runs[-1][1] >= context_share * tokens).sum())):
-        runs.append(_frequent(_count_continuations(numbered, [keys for keys, _ in runs], contexts), least))
-
-    root = (runs[0][1] + pseudo_count) / (tokens + pseudo_count * (types + 1))
-    levels = _grow(runs, root, discount, divergence * math.log(max(tokens, 1)))
-    return SuffixTree(vocabulary, tokens, types, pseudo_count, *runs[0], levels)
+    numbered = number_words(vocabulary)
+    root_total = F.lit(tokens + pseudo_count * (types + 1))
+    levels = {1: vocabulary.where(F.col("count") >= least_count).withColumn("total", root_total)}
+    for length in range(2, depth + 2):
+        runs = count_runs(texts, numbered, length, least_count, tokens)
+        levels[length] = store(_with_shorter_counts(runs, levels[length - 1], length))
+    bound = broadcast_bound(reduce(DataFrame.unionByName, (level.select("count") for level in levels.values())))
+
+    lift = F.log10(1 + F.col("count") / pseudo_count)
+    weights = [_weigh(vocabulary, token_columns(1), "count", known=1.0, lift=lift)]
+    penalty, states = divergence * math.log(max(tokens, 1)), None
+    for length in range(depth + 1, 1, -1):
+        run, added = token_columns(length), pseudo_count if length == 2 else -discount
+        own, inherited = _probabilities(1, discount, added)
+        states = store(_states(levels[length], run[1:], states, discount, added, penalty))
+        # A frequent run stays even without a gain, so that it is broadcast and never becomes the key of a join.
+        listed = levels[length].join(states.drop("total"), run[1:], "left")
+        listed = listed.where(F.col("backoff").isNotNull() | (F.col("count") > bound))
+        gain = F.coalesce(F.log10(own / inherited / F.col("backoff")), F.lit(0.0))
+        weights += [_weigh(listed, run, "count", gain=gain), _weigh(states, run[1:], "total", gain=F.log10("backoff"))]
+    table = store(reduce(DataFrame.unionByName, weights))
+    return SuffixTree(table, tokens, types, pseudo_count, depth, numbered, max(bound, least_count - 1))
 
 
 def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -83,161 +97,73 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     scored for itself, even if repeated or without an id; a long text's score is a sum and cannot underflow. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    pseudo_count = tree.pseudo_count
-    unknown = math.log10(pseudo_count / (tree.tokens + pseudo_count * (tree.types + 1)))
-    # A word's lift is its log10 probability in the root, less that of an unknown word.
-    lifts = np.log10(1 + tree.counts / pseudo_count)
-    model = docs.sparkSession.sparkContext.broadcast((tree.words, lifts, tree.levels))
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, lifts, levels = model.value
-        indexes = [pd.Index(keys) for keys in (words, *(level["keys"] for level in levels))]
-        for batch in slices(batches, "text"):
-            hashes, offsets = _tokens(batch["text"])
-            runs = _find_runs(indexes[0].get_indexer(hashes), indexes)
-            gains = np.zeros(len(hashes))
-            for level, contexts, continued in zip(levels, runs, runs[1:]):
-                # The appended zero answers for the -1 of an unknown run.
-                gain = np.append(level["gain"], 0)[continued[1:]]
-                backoff = np.append(level["backoff"], 0)[contexts[:-1]]
-                gains += np.where(continued[1:] >= 0, gain, backoff)
-            is_rare = runs[0][1:] < 0
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": np.diff(offsets),
-                    "lift": np.add.reduceat(np.append(lifts, 0)[runs[0][1:]], offsets[:-1]),
-                    "gain": np.add.reduceat(gains, offsets[:-1]),
-                    "rare": pa.ListArray.from_arrays(offsets_of(is_rare)[offsets], hashes[is_rare]),
-                }
-            )
-
-    schema = "doc_id long, n_tokens long, lift double, gain double, rare array<long>"
-    walked = id_and_text(docs).mapInArrow(walk, schema)
-    walked = store(walked.withColumns({"serial": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
-    # Summed as whole numbers, so that the result doesn't depend on the order of the rows.
-    unit = 2.0**-36
-    lift = F.rint(F.log10(1 + F.col("count") / pseudo_count) / unit).cast("long")
-    rare = (
-        walked.select("serial", F.explode("rare").alias("key"))
-        .join(tree.vocabulary, "key")
-        .groupBy("serial")
-        .agg(F.count("*").alias("rare_known"), F.sum(lift).alias("rare_lift"))
-    )
-    base = F.col("n_tokens") * unknown + F.col("lift") + F.coalesce("rare_lift", F.lit(0)) * unit
-    return walked.join(rare, "serial", "left").select(
+    unknown = math.log10(tree.pseudo_count / (tree.tokens + tree.pseudo_count * (tree.types + 1)))
+    base = F.col("n_tokens") * unknown + F.col("lift")
+    return sum_weights(docs, tree.weights, _WEIGHTS, tree.numbered, tree.depth + 1, tree.broadcast_above).select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.col("n_rare") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        F.col("known").cast("long").alias("n_known"),
         base.alias("base_score"),
         (base + F.col("gain")).alias("score"),
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, offsets = word_hashes(texts)
-    return np.insert(hashes.view(np.int64), offsets[1:], _END), offsets + np.arange(len(offsets))
-
-
-def _count(rows: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> DataFrame:
-    """The `count` of each `key`. Tasks tally some millions of keys at a time before Spark sees them."""
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The `count` of each token. Tasks tally some millions of them at a time before Spark sees them."""
 
     def tallied(held: list[np.ndarray]) -> pa.RecordBatch:
         keys = np.concatenate(held)
         held.clear()
-        return pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
+        return pa.record_batch(list(np.unique(keys, return_counts=True)), ["back0", "count"])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for keys in keys_of(batches):
-            held.append(keys)
+        for batch in slices(batches, "text"):
+            held.append(tokens_of(batch["text"])[0])
             if sum(map(len, held)) >= _TALLY_KEYS:
                 yield tallied(held)
         if held:
             yield tallied(held)
 
-    return rows.mapInArrow(tally, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that occur at least so often and their counts, the most frequent first."""
-    table = counts.where(F.col("count") >= least).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
-    return table["key"].to_numpy(), table["count"].to_numpy()
-
-
-def _numbered(texts: DataFrame, words: np.ndarray) -> DataFrame:
-    """Each text as the 32-bit numbers of its tokens among the frequent words, with -1 for the rare ones."""
-    shared = texts.sparkSession.sparkContext.broadcast(words)
+    return texts.mapInArrow(tally, "back0 long, count long").groupBy("back0").agg(F.sum("count").alias("count"))
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(shared.value)
-        for batch in slices(batches, "text"):
-            hashes, offsets = _tokens(batch["text"])
-            yield pa.record_batch({"symbols": binary_array(index.get_indexer(hashes).astype(np.int32), offsets)})
-
-    return texts.mapInArrow(number, "symbols binary")
-
-
-def _count_continuations(numbered: DataFrame, keys: list[np.ndarray], contexts: int) -> DataFrame:
-    """Count the runs that are one token longer than the longest so far and start with one of the first `contexts`."""
-    shared = numbered.sparkSession.sparkContext.broadcast(keys)
-
-    def continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        indexes = [pd.Index(keys) for keys in shared.value]
-        for batch in slices(batches, "symbols"):
-            _, longer = _extend(_find_runs(flat_bytes(batch["symbols"])[0].view(np.int32), indexes), indexes[0])
-            yield longer[longer < contexts * len(indexes[0])]
 
-    return _count(numbered, continuations)
+def _with_shorter_counts(runs: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """Add the count of each run's context as `total`, and the `suffix_count` and `suffix_total` of its suffix."""
+    run = token_columns(length)
+    contexts = shorter.select(*run[:-1], "count").toDF(*run[1:], "total")
+    suffixes = shorter.select(*run[:-1], "count", "total").toDF(*run[:-1], "suffix_count", "suffix_total")
+    # Every run finds both. The joins are outer so that Spark never broadcasts the runs, whose size it cannot know.
+    return runs.join(suffixes, run[:-1], "left").join(contexts, run[1:], "left")
 
 
-def _find_runs(symbols: np.ndarray, indexes: list[pd.Index]) -> list[np.ndarray]:
-    """For each length, the number of the frequent run that ends at each token, or -1.
+def _probabilities(symbols: Column | int, discount: float, added: float) -> tuple[Column, Column]:
+    """The probability of so many listed symbols after their context, and after its suffix, with `added` to each."""
+    own = (F.col("count") - symbols * discount) / F.col("total")
+    return own, (F.col("suffix_count") + symbols * added) / F.col("suffix_total")
 
-    One end is put in front, since the end of the text before is the context of a text's first token.
-    """
-    runs = [np.concatenate([indexes[0].get_indexer([_END]), symbols])]
-    for index in indexes[1:]:
-        places, keys = _extend(runs, indexes[0])
-        runs.append(np.full(len(runs[0]), -1))
-        runs[-1][places] = index.get_indexer(keys)
-    return runs
-
-
-def _extend(runs: list[np.ndarray], words: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """Where a run that is one token longer may be frequent, and its key: the numbers of its context and its symbol.
 
-    It can only be frequent if both the runs in it are, and no run has an end in its middle.
-    """
-    possible = (runs[-1][:-1] >= 0) & (runs[-1][1:] >= 0)
-    if len(runs) > 1:
-        possible &= runs[0][:-1] != runs[0][0]
-    places = np.flatnonzero(possible) + 1
-    return places, runs[-1][places - 1] * len(words) + runs[0][places]
-
-
-def _grow(runs: list[tuple[np.ndarray, np.ndarray]], root: np.ndarray, discount: float, penalty: float) -> list[dict]:
-    """Smooth the distribution of every context, and make states of those that pass the test and of their suffixes."""
-    tested, shorter, suffixes = [], root, None
-    for (context_keys, context_counts), (keys, counts) in zip(runs, runs[1:]):
-        contexts, symbols = np.divmod(keys, len(root))
-        context_suffixes, suffixes = suffixes, symbols
-        if context_suffixes is not None:
-            suffixes = pd.Index(context_keys).get_indexer(context_suffixes[contexts] * len(root) + symbols)
-        own, inherited = (counts - discount) / context_counts[contexts], shorter[suffixes]
-        listed, own_sum, inherited_sum, divergence = (
-            np.bincount(contexts, weights, len(context_keys))
-            for weights in (None, own, inherited, own * np.log(own / inherited))
-        )
-        backoff = (1 - own_sum) / (1 - inherited_sum)
-        passes = context_counts * (divergence + (1 - own_sum) * np.log(backoff)) > penalty * listed
-        tested.append((keys, contexts, context_suffixes, own / inherited, backoff, passes))
-        shorter = own
-
-    levels, needed = [], []
-    for keys, contexts, context_suffixes, gain, backoff, is_state in reversed(tested):
-        is_state[needed] = True
-        gains = {"gain": np.log10(gain) * is_state[contexts], "backoff": np.log10(backoff) * is_state}
-        levels.insert(0, {"keys": keys, **gains})
-        needed = [] if context_suffixes is None else context_suffixes[is_state]
-    return levels
+def _states(
+    level: DataFrame, context: list[str], longer: DataFrame | None, discount: float, added: float, penalty: float
+) -> DataFrame:
+    """The contexts that pass the test or are suffixes of `longer` states, with their `total` and their `backoff`."""
+    own, inherited = _probabilities(1, discount, added)
+    contexts = level.groupBy(*context).agg(
+        F.count("*").alias("listed"),
+        F.sum(own * F.log(own / inherited)).alias("divergence"),
+        *(F.sum(name).alias(name) for name in ("count", "suffix_count")),
+        *(F.max(name).alias(name) for name in ("total", "suffix_total")),
+    )
+    own, inherited = _probabilities(F.col("listed"), discount, added)
+    backoff = (1 - own) / (1 - inherited)
+    is_state = F.col("total") * (F.col("divergence") + (1 - own) * F.log(backoff)) > penalty * F.col("listed")
+    if longer is not None:
+        contexts = contexts.join(longer.select(*context).distinct().withColumn("needed", F.lit(True)), context, "left")
+        is_state |= F.col("needed").isNotNull()
+    return contexts.where(is_state).select(*context, "total", backoff.alias("backoff"))
+
+
+def _weigh(rows: DataFrame, run: list[str], count: str, **weights: Column | float) -> DataFrame:
+    """Rows for the table of weights, with 0 for those not given."""
+    rounded = ((F.rint(F.lit(weights.get(name, 0.0)) / _UNIT) * _UNIT).alias(name) for name in _WEIGHTS)
+    return rows.select(F.array(*run).alias("run"), F.col(count).alias("count"), *rounded)
