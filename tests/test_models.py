@@ -201,3 +201,17 @@ def test_any_number_of_kinds_is_found_however_rare_and_misfits_are_told_from_the
     expected = [(kind, kind + 1, f"{LIVE[2 * kind]} up", size) for kind, size in enumerate(sizes[:-1])]
     expected += [(25, failure_modes.FITS_NO_KIND, None, 1), (-1, failure_modes.NO_SYMPTOMS, None, 1)]
     assert_same_rows(found.groupBy("machine_id", "failure_mode", "announcing_sensors").count(), expected)
+
+
+def test_kinds_of_three_are_found_among_thousands_of_misfits(strained):
+    generator = np.random.default_rng(7)
+    centres = np.vstack([np.eye(len(LIVE))[:3], generator.choice([-1, 1], (3, len(LIVE))) / math.sqrt(len(LIVE))])
+    planted = np.repeat(centres, 3, axis=0) + generator.normal(scale=0.02, size=(18, len(LIVE)))
+    points = np.vstack([planted, generator.normal(size=(6000, len(LIVE)))])
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points = [point for n, point in enumerate(points) if n < len(planted) or (points[:n] @ point).max() < 0.47]
+    rows = [(n // 3 if n < len(planted) else -1, n, point.tolist()) for n, point in enumerate(points)]
+    symptoms = small_frame(strained, rows, "machine_id bigint, row_id bigint, point array<double>")
+    misfits, *kinds = sorted(rows_of(failure_modes.kinds_of(symptoms).groupBy("machine_id", "failure_mode").count()))
+    assert misfits == (-1, failure_modes.FITS_NO_KIND, len(rows) - len(planted)) and misfits[2] > 3000
+    assert sorted((mode, size) for _, mode, size in kinds) == [(mode, 3) for mode in range(1, 7)]

@@ -1,5 +1,6 @@
 """The fleet's kinds of failure, discovered from the sensors that move in the run-up to each breakdown."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,8 +15,10 @@ from volute.schema import LIVE_SENSORS, READING_KEY
 from volute.storage import materialize
 
 NO_SYMPTOMS, FITS_NO_KIND = 0, -1
-# A round proposes kinds from this many unexplained breakdowns. It bounds the work of a round, not the number of kinds.
+# Common kinds are proposed from this many unexplained breakdowns at a time, so that few are left to compare in pairs.
 _SEEDS_PER_ROUND = 256
+# Those left are compared in blocks of about this many, which bounds the memory of a task.
+_BLOCK_POINTS = 2048
 
 
 def failure_modes(readings: DataFrame, ordinary_z: float = 1.5, **options: float) -> DataFrame:
@@ -40,7 +43,9 @@ def kinds_of(symptoms: DataFrame, same_above: float = 0.5, least_members: int =
 
     Each round proposes directions from breakdowns that no kind explains yet, and lets all those breakdowns gather
     around them. A gathering is a kind if it has `least_members` whose mean cosine with each other exceeds `same_above`,
-    whatever their share of the fleet. Rounds go on until one finds no new kind, so any number of kinds can be found.
+    whatever their share of the fleet. Once a sample of proposals yields no new kind, every unexplained breakdown
+    proposes its own direction, until none of them yields one. So any number of kinds can be found, however rare; the
+    work of that last search grows with the square of the number of unexplained breakdowns.
 
     `failure_mode` numbers the kinds from 1 by their final membership. It is 0 for a breakdown without symptoms, such as
     a relapse, and -1 for one that resembles no kind. `similarity` is a breakdown's cosine with its kind.
@@ -52,10 +57,12 @@ def kinds_of(symptoms: DataFrame, same_above: float = 0.5, least_members: int =
         seeds = unexplained.orderBy(F.xxhash64(F.lit(len(kinds)), *READING_KEY)).limit(_SEEDS_PER_ROUND).collect()
         proposed = _unite(np.array([seed.point for seed in seeds]).reshape(-1, len(LIVE_SENSORS)), same_above)
         sums, members = _gather(unexplained, proposed, same_above)
-        is_kind = (members >= least_members) & ((sums**2).sum(axis=1) - members > same_above * members * (members - 1))
+        is_kind = _is_kind(sums, members, same_above, least_members)
         known, kinds = len(kinds), _unite(np.vstack([kinds, sums[is_kind]]), same_above)
         if len(kinds) <= known:
             break
+    while len(overlooked := _overlooked_kinds(announced, kinds, same_above, least_members)):
+        kinds = np.vstack([kinds, overlooked])
 
     _, members = _gather(announced, kinds, same_above)
     kinds = kinds[np.argsort(-members, kind="stable")[: np.count_nonzero(members)]]
@@ -69,6 +76,44 @@ def kinds_of(symptoms: DataFrame, same_above: float = 0.5, least_members: int =
     )
 
 
+def _is_kind(sums: np.ndarray, members: np.ndarray, same_above: float, least_members: int) -> np.ndarray:
+    """Which gatherings have enough members, and a high mean cosine among them."""
+    return (members >= least_members) & ((sums**2).sum(axis=1) - members > same_above * members * (members - 1))
+
+
+def _overlooked_kinds(announced: DataFrame, kinds: np.ndarray, same_above: float, least_members: int) -> np.ndarray:
+    """The sums of the new kinds that form when all unexplained breakdowns gather around each one of them."""
+    unexplained = materialize(announced.where(_best_fit(kinds, same_above)["kind"] < 0))
+    if (size := unexplained.count()) < max(least_members, 1):
+        return kinds[:0]
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = members = 0
+        for batch in batches:
+            for seeds, points in zip(batch["seeds"], batch["points"]):
+                points = to_matrix(points.values)
+                is_near = to_matrix(seeds.values) @ points.T > same_above
+                sums, members = sums + is_near @ points, members + is_near.sum(axis=1)
+        found = _distinct(sums[_is_kind(sums, members, same_above, least_members)], kinds, same_above)
+        yield pa.record_batch({"total": pa.array(found.tolist(), pa.list_(pa.float64()))})
+
+    block = F.pmod(F.xxhash64(*READING_KEY), F.lit(math.ceil(size / _BLOCK_POINTS))).alias("block")
+    blocks = materialize(unexplained.groupBy(block).agg(F.collect_list("point").alias("points")))
+    pairs = blocks.withColumnRenamed("points", "seeds").crossJoin(blocks.select("points"))
+    found = pairs.groupBy("block").applyInArrow(propose, "total array<double>").collect()
+    return _distinct(np.array([row.total for row in found]).reshape(-1, len(LIVE_SENSORS)), kinds, same_above)
+
+
+def _distinct(sums: np.ndarray, kinds: np.ndarray, same_above: float) -> np.ndarray:
+    """The sums that resemble neither a known kind nor a longer sum that stays. They overlap, so none are added up."""
+    sums = sums[_fits(_directions(sums), kinds, same_above)[0] < 0]
+    sums, kept = sums[np.argsort(-np.linalg.norm(sums, axis=1), kind="stable")], sums[:0]
+    while len(sums):
+        kept, sums = np.vstack([kept, sums[:1]]), sums[1:]
+        sums = sums[_fits(_directions(sums), kept[-1:], same_above)[0] < 0]
+    return kept
+
+
 def _fits(points: np.ndarray, kinds: np.ndarray, same_above: float) -> tuple[np.ndarray, np.ndarray]:
     """Each point's most similar kind and their cosine; kind -1 where no cosine exceeds the bound."""
     cosines = np.column_stack([np.full(len(points), same_above), points @ _directions(kinds).T])
