@@ -3,10 +3,12 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, words_of
+from tests.llm.shuffles import shuffles_of
 from volute.llm import queries, runs, suffix_tree
 from volute.settings import overridden
 
@@ -102,6 +104,44 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(strained, training, broad
         assert_same_rows(scores, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
 
 
+@pytest.fixture(scope="module")
+def joined(spark):
+    """Texts whose runs lie in every bucket, and a tree of them of which nothing is broadcast."""
+    words = [f"w{n}" for n in range(500)]
+    texts = [" ".join(random.Random(seed).sample(words, len(words))) for seed in range(4)]
+    docs = documents(spark, list(enumerate(texts * 500))).localCheckpoint()
+    with overridden(spark, {runs.BROADCAST_RUNS.key: "0"}):
+        return docs, suffix_tree.fit(docs, depth=1)
+
+
+def test_scoring_shuffles_no_row_for_each_text_and_bucket(spark, joined):
+    with overridden(spark, {runs.BUCKET_RUNS.key: "100"}), shuffles_of(spark) as shuffles:
+        assert len(suffix_tree.score(*joined).collect()) == 2000
+    assert 0 < shuffles.rows.total() < 2000
+
+
+def test_waves_shrink_the_largest_shuffle_and_change_no_score(spark, joined):
+    largest, scores = {}, {}
+    for waves in (1, 3):
+        with overridden(spark, {runs.TEXT_WAVES.key: str(waves)}), shuffles_of(spark) as shuffles:
+            scores[waves] = sorted(suffix_tree.score(*joined).collect())
+        largest[waves] = max(shuffles.bytes.values())
+    assert scores[3] == scores[1] and largest[3] < 0.7 * largest[1]
+
+
+def test_more_short_texts_in_a_batch_than_two_bytes_can_number_keep_their_own_scores(spark, joined):
+    rows = [(n, "w1 " * (n % 3)) for n in range(70_000)]
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100000", runs.TEXT_WAVES.key: "1"}):
+        scores = suffix_tree.score(documents(spark, rows).coalesce(1), joined[1]).collect()
+    assert sorted(row[:3] for row in scores) == [(n, n % 3 + 1, n % 3 + 1) for n, _ in rows]
+
+
+def test_hashes_that_differ_only_in_their_low_bits_are_grouped_apart():
+    keys = np.array([5, 2**64 - 1, 4, 5, 2**64 - 2, 4, 2**64 - 1], np.uint64)
+    order, edges = runs._grouped(keys)
+    assert order.tolist() == [2, 5, 0, 3, 4, 1, 6] and edges.tolist() == [0, 2, 4, 5, 7]
+
+
 def test_a_level_may_have_more_than_a_hundred_thousand_contexts(spark):
     rows = [(start, " ".join(f"w{n}" for n in range(start, start + 1000))) for start in range(0, 101_000, 1000)]
     plain = PlainTree([text for _, text in rows * 3], depth=1)

@@ -2,12 +2,13 @@
 
 A text's tokens are its words and then one end. A run is written backwards, so that its suffixes are its first columns,
 and is compared by a 64-bit hash. A row for each token would be too much to shuffle, so runs are dealt into buckets by
-their hashes and travel packed, in one row for each slice of text and bucket.
+their hashes and travel packed, in one row for each slice of text and bucket. A bucket answers such a row with one row.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from functools import reduce
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from volute.llm.arrays import binary_array, flat_bytes, mix, offsets_of, owners_and_places, slices
-from volute.llm.steps import id_and_text
+from volute.llm.steps import id_and_text, store
 from volute.llm.words import word_hashes
 from volute.settings import Setting
 
@@ -27,6 +28,8 @@ from volute.settings import Setting
 BROADCAST_RUNS = Setting("spark.volute.broadcastRuns", 500_000)
 # A task holds about so many runs at a time.
 BUCKET_RUNS = Setting("spark.volute.bucketRuns", 2**20)
+# Texts are joined to a table in so many waves, and only one wave's shuffle files are on disk at a time.
+TEXT_WAVES = Setting("spark.volute.textWaves", 2)
 
 _END = 0
 # A word travels as two bytes if its number is below `_SHORT`, else as three, or without one as `_RARE` and its hash.
@@ -34,6 +37,8 @@ _SHORT, _RARE = 0xF000, 0xFFFF
 _MOST_NUMBERS = (_RARE - _SHORT) << 8
 _PACKED = "bucket int, codes binary, low_bytes binary, rare binary"
 _ENTRIES, _QUESTIONS, _TEXTS = range(3)
+# A text travels as the two bytes of its place in its slice.
+_SLICE_TEXTS = 2**16
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,26 +79,28 @@ def count_runs(texts: DataFrame, numbered: Broadcast, length: int, least_count:
             runs, numbers, _ = _windows(batch["text"], index, length)
             whole = np.flatnonzero((runs[:, 1:-1] != _END).all(axis=1))
             keys = _suffix_keys(runs)[-1][whole]
-            places, counts = _tally(keys, np.ones(len(keys), np.int64))
+            order, edges = _grouped(keys)
+            places, counts = order[edges[:-1]], np.diff(edges).astype(np.uint32)
             yield pa.record_batch(_pack(runs, numbers, whole[places], _bucket_of(keys[places], buckets), counts=counts))
 
-    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    def merged(held: list[tuple[np.ndarray, np.ndarray]], least: int = 1) -> tuple[np.ndarray, np.ndarray]:
         runs, counts = map(np.concatenate, zip(*held))
         held.clear()
-        places, counts = _tally(_suffix_keys(runs)[-1], counts)
-        return runs.take(places, axis=0), counts
+        order, edges = _grouped(_suffix_keys(runs)[-1])
+        counts = np.diff(offsets_of(counts[order])[edges])
+        kept = np.flatnonzero(counts >= least)
+        return runs.take(order[edges[kept]], axis=0), counts[kept]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts in _by_bucket(batches, "bucket"):
+        for parts in _groups(batches, "codes", "bucket"):
             held = []
             for part in parts:
-                held.append((_unpack(part, numbered.value, length), _flat(part["counts"], np.int64)))
+                held.append((_unpack(part, numbered.value, length), _flat(part["counts"], np.uint32)))
                 # A frequent run comes once from every slice of text, and must not pile up.
                 if sum(len(counts) for _, counts in held) > 2 * max(tokens / buckets, len(held[0][1])):
                     held = [merged(held)]
-            runs, counts = merged(held)
-            kept = counts >= least_count
-            yield pa.record_batch([*runs[kept].T, counts[kept]], names)
+            runs, counts = merged(held, least_count)
+            yield pa.record_batch([*runs.T, counts], names)
 
     dealt = _shuffle(texts.mapInArrow(deal, f"{_PACKED}, counts binary"), "bucket")
     return dealt.mapInArrow(add_up, ", ".join(f"{name} long" for name in names))
@@ -106,15 +113,20 @@ def sum_weights(
 
     The stored `table` has a `run` as an array, its `count` and the weights; several rows of one run add up. Its head,
     the runs with a count above `bound`, is broadcast. For the others, a token goes to the bucket of its shortest suffix
-    outside the head. All longer runs with that suffix lie there too, and no frequent run is ever the key.
+    outside the head. All longer runs with that suffix lie there too, and no frequent run is ever the key. The sums
+    go back packed to the `origin` of the questions, their slice of text, and only there become a row for each text.
     """
     spark = docs.sparkSession
     buckets, frequent = _bucket_count(spark, table.count()), F.col("count") > bound
     _, keys, values = _entries(table.where(frequent).toArrow(), weights, length)
     shared = spark.sparkContext.broadcast(_sum_by(keys, values))
-    summed = ", ".join(["serial long, doc_id long, n_tokens long", *(f"{name} double" for name in weights)])
-    dealt = f"kind int, {_PACKED}, serials binary, keys binary, weights binary, {summed}"
-    summed_schema, dealt_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (summed, dealt))
+    answered = "origin long, owners binary, weights binary, doc_ids array<long>, sizes array<long>"
+    dealt = f"kind int, {_PACKED}, keys binary, {answered}"
+    summed = ", ".join(["doc_id long, n_tokens long", *(f"{name} double" for name in weights)])
+    answered_schema, dealt_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (answered, dealt))
+
+    def packed_sums(owners: np.ndarray, sums: np.ndarray, edges: np.ndarray) -> dict:
+        return {"owners": binary_array(owners, edges), "weights": binary_array(sums.ravel(), edges * len(weights))}
 
     def deal_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = pd.Index(shared.value[0])
@@ -131,18 +143,39 @@ def sum_weights(
 
     def deal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, head, values = pd.Index(numbered.value), pd.Index(shared.value[0]), shared.value[1]
-        for batch in slices(batches, "text"):
+        short = (batch.slice(start, _SLICE_TEXTS) for batch in batches for start in range(0, len(batch), _SLICE_TEXTS))
+        for batch in slices(short, "text"):
             runs, numbers, sizes = _windows(batch["text"], index, length)
             found, places, targets = _route(_suffix_keys(runs), head, buckets)
-            serials, owners = batch["serial"].to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
-            questions = _pack(runs, numbers, places, targets, serials=serials[owners[places]])
-            yield _filled(dealt_schema, questions, _QUESTIONS)
+            origin, texts = batch["serial"].to_numpy()[:1], np.arange(len(sizes))
+            owners = np.repeat(texts, sizes)
+            questions = _pack(runs, numbers, places, targets, owners=owners[places].astype(np.uint16))
+            yield _filled(dealt_schema, {**questions, "origin": origin.repeat(len(questions["bucket"]))}, _QUESTIONS)
             sums = sum(_add_rows(owners[at], values.take(rows, axis=0), len(sizes)) for at, rows in found)
-            texts = {"serial": serials, "doc_id": batch["doc_id"], "n_tokens": sizes, **dict(zip(weights, sums.T))}
-            yield _filled(dealt_schema, {"bucket": _bucket_of(mix(serials), buckets), **texts}, _TEXTS)
+            from_head = {
+                "bucket": _bucket_of(mix(origin), buckets),
+                "origin": origin,
+                "doc_ids": pa.ListArray.from_arrays([0, len(sizes)], batch["doc_id"]),
+                "sizes": pa.array([sizes]),
+                **packed_sums(texts.astype(np.uint16), sums, np.array([0, len(sizes)])),
+            }
+            yield _filled(dealt_schema, from_head, _TEXTS)
+
+    def look_up(questions: pa.RecordBatch, index: pd.Index, values: np.ndarray) -> pa.RecordBatch:
+        owners, offsets = flat_bytes(questions["owners"])
+        owners, offsets = owners.view(np.uint16), offsets // 2
+        edges = _edges(owners, offsets)
+        askers, sums = np.repeat(np.arange(len(edges) - 1), np.diff(edges)), 0
+        for keys in _suffix_keys(_unpack(questions, numbered.value, length)):
+            rows = index.get_indexer(keys)
+            at = np.flatnonzero(rows >= 0)
+            sums += _add_rows(askers[at], values.take(rows[at], axis=0), len(edges) - 1)
+        kept = np.flatnonzero(sums.any(axis=1))
+        packed = packed_sums(owners[edges[kept]], sums[kept], np.searchsorted(edges[kept], offsets))
+        return _filled(answered_schema, {"origin": questions["origin"], **packed})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in _by_bucket(batches, "bucket", "kind"):
+        for bucket in _groups(batches, "codes", "bucket", "kind"):
             index = None
             for kind, parts in groupby(bucket, lambda part: part["kind"][0].as_py()):
                 if kind == _ENTRIES:
@@ -151,22 +184,31 @@ def sum_weights(
                     keys, values = _sum_by(keys, values.reshape(-1, len(weights)))
                     index = pd.Index(keys)
                 elif kind == _TEXTS:
-                    yield from (part.select(summed_schema.names) for part in parts)
+                    yield from (part.select(answered_schema.names) for part in parts)
                 elif index is not None:
-                    for part in parts:
-                        suffixes = _suffix_keys(_unpack(part, numbered.value, length))
-                        rows = np.stack([index.get_indexer(keys) for keys in suffixes])
-                        serials = _flat(part["serials"], np.int64)[np.nonzero(rows >= 0)[1]]
-                        serials, sums = _sum_by(serials, values.take(rows[rows >= 0], axis=0))
-                        yield _filled(summed_schema, {"serial": serials, **dict(zip(weights, sums.T))})
-
-    # Sorted, so that a row has the same serial when a lost task runs again.
-    texts = id_and_text(docs).sortWithinPartitions("doc_id", "text")
-    asked = texts.withColumn("serial", F.monotonically_increasing_id()).mapInArrow(deal_texts, dealt)
-    both = asked.unionByName(table.where(~frequent).mapInArrow(deal_entries, dealt))
-    sums = (F.sum(name).alias(name) for name in ("n_tokens", *weights))
-    answered = _shuffle(both, "bucket", "kind").mapInArrow(answer, summed)
-    return answered.groupBy("serial").agg(F.max("doc_id").alias("doc_id"), *sums).drop("serial")
+                    yield from (look_up(part, index, values) for part in parts)
+
+    def add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in _groups(batches, "weights", "origin"):
+            first = next(parts)
+            doc_ids, sizes, sums = first["doc_ids"][0].values, first["sizes"][0].values, 0
+            for part in chain([first], parts):
+                values = _flat(part["weights"], np.float64).reshape(-1, len(weights))
+                sums += _add_rows(_flat(part["owners"], np.uint16), values, len(sizes))
+            yield pa.record_batch([doc_ids, sizes, *sums.T], ["doc_id", "n_tokens", *weights])
+
+    entries, waves = store(table.where(~frequent).mapInArrow(deal_entries, dealt)), TEXT_WAVES.get(spark)
+
+    def sum_wave(wave: int) -> DataFrame:
+        texts = id_and_text(docs).where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(waves)) == wave)
+        # Sorted, so that a row has the same origin and place when a lost task runs again.
+        texts = texts.sortWithinPartitions("doc_id", "text").withColumn("serial", F.monotonically_increasing_id())
+        both = texts.mapInArrow(deal_texts, dealt).unionByName(entries)
+        answers = _shuffle(both, "bucket", "kind").mapInArrow(answer, answered)
+        ids_first = answers.repartition("origin").sortWithinPartitions("origin", F.col("doc_ids").isNull())
+        return store(ids_first.mapInArrow(add_answers, summed))
+
+    return reduce(DataFrame.unionByName, map(sum_wave, range(waves)))
 
 
 def _windows(texts: pa.Array, numbered: pd.Index, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,13 +216,15 @@ def _windows(texts: pa.Array, numbered: pd.Index, length: int) -> tuple[np.ndarr
     hashes, offsets = tokens_of(texts)
 
     def shifted(tokens: np.ndarray) -> np.ndarray:
-        columns = [tokens]
-        while len(columns) < length:
-            columns.append(np.roll(columns[-1], 1))
-            columns[-1][offsets[:-1]] = _END
-        return np.column_stack(columns)
+        columns = np.empty((length, len(tokens)), tokens.dtype)
+        columns[0] = tokens
+        for later, earlier in zip(columns, columns[1:]):
+            earlier[1:] = later[:-1]
+            earlier[offsets[:-1]] = _END
+        return columns
 
-    return shifted(hashes), shifted(numbered.get_indexer(hashes).astype(np.int32)), np.diff(offsets)
+    numbers = np.column_stack(list(shifted(numbered.get_indexer(hashes).astype(np.int32))))
+    return shifted(hashes).T, numbers, np.diff(offsets)
 
 
 def _suffix_keys(runs: np.ndarray) -> list[np.ndarray]:
@@ -270,29 +314,40 @@ def _shuffle(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionById(_partitions(rows.sparkSession), "bucket").sortWithinPartitions(*order)
 
 
-def _by_bucket(batches: Iterator[pa.RecordBatch], *order: str) -> Iterator[Iterator[pa.RecordBatch]]:
-    """The sorted rows of each bucket, in small parts within which the columns of the `order` don't change."""
+def _groups(batches: Iterator[pa.RecordBatch], packed: str, *order: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Sorted rows by the first column of the `order`, in parts with few `packed` bytes and one value of each column."""
 
     def parts() -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "codes"):
+        for batch in slices(batches, packed):
             edges = np.unique(np.concatenate([_edges(batch[name].to_numpy()) for name in order]))
             yield from (batch.slice(start, end - start) for start, end in zip(edges, edges[1:]))
 
-    return (bucket for _, bucket in groupby(parts(), lambda part: part["bucket"][0].as_py()))
+    return (group for _, group in groupby(parts(), lambda part: part[order[0]][0].as_py()))
 
 
-def _edges(values: np.ndarray) -> np.ndarray:
-    """The offsets of the stretches of equal values."""
+def _edges(values: np.ndarray, cuts: np.ndarray | int = 0) -> np.ndarray:
+    """The offsets of the stretches of equal values, which also end at the `cuts`."""
     is_edge = np.ones(len(values) + 1, bool)
     is_edge[1:-1] = values[1:] != values[:-1]
+    is_edge[cuts] = True
     return np.flatnonzero(is_edge)
 
 
-def _tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct key, in the order of the keys, and the sum of its counts."""
-    order = np.argsort(keys)
-    edges = _edges(keys[order])
-    return order[edges[:-1]], np.diff(offsets_of(counts[order])[edges])
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts hashes, and the offsets of the stretches of equal ones in that order.
+
+    Sorting numbers is several times faster than finding their order, so each carries its place in its low bits. That
+    leaves very few out of order, which a stable sort mends in about one pass.
+    """
+    low = np.uint64(2 ** len(keys).bit_length() - 1)
+    tagged = keys & ~low | np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low).view(np.int64)
+    keys = keys[order]
+    if (keys[1:] < keys[:-1]).any():
+        mended = np.argsort(keys, kind="stable")
+        order, keys = order[mended], keys[mended]
+    return order, _edges(keys)
 
 
 def _sum_by(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,6 @@ import pyarrow.compute as pc
 from volute.llm.arrays import eight_bytes_at, flat_bytes, mix, offsets_of, owners_and_places
 
 WHITE_SPACE = b" \t\n\v\f\r"
-_IS_IN_WORD = np.array([byte not in WHITE_SPACE for byte in range(256)])
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -20,7 +19,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words of all texts in order, and the offsets of the texts among them."""
     data, offsets = flat_bytes(pc.ascii_lower(texts))
     data = np.insert(data, offsets, ord(" "))
-    in_word = _IS_IN_WORD[data]
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
     starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
     sizes, chunks = ends - starts, eight_bytes_at(data)
 
