@@ -8,13 +8,14 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import CLASHING, documents, id_order, odd_rows, prose, shingles_of
+from tests.llm.shuffles import shuffles_of
 from volute.functions.arrow import small_frame
 from volute.llm import queries
 from volute.llm.components import connected_components
 from volute.llm.crowds import remaining_candidates
 from volute.llm.jaccard_join import drop_near_duplicates, near_duplicates, similar_pairs
 from volute.llm.part_enum import PartEnum
-from volute.llm.tiles import TILE_TEXTS, fill_tiles
+from volute.llm.tiles import BITMAP_WORDS, TILE_TEXTS, fill_tiles, texts_of
 from volute.settings import overridden
 
 
@@ -110,6 +111,25 @@ def test_the_join_lists_every_link_between_different_texts_once(spark):
     assert_same_rows(pairs, [pair for pair in expected if pair[2] >= 0.8])
 
 
+def test_a_text_without_a_candidate_is_shuffled_only_once_where_no_join_is_broadcast(strained):
+    chance = random.Random(4)
+    # Made-up words of random digits, which don't compress and have few signatures for their size.
+    texts = [" ".join(chance.randbytes(500).hex() for _ in range(10)) for _ in range(200)]
+    rows = list(enumerate([*texts, numbered(0, 100), numbered(0, 99)]))
+    docs = documents(strained, rows).localCheckpoint()
+    with shuffles_of(strained) as shuffles:
+        assert_same_rows(near_duplicates(docs, 4, 0.85).drop("kept", "text_hash"), brute_force(rows, 4, 85))
+    assert 0.5 < shuffles.bytes.total() / sum(map(len, texts)) < 1.5
+
+
+@pytest.mark.parametrize("words", [1, BITMAP_WORDS.default])
+def test_exactly_the_texts_of_candidates_are_fetched_however_small_the_bitmap(strained, words):
+    rows = [(start + n, f"text {start + n}") for start in (0, 2**33, 2**62) for n in range(200)]
+    members = small_frame(strained, rows[::7] * 2, "node long, text string").select("node")
+    with overridden(strained, {BITMAP_WORDS.key: str(words)}):
+        assert_same_rows(texts_of(members, small_frame(strained, rows, "node long, text string")), rows[::7])
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [(3, text + " more"), (None, text), (2, text), (2, text), (2, "other"), (4, None), (5, " "), (None, "alone")]

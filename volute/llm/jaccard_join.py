@@ -26,7 +26,7 @@ from volute.llm.hot_keys import salted_join
 from volute.llm.part_enum import PartEnum
 from volute.llm.repeats import shared_keys
 from volute.llm.steps import id_and_text, keep_documents, nulls_last, store, text_digest
-from volute.llm.tiles import all_links, fill_tiles, pair_tiles, stars, tile_among, tile_share, verify
+from volute.llm.tiles import all_links, fill_tiles, pair_tiles, stars, texts_of, tile_among, tile_share, verify
 from volute.llm.words import shingle_sets
 
 
@@ -103,7 +103,7 @@ def _distinct_texts(docs: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
 def _candidates(texts: DataFrame, width: int, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
     """The members of each neighbourhood, with its number of `tiles` and its `hub`, and the texts of all members."""
     members = store(_neighbourhoods(texts, width, scheme))
-    involved = store(texts.select("node", "text").join(members, "node", "left_semi"))
+    involved = texts_of(members, texts)
     sizes = members.groupBy("pivot").agg(
         F.ceil(F.sum(tile_share(members))).alias("tiles"),
         F.max_by("node", "weight").alias("hub"),
@@ -123,6 +123,7 @@ def _components(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
     crowded = members.where(F.col("tiles") > 1).withColumn("component", F.col("node"))
     if crowded.isEmpty():
         return components
+    involved = texts_of(crowded, involved)
     samples = fill_tiles(placed.where((F.col("tiles") > 1) & (F.col("tile") == 0)), involved)
     sides = remaining_candidates(relabel(crowded, "component", components), samples, involved, width, scheme.threshold)
     further = verify(pair_tiles(*sides, involved), width, scheme.threshold, stars)

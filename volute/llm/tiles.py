@@ -21,6 +21,8 @@ from volute.settings import Setting
 TILE_TEXTS = Setting("spark.volute.tileTexts", 256)
 _TILE_BYTES = 2**20
 _MATRIX_CELLS = 2**22
+# The bitmap of wanted nodes has at most so many words of 64 bits.
+BITMAP_WORDS = Setting("spark.volute.bitmapWords", 2**20)
 
 
 def tile_share(members: DataFrame) -> Column:
@@ -34,6 +36,20 @@ def tile_among(count: Column) -> Column:
     return F.pmod(F.xxhash64("pivot", "node"), count)
 
 
+def texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The stored `node` and `text` of these candidates, each once.
+
+    A bitmap of bounded size drops the other texts where they are read, so that they aren't shuffled. Where nodes are
+    so many that they share bits, it lets some of them through, and the join after it drops those.
+    """
+    word = F.pmod(F.xxhash64(F.shiftright("node", 6)), F.lit(BITMAP_WORDS.get(texts.sparkSession)))
+    bit = F.expr("shiftleft(1L, int(node & 63))")
+    bitmap = store(members.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    marked = texts.select("node", "text").join(F.broadcast(bitmap), is_marked, "left_semi")
+    return store(marked.join(members, "node", "left_semi"))
+
+
 def fill_tiles(members: DataFrame, texts: DataFrame, *kept: str) -> DataFrame:
     """A row for each `pivot` and `tile`, with the nodes and texts of its `members`."""
     tiles = members.select("pivot", "tile", "node", *kept).join(texts, "node").groupBy("pivot", "tile", *kept)
